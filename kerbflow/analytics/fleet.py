@@ -10,6 +10,7 @@ from kerbflow.functions.clock import hour_of_day, utc_date
 from kerbflow.functions.geo import AREA, CELL, area_columns, cell_columns, located
 from kerbflow.functions.values import believable, clean_label, in_range
 from kerbflow.operators.grouping import exact_percentiles, stack
+from kerbflow.workspace import materialize
 
 _VEHICLE_LEVELS = ("fuel_type", "make", "model")
 
@@ -55,7 +56,7 @@ def congestion(vehicles: DataFrame, free_flow_percent: int = 85) -> DataFrame:
     """Mean speed per grid cell and UTC hour of the day, against the cell's speed when traffic flows."""
     records = vehicles.where(in_range("speed") & F.col("event_time").isNotNull()).distinct()
     hour = hour_of_day("event_time").alias("hour_of_day")
-    tallies = located(records).groupBy(*cell_columns(), hour, "speed").count()
+    tallies = materialize(located(records).groupBy(*cell_columns(), hour, "speed").count())
     hourly = tallies.groupBy(*CELL, "hour_of_day").agg(
         F.sum("count").alias("readings"),
         (F.sum(F.col("speed") * F.col("count")) / F.sum("count")).alias("mean_speed"),

@@ -249,7 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(compact, _lake_options, _result_options)
     options.add_argument("--target", required=True, metavar="ROOT", help="the compacted lake")
-    options.add_argument("--file-megabytes", type=int, default=256, metavar="N")
+    options.add_argument("--file-megabytes", type=int, default=128, metavar="N")
 
     options = command(backfill, _topic_options, _lake_options, _feed_options)
     options.add_argument("--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")

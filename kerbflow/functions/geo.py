@@ -42,11 +42,9 @@ DESTINATION = Point(28.551141, 77.088411)
 
 def coordinates(text: Column) -> Column:
     """A struct of latitude and longitude if ``text`` is a JSON array of two numbers, otherwise null."""
-    numbers = F.btrim(text, F.lit("[] \t\r\n"))
-    pair = F.struct(
-        F.substring_index(numbers, ",", 1).try_cast("double").alias("latitude"),
-        F.substring_index(numbers, ",", -1).try_cast("double").alias("longitude"),
-    )
+    first = F.substring_index(F.substring_index(text, ",", 1), "[", -1)
+    second = F.substring_index(F.substring_index(text, ",", -1), "]", 1)
+    pair = F.struct(first.try_cast("double").alias("latitude"), second.try_cast("double").alias("longitude"))
     return F.when(text.rlike(_NUMBER_PAIR), pair)
 
 

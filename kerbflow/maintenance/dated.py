@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.functions.clock import utc_date
+from kerbflow.functions.values import look_up
 from kerbflow.operators.grouping import stack
 from kerbflow.sources.files import Folder
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.versioned import VersionedTable
-from kerbflow.workspace import concurrently
+from kerbflow.workspace import concurrently, materialize
 
 
 def with_event_date(records: DataFrame) -> DataFrame:
@@ -41,48 +42,50 @@ def _is_empty(feed: Feed) -> Column:
     return F.least(*(F.col(name).isNull() for name in feed.columns))
 
 
-def compact(records: DataFrame, feed: Feed, table: VersionedTable, rows_per_file: int, file_count: int) -> None:
-    """Replace a dated table by the distinct, non-empty ``records``, in files of at most ``rows_per_file``.
-
-    Rows are cut into ``file_count`` ranges of equal size, so a busy date is written by many tasks. They
-    are sorted by time, so that readers can skip files and row groups by it.
-    """
-    rows = with_event_date(records.where(~_is_empty(feed)).distinct())
-    order = ["event_date", "event_time", "device_id"]
-    # The hash parts the rows that share all of the above, such as those without a time.
-    ranges = rows.repartitionByRange(file_count, *order, F.xxhash64(*feed.columns))
-    table.replace(ranges.sortWithinPartitions(*order), rows_per_file=rows_per_file)
-
-
-def compact_feeds(
-    source: Lake, target: Lake, feeds: Sequence[Feed] = FEEDS, file_bytes: int = 256 << 20
-) -> DataFrame:
-    """Copy each dataset to a dated table of few large files, and account for every row, per date.
+def compact_feeds(source: Lake, target: Lake, feeds: Sequence[Feed] = FEEDS, file_bytes: int = 128 << 20) -> DataFrame:
+    """Copy each dataset to a dated table of few large files, without exact copies and empty rows.
 
     ``file_bytes`` is turned into rows at the source's bytes per row. The source is only read, and a
-    rerun replaces the target's content.
+    rerun replaces the target's content. Returns an account of every row, per feed and date.
     """
+    if any(target.dataset(feed.name) == source.dataset(feed.name) for feed in feeds):
+        raise ValueError("a dataset cannot be compacted in place")
 
-    def compact_feed(feed: Feed) -> DataFrame:
-        if target.dataset(feed.name) == source.dataset(feed.name):
-            raise ValueError("a dataset cannot be compacted in place")
-        records, table = source.read(feed), target.dated_table(feed.name)
-        files = Folder(source.spark, source.dataset(feed.name)).size() / file_bytes
-        rows_per_file = math.ceil(records.count() / files) if files else 0
-        compact(records, feed, table, rows_per_file, max(math.ceil(files), 1))
-
-        before = records.select("event_time", F.when(_is_empty(feed), "empty").otherwise("filled").alias("stage"))
-        after = table.read().select("event_time", F.lit("compacted").alias("stage"))
-        return before.unionByName(after).withColumn("feed", F.lit(feed.name))
-
-    empty, filled, compacted = (F.count_if(F.col("stage") == name) for name in ("empty", "filled", "compacted"))
-    return (
-        with_event_date(stack(concurrently(source.spark, compact_feed, feeds)))
-        .groupBy("feed", "event_date")
-        .agg(
-            (empty + filled).alias("rows_before"),
-            empty.alias("empty_rows"),
-            (filled - compacted).alias("copies_removed"),
-            compacted.alias("rows_after"),
+    def census(lake: Lake, total: str) -> DataFrame:
+        rows = stack(
+            lake.read(feed).select(F.lit(feed.name).alias("feed"), "event_time", _is_empty(feed).alias("empty"))
+            for feed in feeds
         )
+        by_date = with_event_date(rows).groupBy("feed", "event_date")
+        return by_date.agg(F.count("*").alias(total), F.count_if("empty").alias("empty_rows"))
+
+    before = materialize(census(source, "rows_before"))
+    dates = before.collect()
+
+    def compact(feed: Feed) -> None:
+        counts = {row.event_date: row.rows_before for row in dates if row.feed == feed.name}
+        stored_bytes = max(Folder(source.spark, source.dataset(feed.name)).size(), 1)
+        rows_per_file = max(file_bytes * sum(counts.values()) // stored_bytes, 1)
+        records = with_event_date(source.read(feed).where(~_is_empty(feed)).distinct())
+        target.dated_table(feed.name).replace(_in_files(records, counts, rows_per_file), rows_per_file=rows_per_file)
+
+    concurrently(source.spark, compact, feeds)
+    counts = stack([before, census(target, "rows_after").drop("empty_rows")]).fillna(0)
+    rows_before, empty_rows, rows_after = (F.sum(name) for name in ("rows_before", "empty_rows", "rows_after"))
+    return counts.groupBy("feed", "event_date").agg(
+        rows_before.alias("rows_before"),
+        empty_rows.alias("empty_rows"),
+        (rows_before - empty_rows - rows_after).alias("copies_removed"),
+        rows_after.alias("rows_after"),
     )
+
+
+def _in_files(records: DataFrame, counts: Mapping[date | None, int], rows_per_file: int) -> DataFrame:
+    """Gather each date's rows into as many parts as it needs files, so that a busy date has many writers.
+
+    Parts are sorted by time, which lets readers skip row groups by it.
+    """
+    busy = {str(day): math.ceil(rows / rows_per_file) for day, rows in counts.items() if rows > rows_per_file}
+    day = F.coalesce(F.col("event_date").cast("string"), F.lit(str(None)))
+    part = F.pmod(F.xxhash64(*records.columns), look_up(busy, day)) if busy else F.lit(0)
+    return records.repartition("event_date", part).sortWithinPartitions("event_date", "event_time")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import MICROS, micros_between
 from kerbflow.functions.geo import AXES, EARTH_RADIUS_M, POSITION, distance_m, with_cartesian
 from kerbflow.operators.grouping import top_per
-from kerbflow.operators.skew import SALT, salt_hot_groups
+from kerbflow.operators.skew import SALT, salt_hot_groups, spread_by
 from kerbflow.workspace import materialize
 
 # Bounds that only prune are widened by this much, so that rounding never loses a pair.
@@ -99,40 +100,61 @@ def nearest(queries: DataFrame, query_id: str, sites: DataFrame, site_id: str, c
     # Of the sites that share a position, only the first few can be anyone's nearest.
     sites = top_per(sites.select(site_id, *POSITION), POSITION, [site_id], count, "_rank").drop("_rank")
     sites = with_cartesian(materialize(sites))
+    tree = materialize(_in_nodes(sites, range(1, _DEEPEST_LEVEL + 1)).groupBy("level", "node").agg(*bounding_box()))
+    levels = _levels_to_search(tree)
+
+    # A box around the query itself that has enough sites gives a first horizon, mostly a tight one.
+    queries = with_cartesian(spread_by(queries.select(query_id, *POSITION), query_id))
+    around = _in_nodes(queries, levels).join(tree.where(F.col("size") >= count), ["level", "node"], "left")
+    frontier = around.groupBy(*queries.columns).agg(F.min(_farthest()).alias("horizon")).withColumn("parent", _node(0))
+    for above, level in pairwise([0, *levels]):
+        parent = F.array(*(F.shiftright(F.col("node")[axis], _BITS_PER_LEVEL * (level - above)) for axis in range(3)))
+        boxes = tree.where(F.col("level") == level).withColumn("parent", parent)
+        frontier = _promising_boxes(frontier.join(boxes, "parent"), query_id, count)
+        frontier = frontier.select(*queries.columns, "horizon", F.col("node").alias("parent"))
+
+    leaves = sites.select(_node(levels[-1]).alias("parent"), site_id, F.struct(*POSITION).alias("site"))
+    measured = frontier.withColumn("query", F.struct(*POSITION)).join(leaves, "parent")
+    measured = measured.select(query_id, site_id, metres_apart("query", "site").alias("distance_m"))
+    return top_per(measured, [query_id], ["distance_m", site_id], count, "rank")
+
+
+def _node(level: Column | int) -> Column:
+    return cube_index(_ROOT_SIDE_M / 2 ** (_BITS_PER_LEVEL * level), _ROOT_SIDE_M / 2)
+
+
+def _in_nodes(points: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Each point once for each ``level``, with the ``node`` that holds it there."""
+    return points.withColumn("level", F.explode(F.lit(list(levels)))).withColumn("node", _node(F.col("level")))
 
-    def node(level: Column | int) -> Column:
-        return cube_index(_ROOT_SIDE_M / 2 ** (_BITS_PER_LEVEL * level), _ROOT_SIDE_M / 2)
 
-    levelled = sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST_LEVEL))))
-    node_sizes = levelled.groupBy("level", node(F.col("level"))).count()
-    shape = node_sizes.groupBy("level").agg(F.count("*").alias("nodes"), F.max("count").alias("fullest")).collect()
+def _levels_to_search(tree: DataFrame) -> range:
+    """From the last level that has only a few nodes to the first at which each has only a few sites."""
+    shape = tree.groupBy("level").agg(F.count("*").alias("nodes"), F.max("size").alias("fullest")).collect()
     first = max((row.level for row in shape if row.nodes <= _NODE_SIZE), default=1)
-    last = min((row.level for row in shape if row.fullest <= _NODE_SIZE), default=_DEEPEST_LEVEL if shape else 1)
-
-    frontier = with_cartesian(queries.select(query_id, *POSITION)).withColumn("node", node(0))
-    above = 0
-    for level in range(first, max(first, last) + 1):
-        boxes = sites.groupBy(node(above).alias("node"), node(level).alias("child")).agg(*bounding_box())
-        frontier = _promising_boxes(frontier.join(boxes, "node"), query_id, count)
-        frontier = frontier.select(query_id, *POSITION, *AXES, F.col("child").alias("node"))
-        above = level
-
-    leaves = sites.select(node(above).alias("node"), site_id, F.struct(*POSITION).alias("site"))
-    measured = frontier.withColumn("query", F.struct(*POSITION)).join(leaves, "node")
-    measured = measured.select(query_id, site_id, metres_apart("query", "site").alias("distance_m"))
-    return top_per(measured, [query_id], ["distance_m", site_id], count, "rank")
+    crowded = max((row.level for row in shape if row.fullest > _NODE_SIZE), default=0)
+    return range(first, max(first, min(crowded + 1, _DEEPEST_LEVEL)) + 1)
+
+
+def _sides() -> list[tuple[Column, Column]]:
+    """Per axis, how far a point lies below a box's low side and above its high side."""
+    return [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
+
+
+def _farthest() -> Column:
+    return norm([F.least(below, above) for below, above in _sides()])
 
 
 def _promising_boxes(candidates: DataFrame, query_id: str, count: int) -> DataFrame:
-    """Drop the boxes that lie wholly beyond a distance within which a query has ``count`` sites."""
-    sides = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
-    closest = norm([F.greatest(below, above, F.lit(0.0)) for below, above in sides])
-    farthest = norm([F.least(below, above) for below, above in sides])
+    """Narrow each query's ``horizon``, within which it has ``count`` sites, and drop the boxes beyond it."""
+    closest = norm([F.greatest(below, above, F.lit(0.0)) for below, above in _sides()])
+    in_sight = F.col("horizon").isNull() | (closest <= F.col("horizon") + SLACK_M)
     outwards = Window.partitionBy(query_id).orderBy("farthest")
     all_boxes = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        candidates.withColumn("farthest", farthest)
+        candidates.where(in_sight)
+        .withColumn("farthest", _farthest())
         .withColumn("enough", F.sum("size").over(outwards) >= count)
-        .withColumn("horizon", F.min(F.when(F.col("enough"), F.col("farthest"))).over(all_boxes))
-        .where(F.col("horizon").isNull() | (closest <= F.col("horizon") + SLACK_M))
+        .withColumn("horizon", F.least("horizon", F.min(F.when(F.col("enough"), F.col("farthest"))).over(all_boxes)))
+        .where(in_sight)
     )

@@ -1,4 +1,4 @@
-"""Salting that is applied only to the groups that need it."""
+"""Spreading work evenly over tasks."""
 
 from __future__ import annotations
 
@@ -14,6 +14,14 @@ MOST_HOT_GROUPS = 100_000
 MOST_SALTS = 4096
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows over all the session's shuffle partitions, ahead of work that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give a small input with a large output to one.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salt_hot_groups(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:
