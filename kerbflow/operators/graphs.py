@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.skew import join_summary
 from kerbflow.workspace import IterationState, materialize
 
 _HOPS_PER_CONTRACTION = 3
@@ -55,7 +56,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     best = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
     offers = both_ways_and_loops.withColumnRenamed("src", "leader")
     for _ in range(_HOPS_PER_CONTRACTION - 1):
-        offers = both_ways_and_loops.join(offers.groupBy(F.col("dst").alias("src")).agg(best), "src")
+        offers = join_summary(both_ways_and_loops, offers.groupBy(F.col("dst").alias("src")).agg(best), ["src"])
     return offers.groupBy(F.col("dst").alias("node")).agg(best)
 
 
@@ -67,7 +68,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     error of every score, and the scaling at most doubles it.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "src").select("src", "dst", (F.col("weight") / F.col("outflow")).alias("share"))
+    shares = join_summary(edges, outflow, ["src"]).selectExpr("src", "dst", "weight / outflow AS share")
     # A loop without a share keeps each node present and hands on its previous score.
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     links = materialize(shares.unionByName(loops, allowMissingColumns=True))
@@ -81,7 +82,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     scores = links.where(is_loop).select("src", F.lit(1 / (1 - damping)).alias("score"))
     while True:
         for _ in range(_RANK_STEPS_PER_JOB):
-            scores = links.join(scores, "src").groupBy(F.col("dst").alias("src")).agg(*step)
+            scores = join_summary(links, scores, ["src"]).groupBy(F.col("dst").alias("src")).agg(*step)
         scores = state.save(scores)
         change, total = scores.agg(F.max(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
         if total is None or change <= tolerance / (2 + tolerance):

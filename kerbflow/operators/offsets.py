@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.skew import join_summary
 from kerbflow.workspace import IterationState, materialize
 
 _MOST_STEPS = 1000
@@ -23,7 +24,7 @@ def fit_offsets(readings: DataFrame, penalty: float, tolerance: float) -> DataFr
     n = F.col("n")
     slots = visits.groupBy("slot").agg(F.sum(n).alias("slot_n"), (F.sum("total") / F.sum(n)).alias("level"))
     sensors = (
-        visits.join(slots, "slot")
+        join_summary(visits, slots, ["slot"])
         .groupBy("sensor")
         .agg(
             F.sum(n).alias("readings"),
@@ -40,7 +41,8 @@ def fit_offsets(readings: DataFrame, penalty: float, tolerance: float) -> DataFr
         # The system applied to the guess: each sensor's own weight, less what its slots' levels absorb.
         guessed = visits.join(sensors.select("sensor", guess.alias("guess")), "sensor")
         levels = guessed.groupBy("slot").agg((F.sum(n * F.col("guess")) / F.sum(n)).alias("level"))
-        absorbed = visits.join(levels, "slot").groupBy("sensor").agg(F.sum(n * F.col("level")).alias("absorbed"))
+        levelled = join_summary(visits, levels, ["slot"])
+        absorbed = levelled.groupBy("sensor").agg(F.sum(n * F.col("level")).alias("absorbed"))
         response = (F.col("readings") + penalty) * guess - F.col("absorbed")
         sensors = state.save(sensors.join(absorbed, "sensor").withColumn("response", response).drop("absorbed"))
 

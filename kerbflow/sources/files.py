@@ -61,6 +61,10 @@ class Folder:
     def remove(self, name: str) -> None:
         self._file_system.delete(self._entry(name), True)
 
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._entry(""))
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None

@@ -50,16 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which cuts their lineage.
 
     Unlike an RDD checkpoint, a table tells the planner its true size, so later joins broadcast it only
-    if it really is small.
+    if it really is small. The table lasts as long as the application.
     """
-    return write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+    return IterationState(rows.sparkSession).save(rows)
 
 
 class IterationState:
     """The materialized state of a loop. Saving a state frees the one saved before it."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = Folder(spark, scratch_folder(spark, "iteration"))
+        self._folder = Folder(spark, scratch_folder(spark, "stage"))
+        self._folder.create()
+        self._folder.remove_on_exit()
         self._saved = 0
 
     def save(self, rows: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ def spark() -> Iterator[SparkSession]:
         # Half an hour off the hour, with a clock change inside the data: no result may depend on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    # A task may fail once, so that tests can watch a retry.
-    session = build_session("kerbflow tests", "local[*,2]", settings)
+    session = build_session("kerbflow tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
