@@ -12,7 +12,7 @@ from kerbflow.functions.clock import follows_within, seconds_between
 from kerbflow.functions.values import look_up, unpack_once
 from kerbflow.functions.wire import decode, json_object, utf8_text
 from kerbflow.operators.grouping import stack
-from kerbflow.operators.sequences import running_totals
+from kerbflow.operators.sequences import number_block, running_totals
 from kerbflow.workspace import materialize
 
 _PARTITION = ("topic", "partition_no")
@@ -84,7 +84,7 @@ def lateness(messages: DataFrame, feeds: Sequence[Feed] = FEEDS, delay_s: int =
     keep = [*_PARTITION, "offset_no", "broker_time"]
     timed = materialize(decode(_of_feeds(messages, feeds), ENVELOPE.only("event_time"), keep))
     blocks = timed.where(F.col("event_time").isNotNull()).withColumns(
-        {"block": F.shiftright("offset_no", _BLOCK_BITS), "newest": F.col("event_time")}
+        {"block": number_block("offset_no", _BLOCK_BITS), "newest": F.col("event_time")}
     )
     return (
         running_totals(blocks, _PARTITION, "block", ["offset_no"], {"newest": F.max})

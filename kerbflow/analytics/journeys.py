@@ -11,10 +11,10 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.feeds import TICK
+from kerbflow.analytics.ticks import distinct_ticks, with_tick
 from kerbflow.functions.clock import plus_seconds
 from kerbflow.functions.geo import DESTINATION, MICRODEGREES, ORIGIN, Point, distance_m
-from kerbflow.operators.sequences import before_first, running_totals, time_slice
+from kerbflow.operators.sequences import before_first, number_block, running_totals, time_slice
 
 DEPARTURE = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
@@ -30,7 +30,7 @@ def at_destination(destination: Point = DESTINATION) -> Column:
 
 def ticks_before_arrival(tick_log: DataFrame, destination: Point = DESTINATION) -> DataFrame:
     """Each device's distinct ticks from before the instant it first reached the destination."""
-    ticks = tick_log.dropna(subset=list(TICK)).distinct().withColumn("slice", time_slice(tick_log))
+    ticks = distinct_ticks(with_tick(tick_log)).withColumn("slice", time_slice(tick_log))
     return before_first(ticks, ["device_id"], "slice", "event_time", at_destination(destination)).drop("slice")
 
 
@@ -41,7 +41,7 @@ def _progress(steps: DataFrame, origin: Point) -> DataFrame:
     increments = distinct_steps.select(
         "device_id",
         "seq",
-        F.shiftright("seq", _BLOCK_BITS).alias("block"),
+        number_block("seq", _BLOCK_BITS).alias("block"),
         F.lit(1).cast("bigint").alias("step_count"),
         *(F.coalesce(F.col(step).cast("bigint"), F.lit(0)).alias(total) for total, step in amounts.items()),
     )

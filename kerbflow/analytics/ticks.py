@@ -27,6 +27,11 @@ _WIDE_COLUMNS = {
 }
 
 
+def distinct_ticks(tick_log: DataFrame) -> DataFrame:
+    """The wide tick log without the rows that were uploaded again. Those share their ``tick_id``."""
+    return tick_log.dropDuplicates(["tick_id"])
+
+
 def record_columns(feed: Feed) -> dict[str, Column]:
     """The feed's record, by column name, in a row of the wide tick log.
 

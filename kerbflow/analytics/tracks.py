@@ -120,7 +120,7 @@ def positions_by_minute(vehicles: DataFrame, max_gap_s: int = TRIP_GAP_S) -> Dat
 
 def simplified_trips(vehicles: DataFrame, tolerance: float = 0.0005, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
     """The fixes that keep each trip's shape to within ``tolerance`` degrees, its first and last included."""
-    in_trips = label_sessions(fixes(vehicles), ["device_id"], max_gap_s)
+    in_trips = label_sessions(materialize(fixes(vehicles)), ["device_id"], max_gap_s)
     kept = simplify(in_trips, ["device_id", "session_start"], tolerance)
     return kept.select(*TICK, F.col("session_start").alias("trip_start"), *POSITION)
 

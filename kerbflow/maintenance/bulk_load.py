@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbflow.analytics.ticks import record_columns
+from kerbflow.analytics.ticks import distinct_ticks, record_columns
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.sources.lake import Lake
 from kerbflow.workspace import concurrently, materialize
@@ -17,7 +17,7 @@ def load_tick_log(tick_log: DataFrame, lake: Lake, feeds: Sequence[Feed] = FEEDS
 
     Copies are removed once, and each feed then reads only its own columns of the result.
     """
-    ticks = materialize(tick_log.distinct())
+    ticks = materialize(distinct_ticks(tick_log))
 
     def load(feed: Feed) -> None:
         records = ticks.select(*(value.alias(name) for name, value in record_columns(feed).items()))

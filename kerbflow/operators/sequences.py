@@ -33,6 +33,12 @@ def time_slice(rows: DataFrame, time: str = "event_time") -> Column:
     return time_slot(time, slice_seconds(rows))
 
 
+def number_block(number: str, bits: int) -> Column:
+    """The block of ``2 ** bits`` consecutive numbers that a row's sequence number falls in."""
+    # Spark pushes null checks on join keys into some branches of a plan only, which then share no shuffle.
+    return F.coalesce(F.shiftright(number, bits), F.lit(0))
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], offsets: Mapping[str, int]
 ) -> DataFrame:
@@ -148,7 +154,8 @@ def join_runs(pieces: DataFrame, rule: RunRule, within: Sequence[str] = ()) -> D
 def label_sessions(rows: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:
     """Add ``session_start`` and ``position``, from 0, for runs of rows at most ``max_gap_s`` apart.
 
-    Rows in one slot of that width always share a session, so sessions are worked out on slots.
+    Rows in one slot of that width always share a session, so sessions are worked out on slots and joined
+    back. That reads ``rows`` twice.
     """
     slot_keys = [*keys, "_slot"]
     slotted = rows.withColumn("_slot", time_slot("event_time", max_gap_s))

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.feeds import EMERGENCY, ENVELOPE, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER_WITH_INTEGER_HUMIDITY, Feed
+from kerbflow.feeds import (
+    EMERGENCY,
+    ENVELOPE,
+    FEEDS,
+    GPS,
+    TRAFFIC,
+    VEHICLE,
+    WEATHER,
+    WEATHER_WITH_INTEGER_HUMIDITY,
+    Feed,
+)
 from kerbflow.operators.grouping import stack
 from kerbflow.plans import sql_parts as sql
 from kerbflow.plans.common import drain, new_lake, run_and_restart
@@ -86,14 +96,22 @@ def land_emergency_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 LAND_EMERGENCY_FEED_SQL = f"SELECT * FROM {sql.decoded(EMERGENCY)}"
 
 
-def land_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the GPS topic in one folder per event date, restart, and read the dataset with that date."""
     lake = new_lake(spark)
     run_and_restart(lambda: landing.ingest_feeds(topic_log(spark, data_dir), lake, [GPS], by_date=True))
     return lake.open(GPS.name, GPS.schema.add("event_date", "date"))
 
 
-LAND_BY_DATE_SQL = f"SELECT *, {sql.utc_date()} AS event_date FROM {sql.decoded(GPS)}"
+LAND_PARQUET_SQL = f"SELECT *, {sql.utc_date()} AS event_date FROM {sql.decoded(GPS)}"
+
+
+def land_legacy_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the weather topic as older lakes hold it: columns named as on the wire, humidity an integer."""
+    return _land(spark, data_dir, WEATHER.in_legacy_layout())
+
+
+LAND_LEGACY_LAYOUT_SQL = f"SELECT * FROM {sql.decoded(WEATHER.in_legacy_layout())}"
 
 
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:

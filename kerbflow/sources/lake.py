@@ -50,6 +50,8 @@ class Lake:
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's records as a stream: those already landed, then new ones."""
+        if VersionedTable.exists_at(self.spark, self.dataset(feed.name)):
+            raise ValueError(f"{feed.name} is a dated table, whose folders get replaced; stream the landed dataset")
         records = stream_parquet(self.spark, self.dataset(feed.name), feed.schema, self.files_per_batch)
         return records.select(*feed.columns)
 

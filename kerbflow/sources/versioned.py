@@ -64,7 +64,8 @@ class VersionedTable:
 
     @staticmethod
     def exists_at(spark: SparkSession, path: str) -> bool:
-        return Folder(spark, path).exists(_VERSIONS)
+        folder = Folder(spark, path)
+        return not folder.is_file() and folder.exists(_VERSIONS)
 
     @property
     def exists(self) -> bool:
@@ -128,7 +129,6 @@ class VersionedTable:
         batches = dict(self._head["batches"])
         if batch:
             batches[batch.stream] = {"number": batch.number, "partitions": sorted(added)}
-        previous = self._version_file(self._head)
         head = {
             "version": self._head["version"] + 1,
             "partition_by": self.partition_by,
@@ -139,8 +139,8 @@ class VersionedTable:
         self._folder.publish_text(self._version_file(head), json.dumps(head))
         self._head = head
 
-        self._written.update(added.values(), [self._version_file(head)])
-        self._clear_own(dropped | {previous})
+        self._written.update(added.values(), [write, self._version_file(head)])
+        self._clear_own()
         return sorted(added)
 
     def coalesce(self, most_folders: int = 64) -> None:
@@ -161,10 +161,12 @@ class VersionedTable:
         names = (name for name in self._folder.names(write) if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
-    def _clear_own(self, superseded: set[str]) -> None:
+    def _clear_own(self) -> None:
         """Remove what this object wrote and readers have long left. Nothing else is ever removed."""
-        self._superseded.append(superseded & self._written)
-        self._written -= superseded
+        live = self._live(None)
+        in_use = {self._version_file(self._head), *live, *(name.partition("/")[0] for name in live)}
+        self._superseded.append(self._written - in_use)
+        self._written &= in_use
         if len(self._superseded) > KEPT_VERSIONS:
             for name in self._superseded.popleft():
                 self._folder.remove(name)

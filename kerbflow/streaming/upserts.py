@@ -20,7 +20,7 @@ from kerbflow.functions.geo import POSITION, located
 from kerbflow.functions.values import believable, look_up
 from kerbflow.operators.grouping import greatest_per
 from kerbflow.sources.topics import Topics
-from kerbflow.sources.versioned import INITIAL_LOAD, UpsertTable
+from kerbflow.sources.versioned import INITIAL_LOAD, BatchId, UpsertTable, VersionedTable
 from kerbflow.streaming.runner import batch_sink, run_streams
 
 
@@ -36,7 +36,10 @@ class LiveTable(ABC):
         """Reduce stored rows and changes, which have the same columns, to the rows to store."""
 
     def _apply(self, changes: DataFrame, interval: str | None) -> None:
-        run_streams([batch_sink(changes, self._checkpoint, self._table.upsert)], interval)
+        run_streams([batch_sink(changes, self._checkpoint, self._add)], interval)
+
+    def _add(self, changes: DataFrame, batch: BatchId) -> None:
+        self._table.upsert(changes, batch)
 
 
 class CurrentRecords(LiveTable):
@@ -90,22 +93,34 @@ class LatestPositions(LiveTable):
 
 
 class IncidentBoard(LiveTable):
-    """The incidents whose latest report is active.
+    """The incidents whose latest report is active, stored in ``root/board``.
 
-    A resolved incident leaves the board but stays stored as a tombstone. That is what keeps an older
-    active report that arrives late from reviving it.
+    The table behind the board remembers resolved incidents too. That is what keeps an older active report
+    that arrives late from reviving one.
     """
 
     _REPORT = ("last_time", "resolved", "incident_type", "lat_lon")
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._board = VersionedTable(spark, f"{root}/board")
+
     def follow(self, emergencies: DataFrame, *, interval: str | None = None) -> None:
         times = dict.fromkeys(("first_time", "last_time"), F.col("event_time"))
         changes = status_reports(emergencies).withColumns(times)
         self._apply(changes.select("incident_id", "first_time", *self._REPORT), interval)
 
     def read(self) -> DataFrame:
-        board = self._table.read().where("NOT resolved")
-        return board.select("incident_id", "incident_type", "lat_lon", "first_time", "last_time")
+        return self._board.read()
+
+    def _add(self, changes: DataFrame, batch: BatchId) -> None:
+        """Take the batch's incidents off the board, and put back those that are open after it."""
+        super()._add(changes, batch)
+        touched = changes.select("incident_id")
+        reported = self._table.read().join(touched, "incident_id", "left_semi").where("NOT resolved")
+        entries = reported.select("incident_id", "incident_type", "lat_lon", "first_time", "last_time")
+        untouched = self._board.read(schema=entries.schema).join(touched, "incident_id", "left_anti")
+        self._board.replace(untouched.unionByName(entries).hint("rebalance"), batch=batch)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         merged = rows.groupBy("incident_id").agg(

@@ -50,7 +50,6 @@ def test_feeds_meet_without_a_join(spark, sample_dir, plan, shuffles):
         tracks.position_jumps,
         tracks.resample_tracks,
         tracks.detect_stops,
-        tracks.simplify_tracks,
         cameras.frozen_cameras,
         journeys.accumulate_track,
         journeys.cut_at_arrival,
@@ -66,6 +65,11 @@ def test_ordered_work_scans_once_and_combines_rows_before_its_first_shuffle(spar
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", text)
 
 
+def test_simplification_works_from_staged_fixes_and_does_not_parse_positions_again(spark, sample_dir):
+    text = final_plan(tracks.simplify_tracks(spark, sample_dir))
+    assert "MapInArrow" in text and not re.search("lat_lon|SinglePartition|CartesianProduct|NestedLoop", text)
+
+
 def test_a_hot_key_is_split_when_it_is_joined_to_its_own_summary(spark):
     rows = spark.range(200_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     with (
