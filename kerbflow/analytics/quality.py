@@ -96,7 +96,8 @@ def column_profiles(feeds: Mapping[str, DataFrame]) -> DataFrame:
     frequencies = stack(cells).groupBy("column_no", "text", "real", "whole").count()
     is_null = F.col("text").isNull() & F.col("real").isNull() & F.col("whole").isNull()
     # A count of zero for every column keeps those of an empty feed in the profile.
-    zeros = frequencies.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS count")
+    numbers = frequencies.sparkSession.range(len(names), numPartitions=1)
+    zeros = numbers.selectExpr("int(id) AS column_no", "0L AS count")
     name = F.lit([list(pair) for pair in names])[F.col("column_no")]
     return (
         stack([frequencies, zeros])

@@ -15,7 +15,7 @@ from kerbflow.feeds import EMERGENCY, GPS, TICK, TRAFFIC, VEHICLE, WEATHER, Feed
 from kerbflow.functions.geo import position_array
 from kerbflow.functions.values import clean_label, in_range
 from kerbflow.operators.grouping import stack
-from kerbflow.operators.sequences import RunRule, find_runs, time_slice
+from kerbflow.operators.sequences import RunRule, find_runs, merge_spans
 
 # What the wide table takes from each feed: the feed's column and its name there.
 _WIDE_COLUMNS = {
@@ -89,9 +89,10 @@ def outages(
 
     ticks = with_tick(sent.unionByName(vehicles.select(*TICK, F.lit(1).alias("heard"))))
     ticks = ticks.groupBy(*TICK).agg(F.bit_or("heard").alias("heard")).where(F.col("heard") % 2 == 1)
-    # Shuffled before they are copied for each feed, the ticks need no further shuffle to be ordered.
-    checks = ticks.repartition("device_id", time_slice(ticks)).select("*", each_feed).withColumn("missed", silent)
-    runs = find_runs(checks, RunRule(keys=["device_id", "feed"], state=["missed"], max_gap_s=max_gap_s))
+    # Ticks that were heard on the same feeds are folded together before they are copied for each feed.
+    stretches = find_runs(ticks, RunRule(keys=["device_id"], state=["heard"], max_gap_s=max_gap_s))
+    checks = stretches.select("*", each_feed).withColumn("missed", silent)
+    runs = merge_spans(checks, RunRule(keys=["device_id", "feed"], state=["missed"], max_gap_s=max_gap_s))
 
     sensors = sent.groupBy("device_id").agg(F.bit_or("heard").alias("heard")).select("*", each_feed).where(~silent)
     return (

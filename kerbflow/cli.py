@@ -139,7 +139,8 @@ def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
 
 def _topics(spark: SparkSession, arguments: Arguments) -> Topics:
     if arguments.message_log:
-        return TopicLog(spark, arguments.message_log, arguments.partitions, arguments.files_per_batch)
+        partitions = arguments.partitions or TopicLog.partitions
+        return TopicLog(spark, arguments.message_log, partitions, arguments.files_per_batch)
     lines = arguments.kafka_options.read_text().splitlines() if arguments.kafka_options else []
     options = dict(_assignment(line) for line in lines if line.strip() and not line.startswith("#"))
     return KafkaTopics(spark, arguments.kafka, arguments.partitions, arguments.messages_per_batch, options)
@@ -184,7 +185,7 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     transport.add_argument("--message-log", metavar="PATH", help="messages kept as Parquet")
     parser.add_argument("--kafka-options", type=Path, metavar="FILE", help="connector options, one NAME=VALUE a line")
     parser.add_argument("--topic", type=_feed_topic, action="append", metavar="FEED=TOPIC", help="rename a topic")
-    parser.add_argument("--partitions", type=int, default=1, help="partitions per topic to publish to")
+    parser.add_argument("--partitions", type=int, metavar="N", help="partitions per topic to publish to")
 
 
 def _feed_options(parser: argparse.ArgumentParser) -> None:

@@ -39,29 +39,29 @@ def json_object(text: Column) -> Column:
 
 def decode(messages: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: its ``keep`` columns, then the feed's columns from ``msg_value``."""
-    payload = utf8_text("msg_value")
+    text = utf8_text("msg_value")
     wire_types: dict[str, str] = {}
     columns = []
     for field in feed.fields:
         value = F.col(field.wire_name)
         if field.wire_name in wire_types:
             # The integer view of a field that is already decoded as a double.
-            value = F.when(value % 1 == 0, _reparse(payload, field.wire_name, "int"))
+            value = F.when(value % 1 == 0, _reparse(text, field.wire_name, "int"))
         elif field.data_type == TIME:
             wire_types[field.wire_name] = "string"
-            value = _event_time(value, _reparse(payload, field.wire_name, "bigint"))
+            value = _event_time(value, _reparse(text, field.wire_name, "bigint"))
         else:
             wire_types[field.wire_name] = field.data_type.simpleString()
         columns.append(value.alias(field.name))
 
     schema = ", ".join(f"`{name}` {wire_type}" for name, wire_type in wire_types.items())
-    parsed = messages.select("*", unpack_once(F.from_json(payload, schema, _STRICT_JSON)))
+    parsed = messages.select("*", unpack_once(F.from_json(text, schema, _STRICT_JSON)))
     return parsed.select(*keep, *columns)
 
 
-def _reparse(payload: Column, wire_name: str, wire_type: str) -> Column:
+def _reparse(text: Column, wire_name: str, wire_type: str) -> Column:
     """One field read again under another type. Callers guard it, so that few rows pay for it."""
-    return F.from_json(payload, f"`{wire_name}` {wire_type}", _STRICT_JSON)[wire_name]
+    return F.from_json(text, f"`{wire_name}` {wire_type}", _STRICT_JSON)[wire_name]
 
 
 def _event_time(text: Column, epoch_seconds: Column) -> Column:
@@ -81,8 +81,8 @@ def _event_time(text: Column, epoch_seconds: Column) -> Column:
     return F.when(is_epoch, F.timestamp_seconds(epoch_seconds)).otherwise(zoned.try_cast("timestamp"))
 
 
-def message_struct(feed: Feed, values: Mapping[str, Column]) -> Column:
-    """A struct of ``topic``, ``msg_key`` and ``msg_value`` for a record, given by column name.
+def payload(feed: Feed, values: Mapping[str, Column]) -> Column:
+    """The message value for a record that is given by column name.
 
     Nulls are left out of the JSON, and so are NaN and the infinities, which it cannot express.
     """
@@ -90,25 +90,22 @@ def message_struct(feed: Feed, values: Mapping[str, Column]) -> Column:
     for field in feed.fields:
         value = values[field.name]
         record.append((finite_or_null(value) if field.data_type == DOUBLE else value).alias(field.wire_name))
-    return F.struct(
-        F.lit(feed.topic).alias("topic"),
-        values["id"].cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*record), _MICROSECOND_UTC).cast("binary").alias("msg_value"),
-    )
+    return F.to_json(F.struct(*record), _MICROSECOND_UTC).cast("binary")
 
 
 def encode(records: DataFrame, feed: Feed) -> DataFrame:
-    """Messages that decode to ``records``.
+    """Rows of ``topic``, ``msg_key`` and ``msg_value`` that decode to ``records``.
 
     A usable position is sent as an array, as devices send it. Any other ``lat_lon`` is sent as text, so
     that it comes back unchanged.
     """
     values = {name: F.col(name) for name in feed.columns}
-    message = message_struct(feed, values)
+    value = payload(feed, values)
     position = feed.column_of(LAT_LON)
     if position:
         records = records.select("*", unpack_once(coordinates(values[position])))
         latitude, longitude = F.col("latitude"), F.col("longitude")
-        with_array = message_struct(feed, values | {position: F.array(latitude, longitude)})
-        message = F.when(is_fix(latitude, longitude), with_array).otherwise(message)
-    return records.select(unpack_once(message))
+        with_array = payload(feed, values | {position: F.array(latitude, longitude)})
+        value = F.when(is_fix(latitude, longitude), with_array).otherwise(value)
+    key = values["id"].cast("binary")
+    return records.select(F.lit(feed.topic).alias("topic"), key.alias("msg_key"), value.alias("msg_value"))

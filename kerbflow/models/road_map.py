@@ -71,7 +71,10 @@ def learn_segments(track: DataFrame) -> DataFrame:
         F.concat_ws(":", "start.id", "end.id").alias("segment_id"),
         F.col("start.id").alias("from_node"),
         F.col("end.id").alias("to_node"),
-        *(F.col(source).alias(name) for source, name in zip((f"{e}.{a}" for e in ("start", "end") for a in POSITION), _ENDS)),
+        F.col("start.latitude").alias("from_lat"),
+        F.col("start.longitude").alias("from_lon"),
+        F.col("end.latitude").alias("to_lat"),
+        F.col("end.longitude").alias("to_lon"),
         "length_m",
         "passages",
     )
@@ -85,7 +88,8 @@ def _hops(track: DataFrame) -> DataFrame:
     legs = with_legs(track).where(plausible & unwrapped)
     legs = legs.select(F.col("previous").alias("start"), F.struct(*POSITION).alias("end"))
     means = (F.struct(*(F.avg(f"{end}.{axis}").alias(axis) for axis in POSITION)).alias(end) for end in legs.columns)
-    return legs.groupBy(*(_cell(end).alias(f"{end}_cell") for end in legs.columns)).agg(F.count("*").alias("legs"), *means)
+    cells = (_cell(end).alias(f"{end}_cell") for end in legs.columns)
+    return legs.groupBy(*cells).agg(F.count("*").alias("legs"), *means)
 
 
 def _nodes(hops: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.skew import join_summary
+from kerbflow.operators.skew import join_summary, spread_by
 from kerbflow.workspace import IterationState, materialize
 
 _HOPS_PER_CONTRACTION = 3
-_RANK_STEPS_PER_JOB = 12
+_RANK_STEPS_PER_JOB = 9
 _PATH_STEPS_PER_JOB = 4
 
 
@@ -65,7 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     Solves ``x = 1 + damping * inflow(x)`` and scales to a sum of 1, which equals a walk that jumps
     anywhere from a node without edges. In this form, the greatest change in one step bounds the relative
-    error of every score, and the scaling at most doubles it.
+    error of every score, and the summed changes over ``1 - damping`` bound the error of their total.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = join_summary(edges, outflow, ["src"]).selectExpr("src", "dst", "weight / outflow AS share")
@@ -84,8 +84,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         for _ in range(_RANK_STEPS_PER_JOB):
             scores = join_summary(links, scores, ["src"]).groupBy(F.col("dst").alias("src")).agg(*step)
         scores = state.save(scores)
-        change, total = scores.agg(F.max(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
-        if total is None or change <= tolerance / (2 + tolerance):
+        change = F.abs(F.col("score") - F.col("before"))
+        error_bound = F.max(change) + F.sum(change) / (1 - damping) / F.sum("score")
+        error, total = scores.agg(error_bound, F.sum("score")).first()
+        if total is None or error <= tolerance / (1 + tolerance):
             return scores.select(F.col("src").alias("node"), (F.col("score") / (total or 1)).alias("score"))
 
 
@@ -109,6 +111,7 @@ def shortest_paths(edges: DataFrame, budget: int) -> DataFrame:
     state = IterationState(edges.sparkSession)
     paths = links.where(~stays).toDF("origin", "src", "length").withColumn("improved", F.lit(True))
     while not paths.where("improved").isEmpty():
+        paths = spread_by(paths, "origin")
         for _ in range(_PATH_STEPS_PER_JOB):
             extended = paths.join(links, "src").where(worth_taking)
             paths = extended.groupBy("origin", F.col("dst").alias("src")).agg(*step)

@@ -85,22 +85,18 @@ def find_runs(rows: DataFrame, rule: RunRule) -> DataFrame:
     Beside what the rule asks for, a run has ``start_time``, ``end_time``, ``length``, ``is_first`` for
     the key's first run, and the following run's ``next_time`` and ``next_<state>``, null for the last.
     """
-    types = dict(rows.dtypes)
-    single_rows = rows.select(
-        *rule.keys,
-        *rule.state,
-        *rule.totals,
-        time_slice(rows).alias("_slice"),
-        F.col("event_time").alias("start_time"),
-        F.col("event_time").alias("end_time"),
-        F.lit(1).cast("bigint").alias("length"),
-        F.lit(True).alias("is_first"),
-        F.lit(None).cast("timestamp").alias("next_time"),
-        F.lit(0.0).alias("steps"),
-        *(F.lit(None).cast(types[name]).alias(f"next_{name}") for name in rule.state),
-        *(F.col(name).alias(f"{end}_{name}") for name in rule.ends for end in ("start", "end")),
-    )
-    pieces = join_runs(single_rows, rule, within=["_slice"])
+    instants = dict.fromkeys(("start_time", "end_time"), F.col("event_time"))
+    instants |= {f"{end}_{name}": F.col(name) for name in rule.ends for end in ("start", "end")}
+    return merge_spans(rows.withColumns(instants | {"length": F.lit(1), "steps": F.lit(0.0)}), rule)
+
+
+def merge_spans(spans: DataFrame, rule: RunRule) -> DataFrame:
+    """``find_runs`` for rows that are shorter runs already, with ``start_time``, ``end_time`` and ``length``."""
+    types = dict(spans.dtypes)
+    unlinked = {f"next_{name}": F.lit(None).cast(types[name]) for name in rule.state}
+    unlinked |= {"next_time": F.lit(None).cast("timestamp"), "is_first": F.lit(True)}
+    sliced = spans.withColumns(unlinked | {"_slice": time_slice(spans, "start_time")})
+    pieces = join_runs(sliced, rule, within=["_slice"])
     # Pieces inside a slice are complete and stay apart; those at its edges meet in one group per key.
     pieces = pieces.withColumn("_slice", F.when(~touches_edge(), F.col("_slice")))
     return join_runs(pieces, rule, within=["_slice"]).drop("_slice")

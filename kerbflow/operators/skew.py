@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.values import unpack_once
-
 SALT = "_salt"
 
 # The bound on the broadcast list of hot groups. Groups beyond it are joined unsalted, and as exactly.
@@ -28,9 +26,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     """Join rows to an aggregate by the same keys, in a way that lets adaptive execution split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle, and an aggregate is
-    already partitioned by its keys. Unpacking it hides that, at the cost of shuffling the small side.
+    already partitioned by its keys. Recomputing them hides that, at the cost of shuffling the small side.
     """
-    return rows.join(summary.select(unpack_once(F.struct(*summary.columns))), list(keys), how)
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
 def salt_hot_groups(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbflow.feeds import EMERGENCY, ENVELOPE, FEEDS, GPS, LOCATED_FEEDS, TRAFFIC, VEHICLE, WEATHER
 from kerbflow.functions.clock import seconds_between

@@ -36,7 +36,7 @@ class Topics(ABC):
     """A transport of messages in ``MESSAGE_SCHEMA``, with ``partitions`` partitions per topic."""
 
     spark: SparkSession
-    partitions: int
+    partitions: int | None
 
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:
@@ -68,12 +68,13 @@ class Topics(ABC):
 class KafkaTopics(Topics):
     """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector as they are, for instance its ``kafka.sasl.*`` settings.
+    Without ``partitions``, Kafka's own partitioner places what is sent. ``options`` go to the connector as
+    they are, for instance its ``kafka.sasl.*`` settings.
     """
 
     spark: SparkSession
     bootstrap_servers: str
-    partitions: int = 1
+    partitions: int | None = None
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 

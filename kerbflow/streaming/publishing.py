@@ -14,7 +14,7 @@ from kerbflow.analytics.journeys import ticks_before_arrival
 from kerbflow.analytics.ticks import record_columns
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.functions.geo import DESTINATION, Point, position_array
-from kerbflow.functions.wire import encode, message_struct
+from kerbflow.functions.wire import encode, payload
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.topics import Topics
 from kerbflow.sources.versioned import BatchId
@@ -24,10 +24,10 @@ log = logging.getLogger(__name__)
 
 
 class Delivery(NamedTuple):
-    """How many messages a partition of a topic has accepted."""
+    """How many messages a partition of a topic has accepted. The partition is None if the broker chose it."""
 
     topic: str
-    partition_no: int
+    partition_no: int | None
     messages: int
 
 
@@ -35,13 +35,14 @@ def deliver(messages: DataFrame, transport: Topics) -> list[Delivery]:
     """Send each message to the partition that its key hashes to, and report what was delivered.
 
     A failed delivery raises, so a report is only made for messages that the transport has accepted.
+    Counting them reads the keys again, but encodes nothing.
     """
-    partition = F.pmod(F.xxhash64("msg_key"), F.lit(transport.partitions)).cast("int")
+    partition = F.pmod(F.xxhash64("msg_key"), F.lit(transport.partitions).cast("int")).cast("int")
     routed = messages.withColumn("partition_no", partition)
     transport.send(routed)
     report = sorted(Delivery(*row) for row in routed.groupBy("topic", "partition_no").count().collect())
     for delivery in report:
-        log.info("topic %s, partition %d: %d messages delivered", *delivery)
+        log.info("topic %s, partition %s: %d messages delivered", *delivery)
     return report
 
 
@@ -54,9 +55,15 @@ def publish_ticks(
     tick_log: DataFrame, transport: Topics, destination: Point = DESTINATION, feeds: Sequence[Feed] = FEEDS
 ) -> list[Delivery]:
     """Publish each device's ticks up to its arrival, as one message per tick on each feed's topic."""
-    messages = [message_struct(feed, record_columns(feed) | {"lat_lon": position_array()}) for feed in feeds]
     ticks = ticks_before_arrival(tick_log, destination)
-    return deliver(ticks.select(F.inline(F.array(*messages))), transport)
+    keys, values = [], []
+    for feed in feeds:
+        record, on_topic = record_columns(feed) | {"lat_lon": position_array()}, F.col("topic") == feed.topic
+        keys.append(F.when(on_topic, record["id"].cast("binary")))
+        values.append(F.when(on_topic, payload(feed, record)))
+    copies = ticks.withColumn("topic", F.explode(F.lit([feed.topic for feed in feeds])))
+    messages = copies.select("topic", F.coalesce(*keys).alias("msg_key"), F.coalesce(*values).alias("msg_value"))
+    return deliver(messages, transport)
 
 
 def replay_feeds(

@@ -68,7 +68,8 @@ class CurrentRecords(LiveTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         version = F.struct(*self._DELIVERY, *(name for name in self._feed.columns if name != "id"))
         by_id = rows.where(F.col("id").isNotNull()).groupBy("id")
-        return by_id.agg(F.max(version).alias("newest"), F.max("landed").alias("landed")).select("id", "newest.*", "landed")
+        merged = by_id.agg(F.max(version).alias("newest"), F.max("landed").alias("landed"))
+        return merged.select("id", "newest.*", "landed")
 
 
 class LatestPositions(LiveTable):

@@ -32,8 +32,8 @@ class SpeedWindows:
     def follow(self, gps: DataFrame, *, interval: str | None = None) -> None:
         # Faulty readings are dropped first, so that they do not move the watermark.
         readings = with_event_time(gps.where(in_range("speed") & F.col("event_time").isNotNull()))
-        windows = readings.groupBy(F.window("event_time", self._length), clean_label("vehicle_type").alias("vehicle_type"))
-        statistics = windows.agg(
+        vehicle_type = clean_label("vehicle_type").alias("vehicle_type")
+        statistics = readings.groupBy(F.window("event_time", self._length), vehicle_type).agg(
             F.count("*").alias("readings"),
             F.avg("speed").alias("mean_speed"),
             F.max("speed").alias("max_speed"),

@@ -31,7 +31,7 @@ _PLACES = [
     (89.9997, 10.0),
     (89.9996, -171.0),
 ]
-_BAD_POSITIONS = [None, "", "[]", "[0.0,0.0]", "[91.0,1.0]", "[1.5]", "[1.5,2.5,3.5]", '["1","2"]', "[null,1]", "no fix"]
+_BAD_PLACES = [None, "", "[]", "[0.0,0.0]", "[91.0,1.0]", "[1.5]", "[1.5,2.5,3.5]", '["1","2"]', "[null,1]", "no fix"]
 _VALUES = {
     "direction": ["North", " North", "", None],
     "make": ["Acme"] * 9 + [" ACME ", "Bolt", None],
@@ -86,7 +86,7 @@ def _records(draw: random.Random, feed: Feed, ticks: list[dict]) -> list[dict]:
             continue
         position = json.dumps([tick["latitude"], tick["longitude"]], separators=draw.choice([",:", (" , ", ":")]))
         values = tick | {"id": f"r{draw.randrange(3000)}" if draw.random() < 0.97 else None}
-        values["lat_lon"] = position if draw.random() < 0.92 else draw.choice(_BAD_POSITIONS)
+        values["lat_lon"] = position if draw.random() < 0.92 else draw.choice(_BAD_PLACES)
         values["speed"] = tick["gps_speed" if feed.name == "gps_data" else "speed"]
         rows.append({name: values[name] for name in feed.columns})
         if draw.random() < 0.2:
@@ -134,7 +134,8 @@ def _messages(draw: random.Random, ticks: list[dict]) -> list[dict]:
 def _steps(draw: random.Random) -> list[tuple]:
     """Journeys that arrive at once, fall a millionth short, and wander to and fro over sparse step numbers."""
     whole_way = (2_079_082, 3_974_395)
-    steps = [("at once", 5, *whole_way, 30), ("at once", 6, -1, 0, None), ("short", 1, whole_way[0] - 1, whole_way[1], 0)]
+    steps = [("at once", 5, *whole_way, 30), ("at once", 6, -1, 0, None)]
+    steps.append(("short", 1, whole_way[0] - 1, whole_way[1], 0))
     for device in dict.fromkeys(_DEVICES):
         for seq in draw.sample(range(-50_000, 90_000), 200 if device == "hot" else 12):
             moves = [draw.choice([None, 0, -total // 3, total // 3, total // 2]) for total in whole_way]

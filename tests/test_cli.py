@@ -31,7 +31,8 @@ def test_from_a_tick_log_through_topics_and_lake_to_the_warehouse(spark, tmp_pat
     run(f"publish --ticks {ticks} --destination 5 5 {topics}")
     run(f"ingest {topics} {lake}")
     run(f"replicate {lake} --feeds gps_data --url {warehouse.url}")
-    run(f"sql {lake}", "SELECT concat(count(*), ' ticks') FROM gps_data JOIN weather_data USING (device_id, event_time)")
+    statement = "SELECT concat(count(*), ' ticks') FROM gps_data JOIN weather_data USING (device_id, event_time)"
+    run(f"sql {lake}", statement)
     run(f"follow device-sessions {topics} --output {tmp_path}/sessions")
     assert "5 ticks" in capsys.readouterr().out
     assert warehouse.count(GPS.name) == 5

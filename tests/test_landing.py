@@ -81,7 +81,8 @@ def test_a_failure_of_any_stream_fails_the_job_and_stops_the_others(spark, sourc
     send(source, message("gps_data", 0, record("a")))
     healthy = source.stream()
     broken = healthy.withColumn("topic", F.raise_error("disk full").cast("string"))
-    sinks = [parquet_sink(rows, lake.dataset(n), lake.checkpoint(n)) for n, rows in zip("abc", (healthy, broken, healthy))]
+    streams = {"first": healthy, "second": broken, "third": healthy}
+    sinks = [parquet_sink(rows, lake.dataset(name), lake.checkpoint(name)) for name, rows in streams.items()]
     with pytest.raises(StreamingQueryException, match="disk full"):
         run_streams(sinks, interval="1 second")
     assert spark.streams.active == []

@@ -45,7 +45,10 @@ SCORED_ROWS = {
     learning.predict_link_time: (f"FROM ({CAMERA_MOVES_SQL}) WHERE start_time >= {CUTOFF}", pd.Interval(0, 1e6)),
     learning.forecast_air_quality: (f"FROM ({AREA_HOURS}) WHERE hour_start >= {CUTOFF}", pd.Interval(0, 500, "both")),
     learning.classify_weather_condition: (WEATHER_RECORDS, {"sunny", "cloudy", "rainy", "storm"}),
-    learning.incident_risk_scores: (f"FROM ({EMERGENCY_TICKS}) WHERE event_time >= {CUTOFF}", pd.Interval(0, 1, "both")),
+    learning.incident_risk_scores: (
+        f"FROM ({EMERGENCY_TICKS}) WHERE event_time >= {CUTOFF}",
+        pd.Interval(0, 1, "both"),
+    ),
     learning.driving_style_clusters: (PROFILES, range(4)),
 }
 
@@ -70,7 +73,8 @@ def scalar(data_dir, statement):
 def test_next_speed_beats_repeating_the_speed_and_the_mean(spark, large_sample_dir):
     rows = scored(spark, large_sample_dir, learning.predict_next_speed)
     mean = scalar(large_sample_dir, f"SELECT avg(next_speed) FROM ({SPEED_EXAMPLES}) WHERE event_time < {CUTOFF}")
-    model, repeat, flat = (np.linalg.norm(rows.next_speed - guess) for guess in (rows.predicted_speed, rows.speed, mean))
+    guesses = (rows.predicted_speed, rows.speed, mean)
+    model, repeat, flat = (np.linalg.norm(rows.next_speed - guess) for guess in guesses)
     assert model < repeat and model <= 0.85 * flat
 
 

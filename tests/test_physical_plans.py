@@ -71,7 +71,7 @@ def test_simplification_works_from_staged_fixes_and_does_not_parse_positions_aga
 
 
 def test_a_hot_key_is_split_when_it_is_joined_to_its_own_summary(spark):
-    rows = spark.range(200_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(200_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.shuffle.partitions", 64),

@@ -1,6 +1,5 @@
 import json
 import math
-from collections import Counter
 from datetime import datetime, timezone
 from unittest.mock import patch
 

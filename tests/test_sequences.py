@@ -95,7 +95,8 @@ def test_sessions(spark):
 
 @pytest.mark.parametrize("block_s", [1, 200, 10**9])
 def test_running_totals_and_cut_offs(spark, block_s):
-    rows = shuffled(spark).withColumns({"block": F.floor(F.unix_seconds("event_time") / block_s), "top": F.col("value")})
+    block = F.floor(F.unix_seconds("event_time") / block_s)
+    rows = shuffled(spark).withColumns({"block": block, "top": F.col("value")})
     totals = running_totals(rows, ["key"], "block", ["event_time"], {"value": F.sum, "top": F.max})
     kept = before_first(rows, ["key"], "block", "event_time", F.col("value") == 8)
     expected_totals, expected_kept = Counter(), Counter()

@@ -31,7 +31,8 @@ def points(spark, places):
 @pytest.mark.parametrize("targets_per_task", [None, 5])
 def test_near_pairs_in_space_and_time(spark, targets_per_task):
     draw = random.Random(1)
-    events = [(n, *place, at(draw.randrange(9) * 30 + n % 2 / 1e6)) for n, place in enumerate(scatter(draw, 400, 0.002))]
+    places = scatter(draw, 400, 0.002)
+    events = [(n, *place, at(draw.randrange(9) * 30 + n % 2 / 1e6)) for n, place in enumerate(places)]
     rows = frame(spark, f"{POINTS}, event_time timestamp", events)
     pairs = near_pairs(rows, rows, 150, 30, targets_per_task).selectExpr("probe.point AS a", "target.point AS b")
     assert bag(pairs) == Counter(

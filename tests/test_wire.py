@@ -1,6 +1,7 @@
 """The wire format. The corrupt payloads here are made up for the tests."""
 
 import json
+import math
 from datetime import datetime, timezone
 
 from kerbflow.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, WEATHER_WITH_INTEGER_HUMIDITY
@@ -43,7 +44,8 @@ def test_a_record_decodes_to_the_declared_columns_in_order(spark):
 
 
 def test_an_unreadable_payload_gives_one_row_of_nulls(spark):
-    payloads = [None, b"", b"  ", b"null", b"7", b'[{"id": "a"}]', b'{"id": "a", "speed": 1', b"text", b'{"id": "\xff"}']
+    payloads = [None, b"", b"  ", b"null", b"7", b'[{"id": "a"}]', b"text"]
+    payloads += [b'{"id": "a", "speed": 1', b'{"id": "\xff"}']
     assert decoded(spark, GPS, payloads) == [dict.fromkeys(GPS.columns)] * len(payloads)
 
 
@@ -68,8 +70,8 @@ def test_event_time_spellings(spark):
         1741564807: at(7),
         -1: datetime(1969, 12, 31, 23, 59, 59, tzinfo=timezone.utc),
     }
-    spellings |= dict.fromkeys(["1741564807", 1741564807.5, 1741564807000, 10**17, "10:00:00", "2025", "now", "", False])
-    spellings |= dict.fromkeys(["2025-02-30T00:00:00", "2025-03-10T00:00:07 CET"])
+    spellings |= dict.fromkeys(["1741564807", 1741564807.5, 1741564807000, 10**17, False])
+    spellings |= dict.fromkeys(["2025-02-30T00:00:00", "2025-03-10T00:00:07 CET", "10:00:00", "2025", "now", ""])
     rows = decoded(spark, GPS, [{"timestamp": spelling} for spelling in spellings])
     assert dict(zip(spellings, (row["event_time"] for row in rows))) == spellings
 
@@ -82,7 +84,8 @@ def test_text_arrives_whole_and_unchanged(spark):
 
 def test_humidity_under_both_schemas(spark):
     rows = decoded(spark, WEATHER_WITH_INTEGER_HUMIDITY, [{"humidity": value} for value in (55, 55.0, 55.7, "55")])
-    assert [(row["humidity"], row["humidity_int"]) for row in rows] == [(55, 55), (55, None), (55.7, None), (None, None)]
+    assert [row["humidity"] for row in rows] == [55, 55, 55.7, None]
+    assert [row["humidity_int"] for row in rows] == [55, None, None, None]
 
 
 def test_the_legacy_layout_keeps_wire_names_and_loses_fractional_humidity(spark):
@@ -92,7 +95,7 @@ def test_the_legacy_layout_keeps_wire_names_and_loses_fractional_humidity(spark)
 
 
 def test_a_message_is_keyed_by_id_and_uses_wire_names(spark):
-    record = {"id": "é1", "device_id": "a", "event_time": at(0.000123), "lat_lon": " [26.50, 73.1]", "speed": float("nan")}
+    record = {"id": "é1", "device_id": "a", "event_time": at(0.000123), "lat_lon": " [26.50, 73.1]", "speed": math.nan}
     [sent] = records(encode(frame(spark, VEHICLE.name, [record]), VEHICLE.on_topic("cars")))
     assert (sent["topic"], sent["msg_key"]) == ("cars", "é1".encode())
     expected = {"id": "é1", "deviceID": "a", "timestamp": "2025-03-10T00:00:00.000123", "location": [26.5, 73.1]}
