@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.feeds import DOUBLE, ENVELOPE, TEXT, TIME
-from kerbflow.functions.geo import POSITION, is_fix, on_globe, with_coordinates
-from kerbflow.functions.values import RANGES, VOCABULARIES, in_range, is_finite
+from kerbflow.feeds import ENVELOPE
+from kerbflow.functions.geo import IS_FIX, ON_GLOBE, POSITION, with_coordinates
+from kerbflow.functions.values import RANGES, VOCABULARIES
 from kerbflow.operators.grouping import stack
 
 VARCHAR_LENGTH = 255
@@ -18,26 +19,26 @@ VARCHAR_LENGTH = 255
 def location_verdicts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every record's position as coordinates, or the reason why it is not usable."""
     texts = stack(rows.select(F.lit(name).alias("feed"), "id", "lat_lon") for name, rows in feeds.items())
-    latitude, longitude = F.col("latitude"), F.col("longitude")
     verdict = (
-        F.when(is_fix(latitude, longitude), "valid")
+        F.when(F.expr(IS_FIX), "valid")
         .when(F.coalesce("lat_lon", F.lit("")) == "", "missing")
-        .when(latitude.isNull(), "malformed")
-        .when(on_globe(latitude, longitude), "no_fix")
+        .when(F.col("latitude").isNull(), "malformed")
+        .when(F.expr(ON_GLOBE), "no_fix")
         .otherwise("out_of_range")
     )
-    usable = (F.when(is_fix(latitude, longitude), F.col(axis)).alias(axis) for axis in POSITION)
+    usable = (F.when(F.expr(IS_FIX), F.col(axis)).alias(axis) for axis in POSITION)
     return with_coordinates(texts).select(*texts.columns, verdict.alias("verdict"), *usable)
 
 
-def _finding(condition: Column, column: str, problem: str, *details: Column) -> Column:
-    return F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(problem).alias("problem"), *details))
+def _listed(findings: Iterable[str]) -> Column:
+    """The SQL structs that are not null, as an array. It is null without any, so sound rows build no array."""
+    candidates = ", ".join(findings)
+    return F.expr(f"if(coalesce({candidates}) IS NULL, NULL, array_compact(array({candidates})))")
 
 
-def _listed(checks: Iterable[Column]) -> Column:
-    """A row's findings as an array. It is null without any, so that sound rows build no array."""
-    checks = list(checks)
-    return F.when(F.coalesce(*checks).isNotNull(), F.array_compact(F.array(*checks)))
+def _finding(condition: str, column: str, problem: str, *details: str) -> str:
+    fields = ", ".join([f"'{column}' AS column_name", f"'{problem}' AS problem", *details])
+    return f"if({condition}, struct({fields}), NULL)"
 
 
 def rule_findings(columns: Iterable[str]) -> Column:
@@ -45,27 +46,28 @@ def rule_findings(columns: Iterable[str]) -> Column:
     checks = []
     for name in columns:
         if name in ENVELOPE.columns:
-            checks.append(_finding(F.col(name).isNull(), name, "missing"))
+            checks.append(_finding(f"{name} IS NULL", name, "missing"))
         elif name in RANGES:
-            checks.append(_finding(~in_range(name), name, "out_of_range"))
+            low, high = RANGES[name]
+            checks.append(_finding(f"{name} NOT BETWEEN {low} AND {high}", name, "out_of_range"))
         elif name in VOCABULARIES:
-            checks.append(_finding(~F.col(name).isin(*VOCABULARIES[name]), name, "unknown_label"))
+            labels = ", ".join(f"'{label}'" for label in VOCABULARIES[name])
+            checks.append(_finding(f"{name} NOT IN ({labels})", name, "unknown_label"))
     return _listed(checks)
 
 
 def warehouse_misfits(feeds: Mapping[str, DataFrame], longest_text: int = VARCHAR_LENGTH) -> DataFrame:
     """The values that ``VARCHAR`` and plain ``DOUBLE`` columns would reject, one row each."""
 
-    def checks(rows: DataFrame) -> Iterable[Column]:
-        for field in rows.schema:
-            if field.dataType == TEXT:
-                length = F.length(field.name)
+    def checks(rows: DataFrame) -> Iterable[str]:
+        for name, data_type in rows.dtypes:
+            if data_type == "string":
                 # Counting bytes is free and rules out nearly every value before characters are counted.
-                too_long = (F.octet_length(field.name) > longest_text) & (length > longest_text)
-                yield _finding(too_long, field.name, "too_long", length.alias("text_length"))
-            elif field.dataType == DOUBLE:
-                no_length = F.lit(None).cast("int").alias("text_length")
-                yield _finding(~is_finite(field.name), field.name, "not_finite", no_length)
+                too_long = f"octet_length({name}) > {longest_text} AND length({name}) > {longest_text}"
+                yield _finding(too_long, name, "too_long", f"length({name}) AS text_length")
+            elif data_type == "double":
+                # NaN sorts above infinity.
+                yield _finding(f"abs({name}) >= double('inf')", name, "not_finite", "int(NULL) AS text_length")
 
     return stack(
         rows.select(F.lit(name).alias("feed"), "id", F.inline(_listed(checks(rows)))) for name, rows in feeds.items()
@@ -77,28 +79,26 @@ def column_profiles(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     All columns of all feeds are counted in one scan and one large shuffle.
     """
+    # A value goes in one of three typed slots, so that numbers and times need not be spelt out as text.
+    slots = {
+        "double": "string(NULL), {}, bigint(NULL)",
+        "timestamp": "string(NULL), double(NULL), unix_micros({})",
+        "string": "string({}), double(NULL), bigint(NULL)",
+    }
     names, cells = [], []
     for feed, rows in feeds.items():
         values = []
-        for field in rows.schema:
-            slots = {"text": F.lit(None).cast("string"), "real": F.lit(None).cast("double")}
-            slots["whole"] = F.lit(None).cast("bigint")
-            if field.dataType == DOUBLE:
-                slots["real"] = F.col(field.name)
-            elif field.dataType == TIME:
-                slots["whole"] = F.unix_micros(field.name)
-            else:
-                slots["text"] = F.col(field.name).cast("string")
-            values.append(F.struct(F.lit(len(names)).alias("column_no"), *(v.alias(k) for k, v in slots.items())))
-            names.append((feed, field.name))
-        cells.append(rows.select(F.inline(F.array(*values))))
+        for name, data_type in rows.dtypes:
+            values.append(f"{len(names)}, {slots.get(data_type, slots['string']).format(name)}")
+            names.append([feed, name])
+        cells.append(rows.selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (column_no, text, real, whole)"))
 
     frequencies = stack(cells).groupBy("column_no", "text", "real", "whole").count()
     is_null = F.col("text").isNull() & F.col("real").isNull() & F.col("whole").isNull()
     # A count of zero for every column keeps those of an empty feed in the profile.
     numbers = frequencies.sparkSession.range(len(names), numPartitions=1)
     zeros = numbers.selectExpr("int(id) AS column_no", "0L AS count")
-    name = F.lit([list(pair) for pair in names])[F.col("column_no")]
+    label = F.from_json(F.lit(json.dumps(names)), "array<array<string>>")[F.col("column_no")]
     return (
         stack([frequencies, zeros])
         .groupBy("column_no")
@@ -108,6 +108,6 @@ def column_profiles(feeds: Mapping[str, DataFrame]) -> DataFrame:
             F.count_if(~is_null).alias("distinct_count"),
             F.max(F.when(is_null, 0).otherwise(F.col("count"))).alias("top_count"),
         )
-        .select(name[0].alias("feed"), name[1].alias("column_name"), "*")
+        .select(label[0].alias("feed"), label[1].alias("column_name"), "*")
         .drop("column_no")
     )

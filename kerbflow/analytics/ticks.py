@@ -47,7 +47,7 @@ def record_columns(feed: Feed) -> dict[str, Column]:
 
 def with_tick(records: DataFrame) -> DataFrame:
     """The records that name both a device and a time."""
-    return records.where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
+    return records.where("device_id IS NOT NULL AND event_time IS NOT NULL")
 
 
 def speed_readings(records: DataFrame) -> DataFrame:

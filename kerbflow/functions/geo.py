@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ AREA = ("area_lat", "area_lon")
 CELL = ("cell_lat", "cell_lon")
 AXES = ("x", "y", "z")
 
+# Conditions on ``latitude`` and ``longitude``. A receiver without a fix reports zero for both.
+ON_GLOBE = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+IS_FIX = f"{ON_GLOBE} AND (latitude != 0 OR longitude != 0)"
+
 _SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER_PAIR = rf"\A{_SPACE}\[{_SPACE}{_NUMBER}{_SPACE},{_SPACE}{_NUMBER}{_SPACE}\]{_SPACE}\z"
@@ -40,37 +45,27 @@ ORIGIN = Point(26.472059, 73.114016)
 DESTINATION = Point(28.551141, 77.088411)
 
 
-def coordinates(text: Column) -> Column:
-    """A struct of latitude and longitude if ``text`` is a JSON array of two numbers, otherwise null."""
+@cache
+def _coordinates(text: str) -> Column:
     first = F.substring_index(F.substring_index(text, ",", 1), "[", -1)
     second = F.substring_index(F.substring_index(text, ",", -1), "]", 1)
     pair = F.struct(first.try_cast("double").alias("latitude"), second.try_cast("double").alias("longitude"))
-    return F.when(text.rlike(_NUMBER_PAIR), pair)
-
-
-def with_coordinates(rows: DataFrame) -> DataFrame:
-    """Add ``latitude`` and ``longitude`` as ``lat_lon`` states them, on the globe or not."""
-    return rows.select("*", unpack_once(coordinates(F.col("lat_lon"))))
-
-
-def on_globe(latitude: Column, longitude: Column) -> Column:
-    return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    return unpack_once(F.when(F.col(text).rlike(_NUMBER_PAIR), pair))
 
 
-def is_fix(latitude: Column, longitude: Column) -> Column:
-    """Whether coordinates are usable. A receiver without a fix reports zero for both."""
-    return on_globe(latitude, longitude) & ((latitude != 0) | (longitude != 0))
+def with_coordinates(rows: DataFrame, text: str = "lat_lon") -> DataFrame:
+    """Add ``latitude`` and ``longitude`` where ``text`` is a JSON array of two numbers, on the globe or not."""
+    return rows.select("*", _coordinates(text))
 
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows whose ``lat_lon`` is usable, with ``latitude`` and ``longitude`` added."""
-    return with_coordinates(rows).where(is_fix(F.col("latitude"), F.col("longitude")))
+    return with_coordinates(rows).where(IS_FIX)
 
 
 def with_position(rows: DataFrame) -> DataFrame:
     """All rows, with ``latitude`` and ``longitude`` added where ``lat_lon`` is usable."""
-    usable = is_fix(F.col("latitude"), F.col("longitude"))
-    return with_coordinates(rows).withColumns({name: F.when(usable, F.col(name)) for name in POSITION})
+    return with_coordinates(rows).withColumns({axis: F.expr(f"if({IS_FIX}, {axis}, NULL)") for axis in POSITION})
 
 
 def position_array() -> Column:

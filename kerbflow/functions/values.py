@@ -33,7 +33,8 @@ SPEED_LIMIT = 25.0
 
 def in_range(measure: str) -> Column:
     """Whether the column ``measure`` lies in its sensor's range. NaN does not."""
-    return F.col(measure).between(*RANGES[measure])
+    low, high = RANGES[measure]
+    return F.expr(f"{measure} >= {low} AND {measure} <= {high}")
 
 
 def believable(measure: str) -> Column:

@@ -8,12 +8,13 @@ works on batches and on streams alike.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import DOUBLE, LAT_LON, TIME, Feed
-from kerbflow.functions.geo import coordinates, is_fix
+from kerbflow.functions.geo import IS_FIX, POSITION, with_coordinates
 from kerbflow.functions.values import finite_or_null, unpack_once
 
 _STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
@@ -39,37 +40,44 @@ def json_object(text: Column) -> Column:
 
 def decode(messages: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: its ``keep`` columns, then the feed's columns from ``msg_value``."""
-    text = utf8_text("msg_value")
+    parsed, columns = _decoder(feed)
+    return messages.select("*", parsed).select(*keep, *columns)
+
+
+@cache
+def _decoder(feed: Feed) -> tuple[Column, list[Column]]:
+    """The expression that parses a payload into wire fields, and those that turn these into columns."""
     wire_types: dict[str, str] = {}
     columns = []
     for field in feed.fields:
         value = F.col(field.wire_name)
         if field.wire_name in wire_types:
             # The integer view of a field that is already decoded as a double.
-            value = F.when(value % 1 == 0, _reparse(text, field.wire_name, "int"))
+            value = F.when(value % 1 == 0, _reparse(field.wire_name, "int"))
         elif field.data_type == TIME:
             wire_types[field.wire_name] = "string"
-            value = _event_time(value, _reparse(text, field.wire_name, "bigint"))
+            value = _event_time(field.wire_name)
         else:
             wire_types[field.wire_name] = field.data_type.simpleString()
         columns.append(value.alias(field.name))
 
     schema = ", ".join(f"`{name}` {wire_type}" for name, wire_type in wire_types.items())
-    parsed = messages.select("*", unpack_once(F.from_json(text, schema, _STRICT_JSON)))
-    return parsed.select(*keep, *columns)
+    return unpack_once(F.from_json(utf8_text("msg_value"), schema, _STRICT_JSON)), columns
 
 
-def _reparse(text: Column, wire_name: str, wire_type: str) -> Column:
+def _reparse(wire_name: str, wire_type: str) -> Column:
     """One field read again under another type. Callers guard it, so that few rows pay for it."""
-    return F.from_json(text, f"`{wire_name}` {wire_type}", _STRICT_JSON)[wire_name]
+    return F.from_json(utf8_text("msg_value"), f"`{wire_name}` {wire_type}", _STRICT_JSON)[wire_name]
 
 
-def _event_time(text: Column, epoch_seconds: Column) -> Column:
+@cache
+def _event_time(wire_name: str) -> Column:
     """An instant from ISO-8601 text, UTC unless it has an offset, or from a JSON integer of seconds.
 
     The shape is checked first because Spark's own parser also accepts a bare time of day, which it
     dates today. The same message would then land differently when it is replayed.
     """
+    text, epoch_seconds = F.col(wire_name), _reparse(wire_name, "bigint")
     with_seconds = F.regexp_replace(text, rf"({_DATE}[T ]\d\d:\d\d)(?!:)", "$1:00")
     zoned = (
         F.when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
@@ -103,9 +111,7 @@ def encode(records: DataFrame, feed: Feed) -> DataFrame:
     value = payload(feed, values)
     position = feed.column_of(LAT_LON)
     if position:
-        records = records.select("*", unpack_once(coordinates(values[position])))
-        latitude, longitude = F.col("latitude"), F.col("longitude")
-        with_array = payload(feed, values | {position: F.array(latitude, longitude)})
-        value = F.when(is_fix(latitude, longitude), with_array).otherwise(value)
+        records = with_coordinates(records, position)
+        value = F.when(F.expr(IS_FIX), payload(feed, values | {position: F.array(*POSITION)})).otherwise(value)
     key = values["id"].cast("binary")
     return records.select(F.lit(feed.topic).alias("topic"), key.alias("msg_key"), value.alias("msg_value"))

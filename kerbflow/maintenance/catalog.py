@@ -35,16 +35,13 @@ def crawl(lake: Lake, catalog: VersionedTable, names: Sequence[str] = tuple(f.na
 
 def _describe(column: StructField, ordinal: int) -> Column:
     data_type = column.dataType.simpleString().removesuffix("_ntz")
-    max_length, warehouse_type = F.lit(None).cast("int"), F.lit(MYSQL.types.get(data_type, _VARCHAR))
+    max_length, warehouse_type = "int(NULL)", repr(MYSQL.types.get(data_type, _VARCHAR))
     if column.dataType == TEXT:
-        max_length = F.max(F.length(MYSQL.quote(column.name)))
-        warehouse_type = F.when(max_length > VARCHAR_LENGTH, warehouse_type).otherwise(_VARCHAR)
-    return F.struct(
-        F.lit(column.name).alias("column_name"),
-        F.lit(ordinal).alias("ordinal"),
-        F.lit(data_type).alias("data_type"),
-        max_length.alias("max_length"),
-        warehouse_type.alias("warehouse_type"),
+        max_length = f"max(length({MYSQL.quote(column.name)}))"
+        warehouse_type = f"if({max_length} > {VARCHAR_LENGTH}, {warehouse_type}, '{_VARCHAR}')"
+    return F.expr(
+        f"""struct({column.name!r} AS column_name, {ordinal} AS ordinal, {data_type!r} AS data_type,
+                   {max_length} AS max_length, {warehouse_type} AS warehouse_type)"""
     )
 
 

@@ -39,7 +39,7 @@ def rebuild_day(table: VersionedTable, records: DataFrame, day: date) -> None:
 
 def _is_empty(feed: Feed) -> Column:
     """Whether a row is what an unreadable payload leaves behind."""
-    return F.least(*(F.col(name).isNull() for name in feed.columns))
+    return F.expr(" AND ".join(f"{name} IS NULL" for name in feed.columns))
 
 
 def compact_feeds(source: Lake, target: Lake, feeds: Sequence[Feed] = FEEDS, file_bytes: int = 128 << 20) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import follows_within, time_slot
+from kerbflow.functions.clock import MICROS, follows_within, time_slot
 
 SLICE_SETTING = "spark.kerbflow.sliceSeconds"
 DEFAULT_SLICE_S = 900
@@ -104,7 +104,7 @@ def merge_spans(spans: DataFrame, rule: RunRule) -> DataFrame:
 
 def touches_edge() -> Column:
     """Whether a run is the first or last of the rows it was found in, and so may continue outside them."""
-    return F.col("is_first") | F.col("next_time").isNull()
+    return F.expr("is_first OR next_time IS NULL")
 
 
 def join_runs(pieces: DataFrame, rule: RunRule, within: Sequence[str] = ()) -> DataFrame:
@@ -112,39 +112,35 @@ def join_runs(pieces: DataFrame, rule: RunRule, within: Sequence[str] = ()) -> D
 
     Only the pieces that satisfy ``touches_edge`` need to be given.
     """
-    in_order = Window.partitionBy(*rule.keys, *within).orderBy("start_time")
-    previous_end = F.lag("end_time").over(in_order)
-    continues = F.col("is_first") & previous_end.isNotNull()
-    for name in rule.state:
-        continues &= F.lag(name).over(in_order).eqNullSafe(F.col(name))
-    if rule.max_gap_s is not None:
-        continues &= follows_within(previous_end, "start_time", rule.max_gap_s)
+    group = [*rule.keys, *within]
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY start_time"
+
+    def previous(name: str) -> str:
+        return f"lag({name}) OVER ({in_order})"
 
+    continues = ["is_first", f"{previous('end_time')} IS NOT NULL"]
+    continues += [f"{previous(name)} <=> {name}" for name in rule.state]
+    if rule.max_gap_s is not None:
+        continues.append(f"unix_micros(start_time) - unix_micros({previous('end_time')}) <= {rule.max_gap_s * MICROS}")
     following = {"next_time": "start_time"} | {f"next_{name}": name for name in rule.state}
-    is_last = F.col("next_time").isNull()
-    linked = {
-        name: F.when(is_last, F.lead(source).over(in_order)).otherwise(F.col(name))
-        for name, source in following.items()
-    }
-    linked |= {"_continues": continues, "is_first": F.col("is_first") & previous_end.isNull()}
-    linked |= {f"_previous_{name}": F.lag(f"end_{name}").over(in_order) for name in rule.ends}
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = pieces.withColumns(linked).withColumn("_run", F.count_if(~F.col("_continues")).over(so_far))
-
-    summary = [
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.sum("length").alias("length"),
-        F.max("is_first").alias("is_first"),
-        *(F.max_by(name, "start_time").alias(name) for name in following),
-        *(reduce(name).alias(name) for name, reduce in rule.totals.items()),
-        *(F.min_by(f"start_{name}", "start_time").alias(f"start_{name}") for name in rule.ends),
-        *(F.max_by(f"end_{name}", "start_time").alias(f"end_{name}") for name in rule.ends),
-    ]
+
+    links = {"_continues": " AND ".join(continues), "is_first": f"is_first AND {previous('end_time')} IS NULL"}
+    links |= {name: f"if(next_time IS NULL, lead({own}) OVER ({in_order}), {name})" for name, own in following.items()}
+    links |= {f"_previous_{name}": previous(f"end_{name}") for name in rule.ends}
+    linked = pieces.withColumns({name: F.expr(expression) for name, expression in links.items()})
+    numbered = linked.selectExpr("*", f"count_if(NOT _continues) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS _run")
+
+    summary = {"start_time": "min(start_time)", "end_time": "max(end_time)"}
+    summary |= {"length": "sum(length)", "is_first": "max(is_first)"}
+    summary |= {f"start_{name}": f"min_by(start_{name}, start_time)" for name in rule.ends}
+    summary |= {f"end_{name}": f"max_by(end_{name}, start_time)" for name in rule.ends}
+    summary |= {name: f"max_by({name}, start_time)" for name in following}
+    aggregates = [F.expr(f"{expression} AS {name}") for name, expression in summary.items()]
+    aggregates += [reduce(name).alias(name) for name, reduce in rule.totals.items()]
     if rule.step:
         bridge = rule.step(*(F.col(f"{end}_{name}") for end in ("_previous", "start") for name in rule.ends))
-        summary.append(F.sum(F.col("steps") + F.when(F.col("_continues"), bridge).otherwise(0.0)).alias("steps"))
-    return numbered.groupBy(*rule.keys, *within, "_run", *rule.state).agg(*summary).drop("_run")
+        aggregates.append(F.sum(F.col("steps") + F.when(F.col("_continues"), bridge).otherwise(0.0)).alias("steps"))
+    return numbered.groupBy(*group, "_run", *rule.state).agg(*aggregates).drop("_run")
 
 
 def label_sessions(rows: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:

@@ -46,14 +46,14 @@ class Lake:
 
     def read(self, feed: Feed) -> DataFrame:
         """The feed's records."""
-        return self.open(feed.name, feed.schema).select(*feed.columns)
+        return self.open(feed.name, feed.schema).selectExpr(*feed.columns)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's records as a stream: those already landed, then new ones."""
         if VersionedTable.exists_at(self.spark, self.dataset(feed.name)):
             raise ValueError(f"{feed.name} is a dated table, whose folders get replaced; stream the landed dataset")
         records = stream_parquet(self.spark, self.dataset(feed.name), feed.schema, self.files_per_batch)
-        return records.select(*feed.columns)
+        return records.selectExpr(*feed.columns)
 
     def register(self, feeds: Iterable[Feed] = FEEDS) -> None:
         """Make each dataset a view under its feed's name."""

@@ -135,5 +135,5 @@ class TopicLog(Topics):
 
     @staticmethod
     def _subscribe(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
-        messages = messages.select(*_KAFKA_COLUMNS)
+        messages = messages.selectExpr(*_KAFKA_COLUMNS)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages

@@ -143,11 +143,15 @@ class VersionedTable:
         self._clear_own()
         return sorted(added)
 
-    def coalesce(self, most_folders: int = 64) -> None:
-        """Rewrite the partitions that appends have split over more than ``most_folders`` folders."""
+    def coalesce(self, most_folders: int = 64, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the partitions that appends have split over more than ``most_folders`` folders.
+
+        ``merge`` may reduce a partition's rows on the way.
+        """
         for key, names in list(self._head["partitions"].items()):
             if len(names) > most_folders:
-                rows = self.read([key]).hint("rebalance")
+                rows = self.read([key])
+                rows = (merge(rows) if merge else rows).hint("rebalance")
                 self.replace(rows.withColumn(self.partition_by, F.lit(key)) if self.partition_by else rows, [key])
 
     def _live(self, partitions: Collection[str] | None) -> list[str]:

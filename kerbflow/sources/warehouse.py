@@ -68,8 +68,18 @@ class Transaction:
     """Statements on one connection that take effect together."""
 
     def __init__(self, connection) -> None:
+        self._connection = connection
         self._statement = connection.createStatement()
 
+    def has_table(self, table: str) -> bool:
+        connection = self._connection
+        found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), table, None)
+        # The name is taken as a pattern, in which an underscore matches any character.
+        while found.next():
+            if found.getString("TABLE_NAME") == table:
+                return True
+        return False
+
     def execute(self, statement: str) -> int:
         """Run a statement and return the number of rows that it changed."""
         return self._statement.executeLargeUpdate(statement)
@@ -149,11 +159,7 @@ class Warehouse:
 
     def has_table(self, table: str) -> bool:
         with self.transaction() as transaction:
-            try:
-                transaction.number(f"SELECT 1 FROM {self.dialect.quote(table)} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-            return True
+            return transaction.has_table(table)
 
     def create_table(self, table: str, schema: StructType) -> None:
         """Create a table without keys for rows of ``schema``. An existing table is kept as it is."""

@@ -23,9 +23,9 @@ from kerbflow.operators.grouping import greatest_per, least_per
 from kerbflow.operators.sequences import RunRule, find_runs, join_runs, touches_edge
 from kerbflow.sources.versioned import INITIAL_LOAD, BatchId, PeriodTable
 from kerbflow.streaming.runner import batch_sink, run_streams
-from kerbflow.workspace import cached
 
-_ACROSS_PERIODS = "edges"
+_EDGES = "-edges"
+_ACROSS_PERIODS = "across"
 
 
 class RunTable(ABC):
@@ -35,7 +35,7 @@ class RunTable(ABC):
         self._rule = rule
         self._checkpoint = f"{root}/checkpoint"
         self._readings = PeriodTable(spark, f"{root}/readings", period_s)
-        self._edges = PeriodTable(spark, f"{root}/edges", period_s)
+        self._runs = PeriodTable(spark, f"{root}/runs", period_s)
         self._table = PeriodTable(spark, f"{root}/table", period_s)
 
     @abstractmethod
@@ -71,12 +71,17 @@ class RunTable(ABC):
         period = self._table.partition_by
         touched = self._readings.append(self._readings.divide(readings), batch)
         settled = self._settle(self._readings.read(touched)).select("*", self._table.period())
-        with cached(find_runs(settled, replace(self._rule, keys=[*self._rule.keys, period]))) as runs:
-            self._edges.replace(self._edges.divide(runs.where(touches_edge()), F.col(period)), touched, batch)
-            across = join_runs(self._edges.read(), self._rule).withColumn(period, F.lit(_ACROSS_PERIODS))
-            listed, columns = self._report()
-            rows = runs.where(~touches_edge()).unionByName(across).where(listed).select(*columns, period)
-            self._table.replace(self._table.divide(rows, F.col(period)), [*touched, _ACROSS_PERIODS], batch)
+        runs = find_runs(settled, replace(self._rule, keys=[*self._rule.keys, period]))
+        listed, columns = self._report()
+        folder = F.concat(period, F.when(touches_edge(), _EDGES).otherwise(""))
+        needed = self._runs.divide(runs.where(touches_edge() | listed), folder)
+        self._runs.replace(needed, [*touched, *(name + _EDGES for name in touched)], batch)
+
+        inner = self._runs.read(touched).select("*", self._table.period("start_time"))
+        edges = self._runs.read([name for name in self._runs.partitions if name.endswith(_EDGES)])
+        across = join_runs(edges, self._rule).where(listed).withColumn(period, F.lit(_ACROSS_PERIODS))
+        rows = inner.unionByName(across).select(*columns, period)
+        self._table.replace(self._table.divide(rows, F.col(period)), [*touched, _ACROSS_PERIODS], batch)
         self._readings.coalesce()
 
 

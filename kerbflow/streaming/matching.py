@@ -35,9 +35,9 @@ class DistinctRecords:
         return self._table.read()
 
     def _add(self, records: DataFrame, batch: BatchId) -> None:
-        with cached(records.distinct()) as distinct:
-            known = self._table.read(self._table.periods_of(distinct), records.schema)
-            self._table.append(self._table.divide(distinct.subtract(known)), batch)
+        with cached(records):
+            known = self._table.read(self._table.periods_of(records), records.schema)
+            self._table.append(self._table.divide(records.distinct().subtract(known)), batch)
         self._table.coalesce()
 
 

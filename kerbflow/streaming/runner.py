@@ -7,15 +7,17 @@ Jobs take an ``interval``. Without one they work off what is there and return; w
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.sources.files import Folder
 from kerbflow.sources.versioned import BatchId
 
 _POLL_S = 0.2
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def parquet_sink(
@@ -39,13 +41,34 @@ def batch_sink(
     return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_named)
 
 
-def run_streams(writers: Iterable[DataStreamWriter], interval: str | None = None) -> None:
-    """Run streams side by side until all have ended. The first failure stops the rest and is raised."""
+@contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Give the streams that start within a block at most this many state stores.
+
+    Spark opens and commits one store per shuffle partition in every batch, however little state there is,
+    and takes their number from the session when a stream first starts.
+    """
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(before), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
+def run_streams(
+    writers: Iterable[DataStreamWriter], interval: str | None = None, starting: AbstractContextManager | None = None
+) -> None:
+    """Run streams side by side until all have ended. The first failure stops the rest and is raised.
+
+    The context ``starting`` is held only while the streams start.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
+        with starting or nullcontext():
+            for writer in writers:
+                queries.append(writer.trigger(**trigger).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]

@@ -10,8 +10,7 @@ from kerbflow.functions.geo import AREA, area_columns, located
 from kerbflow.functions.values import STOPPED_BELOW, clean_label, in_range
 from kerbflow.sources.versioned import BatchId, PeriodTable
 from kerbflow.streaming.landing import with_event_time
-from kerbflow.streaming.runner import batch_sink, parquet_sink, run_streams
-from kerbflow.workspace import cached
+from kerbflow.streaming.runner import batch_sink, parquet_sink, run_streams, state_partitions
 
 
 class SpeedWindows:
@@ -40,7 +39,9 @@ class SpeedWindows:
             F.count_if(F.col("speed") < STOPPED_BELOW).alias("stopped"),
         )
         rows = statistics.select(F.col("window.start").alias("window_start"), "*").drop("window")
-        run_streams([parquet_sink(rows, f"{self._root}/table", f"{self._root}/checkpoint")], interval)
+        sink = parquet_sink(rows, f"{self._root}/table", f"{self._root}/checkpoint")
+        # Readings are combined before the shuffle, so state is one row per type and open window at any volume.
+        run_streams([sink], interval, starting=state_partitions(self._spark, most=4))
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._SCHEMA).parquet(f"{self._root}/table")
@@ -85,11 +86,9 @@ class AirQualityAlerts:
 
     def _add(self, tallies: DataFrame, batch: BatchId) -> None:
         period = self._tallies.period("window_start")
-        with cached(self._sum(tallies)) as fresh:
-            touched = self._tallies.periods_of(fresh, "window_start")
-            merged = self._sum(fresh.unionByName(self._tallies.read(touched, fresh.schema)))
-            self._tallies.replace(self._tallies.divide(merged, period), touched, batch)
-        hazardous = self._tallies.read(touched).where(F.col("high_readings") >= self._min_readings)
+        touched = self._tallies.append(self._tallies.divide(self._sum(tallies), period), batch)
+        hazardous = self._sum(self._tallies.read(touched)).where(F.col("high_readings") >= self._min_readings)
         mean_aqi = (F.col("aqi_sum") / F.col("readings")).alias("mean_aqi")
-        alerts = hazardous.select(*self._WINDOW, "high_readings", "readings", mean_aqi, "max_aqi", period)
-        self._table.replace(alerts, touched, batch)
+        alerts = hazardous.select(*self._WINDOW, "high_readings", "readings", mean_aqi, "max_aqi")
+        self._table.replace(self._table.divide(alerts, period), touched, batch)
+        self._tallies.coalesce(merge=self._sum)

@@ -15,6 +15,10 @@ from tests.rows import write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain more from quick compilation and small pages than from peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

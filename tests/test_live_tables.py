@@ -62,7 +62,7 @@ def test_a_late_reading_splits_an_episode_and_rewrites_only_its_own_period(spark
     assert bag(episodes.read()) == {("a", at(0), at(360), 10, 30): 1}
     episodes.add(frame(spark, GPS.name, [reading(130, 5)]))
     assert bag(episodes.read()) == {("a", at(0), at(120), 4, 30): 1, ("a", at(160), at(360), 6, 30): 1}
-    assert sorted(Counter(path.name for path in tmp_path.glob("edges/*/period*")).values()) == [1, 1, 1, 2]
+    assert sorted(Counter(path.name for path in tmp_path.glob("runs/*/period*")).values()) == [1, 1, 1, 2]
 
 
 def test_a_vehicle_that_returns_starts_a_new_row_and_merging_again_changes_nothing(spark, tmp_path):

@@ -78,8 +78,11 @@ def test_kafka_is_read_from_the_earliest_offsets(spark):
     assert bag(found.select("partition_no", "offset_no", "id")) == {(2, 7, "a"): 1}
 
 
-def test_kafka_is_sent_binary_keys_and_values(spark):
+@pytest.mark.parametrize(("partitions", "chosen"), [(1, 0), (None, None)])
+def test_kafka_is_sent_binary_keys_and_values(spark, partitions, chosen):
+    transport = KafkaTopics(spark, "broker.invalid:9092", partitions)
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
-        publish_records(frame(spark, GPS.name, [{"id": "a"}]), GPS, KafkaTopics(spark, "broker.invalid:9092"))
+        report = publish_records(frame(spark, GPS.name, [{"id": "a"}]), GPS, transport)
     sent = records(save.call_args.args[0]._df)
-    assert sent == [{"topic": "gps_data", "partition": 0, "key": b"a", "value": b'{"id":"a"}'}]
+    assert sent == [{"topic": "gps_data", "partition": chosen, "key": b"a", "value": b'{"id":"a"}'}]
+    assert report == [("gps_data", chosen, 1)]
