@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import follows_within
+from kerbflow.functions.clock import follows_within, time_slot
 from kerbflow.operators.grouping import stack
-from kerbflow.operators.sequences import slice_seconds, time_slice
+from kerbflow.operators.sequences import slice_seconds
 from kerbflow.operators.skew import SALT, salt_hot_groups
 
+# Slices are kept wide enough that a reading is carried into at most this many later ones.
+_MOST_CARRIES = 30
+
 
 def attach_latest(
     rows: DataFrame,
@@ -20,7 +23,7 @@ def attach_latest(
     keys: Sequence[str],
     columns: Sequence[str],
     max_age_s: int,
-    rows_per_task: int = 200_000,
+    rows_per_task: int = 20_000,
 ) -> DataFrame:
     """Add ``latest``: ``event_time`` and ``columns`` of the key's last reading at or before each row.
 
@@ -31,9 +34,11 @@ def attach_latest(
     slice starts with the last reading of those before it.
     """
     group = [*keys, "_slice"]
-    readings = readings.dropna(subset=[*keys, "event_time"]).withColumn("_slice", time_slice(readings))
+    width_s = max(slice_seconds(rows), math.ceil(max_age_s / _MOST_CARRIES))
+    own_slice = time_slot("event_time", width_s)
+    readings = readings.dropna(subset=[*keys, "event_time"]).withColumn("_slice", own_slice)
     readings = readings.groupBy(*group, "event_time").agg(F.max(F.struct("event_time", *columns)).alias("latest"))
-    later_slices = F.sequence(F.col("_slice") + 1, F.col("_slice") + math.ceil(max_age_s / slice_seconds(rows)))
+    later_slices = F.sequence(F.col("_slice") + 1, F.col("_slice") + math.ceil(max_age_s / width_s))
     carried = readings.groupBy(*group).agg(F.max("latest").alias("latest"))
     carried = carried.select(*keys, F.explode(later_slices).alias("_slice"), "latest.event_time", "latest")
 
@@ -42,8 +47,8 @@ def attach_latest(
     for key in keys:
         matchable &= F.col(key).isNotNull()
     any_slice = F.xxhash64(*rows.columns, F.spark_partition_id()) % 65_536
-    probes = rows.withColumn("_slice", F.when(matchable, time_slice(rows)).otherwise(any_slice))
-    probes, offers = salt_hot_groups(probes, readings.unionByName(carried), group, rows_per_task)
+    probes = rows.withColumn("_slice", F.when(matchable, own_slice).otherwise(any_slice))
+    probes, offers = salt_hot_groups(probes, readings.unionByName(carried), group, rows_per_task, pairwise=False)
 
     merged = stack([probes.withColumn("_probe", F.lit(True)), offers.withColumn("_probe", F.lit(False))])
     in_order = Window.partitionBy(*group, SALT).orderBy("event_time", "_probe")

@@ -100,7 +100,8 @@ def nearest(queries: DataFrame, query_id: str, sites: DataFrame, site_id: str, c
     # Of the sites that share a position, only the first few can be anyone's nearest.
     sites = top_per(sites.select(site_id, *POSITION), POSITION, [site_id], count, "_rank").drop("_rank")
     sites = with_cartesian(materialize(sites))
-    tree = materialize(_in_nodes(sites, range(1, _DEEPEST_LEVEL + 1)).groupBy("level", "node").agg(*bounding_box()))
+    nodes = _in_nodes(sites, range(1, _DEEPEST_LEVEL + 1)).groupBy("level", "node")
+    tree = materialize(nodes.agg(*bounding_box(), F.min_by(F.struct(*AXES), F.xxhash64(*AXES)).alias("witness")))
     levels = _levels_to_search(tree)
 
     # A box around the query itself that has enough sites gives a first horizon, mostly a tight one.
@@ -113,8 +114,8 @@ def nearest(queries: DataFrame, query_id: str, sites: DataFrame, site_id: str, c
         frontier = _promising_boxes(frontier.join(boxes, "parent"), query_id, count)
         frontier = frontier.select(*queries.columns, "horizon", F.col("node").alias("parent"))
 
-    leaves = sites.select(_node(levels[-1]).alias("parent"), site_id, F.struct(*POSITION).alias("site"))
-    measured = frontier.withColumn("query", F.struct(*POSITION)).join(leaves, "parent")
+    leaves = sites.select(_node(levels[-1]).alias("parent"), site_id, F.struct(*POSITION, *AXES).alias("site"))
+    measured = frontier.withColumn("query", F.struct(*POSITION)).join(leaves, "parent").where(_in_sight(_to("site")))
     measured = measured.select(query_id, site_id, metres_apart("query", "site").alias("distance_m"))
     return top_per(measured, [query_id], ["distance_m", site_id], count, "rank")
 
@@ -145,16 +146,25 @@ def _farthest() -> Column:
     return norm([F.least(below, above) for below, above in _sides()])
 
 
+def _to(place: str) -> Column:
+    return norm([F.col(f"{place}.{axis}") - F.col(axis) for axis in AXES])
+
+
+def _in_sight(distance: Column) -> Column:
+    return F.col("horizon").isNull() | (distance <= F.col("horizon") + SLACK_M)
+
+
 def _promising_boxes(candidates: DataFrame, query_id: str, count: int) -> DataFrame:
-    """Narrow each query's ``horizon``, within which it has ``count`` sites, and drop the boxes beyond it."""
-    closest = norm([F.greatest(below, above, F.lit(0.0)) for below, above in _sides()])
-    in_sight = F.col("horizon").isNull() | (closest <= F.col("horizon") + SLACK_M)
-    outwards = Window.partitionBy(query_id).orderBy("farthest")
+    """Narrow each query's ``horizon``, within which it has ``count`` sites, and drop the boxes beyond it.
+
+    The witness of a box is one of its sites, so the horizon need not lie beyond that many witnesses.
+    """
+    in_sight = _in_sight(norm([F.greatest(below, above, F.lit(0.0)) for below, above in _sides()]))
+    outwards = Window.partitionBy(query_id).orderBy("witness_m")
     all_boxes = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         candidates.where(in_sight)
-        .withColumn("farthest", _farthest())
-        .withColumn("enough", F.sum("size").over(outwards) >= count)
-        .withColumn("horizon", F.least("horizon", F.min(F.when(F.col("enough"), F.col("farthest"))).over(all_boxes)))
+        .withColumn("witness_m", _to("witness"))
+        .withColumn("horizon", F.least("horizon", F.nth_value("witness_m", count).over(all_boxes)))
         .where(in_sight)
     )

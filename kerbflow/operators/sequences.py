@@ -15,17 +15,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import MICROS, follows_within, time_slot
+from kerbflow.functions.clock import DAY_S, MICROS, follows_within, time_slot
 
 SLICE_SETTING = "spark.kerbflow.sliceSeconds"
-DEFAULT_SLICE_S = 900
+_WIDEST_SLICE_S = 900
 
 Aggregate = Callable[[Column], Column]
 
 
 def slice_seconds(rows: DataFrame) -> int:
-    """The session's slice width. Narrower slices spread a hot key over more tasks."""
-    return int(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_S)))
+    """The slice width that the session sets, or else one that narrows as its shuffle partitions grow.
+
+    By default, a slice of a key with a third of one day's rows is no larger than an average partition.
+    """
+    settings = rows.sparkSession.conf
+    fitting = 3 * DAY_S // int(settings.get("spark.sql.shuffle.partitions"))
+    return int(settings.get(SLICE_SETTING, None) or max(1, min(fitting, _WIDEST_SLICE_S)))
 
 
 def time_slice(rows: DataFrame, time: str = "event_time") -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.grouping import stack
+
 SALT = "_salt"
 
 # The bound on the broadcast list of hot groups. Groups beyond it are joined unsalted, and as exactly.
@@ -32,17 +34,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def salt_hot_groups(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], rows_per_salt: int
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], rows_per_salt: int, pairwise: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to two frames so that they can meet on ``keys`` and salt in even parts.
 
     A group with more than ``rows_per_salt`` rows in ``spread`` is divided among several salts, and its
-    rows in ``copied`` are repeated for each of them. All other rows get salt 0.
+    rows in ``copied`` are repeated for each of them. All other rows get salt 0. Repeats are cheap beside
+    ``pairwise`` work; otherwise a salt gets no fewer rows of ``spread`` than are repeated for it.
     """
-    sizes = spread.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
-    hottest = sizes.orderBy(F.desc("count"), *keys).limit(MOST_HOT_GROUPS)
-    salt_count = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MOST_SALTS))
-    hot = F.broadcast(hottest.select(*keys, salt_count.alias("_salts")))
+    sides = [spread] if pairwise else [spread, copied]
+    members = stack(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides))
+    needed = F.expr(f"ceil(count_if(_side = 0) / greatest(count_if(_side = 1), {rows_per_salt}))")
+    sizes = members.groupBy(*keys).agg(F.least(needed, F.lit(MOST_SALTS)).alias("_salts"))
+    hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MOST_HOT_GROUPS))
     salts = F.coalesce("_salts", F.lit(1))
 
     # Content and input partition are the same when a task is retried, and the latter parts equal rows.

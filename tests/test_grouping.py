@@ -39,3 +39,9 @@ def test_salting_splits_only_the_hot_group_and_keeps_the_join_exact(spark):
     assert parts["cold", 0] == 20 and len(parts) == 11 and max(parts.values()) < 150
     expected = Counter((key, n, label) for key, n in facts for other, label in labels if key == other)
     assert bag(spread.join(copied, ["key", SALT]).drop(SALT)) == expected
+
+
+def test_salting_for_linear_work_repeats_no_more_rows_than_it_spreads(spark):
+    facts, labels = (spark.range(size).selectExpr("'hot' AS key", "id") for size in (1000, 250))
+    _, copied = salt_hot_groups(facts, labels, ["key"], rows_per_salt=10, pairwise=False)
+    assert copied.count() == 1000
