@@ -12,6 +12,7 @@ A table takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection
@@ -55,12 +56,12 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
-        versions = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
         self._head = {"version": 0, "partition_by": partition_by, "partitions": {}, "batches": {}}
-        if versions:
-            self._head = json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
+        self._head = self._newest_head()
         if self._head["partition_by"] != partition_by:
             raise ValueError(f"{path} is divided by {self._head['partition_by']}, not by {partition_by}")
+        if not self.exists and set(self._folder.names()) - {_VERSIONS, *self._writes()}:
+            raise ValueError(f"{path} holds other data than a versioned table")
 
     @staticmethod
     def exists_at(spark: SparkSession, path: str) -> bool:
@@ -84,17 +85,20 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not list. Their owner may clear them when no job runs."""
-        writes = [name for name in self._folder.names() if name != _VERSIONS]
-        found = {name for write in writes for name in self._partition_folders(write).values()}
+        found = {name for write in self._writes() for name in self._partition_folders(write).values()}
         return [f"{self._folder.path}/{name}" for name in sorted(found - set(self._live(None)))]
 
     def read(self, partitions: Collection[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of the given partitions, or all. ``schema`` stands in before the first write."""
-        if self.exists:
-            schema = StructType.fromJson(self._head["schema"])
-        elif schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*self.folders(partitions))
+        if not self._written:
+            self._head = self._newest_head()
+        return self._read_folders(self._live(partitions), schema)
+
+    def split_last_append(self, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """For the partitions that ``append`` just returned: the rows they held before, and those it added."""
+        held = [self._head["partitions"][key] for key in partitions]
+        earlier = [name for names in held for name in names[:-1]]
+        return self._read_folders(earlier), self._read_folders([names[-1] for names in held])
 
     def has(self, batch: BatchId | None) -> bool:
         """Whether the table has taken this batch already."""
@@ -136,6 +140,8 @@ class VersionedTable:
             "batches": batches,
             "schema": rows.drop(*division).schema.jsonValue(),
         }
+        if self._newest_head()["version"] != self._head["version"]:
+            raise FileExistsError(f"another writer has changed {self._folder.path}")
         self._folder.publish_text(self._version_file(head), json.dumps(head))
         self._head = head
 
@@ -154,6 +160,23 @@ class VersionedTable:
                 rows = (merge(rows) if merge else rows).hint("rebalance")
                 self.replace(rows.withColumn(self.partition_by, F.lit(key)) if self.partition_by else rows, [key])
 
+    def _newest_head(self) -> dict:
+        versions = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
+        return json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else self._head
+
+    def _writes(self) -> list[str]:
+        return [name for name in self._folder.names() if re.fullmatch("[0-9a-f]{32}", name)]
+
+    def _read_folders(self, names: list[str], schema: StructType | None = None) -> DataFrame:
+        if self.exists:
+            schema = StructType.fromJson(self._head["schema"])
+        elif schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self._folder.path}/{name}" for name in names))
+        # Told that there are no rows, the planner drops any join with them.
+        return rows if names else rows.limit(0)
+
     def _live(self, partitions: Collection[str] | None) -> list[str]:
         chosen = self.partitions if partitions is None else partitions
         return [name for key in chosen for name in self._head["partitions"].get(key, ())]

@@ -1,7 +1,7 @@
 """Live tables of runs in each device's readings: speeding, arrivals, and changes of vehicle.
 
 A late reading can split a run or join two, so the readings themselves are kept, divided into periods.
-A batch recomputes only the periods that it falls in. Runs inside a period are final until that period
+A batch recomputes only the devices and periods that it falls in. Runs inside a period are final until it
 changes again; the first and last run of each device and period are stored apart and joined across periods.
 """
 
@@ -21,6 +21,7 @@ from kerbflow.functions.geo import DESTINATION, POSITION, Point, located
 from kerbflow.functions.values import SPEED_LIMIT, clean_label, in_range
 from kerbflow.operators.grouping import greatest_per, least_per
 from kerbflow.operators.sequences import RunRule, find_runs, join_runs, touches_edge
+from kerbflow.operators.skew import join_summary
 from kerbflow.sources.versioned import INITIAL_LOAD, BatchId, PeriodTable
 from kerbflow.streaming.runner import batch_sink, run_streams
 
@@ -68,21 +69,34 @@ class RunTable(ABC):
     def _add_readings(self, readings: DataFrame, batch: BatchId | None) -> None:
         if self._table.has(batch):
             return
-        period = self._table.partition_by
         touched = self._readings.append(self._readings.divide(readings), batch)
-        settled = self._settle(self._readings.read(touched)).select("*", self._table.period())
-        runs = find_runs(settled, replace(self._rule, keys=[*self._rule.keys, period]))
-        listed, columns = self._report()
+        self._update_runs(touched, batch)
+        self._update_table(touched, batch)
+        self._readings.coalesce()
+
+    def _update_runs(self, touched: list[str], batch: BatchId | None) -> None:
+        """Find the runs of each device and period with new readings again, and keep those of the others."""
+        period = self._runs.partition_by
+        scope = [*self._rule.keys, period]
+        earlier, added = (rows.select("*", self._runs.period()) for rows in self._readings.split_last_append(touched))
+        changed = added.select(*scope).distinct()
+        readings = join_summary(earlier, changed, scope, "left_semi").unionByName(added)
+        listed, _ = self._report()
+        found = find_runs(self._settle(readings).select("*", self._runs.period()), replace(self._rule, keys=scope))
+
+        folders = [*touched, *(name + _EDGES for name in touched)]
+        stored = self._runs.read(folders, found.drop(period).schema).select("*", self._runs.period("start_time"))
+        runs = found.where(touches_edge() | listed).unionByName(join_summary(stored, changed, scope, "left_anti"))
         folder = F.concat(period, F.when(touches_edge(), _EDGES).otherwise(""))
-        needed = self._runs.divide(runs.where(touches_edge() | listed), folder)
-        self._runs.replace(needed, [*touched, *(name + _EDGES for name in touched)], batch)
+        self._runs.replace(self._runs.divide(runs, folder), folders, batch)
 
+    def _update_table(self, touched: list[str], batch: BatchId | None) -> None:
+        period, (listed, columns) = self._table.partition_by, self._report()
         inner = self._runs.read(touched).select("*", self._table.period("start_time"))
         edges = self._runs.read([name for name in self._runs.partitions if name.endswith(_EDGES)])
         across = join_runs(edges, self._rule).where(listed).withColumn(period, F.lit(_ACROSS_PERIODS))
         rows = inner.unionByName(across).select(*columns, period)
         self._table.replace(self._table.divide(rows, F.col(period)), [*touched, _ACROSS_PERIODS], batch)
-        self._readings.coalesce()
 
 
 class SpeedingEpisodes(RunTable):

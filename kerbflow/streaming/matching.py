@@ -37,7 +37,8 @@ class DistinctRecords:
     def _add(self, records: DataFrame, batch: BatchId) -> None:
         with cached(records):
             known = self._table.read(self._table.periods_of(records), records.schema)
-            self._table.append(self._table.divide(records.distinct().subtract(known)), batch)
+            suspects = known.join(records, "id", "left_semi").select(*records.columns)
+            self._table.append(self._table.divide(records.distinct().subtract(suspects)), batch)
         self._table.coalesce()
 
 
@@ -68,16 +69,20 @@ class VehicleGpsJoin:
         return self._table.read()
 
     def _add(self, records: DataFrame, batch: BatchId) -> None:
-        stamp = f"{batch.stream}/{batch.number}"
-        touched = self._records.append(self._records.divide(records).withColumn("batch", F.lit(stamp)), batch)
-        known, is_new = self._records.read(touched), F.col("batch") == stamp
+        touched = self._records.append(self._records.divide(records), batch)
+        earlier, added = self._records.split_last_append(touched)
+        known = stack([earlier.join(added, list(TICK), "left_semi"), added.withColumn("added", F.lit(True))])
+        is_new = F.col("added").isNotNull()
         vehicles = known.where("NOT is_gps").select(*TICK, *self._VEHICLE_SIDE.values(), is_new.alias("new_vehicle"))
         gps = known.where("is_gps").select(*TICK, *self._GPS_SIDE.values(), is_new.alias("new_gps"))
 
         waiting = F.col("new_gps").isNull()
         changes = vehicles.join(gps, list(TICK), "left").where(waiting | F.col("new_vehicle") | F.col("new_gps"))
+        waiting_folders = [period + self._WAITING for period in touched]
+        left_waiting = self._table.read(waiting_folders, changes.schema).join(added, list(TICK), "left_anti")
+
         folder = F.concat(self._table.period(), F.when(waiting, self._WAITING).otherwise(""))
-        rows = self._table.divide(changes, folder).drop("new_vehicle", "new_gps")
-        self._table.replace(rows, [period + self._WAITING for period in touched], batch)
+        rows = self._table.divide(stack([changes, left_waiting]), folder).drop("new_vehicle", "new_gps")
+        self._table.replace(rows, waiting_folders, batch)
         self._records.coalesce()
         self._table.coalesce()

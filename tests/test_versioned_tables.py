@@ -53,6 +53,19 @@ def test_a_second_writer_is_refused(rows, open_table):
     assert values(open_table()) == [1]
 
 
+def test_a_reader_sees_versions_that_were_written_after_it_opened_the_table(rows, open_table):
+    reader, writer = open_table(), open_table()
+    for value in (1, 2):
+        writer.replace(rows(("a", value)))
+        assert values(reader) == [value]
+
+
+def test_a_table_is_not_started_on_top_of_other_data(tmp_path, open_table):
+    (tmp_path / "part-0.parquet").touch()
+    with pytest.raises(ValueError, match="other data"):
+        open_table()
+
+
 def test_a_table_cannot_be_reopened_with_another_division(spark, tmp_path, rows, open_table):
     open_table().append(rows(("a", 1)))
     with pytest.raises(ValueError, match="divided by part"):
