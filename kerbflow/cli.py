@@ -272,8 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     if arguments.job is None:
-        for name, plan in all_plans().items():
-            print(f"{name}: {inspect.getdoc(plan)}")
+        print("\n".join(f"{name}: {inspect.getdoc(plan)}" for name, plan in all_plans().items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

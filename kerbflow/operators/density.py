@@ -85,7 +85,7 @@ def _touching_cubes(cores: DataFrame, radius_m: float, side_m: float) -> DataFra
 
     # Every point of a cube is within the radius of its witness, and a cube has few cubes around it.
     cubes = boxes(F.col("cube"), F.col("cube"))
-    pairs = near_pairs(cubes, cubes, 3 * radius_m, targets_per_task=None).where("probe.cube < target.cube")
+    pairs = near_pairs(cubes, cubes, 3 * radius_m, targets_per_task=None, only="probe.cube < target.cube")
     edges, exact = [], False
     while True:
         judged = pairs.where(may_touch).select(*verdict)
@@ -102,5 +102,5 @@ def _touching_cubes(cores: DataFrame, radius_m: float, side_m: float) -> DataFra
         side_m /= 4
         pairs = unsettled.select("probe_part", "target_part")
         for side in ("probe", "target"):
-            halves = parts.select(F.col("parent").alias(f"{side}_part"), F.struct(*parts.columns).alias(side))
-            pairs = pairs.join(halves, f"{side}_part")
+            children = parts.select(F.col("parent").alias(f"{side}_part"), F.struct(*parts.columns).alias(side))
+            pairs = pairs.join(children, f"{side}_part")

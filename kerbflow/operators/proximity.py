@@ -36,20 +36,22 @@ def near_pairs(
     radius_m: float,
     within_s: int | None = None,
     targets_per_task: int | None = 2_000,
+    only: str = "true",
 ) -> DataFrame:
     """The pairs at most ``radius_m`` apart and, if given, ``within_s`` seconds in ``event_time``.
 
     Returns the two rows as the structs ``probe`` and ``target``. A target lives in one cell of a grid in
     space and time, and a probe is sent to the few cells that it can reach, so put the smaller input
     first. Cells with more than ``targets_per_task`` targets are split; None says that none can be.
+    ``only`` is a further condition on the two structs, which is tested before any distance.
     """
     reaches = {axis: (F.col(axis), radius_m + SLACK_M) for axis in AXES}
     if within_s is not None:
         reaches["t"] = (F.unix_seconds("event_time"), within_s + 1)
 
-    # With cells four times the reach, a probe overlaps one and a half of them per dimension on average.
+    # A probe overlaps 1.25 such cells per dimension. Sending a copy costs far more than rejecting a candidate.
     def cell_index(value: Column, reach: float) -> Column:
-        return F.floor(value / (4 * reach))
+        return F.floor(value / (8 * reach))
 
     home = F.xxhash64(*(cell_index(value, reach) for value, reach in reaches.values()))
     placed = with_cartesian(targets).select(home.alias("_cell"), F.struct(*targets.columns).alias("target"))
@@ -66,7 +68,7 @@ def near_pairs(
         keys = [*keys, SALT]
     # The cheap tests come first, so that most candidates never reach the trigonometry.
     reach_degrees = math.degrees((radius_m + SLACK_M) / EARTH_RADIUS_M)
-    near = F.abs(F.col("probe.latitude") - F.col("target.latitude")) <= reach_degrees
+    near = F.expr(only) & (F.abs(F.col("probe.latitude") - F.col("target.latitude")) <= reach_degrees)
     if within_s is not None:
         near &= F.abs(micros_between("probe.event_time", "target.event_time")) <= within_s * MICROS
     near &= metres_apart("probe", "target") <= radius_m

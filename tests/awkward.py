@@ -114,7 +114,7 @@ def _payload(draw: random.Random, feed: Feed, record: dict) -> bytes:
 
 
 def _messages(draw: random.Random, ticks: list[dict]) -> list[dict]:
-    sent = [(topic, junk) for topic in ("gps_data", "vehicle_data", "gps-data", "a/b=c") for junk in _JUNK]
+    sent = [(topic, junk) for topic in ("gps_data", "vehicle_data", "gps-data", "a/b=c", "") for junk in _JUNK]
     for feed in FEEDS:
         sent += [(feed.topic, _payload(draw, feed, record)) for record in _records(draw, feed, ticks)]
     draw.shuffle(sent)
