@@ -10,11 +10,12 @@ from kerbflow.analytics.ticks import with_tick
 from kerbflow.analytics.tracks import fixes
 from kerbflow.feeds import TICK
 from kerbflow.functions.clock import plus_seconds, seconds_between, time_slot
-from kerbflow.functions.geo import CELL, POSITION, cell_columns, located
+from kerbflow.functions.geo import CELL, POSITION, cell_columns, located, metres_apart
 from kerbflow.functions.values import clean_label, in_range
 from kerbflow.operators.density import density_clusters
 from kerbflow.operators.grouping import least_per, stack, top_per
-from kerbflow.operators.proximity import metres_apart, near_pairs, nearest
+from kerbflow.operators.nearest import nearest
+from kerbflow.operators.proximity import near_pairs
 from kerbflow.operators.sequences import RunRule, find_runs, running_totals, time_slice
 from kerbflow.workspace import materialize
 
@@ -122,8 +123,7 @@ def speed_changes(emergencies: DataFrame, vehicles: DataFrame, span_s: int = 900
     totals = running_totals(stack([marks, readings]), CELL, "slot", order, {"readings": F.sum, "speed": F.sum})
 
     def between(name: str, first_mark: int) -> Column:
-        sign = F.when(F.col("mark") == first_mark, -1).when(F.col("mark") == first_mark + 1, 1)
-        signed = F.when(sign < 0, -F.col(name)).when(sign > 0, F.col(name))
+        signed = F.when(F.col("mark") == first_mark, -F.col(name)).when(F.col("mark") == first_mark + 1, F.col(name))
         return F.coalesce(F.sum(signed), F.lit(0))
 
     summary = [F.max(F.when(F.col("mark") == 0, F.col("event_time"))).alias("incident_time")]

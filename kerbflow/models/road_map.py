@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.analytics.tracks import with_legs
 from kerbflow.feeds import TICK
-from kerbflow.functions.geo import EARTH_RADIUS_M, POSITION, distance_m, grid_index
+from kerbflow.functions.geo import EARTH_RADIUS_M, POSITION, distance_m, grid_index, metres_apart
 from kerbflow.models.common import clamp
 from kerbflow.operators.grouping import least_per
-from kerbflow.operators.proximity import metres_apart, near_pairs, nearest
+from kerbflow.operators.nearest import nearest
+from kerbflow.operators.proximity import near_pairs
 from kerbflow.workspace import materialize
 
 ON_ROAD_M = 50

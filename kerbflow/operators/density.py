@@ -11,10 +11,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import AXES, POSITION, chord_m, with_cartesian
+from kerbflow.functions.boxes import SLACK_M, bounding_box, cube_index, norm
+from kerbflow.functions.geo import AXES, POSITION, chord_m, metres_apart, with_cartesian
 from kerbflow.operators.graphs import connected_components
 from kerbflow.operators.grouping import groups_smaller_than, stack
-from kerbflow.operators.proximity import SLACK_M, bounding_box, cube_index, metres_apart, near_pairs, norm
+from kerbflow.operators.proximity import near_pairs
 from kerbflow.workspace import materialize
 
 # Boxes with at most this many distinct positions are compared position by position.
@@ -62,18 +63,8 @@ def _touching_cubes(cores: DataFrame, radius_m: float, side_m: float) -> DataFra
         summary = grouped.agg(*bounding_box(), F.min(F.struct(*POSITION)).alias("witness"))
         return summary.select("*", "witness.*").drop("witness")
 
-    def bound(side: str, name: str, axis: str) -> Column:
-        return F.col(f"{side}.{name}_{axis}")
-
-    gaps = [
-        F.greatest(
-            bound("probe", "low", axis) - bound("target", "high", axis),
-            bound("target", "low", axis) - bound("probe", "high", axis),
-            F.lit(0.0),
-        )
-        for axis in AXES
-    ]
-    may_touch = norm(gaps) <= chord_m(radius_m) + SLACK_M
+    gaps = [F.expr(f"greatest(probe.low_{a} - target.high_{a}, target.low_{a} - probe.high_{a}, 0D)") for a in AXES]
+    may_touch = F.expr("probe.cube < target.cube") & (norm(gaps) <= chord_m(radius_m) + SLACK_M)
     verdict = (
         F.col("probe.cube").alias("src"),
         F.col("target.cube").alias("dst"),
@@ -85,7 +76,7 @@ def _touching_cubes(cores: DataFrame, radius_m: float, side_m: float) -> DataFra
 
     # Every point of a cube is within the radius of its witness, and a cube has few cubes around it.
     cubes = boxes(F.col("cube"), F.col("cube"))
-    pairs = near_pairs(cubes, cubes, 3 * radius_m, targets_per_task=None, only="probe.cube < target.cube")
+    pairs = near_pairs(cubes, cubes, 3 * radius_m, targets_per_task=None, only=may_touch)
     edges, exact = [], False
     while True:
         judged = pairs.where(may_touch).select(*verdict)

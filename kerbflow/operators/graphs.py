@@ -6,7 +6,7 @@ executor repeats those steps only. Only convergence figures leave the cluster.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     those choices until no edge is left. That takes a logarithmic number of passes, even for a long chain.
     """
     remaining = IterationState(edges.sparkSession)
-    edges = remaining.save(edges.select("src", "dst"))
+    links = remaining.save(_both_ways_with_loops(edges))
     contractions = []
     for seed in count():
-        leaders = materialize(_choose_leaders(edges, seed))
+        leaders = materialize(_choose_leaders(links, seed))
         contractions.append(leaders)
+        edges = links.where("src < dst")
         for end in ("src", "dst"):
             edges = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("leader", end)
-        ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        edges = remaining.save(ordered.where("src != dst").distinct())
-        if edges.isEmpty():
+        links = remaining.save(_both_ways_with_loops(edges.where("src != dst")))
+        if links.isEmpty():
             break
 
     components = contractions.pop().withColumnRenamed("leader", "component")
@@ -50,13 +50,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("src", "dst")
-    both_ways_and_loops = edges.select(F.inline(F.array(*(_edge(a, b) for a in ends for b in ends))))
+def _both_ways_with_loops(edges: DataFrame) -> DataFrame:
+    return edges.select(F.inline(F.array(*(_edge(*ends) for ends in product(("src", "dst"), repeat=2))))).distinct()
+
+
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     best = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
-    offers = both_ways_and_loops.withColumnRenamed("src", "leader")
+    offers = links.withColumnRenamed("src", "leader")
     for _ in range(_HOPS_PER_CONTRACTION - 1):
-        offers = join_summary(both_ways_and_loops, offers.groupBy(F.col("dst").alias("src")).agg(best), ["src"])
+        offers = join_summary(links, offers.groupBy(F.col("dst").alias("src")).agg(best), ["src"])
     return offers.groupBy(F.col("dst").alias("node")).agg(best)
 
 

@@ -3,31 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.boxes import SLACK_M
 from kerbflow.functions.clock import MICROS, micros_between
-from kerbflow.functions.geo import AXES, EARTH_RADIUS_M, POSITION, distance_m, with_cartesian
-from kerbflow.operators.grouping import top_per
-from kerbflow.operators.skew import SALT, salt_hot_groups, spread_by
-from kerbflow.workspace import materialize
-
-# Bounds that only prune are widened by this much, so that rounding never loses a pair.
-SLACK_M = 1e-3
-
-# The search tree's root cube holds the Earth. Each level cuts a cube's edges into eight, down to a metre.
-_ROOT_SIDE_M = 2.0**24
-_BITS_PER_LEVEL = 3
-_DEEPEST_LEVEL = 8
-_NODE_SIZE = 64
-
-
-def metres_apart(one: str, other: str) -> Column:
-    """The great-circle distance between the positions in two struct columns."""
-    return distance_m(*(F.col(f"{side}.{axis}") for side in (one, other) for axis in POSITION))
+from kerbflow.functions.geo import AXES, EARTH_RADIUS_M, metres_apart, with_cartesian
+from kerbflow.operators.skew import SALT, salt_hot_groups
 
 
 def near_pairs(
@@ -36,7 +19,7 @@ def near_pairs(
     radius_m: float,
     within_s: int | None = None,
     targets_per_task: int | None = 2_000,
-    only: str = "true",
+    only: Column | None = None,
 ) -> DataFrame:
     """The pairs at most ``radius_m`` apart and, if given, ``within_s`` seconds in ``event_time``.
 
@@ -68,105 +51,11 @@ def near_pairs(
         keys = [*keys, SALT]
     # The cheap tests come first, so that most candidates never reach the trigonometry.
     reach_degrees = math.degrees((radius_m + SLACK_M) / EARTH_RADIUS_M)
-    near = F.expr(only) & (F.abs(F.col("probe.latitude") - F.col("target.latitude")) <= reach_degrees)
+    near = F.abs(F.col("probe.latitude") - F.col("target.latitude")) <= reach_degrees
+    if only is not None:
+        near = only & near
     if within_s is not None:
         near &= F.abs(micros_between("probe.event_time", "target.event_time")) <= within_s * MICROS
     near &= metres_apart("probe", "target") <= radius_m
     # Size estimates ignore the copies made above, so they must not be trusted with a broadcast.
     return sent.join(placed.hint("merge"), keys).where(near).select("probe", "target")
-
-
-def cube_index(side_m: Column | float, shift_m: float = 0.0) -> Column:
-    """The cube of a grid that holds ``x``, ``y`` and ``z``, as an array of three indexes."""
-    return F.array(*(F.floor((F.col(axis) + shift_m) / side_m) for axis in AXES))
-
-
-def bounding_box() -> list[Column]:
-    """Aggregates for the box around a group's ``x``, ``y`` and ``z``, and for its ``size`` in rows."""
-    lows = [F.min(axis).alias(f"low_{axis}") for axis in AXES]
-    highs = [F.max(axis).alias(f"high_{axis}") for axis in AXES]
-    return [*lows, *highs, F.count("*").alias("size")]
-
-
-def norm(components: Sequence[Column]) -> Column:
-    return F.sqrt(sum(F.pow(component, 2) for component in components))
-
-
-def nearest(queries: DataFrame, query_id: str, sites: DataFrame, site_id: str, count: int) -> DataFrame:
-    """Each query's ``count`` nearest sites, however far: both ids, ``rank`` and ``distance_m``.
-
-    Equally distant sites rank by id. Sites are summarised in a tree of bounding boxes, which all queries
-    descend together, one join per level. A query leaves a box as soon as enough sites are certainly
-    closer than anything in it, so even a query far from every site measures only a few of them.
-    """
-    # Of the sites that share a position, only the first few can be anyone's nearest.
-    sites = top_per(sites.select(site_id, *POSITION), POSITION, [site_id], count, "_rank").drop("_rank")
-    sites = with_cartesian(materialize(sites))
-    nodes = _in_nodes(sites, range(1, _DEEPEST_LEVEL + 1)).groupBy("level", "node")
-    tree = materialize(nodes.agg(*bounding_box(), F.min_by(F.struct(*AXES), F.xxhash64(*AXES)).alias("witness")))
-    levels = _levels_to_search(tree)
-
-    # A box around the query itself that has enough sites gives a first horizon, mostly a tight one.
-    queries = with_cartesian(spread_by(queries.select(query_id, *POSITION), query_id))
-    around = _in_nodes(queries, levels).join(tree.where(F.col("size") >= count), ["level", "node"], "left")
-    frontier = around.groupBy(*queries.columns).agg(F.min(_farthest()).alias("horizon")).withColumn("parent", _node(0))
-    for above, level in pairwise([0, *levels]):
-        parent = F.array(*(F.shiftright(F.col("node")[axis], _BITS_PER_LEVEL * (level - above)) for axis in range(3)))
-        boxes = tree.where(F.col("level") == level).withColumn("parent", parent)
-        frontier = _promising_boxes(frontier.join(boxes, "parent"), query_id, count)
-        frontier = frontier.select(*queries.columns, "horizon", F.col("node").alias("parent"))
-
-    leaves = sites.select(_node(levels[-1]).alias("parent"), site_id, F.struct(*POSITION, *AXES).alias("site"))
-    measured = frontier.withColumn("query", F.struct(*POSITION)).join(leaves, "parent").where(_in_sight(_to("site")))
-    measured = measured.select(query_id, site_id, metres_apart("query", "site").alias("distance_m"))
-    return top_per(measured, [query_id], ["distance_m", site_id], count, "rank")
-
-
-def _node(level: Column | int) -> Column:
-    return cube_index(_ROOT_SIDE_M / 2 ** (_BITS_PER_LEVEL * level), _ROOT_SIDE_M / 2)
-
-
-def _in_nodes(points: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """Each point once for each ``level``, with the ``node`` that holds it there."""
-    return points.withColumn("level", F.explode(F.lit(list(levels)))).withColumn("node", _node(F.col("level")))
-
-
-def _levels_to_search(tree: DataFrame) -> range:
-    """From the last level that has only a few nodes to the first at which each has only a few sites."""
-    shape = tree.groupBy("level").agg(F.count("*").alias("nodes"), F.max("size").alias("fullest")).collect()
-    first = max((row.level for row in shape if row.nodes <= _NODE_SIZE), default=1)
-    crowded = max((row.level for row in shape if row.fullest > _NODE_SIZE), default=0)
-    return range(first, max(first, min(crowded + 1, _DEEPEST_LEVEL)) + 1)
-
-
-def _sides() -> list[tuple[Column, Column]]:
-    """Per axis, how far a point lies below a box's low side and above its high side."""
-    return [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
-
-
-def _farthest() -> Column:
-    return norm([F.least(below, above) for below, above in _sides()])
-
-
-def _to(place: str) -> Column:
-    return norm([F.col(f"{place}.{axis}") - F.col(axis) for axis in AXES])
-
-
-def _in_sight(distance: Column) -> Column:
-    return F.col("horizon").isNull() | (distance <= F.col("horizon") + SLACK_M)
-
-
-def _promising_boxes(candidates: DataFrame, query_id: str, count: int) -> DataFrame:
-    """Narrow each query's ``horizon``, within which it has ``count`` sites, and drop the boxes beyond it.
-
-    The witness of a box is one of its sites, so the horizon need not lie beyond that many witnesses.
-    """
-    in_sight = _in_sight(norm([F.greatest(below, above, F.lit(0.0)) for below, above in _sides()]))
-    outwards = Window.partitionBy(query_id).orderBy("witness_m")
-    all_boxes = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        candidates.where(in_sight)
-        .withColumn("witness_m", _to("witness"))
-        .withColumn("horizon", F.least("horizon", F.nth_value("witness_m", count).over(all_boxes)))
-        .where(in_sight)
-    )

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # JDBC passes times through the executor's own zone, which must have no hour that clocks skip.
+    "spark.executorEnv.TZ": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type carries the statistics that time filters skip row groups by.
