@@ -92,10 +92,15 @@ def replay(spark: SparkSession, arguments: Arguments) -> None:
 
 def follow(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a live table up to date from the topics."""
-    table, followed = _LIVE_TABLES[arguments.table]
-    source, feeds = _topics(spark, arguments), _on_topics(followed or FEEDS, arguments)
+    kind, followed = _LIVE_TABLES[arguments.table]
+    table, source = kind(spark, arguments.output), _topics(spark, arguments)
+    feeds = _on_topics(followed or FEEDS, arguments)
+    if arguments.fill_from:
+        if not hasattr(table, "fill"):
+            raise SystemExit(f"{arguments.table} cannot be filled from a lake")
+        table.fill(Lake(spark, arguments.fill_from).read(feeds[0]))
     streams = [source.stream_records(feed) for feed in feeds] if followed else [source.stream_envelopes(feeds)]
-    table(spark, arguments.output).follow(*streams, interval=arguments.interval)
+    table.follow(*streams, interval=arguments.interval)
 
 
 def load(spark: SparkSession, arguments: Arguments) -> None:
@@ -244,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(follow, _topic_options, _stream_options)
     options.add_argument("table", choices=_LIVE_TABLES)
     options.add_argument("--output", required=True, metavar="ROOT", help="the table's folder")
+    options.add_argument("--fill-from", metavar="LAKE", help="start a table of devices from the landed records")
 
     options = command(load, _lake_options)
     options.add_argument("--ticks", required=True, metavar="PATH", help="the wide tick log")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.tracks import with_legs
 from kerbflow.feeds import TICK
 from kerbflow.functions.geo import EARTH_RADIUS_M, POSITION, distance_m, grid_index, metres_apart
+from kerbflow.functions.values import unpack_once
 from kerbflow.models.common import clamp
 from kerbflow.operators.grouping import least_per
 from kerbflow.operators.nearest import nearest
@@ -68,7 +69,7 @@ def learn_segments(track: DataFrame) -> DataFrame:
         .withColumn("length_m", metres_apart("start", "end"))
         .where(F.col("length_m") <= _LONGEST_SEGMENT_M)
     )
-    return _without_shortcuts(links).select(
+    return _without_shortcuts(materialize(links)).select(
         F.concat_ws(":", "start.id", "end.id").alias("segment_id"),
         F.col("start.id").alias("from_node"),
         F.col("end.id").alias("to_node"),
@@ -146,10 +147,9 @@ def _projected(pairs: DataFrame) -> DataFrame:
     squeeze = F.cos(F.radians(from_lat))
     north, east = to_lat - from_lat, (to_lon - from_lon) * squeeze
     along = (F.col("latitude") - from_lat) * north + (F.col("longitude") - from_lon) * squeeze * east
-    share = F.col("share")
-    road = {"road_lat": from_lat + share * north, "road_lon": from_lon + share * (to_lon - from_lon)}
-    return (
-        pairs.withColumn("share", clamp(F.try_divide(along, north * north + east * east), 0, 1))
-        .withColumns(road)
-        .withColumn("offset_m", distance_m(*map(F.col, (*POSITION, *road))))
+    share = clamp(F.try_divide(along, north * north + east * east), 0, 1)
+    foot = F.struct(
+        (from_lat + share * north).alias("road_lat"), (from_lon + share * (to_lon - from_lon)).alias("road_lon")
     )
+    offset = distance_m(*map(F.col, (*POSITION, "road_lat", "road_lon")))
+    return pairs.select("*", unpack_once(foot)).withColumn("offset_m", offset)

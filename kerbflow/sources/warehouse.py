@@ -117,16 +117,19 @@ class Warehouse:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Warehouse:
         """A new, empty Derby database inside Spark's JVM. No other process can see it."""
-        folder = urlparse(scratch_folder(spark, "warehouse"))
-        if not is_single_process(spark) or folder.scheme not in ("", "file"):
+        if not is_single_process(spark):
             raise RuntimeError(
-                "an embedded database needs a single-process session and a local folder; "
-                f"set {SETTING_PREFIX}url to a database that all executors reach"
+                "executors in other processes cannot see an embedded database; "
+                f"set {SETTING_PREFIX}url to a database that all of them reach"
             )
-        Folder(spark, folder.path).create()
-        properties = spark._jvm.java.lang.System.getProperties()
-        properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
-        warehouse = cls(spark, f"jdbc:derby:{folder.path}/database;create=true", connections=2)
+        folder = urlparse(scratch_folder(spark, "warehouse"))
+        location = f"memory:{uuid.uuid4().hex}"
+        if folder.scheme in ("", "file"):
+            location = f"{folder.path}/database"
+            Folder(spark, folder.geturl()).create()
+            properties = spark._jvm.java.lang.System.getProperties()
+            properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+        warehouse = cls(spark, f"jdbc:derby:{location};create=true", connections=2)
         with warehouse.transaction():
             return warehouse
 

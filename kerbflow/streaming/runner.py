@@ -7,24 +7,33 @@ Jobs take an ``interval``. Without one they work off what is there and return; w
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.sources.files import Folder
 from kerbflow.sources.versioned import BatchId
 
+log = logging.getLogger(__name__)
+
 _POLL_S = 0.2
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def _resumable(rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """A writer that keeps its progress in ``checkpoint``, and goes by that name in logs and metrics."""
+    return rows.writeStream.queryName(urlparse(checkpoint).path).option("checkpointLocation", checkpoint)
+
+
 def parquet_sink(
     rows: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()
 ) -> DataStreamWriter:
     """Append a stream to a Parquet dataset exactly once."""
-    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+    writer = _resumable(rows, checkpoint).format("parquet").option("path", path)
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
@@ -38,7 +47,7 @@ def batch_sink(
         stream = json.loads(Folder(batch.sparkSession, checkpoint).read_text("metadata"))["id"]
         apply(batch, BatchId(stream, number))
 
-    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_named)
+    return _resumable(rows, checkpoint).foreachBatch(apply_named)
 
 
 @contextmanager
@@ -69,9 +78,22 @@ def run_streams(
         with starting or nullcontext():
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
-        running = queries
+        running, reported = queries, {}
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_S)]
+            if log.isEnabledFor(logging.INFO):
+                _report_progress(queries, reported)
     finally:
         for query in queries:
             query.stop()
+
+
+def _report_progress(queries: Sequence[StreamingQuery], reported: dict[str, int]) -> None:
+    """Log the batches after each stream's last ``reported`` one that had rows."""
+    for query in queries:
+        newest = query.lastProgress
+        if newest and newest.numInputRows and newest.batchId > reported.get(query.id, -1):
+            for progress in query.recentProgress:
+                if progress.numInputRows and progress.batchId > reported.get(query.id, -1):
+                    reported[query.id] = progress.batchId
+                    log.info("%s: batch %d read %d rows", query.name, progress.batchId, progress.numInputRows)

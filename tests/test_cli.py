@@ -9,7 +9,7 @@ from kerbflow.feeds import GPS
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.topics import TopicLog
 from kerbflow.sources.warehouse import Warehouse
-from kerbflow.streaming.upserts import DeviceSessions
+from kerbflow.streaming.upserts import DeviceSessions, LatestPositions
 from tests.rows import at, bag, write_tables
 
 
@@ -51,6 +51,14 @@ def test_loading_replaying_compacting_and_backfilling(spark, tmp_path, run, tick
     assert bag(Lake(spark, tidy).read(GPS)) == bag(TopicLog(spark, f"{tmp_path}/lake/data/archive").read_records(GPS))
 
 
+def test_a_live_table_is_filled_from_the_lake_before_it_follows_the_topic(spark, tmp_path, run, ticks):
+    log = f"--message-log {tmp_path}/log"
+    run(f"load --ticks {ticks} --lake {tmp_path}/lake")
+    run(f"publish --ticks {ticks} --destination 5 5 --feeds vehicle_data {log}")
+    run(f"follow latest-positions {log} --fill-from {tmp_path}/lake --output {tmp_path}/positions")
+    assert bag(LatestPositions(spark, f"{tmp_path}/positions").read()) == {("a", at(8), 8, 9, None): 1}
+
+
 def test_plans_are_listed_and_run(tmp_path, sample_dir, run, capsys):
     run("plans")
     assert "\nbuild_trips: Write the table" in capsys.readouterr().out

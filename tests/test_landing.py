@@ -1,4 +1,4 @@
-"""Landing across batches, stops and failures. Corrupt payloads and keys are made up for the tests."""
+"""Landing across batches, stops and failures. Corrupt payloads are made up for the tests."""
 
 import shutil
 from collections import Counter
@@ -51,6 +51,14 @@ def test_late_and_repeated_messages_land_and_a_restart_adds_only_new_ones(source
     assert folders == {f"{kind}/{feed}" for kind in ("data", "checkpoints") for feed in ("gps_data", "vehicle_data")}
 
 
+def test_every_batch_is_logged(source, lake, caplog):
+    for offset in range(2):
+        send(source, message("gps_data", offset, record("a")))
+    with caplog.at_level("INFO", logger="kerbflow"):
+        landing.ingest_feeds(source, lake, [GPS])
+    assert caplog.messages == [f"{lake.checkpoint(GPS.name)}: batch {number} read 1 rows" for number in range(2)]
+
+
 def test_a_batch_whose_progress_was_lost_does_not_land_twice(source, lake):
     send(source, message("gps_data", 0, record("once")))
     landing.ingest_feeds(source, lake, [GPS])
@@ -109,6 +117,7 @@ def test_quarantine_keeps_the_original_bytes_across_a_restart(source, lake):
 
 
 def test_store_keys_reach_hadoop_and_show_nowhere_else(spark, source, lake):
+    # The keys are made up for the test.
     store = ObjectStore("http://store.invalid:9000", "made-up-access", "made-up-secret")
     landing.ingest_feeds(source, lake, [GPS], store=store)
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
