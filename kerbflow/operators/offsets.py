@@ -43,14 +43,15 @@ def fit_offsets(readings: DataFrame, penalty: float, tolerance: float) -> DataFr
         levels = guessed.groupBy("slot").agg((F.sum(n * F.col("guess")) / F.sum(n)).alias("level"))
         levelled = join_summary(visits, levels, ["slot"])
         absorbed = levelled.groupBy("sensor").agg(F.sum(n * F.col("level")).alias("absorbed"))
-        response = (F.col("readings") + penalty) * guess - F.col("absorbed")
-        sensors = state.save(sensors.join(absorbed, "sensor").withColumn("response", response).drop("absorbed"))
+        applied = (F.col("readings") + penalty) * guess - F.col("absorbed")
+        sensors = state.save(sensors.join(absorbed, "sensor").withColumn("response", applied).drop("absorbed"))
 
-        worst, energy, curvature = sensors.agg(
-            F.max(F.abs("residual")), F.sum(guess * F.col("residual")), F.sum(guess * F.col("response"))
+        residual, response = F.col("residual"), F.col("response")
+        worst_after_guess, energy, curvature = sensors.agg(
+            F.max(F.abs(residual - response)), F.sum(guess * residual), F.sum(guess * response)
         ).first()
-        if worst is None or worst <= penalty * tolerance:
-            return sensors.select("sensor", "readings", "offset")
+        if energy is None or worst_after_guess <= penalty * tolerance:
+            return sensors.select("sensor", "readings", (F.col("offset") + guess).alias("offset"))
 
         # Chronopoulos and Gear's recurrences need only the one pass over the sensors made above.
         momentum = energy / energy_before if step else 0.0
