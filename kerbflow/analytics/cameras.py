@@ -27,7 +27,7 @@ def stays(traffic: DataFrame, max_gap_s: int = SIGHTING_GAP_S) -> DataFrame:
     """
     seen = with_tick(traffic).where(F.col("camera_id").isNotNull())
     sightings = seen.groupBy(*TICK).agg(F.min("camera_id").alias("camera"))
-    runs = find_runs(sightings, RunRule(keys=["device_id"], state=["camera"], max_gap_s=max_gap_s))
+    runs = find_runs(sightings, RunRule(keys=["device_id"], state=["camera"], max_gap_s=max_gap_s, ahead=["camera"]))
     moved = follows_within("end_time", "next_time", max_gap_s)
     return runs.select(
         "device_id",

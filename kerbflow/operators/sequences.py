@@ -74,6 +74,7 @@ class RunRule:
     totals: columns to reduce over the run, each with ``F.sum``, ``F.min`` or ``F.max``.
     ends: columns to report from the first and last row, as ``start_<column>`` and ``end_<column>``.
     step: a function of the ``ends`` of one row and then those of the next; it is summed as ``steps``.
+    ahead: ``state`` columns to report from the following run too, as ``next_<column>``.
     """
 
     keys: Sequence[str]
@@ -82,13 +83,14 @@ class RunRule:
     totals: Mapping[str, Aggregate] = field(default_factory=dict)
     ends: Sequence[str] = ()
     step: Callable[..., Column] | None = None
+    ahead: Sequence[str] = ()
 
 
 def find_runs(rows: DataFrame, rule: RunRule) -> DataFrame:
     """One row per maximal run.
 
     Beside what the rule asks for, a run has ``start_time``, ``end_time``, ``length``, ``is_first`` for
-    the key's first run, and the following run's ``next_time`` and ``next_<state>``, null for the last.
+    the key's first run, and the following run's start as ``next_time``, null for the last.
     """
     instants = dict.fromkeys(("start_time", "end_time"), F.col("event_time"))
     instants |= {f"{end}_{name}": F.col(name) for name in rule.ends for end in ("start", "end")}
@@ -98,7 +100,7 @@ def find_runs(rows: DataFrame, rule: RunRule) -> DataFrame:
 def merge_spans(spans: DataFrame, rule: RunRule) -> DataFrame:
     """``find_runs`` for rows that are shorter runs already, with ``start_time``, ``end_time`` and ``length``."""
     types = dict(spans.dtypes)
-    unlinked = {f"next_{name}": F.lit(None).cast(types[name]) for name in rule.state}
+    unlinked = {f"next_{name}": F.lit(None).cast(types[name]) for name in rule.ahead}
     unlinked |= {"next_time": F.lit(None).cast("timestamp"), "is_first": F.lit(True)}
     sliced = spans.withColumns(unlinked | {"_slice": time_slice(spans, "start_time")})
     pieces = join_runs(sliced, rule, within=["_slice"])
@@ -127,7 +129,7 @@ def join_runs(pieces: DataFrame, rule: RunRule, within: Sequence[str] = ()) -> D
     continues += [f"{previous(name)} <=> {name}" for name in rule.state]
     if rule.max_gap_s is not None:
         continues.append(f"unix_micros(start_time) - unix_micros({previous('end_time')}) <= {rule.max_gap_s * MICROS}")
-    following = {"next_time": "start_time"} | {f"next_{name}": name for name in rule.state}
+    following = {"next_time": "start_time"} | {f"next_{name}": name for name in rule.ahead}
 
     links = {"_continues": " AND ".join(continues), "is_first": f"is_first AND {previous('end_time')} IS NULL"}
     links |= {name: f"if(next_time IS NULL, lead({own}) OVER ({in_order}), {name})" for name, own in following.items()}

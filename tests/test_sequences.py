@@ -61,7 +61,15 @@ def test_neighbours(sliced):
 
 
 def test_runs(sliced):
-    rule = RunRule(["key"], ["state"], 60, {"total": F.sum}, ends=["value"], step=lambda a, b: F.abs(b - a))
+    rule = RunRule(
+        keys=["key"],
+        state=["state"],
+        max_gap_s=60,
+        totals={"total": F.sum},
+        ends=["value"],
+        step=lambda before, after: F.abs(after - before),
+        ahead=["state"],
+    )
     found = records(find_runs(shuffled(sliced).withColumn("total", F.col("value")), rule).orderBy("key", "start_time"))
     expected = []
     for key, sequence in sequences().items():
