@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.grouping import stack
+from kerbflow.workspace import materialize
 
 SALT = "_salt"
-
-# The bound on the broadcast list of hot groups. Groups beyond it are joined unsalted, and as exactly.
-MOST_HOT_GROUPS = 100_000
-MOST_SALTS = 4096
+_BROADCAST_BYTES = 32 << 20
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -33,6 +31,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
+def lookup_table(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
+    """Compute the narrow side of a join once, and mark it for broadcast if its counted size allows.
+
+    ``row_bytes`` bounds the width of a row. A larger table is joined by a shuffle; as it comes straight
+    from files, adaptive execution can then split the other side's hot keys.
+    """
+    table = materialize(rows)
+    return F.broadcast(table) if table.count() * row_bytes <= _BROADCAST_BYTES else table
+
+
 def salt_hot_groups(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], rows_per_salt: int, pairwise: bool = True
 ) -> tuple[DataFrame, DataFrame]:
@@ -45,8 +53,7 @@ def salt_hot_groups(
     sides = [spread] if pairwise else [spread, copied]
     members = stack(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides))
     needed = F.expr(f"ceil(count_if(_side = 0) / greatest(count_if(_side = 1), {rows_per_salt}))")
-    sizes = members.groupBy(*keys).agg(F.least(needed, F.lit(MOST_SALTS)).alias("_salts"))
-    hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MOST_HOT_GROUPS))
+    hot = lookup_table(members.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1"), row_bytes=128)
     salts = F.coalesce("_salts", F.lit(1))
 
     # Content and input partition are the same when a task is retried, and the latter parts equal rows.

@@ -21,6 +21,10 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._file_system.makeQualified(self._entry("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._entry(name))
 
