@@ -3,6 +3,8 @@
 Each plan is a function of ``(spark, data_dir)`` that applies one operator to a whole table. The folder holds
 ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
 ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+
+Where SQL can state a plan's result, a constant beside it does, in DuckDB's dialect, for the tests.
 """
 
 from __future__ import annotations
@@ -15,9 +17,14 @@ from pyspark.sql import functions as F
 from kerbflow.llm.decontamination import flag_contamination
 from kerbflow.llm.jaccard_join import link_documents
 from kerbflow.llm.language_id import LanguageModel, identify_languages, train_language_model
+from kerbflow.llm.main_text import extract_main_text
 from kerbflow.llm.mixing import mixing_schedule
+from kerbflow.llm.personal_data import find_personal_data, train_span_model
+from kerbflow.llm.personal_spans import KINDS
 from kerbflow.llm.sharding import assign_shards
 from kerbflow.llm.token_store import read_tokens, write_tokens
+from kerbflow.llm.top_k import quantise, top_inner_products
+from kerbflow.llm.web_archives import list_packages, read_index, read_records, write_packages
 from kerbflow.workspace import materialize, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -65,6 +72,28 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_documents(read_table(spark, data_dir, "documents"), width=5, percent=75)
 
 
+GROUP_NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM words WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS size FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared.size >= 75 * (a.size + b.size - shared.size)),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS component_id,
+       (SELECT count(*) FROM links WHERE one = doc_id AND other != one) AS n_links
+FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
+"""
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token ids, and report what the files hold."""
     return store_tokens(read_table(spark, data_dir, "documents"))
@@ -86,3 +115,63 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(materialize(measured), "text_hash", "doc_id", shards=8).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, at the paths that the pages of its host agree on."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "path")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, find the 20 others with the highest inner product, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise("embedding", 64).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id != q.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to ZIP-packaged web archives, copies as revisits, and report what can be read back."""
+    folder = scratch_folder(spark, "archives")
+    write_packages(read_table(spark, data_dir, "pages"), folder, least_revisit_bytes=1000)
+    return read_records(read_index(list_packages(spark, folder))).selectExpr(
+        "page_id", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest", "record_type", "refers_to"
+    )
+
+
+ARCHIVE_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS largest,
+           strlen(payload) >= 1000 AND page_id != largest AS revisits
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(revisits, 'revisit', 'response') AS record_type, if(revisits, largest, NULL) AS refers_to
+FROM payloads
+"""
+
+
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in every document: counts and a digest of the base spans, and a list of all spans."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, train_span_model(documents))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return found.selectExpr("*", "filter(spans, span -> span.is_base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
