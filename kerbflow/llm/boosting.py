@@ -60,7 +60,8 @@ class BoostedTrees:
         trees, inner = self.features.shape
         tree, nodes = np.arange(trees), np.zeros((len(rows), trees), np.intp)
         for _ in range(inner.bit_length()):
-            nodes = 2 * nodes + 1 + (np.take_along_axis(rows, self.features[tree, nodes], axis=1) > self.cuts[tree, nodes])
+            goes_right = np.take_along_axis(rows, self.features[tree, nodes], axis=1) > self.cuts[tree, nodes]
+            nodes = 2 * nodes + 1 + goes_right
         return self.intercept + self.leaves[tree, nodes - inner].sum(axis=1)
 
 

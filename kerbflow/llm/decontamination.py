@@ -61,7 +61,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: LeakRul
     documents are each reported, and ids may be null. Other columns are ignored, and either table may be empty.
     """
     best = F.max(F.struct("coverage", (-F.col("item_id")).alias("order"), "match", "item_id")).alias("best")
-    findings = _leaks(documents, benchmark, rule).groupBy("key").agg(F.size(F.collect_set("item")).alias("n_items"), best)
+    n_items = F.size(F.collect_set("item")).alias("n_items")
+    findings = _leaks(documents, benchmark, rule).groupBy("key").agg(n_items, best)
     return documents.select(document_key()).join(lookup_table(findings, row_bytes=96), "key", "left").selectExpr(
         "key.doc_id",
         "best IS NOT NULL AS contaminated",
@@ -98,7 +99,11 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     enough = F.least(F.lit(rule.least_tokens), F.col("length") * rule.least_share)
     as_template = (F.col("covered") >= enough) & (_consistency() >= rule.least_consistency)
     return occurrences.where((F.col("verbatim") >= enough) | as_template).selectExpr(
-        "key", "item_id", "item", "covered / length AS coverage", "if(verbatim = covered, 'verbatim', 'template') AS match"
+        "key",
+        "item_id",
+        "item",
+        "covered / length AS coverage",
+        "if(verbatim = covered, 'verbatim', 'template') AS match",
     )
 
 
@@ -140,7 +145,8 @@ def _bit_filter(sought: DataFrame, count: int) -> Screen:
     """A bitmap of at most 32 MB that passes every sought window, and keeps nearly all others out of the join."""
     bits = min(_MOST_FILTER_BITS, 1 << (max(1, count) * _FILTER_BITS_PER_WINDOW).bit_length())
     position = F.col("window").bitwiseAND(bits - 1) + 1
-    pages = sought.groupBy(F.bitmap_bucket_number(position)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)))
+    page_bits = F.bitmap_construct_agg(F.bitmap_bit_position(position))
+    pages = sought.groupBy(F.bitmap_bucket_number(position)).agg(page_bits)
     bitmap = np.zeros(bits // 8, np.uint8)
     for number, page in pages.collect():
         bitmap[(number - 1) * len(page) :][: len(page)] = np.frombuffer(page, np.uint8)[: len(bitmap)]

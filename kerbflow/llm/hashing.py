@@ -30,7 +30,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONGEST_VECTORISED, 8):
         left = lengths[longer] - done
-        hashes[longer] = scramble(hashes[longer] + (eight_from[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]))
+        following = eight_from[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[longer] = scramble(hashes[longer] + following)
         longer = longer[left > 8]
     for span in longer:
         hashes[span] = xxhash.xxh3_64_intdigest(padded[starts[span] : ends[span]])

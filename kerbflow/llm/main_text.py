@@ -43,7 +43,8 @@ def host_paths(pages: DataFrame, paths_per_host: int = 64) -> DataFrame:
         F.approx_count_distinct(F.when(F.isnotnull("text"), F.col("page_text")), 0.1).alias("page_texts"),
     )
     repeats = F.col("texts").between(1, F.least(F.col("page_texts") / _PAGES_PER_TEXT, F.lit(_MOST_FURNITURE_TEXTS)))
-    notable = paths.withColumn("repeats", repeats).where(F.col("repeats") | (F.col("votes") >= _LEAST_SUPPORT * F.col("pages")))
+    wins = F.col("votes") >= _LEAST_SUPPORT * F.col("pages")
+    notable = paths.withColumn("repeats", repeats).where(repeats | wins)
     order = [F.expr("if(repeats, pages, votes)").desc(), F.desc("pages"), "path"]
     ranked = top_per(notable, ["host", "repeats"], order, paths_per_host, "rank")
     return ranked.groupBy("host").agg(

@@ -43,7 +43,7 @@ class MixRule:
 
     def __post_init__(self) -> None:
         if not 0 <= self.target_entropy <= 1 or not 0 < self.budget <= self.most_epochs or self.block_tokens < 1:
-            raise ValueError("the target must be from 0 to 1, blocks positive, and the budget within the epochs allowed")
+            raise ValueError("the target must be from 0 to 1, blocks positive, and the budget within the epochs limit")
 
 
 def source_weights(documents: DataFrame, rule: MixRule = MixRule()) -> DataFrame:

@@ -26,7 +26,8 @@ _HEADER_WORDS = frozenset("header masthead topbar".split())
 _CLUTTER_WORDS = frozenset("""ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner
     breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr
     login menu menubar modal nav navbar navigation newsletter notice overlay pager pagination paywall popup promo
-    recommended related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+    recommended related search share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split())
 _CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
 _MARKUP = re.compile(
@@ -150,7 +151,8 @@ class Page:
             self.boxes.append(box)
         elif traits.mark == CLUTTER and box.tag in CONTAINERS:
             hidden = True
-        self._stack.append(_Open(tag, box, in_link or (tag == "a" and "href" in attributes.lower()), hidden or traits.hidden))
+        is_link = tag == "a" and "href" in attributes.lower()
+        self._stack.append(_Open(tag, box, in_link or is_link, hidden or traits.hidden))
         self._open[tag] += 1
 
     def _end(self, tag: str) -> None:

@@ -72,7 +72,8 @@ class ScoredPage:
 
         The first hash is null where a box is no part of a template, like a heading or a plain paragraph.
         """
-        hashes = (xxhash.xxh32_intdigest(block.text.encode()) * (block.box in self._live) for block in self._page.blocks)
+        blocks = self._page.blocks
+        hashes = (xxhash.xxh32_intdigest(block.text.encode()) if block.box in self._live else 0 for block in blocks)
         totals, best = [0, *accumulate(hashes)], max(self._containers, key=self._score)
         texts: dict[int, int | None] = {}
         for box in self._live:
@@ -106,7 +107,8 @@ class ScoredPage:
     def _score(self, box: Box) -> float:
         content = self._content[box]
         bonus = _ARTICLE_BONUS if box.traits.is_article else _HINT_BONUS if box.traits.hints_content else 1
-        return content.weight * bonus * (_HEADLINE_BONUS if content.has_headline else 1) * (box.path not in self._furniture)
+        bonus *= _HEADLINE_BONUS if content.has_headline else 1
+        return 0 if box.path in self._furniture else content.weight * bonus
 
     def _boxes_below(self, tops: Sequence[Box], shunned: Collection[int] = ()) -> dict[Box, None]:
         """The boxes that can be reached from ``tops`` without entering boilerplate or a ``shunned`` path."""
@@ -134,7 +136,8 @@ class ScoredPage:
         return [
             block
             for block in last
-            if block.box in self._live and (block.box.parent is container.parent or self._page.title.startswith(block.text))
+            if block.box in self._live
+            and (block.box.parent is container.parent or self._page.title.startswith(block.text))
         ]
 
 
@@ -149,8 +152,10 @@ def _is_boilerplate(box: Box, content: _Content, all_prose: int) -> bool:
     if not box.traits.mark:
         is_link_list = box.tag in _LINK_LISTS and content.linked > _MOST_LINKED * content.chars
         return is_link_list and not (content.has_headline or content.has_article)
-    if content.has_headline and (content.has_article or content.prose > all_prose / (2 if box.traits.mark == HEADER else 5)):
-        return box.traits.mark == HEADER and box.end - box.first <= 3 and not content.has_article
+    if box.traits.mark == HEADER:
+        return not (content.has_headline and content.has_article)
+    if content.has_headline and (content.has_article or content.prose > all_prose / 5):
+        return False
     names_content = content.has_article or box.tag == "form" or box.traits.hints_content
     holds_nearly_all = content.prose > 0.9 * all_prose and box.end - box.first > 1
     return box.traits.mark == COMMENTS or not (names_content and holds_nearly_all)

@@ -52,7 +52,7 @@ class SpanModel:
     def _passing(self, text: str, candidates: Iterator[Span]) -> Iterator[tuple[float, Span]]:
         while some := list(islice(candidates, _CANDIDATES_AT_ONCE)):
             probabilities = self.trees.probabilities(np.array([describe(text, span) for span in some])).tolist()
-            yield from ((chance, span) for chance, span in zip(probabilities, some) if chance >= self.thresholds[span.kind])
+            yield from (pair for pair in zip(probabilities, some) if pair[0] >= self.thresholds[pair[1].kind])
 
 
 def train_span_model(
@@ -65,7 +65,8 @@ def train_span_model(
     """
     middle = F.substring("text", (F.length("text") / 2).cast("int"), _SURROUNDING_CHARS)
     snippets = documents.select(readable("text")).where("text != ''").select(middle.alias("snippet"))
-    sample = [snippet for (snippet,) in snippets.orderBy(F.xxhash64("snippet", F.lit(seed))).limit(surroundings).collect()]
+    chosen = snippets.orderBy(F.xxhash64("snippet", F.lit(seed))).limit(surroundings)
+    sample = [row.snippet for row in chosen.collect()]
 
     def table(count: int, table_seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = [
@@ -104,7 +105,8 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     as_batches = to_batches(schema)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_batches((doc_id, _masked(text.as_py(), spans), spans) for doc_id, text, spans in _search(batches, model))
+        found = _search(batches, model)
+        return as_batches((doc_id, _masked(text.as_py(), spans), spans) for doc_id, text, spans in found)
 
     return _texts(documents).mapInArrow(replace, schema)
 

@@ -20,12 +20,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A text without a match of this pattern has no span of any kind.
 TRIGGER = r"(?i)[0-9@]|:[a-f]*:|[ \[({]at[ \])}]+[^\s.]+(?:\.\S| dot | ?[\[({])"
 _DOT = r"(?:\.| ?[\[({] ?(?:dot|\.) ?[\])}] ?| dot )"
-_AT_DOMAIN = re.compile(rf"(?:@ ?|[\[({{] ?at ?[\])}}] ?| at )[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,6}}", re.IGNORECASE)
+_AT = r"(?:@ ?|[\[({] ?at ?[\])}] ?| at )"
+_AT_DOMAIN = re.compile(rf"{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,6}}", re.IGNORECASE)
 _MAILBOX = re.compile(rf"(?<![\w%+-])[\w%+-]+(?:{_DOT}[\w%+-]+)* ?\Z", re.IGNORECASE)
 _DOTTED_QUAD = re.compile(rf"[0-9](?<![0-9]{{2}})[0-9]{{0,2}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE)
 _HEX_GROUPS = re.compile(r":(?:[0-9a-fA-F]{0,4}:){1,7}[0-9a-fA-F]{0,4}")
 _FIRST_HEX_GROUP = re.compile(r"[0-9a-fA-F]{0,4}\Z")
-_NUMBER_RUN = re.compile(r"[0-9]+(?:[ ./() –-]{1,3}[0-9]+)*")
+_NUMBER_RUN = re.compile(r"[0-9]+(?:[ ./()\u00a0–-]{1,3}[0-9]+)*")
 _DIGITS = re.compile(r"[0-9]+")
 _LONGEST_MAILBOX = 64
 _DIGIT_COUNTS = {CARD: range(13, 20), PHONE: range(7, 16)}

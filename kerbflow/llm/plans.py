@@ -51,7 +51,8 @@ def store_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     folder = scratch_folder(spark, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(documents, folder, tokenizer_file, END_OF_DOCUMENT)
-    return read_tokens(spark, folder, as_bytes=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    stored = read_tokens(spark, folder, as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +79,13 @@ WITH RECURSIVE words AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM words WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS size FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS size
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared.size >= 75 * (a.size + b.size - shared.size)),
@@ -146,7 +149,11 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     write_packages(read_table(spark, data_dir, "pages"), folder, least_revisit_bytes=1000)
     return read_records(read_index(list_packages(spark, folder))).selectExpr(
-        "page_id", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest", "record_type", "refers_to"
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "refers_to",
     )
 
 

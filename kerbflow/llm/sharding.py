@@ -83,8 +83,11 @@ def _next_node(point: Column, points: Sequence[int]) -> Column:
     """The number of the first node at or after a point, by binary search."""
     ring = _constant(points, "array<long>")
     steps = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
-    passed = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ring, at + step - 1) < point, at + step).otherwise(at))
-    return passed % len(points)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ring, passed + step - 1) < point, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance) % len(points)
 
 
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:

@@ -18,7 +18,8 @@ from kerbflow.llm.span_features import COUNTER_CUES, CUES, TOP_LEVEL_DOMAINS
 # Formats that are personal data wherever they stand.
 _EVIDENT = {
     EMAIL: "W [at] W [dot] T|W.W [at] W.T|W(at)W.T|W##(at)W(dot)T|W at W dot T|W dot W at W dot T|W @ W.T|W{at}W.W.T",
-    IP: "O[.]O[.]O[.]O|O.O.O[.]O|O(.)O(.)O(.)O|O dot O dot O dot O|2001:H:H:H:H:H:H:H|2a0#:H::H:H|fe80::H:H:H:H|2001:H::#",
+    IP: "O[.]O[.]O[.]O|O.O.O[.]O|O(.)O(.)O(.)O|O dot O dot O dot O"
+    "|2001:H:H:H:H:H:H:H|2a0#:H::H:H|fe80::H:H:H:H|2001:H::#",
     CARD: "4###.####.####.####|5###.####.####.####|4### - #### - #### - ####|5###/####/####/####|37##.######.#####"
     "|4### #### #### ####|5###-####-####-####|4###############|5###############",
     PHONE: "(N##) N##-####|N##-N##-####|N##.N##.####|1-N##-N##-####|(N##) N## ####|0N ## ## ## ##|0N.##.##.##.##"
@@ -60,7 +61,8 @@ def labelled_examples(surroundings: Sequence[str], count: int, seed: int) -> Ite
 
         value, ending = _fill(random.choice(formats.split("|")), random), random.choice(_ENDINGS)
         cut = random.randint(0, len(words))
-        lead = "".join(f"{word} " for word in words[:cut]) + (random.choice(cues) + random.choice(_LINKS) if cues else "")
+        lead = "".join(f"{word} " for word in words[:cut])
+        lead += random.choice(cues) + random.choice(_LINKS) if cues else ""
         if formats == _EVIDENT[CARD]:
             # A number beside a valid card hides it from the strict pattern.
             value, beside = _with_check_digit(value), _fill(random.choice(_BESIDE_CARDS.split("|")), random)

@@ -14,8 +14,8 @@ CUES = {
     CARD: "card visa mastercard amex credit debit carte karte kreditkarte tarjeta".split(),
     PHONE: "phone telephone tel call mobile cell fax dial téléphone portable telefon handy teléfono móvil".split(),
 }
-COUNTER_CUES = """order invoice isbn sku ref reference serial tracking version build release total price amount id ticket
-    part model patent section page commande facture bestellung rechnung pedido factura""".split()
+COUNTER_CUES = """order invoice isbn sku ref reference serial tracking version build release total price amount id
+    ticket part model patent section page commande facture bestellung rechnung pedido factura""".split()
 TOP_LEVEL_DOMAINS = "com org net edu gov info io co uk de fr es eu".split()
 
 _REACH = 48

@@ -101,7 +101,7 @@ def _code_units(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _class_of(character: str) -> int:
     category = unicodedata.category(character)
     if category[0] in "LM":
-        return _IDEOGRAPH if "぀" <= character <= "鿿" else _LETTER
+        return _IDEOGRAPH if "\u3040" <= character <= "\u9fff" else _LETTER
     if category == "Sc" or character in "%°":
         return _SIGN
     return _DIGIT if category == "Nd" else _GAP

@@ -68,8 +68,9 @@ def write_tokens(
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``name``, ``n_documents`` and ``n_tokens`` of each file of a store, and the ``start`` of its ids in the stream."""
-    files = read_manifest(spark, folder, _FILES).withColumns({"block": number_block("part", 10), "end": F.col("n_tokens")})
+    """``name``, ``n_documents`` and ``n_tokens`` of each file of a store, and the ``start`` of its ids."""
+    files = read_manifest(spark, folder, _FILES)
+    files = files.withColumns({"block": number_block("part", 10), "end": F.col("n_tokens")})
     totalled = running_totals(files, [], "block", ["part", "number"], {"end": F.sum})
     return totalled.selectExpr("name", "n_documents", "n_tokens", "end - n_tokens AS start")
 
@@ -107,6 +108,7 @@ def _documents(file: TokenFile, start: int, as_bytes: bool) -> Iterator[pa.Recor
         ids, within = file.ids(offsets[0], offsets[-1]), (offsets - offsets[0]).astype(np.int32)
         column = binary_array(ids, 4 * within) if as_bytes else pa.ListArray.from_arrays(within, ids.astype(np.int64))
         yield pa.record_batch(
-            {"doc_id": file.doc_ids[first:end], "start": start + offsets[:-1], "n_tokens": np.diff(offsets), "ids": column}
+            [file.doc_ids[first:end], start + offsets[:-1], np.diff(offsets), column],
+            names=["doc_id", "start", "n_tokens", "ids"],
         )
         first = end

@@ -102,8 +102,9 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
         return False
     added = tokenizer.get_added_tokens_decoder().values()
-    plain_markers = (re.fullmatch(r"<[^\s.,]+>", t.content) and not (t.lstrip or t.rstrip or t.single_word) for t in added)
-    return splitter.use_regex and all(plain_markers)
+    looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
+    stay_whole = all(re.fullmatch(r"<[^\s.,]+>", token.content) for token in added)
+    return splitter.use_regex and stay_whole and not looks_around
 
 
 def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -66,11 +66,9 @@ def top_inner_products(
         raise OverflowError("scores of these vectors might not fit 64 bits")
 
     size, n_groups = max(size, query_size), math.ceil(n_queries / group_rows)
-    tiles = _Tiles(
-        materialize(_pack(candidates, math.ceil(n_candidates / block_rows), size, lists).toDF("block", "ids", "slices")),
-        lookup_table(_pack(queries, n_groups, size, lists).toDF("group", "query_ids", "query_slices"), 8 * group_rows * (size + 1)),
-        n_groups,
-    )
+    blocks = _pack(candidates, math.ceil(n_candidates / block_rows), size, lists).toDF("block", "ids", "slices")
+    groups = _pack(queries, n_groups, size, lists).toDF("group", "query_ids", "query_slices")
+    tiles = _Tiles(materialize(blocks), lookup_table(groups, row_bytes=8 * group_rows * (size + 1)), n_groups)
 
     heads = tiles.from_lists(partial(_heads, depth=k + 1))
     known = materialize(_best(tiles.scores(heads, partial(_resolve_heads, k=k)), k))
@@ -81,7 +79,8 @@ def top_inner_products(
     known = materialize(_best(known.drop("rank").union(complete).distinct(), k))
 
     raised = tiles.floors(known, k, group_rows).withColumnRenamed("floors", "raised_floors")
-    resolved = tiles.scores(entries.join(floors, "group").join(raised, "group"), partial(_resolve_rest, k=k, lists=lists))
+    bounded = entries.join(floors, "group").join(raised, "group")
+    resolved = tiles.scores(bounded, partial(_resolve_rest, k=k, lists=lists))
     return _best(known.drop("rank").union(resolved).distinct(), k)
 
 
@@ -96,7 +95,8 @@ class _Tiles:
     def from_lists(self, choose: Callable[..., np.ndarray], floors: DataFrame | None = None) -> DataFrame:
         """For each tile, the ``reports`` of its lists: the cells that ``choose`` picks, with their partial scores."""
         lists = spread_by(self.blocks.select("block", F.posexplode("slices").alias("list", "slice")), "block", "list")
-        lists = lists.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(self.n_groups - 1)))).join(self.groups, "group")
+        every_group = F.explode(F.sequence(F.lit(0), F.lit(self.n_groups - 1)))
+        lists = lists.withColumn("group", every_group).join(self.groups, "group")
         columns = ["block", "group", "query_slices[list]", "slice"]
         if floors is not None:
             lists, columns = lists.join(floors, "group"), [*columns, "query_ids", "floors"]
@@ -110,7 +110,9 @@ class _Tiles:
         reports = map_rows(lists.selectExpr(*columns), report, "block int, group int, report binary")
         return reports.groupBy("block", "group").agg(F.collect_list("report").alias("reports"))
 
-    def scores(self, reports: DataFrame, score: Callable[[dict], pa.RecordBatch], with_vectors: bool = True) -> DataFrame:
+    def scores(
+        self, reports: DataFrame, score: Callable[[dict], pa.RecordBatch], with_vectors: bool = True
+    ) -> DataFrame:
         """The full scores that ``score`` derives from each tile's reports."""
         tiles = spread_by(reports, "block").join(self.blocks, "block").join(self.groups, "group")
 
@@ -137,7 +139,8 @@ def _extent(rows: DataFrame) -> tuple[int, int, float]:
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_per(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = top_per(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _pack_of(vec_id: str, packs: int) -> Column:

@@ -13,6 +13,7 @@ from urllib.parse import quote
 
 REVISIT_TYPE = "warc/revisit"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _GZIP_MARK, _GZIP = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 _URL_PARTS = re.compile(r"\w+://(?:www\.)?([^/?#]*)([^#]*)")
 
@@ -33,7 +34,7 @@ class Capture:
 
     def record(self, date: str) -> bytes:
         """The record as a gzip member of its own, so that it can be read without its neighbours."""
-        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(self.payload)}\r\n\r\n"
+        http = f"{_HTTP_HEAD}Content-Length: {len(self.payload)}\r\n\r\n"
         is_revisit = self.revisits is not None
         block = http.encode() + (b"" if is_revisit else self.payload)
         fields = {

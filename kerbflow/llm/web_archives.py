@@ -83,7 +83,7 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """Where each record of each ``package`` lies, as ``offset`` and ``length``; its ``url``, ``digest`` and ``is_revisit``.
+    """``package``, ``offset``, ``length``, ``url``, ``digest`` and ``is_revisit`` of every record of the packages.
 
     A package that is damaged, has no index, or has compressed its WARC files again fails the job.
     """
@@ -91,7 +91,7 @@ def read_index(packages: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame, wanted: str = "true") -> DataFrame:
-    """``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` of the entries that meet the condition ``wanted``.
+    """``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` of the entries that are ``wanted``.
 
     A revisit gets the payload of the response with its digest, from whichever package has that, and
     ``refers_to`` is that response's page. Both are null if the index has no such response.
@@ -126,12 +126,14 @@ def _write_package(file: pa.NativeFile, captures: Iterator[Capture], date: str,
             for piece in pieces:
                 size += member.write(piece)
                 digest.update(piece)
-        resources.append({"name": posixpath.basename(path), "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": size})
+        checksum = f"sha256:{digest.hexdigest()}"
+        resources.append({"name": posixpath.basename(path), "path": path, "hash": checksum, "bytes": size})
 
     with zipfile.ZipFile(file, "w", zipfile.ZIP_STORED) as package:
         store(package, _ARCHIVE, records())
         store(package, _INDEX, sorted(lines))
-        package.writestr("datapackage.json", json.dumps({"profile": "data-package", "created": date, "resources": resources}))
+        description = {"profile": "data-package", "created": date, "resources": resources}
+        package.writestr("datapackage.json", json.dumps(description))
     return len(lines)
 
 
@@ -147,7 +149,8 @@ def _entries(packages: Iterator[tuple]) -> Iterator[tuple]:
                 if b"{" in line and not line.startswith(b"!"):
                     entry = json.loads(line.split(b" ", 2)[2])
                     offset = archives[posixpath.basename(entry["filename"])].offset + int(entry["offset"])
-                    yield package, offset, int(entry["length"]), entry["url"], entry.get("digest"), entry.get("mime") == REVISIT_TYPE
+                    is_revisit = entry.get("mime") == REVISIT_TYPE
+                    yield package, offset, int(entry["length"]), entry["url"], entry.get("digest"), is_revisit
 
 
 def _lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:

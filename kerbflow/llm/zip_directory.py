@@ -48,10 +48,12 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
-        _, stored_size, header_offset = _widen([size, stored_size, header_offset], directory[extra_at : extra_at + lengths[1]])
+        extra = directory[extra_at : extra_at + lengths[1]]
+        _, stored_size, header_offset = _widen([size, stored_size, header_offset], extra)
         # The local header's name and extra field need not be as long as those in the directory.
         local_lengths = _unpack(_LOCAL_HEADER, read_range(file, header_offset, _size(_LOCAL_HEADER)))
-        members.append(Member(name, method, crc, header_offset + _size(_LOCAL_HEADER) + sum(local_lengths), stored_size))
+        data_offset = header_offset + _size(_LOCAL_HEADER) + sum(local_lengths)
+        members.append(Member(name, method, crc, data_offset, stored_size))
         at = name_at + sum(lengths)
     return members
 

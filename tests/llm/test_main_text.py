@@ -76,7 +76,7 @@ def test_hosts_agree_on_their_articles_in_every_layout(spark):
         ("<nav><p>only a menu of some length here</p></nav><div class=cookie-notice>and a notice</div>", ""),
         ("</div></p>plain text</span>", "plain text"),
         ('<p>cut off<a href="', "cut off"),
-        ("<p>&#" + "9" * 5000 + ";</p>", "�"),
+        ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=range(10),
