@@ -4,27 +4,83 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.workspace import IterationState, materialize
+
 # Tasks receive this module's functions themselves, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VERTEX = ("event_time", "latitude", "longitude")
+_PASSES_PER_HALVING = 12
 
 
 def simplify(vertices: DataFrame, keys: Sequence[str], tolerance: float, longest: int = 16_384) -> DataFrame:
     """The vertices to keep so that each line stays within ``tolerance`` degrees of all dropped ones.
 
-    A line is the rows of one key, numbered from 0 in ``position``. One with more than ``longest``
-    vertices is simplified in sections of that length, which keeps two more vertices at each joint.
+    A line is the rows of one key, numbered from 0 in ``position``. No task holds more than ``longest``
+    vertices of one: Spark makes the rule's first splits of a longer line, until its pieces are that short.
     """
-    section = F.floor(F.col("position") / longest)
-    lines = vertices.groupBy(*keys, section).agg(F.sort_array(F.collect_list(F.struct(*_VERTEX))).alias("line"))
+    vertices = materialize(vertices.select(*keys, "position", *_VERTEX))
+    lines = vertices.groupBy(*keys).agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"))
+    overlong = F.col("last.position") - F.col("first.position") >= longest
+    state = IterationState(vertices.sparkSession)
+    pieces = state.save(lines.where(overlong).withColumn("straight", F.lit(False)))
+    if pieces.isEmpty():
+        return _thin(vertices.withColumn("piece", F.lit(0)), keys, tolerance)
+
+    undecided = overlong & ~F.col("straight")
+    for number in count(1):
+        # On a spiral the rule peels off one vertex a pass. A rare split in the middle bounds the passes.
+        halve = number % _PASSES_PER_HALVING == 0
+        split = _split(_in_pieces(vertices, pieces.where(undecided), keys, longest), keys, tolerance, halve)
+        pieces = state.save(pieces.where(~undecided).unionByName(split))
+        if pieces.where(undecided).isEmpty():
+            break
+    members = _in_pieces(vertices, pieces, keys, longest, "left")
+    needed = members.where("straight IS NOT TRUE OR position IN (first.position, last.position)")
+    return _thin(needed.withColumn("piece", F.col("first.position")), keys, tolerance).distinct()
+
+
+def _place() -> Column:
+    return F.struct("position", "latitude", "longitude")
+
+
+def _in_pieces(
+    vertices: DataFrame, pieces: DataFrame, keys: Sequence[str], block: int, how: str = "inner"
+) -> DataFrame:
+    """Each vertex with the pieces that it lies on. They meet by blocks of positions, which spreads a long line."""
+    blocks = F.expr(f"explode(sequence(first.position div {block}, last.position div {block}))")
+    met = vertices.withColumn("block", F.expr(f"position div {block}"))
+    met = met.join(pieces.withColumn("block", blocks), [*keys, "block"], how)
+    return met.where("first IS NULL OR position BETWEEN first.position AND last.position")
+
+
+def _split(members: DataFrame, keys: Sequence[str], tolerance: float, halve: bool) -> DataFrame:
+    """Mark each piece as ``straight``, or replace it by the two that meet at its farthest or middle vertex."""
+    (north, east), (span_north, span_east) = (
+        [F.col(f"{end}{axis}") - F.col(f"first.{axis}") for axis in ("latitude", "longitude")] for end in ("", "last.")
+    )
+    along = F.try_divide(north * span_north + east * span_east, span_north * span_north + span_east * span_east)
+    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    distance = F.hypot(north - along * span_north, east - along * span_east)
+    merit = -F.abs(F.expr("2 * position - first.position - last.position")) if halve else distance
+    measured = members.groupBy(*keys, "first", "last").agg(
+        (F.max(distance) <= tolerance).alias("straight"),
+        F.max_by(_place(), F.struct(merit, -F.col("position"))).alias("joint"),
+    )
+    halves = "array(struct(first, joint AS last), struct(joint AS first, last))"
+    return measured.selectExpr(*keys, f"inline(if(straight, array(struct(first, last)), {halves}))", "straight")
+
+
+def _thin(vertices: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+    lines = vertices.groupBy(*keys, "piece").agg(F.sort_array(F.collect_list(F.struct(*_VERTEX))).alias("line"))
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

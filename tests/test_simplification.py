@@ -1,7 +1,7 @@
 """Simplified trips against the recursive Douglas-Peucker rule."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -57,10 +57,15 @@ def test_trips_keep_their_shape_with_few_fixes(spark, request, tables):
     assert returned.total() == matched == pytest.approx(needed, rel=0.02)
 
 
-def test_an_overlong_line_keeps_its_shape_across_sections(spark):
-    line = [(n / 1000, math.sin(n / 20) / 100) for n in range(500)]
-    schema = "key int, position int, event_time timestamp, latitude double, longitude double"
-    vertices = frame(spark, schema, [(1, n, at(n), *vertex) for n, vertex in enumerate(line)])
-    kept = sorted(line.index(row[2:]) for row in bag(simplify(vertices, ["key"], TOLERANCE, longest=128)))
-    assert_keeps_shape(line, kept)
-    assert len(kept) < 60
+def test_overlong_lines_keep_what_the_rule_keeps(spark):
+    lines = {
+        "wave": [(n / 1000, math.sin(n / 20) / 100) for n in range(500)],
+        "parked": [(26.5, 73.1)] * 40_000,
+        "short": [(0, 0), (1, 1), (2, 0)],
+    }
+    schema = "key string, position int, event_time timestamp, latitude double, longitude double"
+    rows = [(key, n, at(n), *vertex) for key, line in lines.items() for n, vertex in enumerate(line)]
+    in_pieces, whole = (bag(simplify(frame(spark, schema, rows), ["key"], TOLERANCE, size)) for size in (128, 10**6))
+    assert in_pieces == whole
+    needed = {key: 2 + inner_vertices_needed(line, 0, len(line) - 1) for key, line in lines.items()}
+    assert Counter(key for key, *_ in in_pieces.elements()) == needed and needed["parked"] == 2
