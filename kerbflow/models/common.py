@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from kerbflow.sources.files import write_and_read
 
 # By default, models learn from what happened before this instant and are scored on the rest.
 TRAINING_CUTOFF = datetime(2025, 3, 8, tzinfo=timezone.utc)
+# Tolerances end a fit. One that takes this many iterations has failed.
+HOPELESS_ITERATIONS = 2000
 
 
 def feature_vector(features: Iterable[Column]) -> Column:
@@ -41,6 +44,18 @@ def training_set(rows: DataFrame, features: Sequence[Column], label: Column, cla
     return rows.select(feature_vector(features), label.cast("double").alias("label"))
 
 
+def require_convergence(iterations: int) -> None:
+    if iterations >= HOPELESS_ITERATIONS:
+        raise ArithmeticError(f"the fit has not converged in {iterations} iterations")
+
+
+def fit_logistic(examples: DataFrame, family: str, path: str) -> None:
+    """Fit a logistic regression to a ``training_set`` until it has converged, and save it."""
+    fitted = LogisticRegression(family=family, regParam=1e-3, maxIter=HOPELESS_ITERATIONS, tol=1e-4).fit(examples)
+    require_convergence(fitted.summary.totalIterations)
+    fitted.write().session(examples.sparkSession).save(path)
+
+
 def fit_ridge(rows: DataFrame, features: Sequence[Column], label: Column, path: str) -> None:
     """Fit a ridge regression in one pass over the rows, and save it."""
     regression = LinearRegression(solver="normal", regParam=1e-3)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.analytics.ticks import speed_readings
 from kerbflow.functions.values import SPEED_LIMIT, STOPPED_BELOW
-from kerbflow.models.common import feature_vector
+from kerbflow.models.common import HOPELESS_ITERATIONS, feature_vector, require_convergence
 
 FEATURES = ("mean_speed", "speed_spread", "stopped_share", "fast_share")
 
@@ -49,7 +49,9 @@ def train(devices: DataFrame, model: str, styles: int = 4, seed: int = 1) -> Non
     centres = [[0.0] * len(FEATURES)]
     if count:
         points = devices.select(feature_vector(_standardised(means, deviations)))
-        centres = [centre.tolist() for centre in KMeans(k=styles, seed=seed, maxIter=100).fit(points).clusterCenters()]
+        fitted = KMeans(k=styles, seed=seed, maxIter=HOPELESS_ITERATIONS).fit(points)
+        require_convergence(fitted.summary.numIter)
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
     # Sorting numbers the styles from the slowest to the fastest.
     rows = devices.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(sorted(centres))).alias("style_no", "centre"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from kerbflow.analytics.ticks import with_tick
 from kerbflow.feeds import TICK
 from kerbflow.functions.geo import cell_columns, with_position
 from kerbflow.functions.values import STOPPED_BELOW, believable, clean_label
-from kerbflow.models.common import GroupHistory, feature_vector, time_of_day, training_set
+from kerbflow.models.common import GroupHistory, feature_vector, fit_logistic, time_of_day, training_set
 from kerbflow.operators.grouping import stack
 
 _MEASURES = ("precipitation", "wind_speed", "humidity")
@@ -47,9 +47,7 @@ def _features() -> list[Column]:
 def train(training: DataFrame, model: str) -> None:
     """Learn from ``examples``, and save each cell's record and the regression under the folder ``model``."""
     rows = _PLACE.add_to_training(training, _PLACE.fit(training, model))
-    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    fitted = regression.fit(training_set(rows, _features(), F.col("is_incident"), classes=2))
-    fitted.write().session(training.sparkSession).save(f"{model}/regression")
+    fit_logistic(training_set(rows, _features(), F.col("is_incident"), classes=2), "binomial", f"{model}/regression")
 
 
 def score(rows: DataFrame, model: str) -> DataFrame:

@@ -6,16 +6,13 @@ camera and the device. Its exponential estimates the median, which has the least
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.cameras import LINK, moves
 from kerbflow.analytics.ticks import speed_readings
-from kerbflow.functions.clock import DAY_S
 from kerbflow.functions.values import STOPPED_BELOW
-from kerbflow.models.common import GroupHistory, apply_ridge, clamp, fit_ridge, time_of_day
+from kerbflow.models.common import GroupHistory, apply_ridge, fit_ridge, time_of_day
 from kerbflow.workspace import concurrently
 
 _HISTORIES = (
@@ -50,6 +47,6 @@ def score(rows: DataFrame, model: str) -> DataFrame:
     """``examples`` with the saved model's ``predicted_s``, also on links that it has never seen."""
     for history in _HISTORIES:
         rows = history.add_to(rows, model)
-    predicted = F.exp(clamp(F.col("prediction"), 0, math.log(DAY_S))).alias("predicted_s")
+    predicted = F.exp("prediction").alias("predicted_s")
     scored = apply_ridge(rows, _features(), f"{model}/regression")
     return scored.select("device_id", "start_time", *LINK, "travel_s", predicted)

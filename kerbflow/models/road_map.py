@@ -67,9 +67,8 @@ def learn_segments(track: DataFrame) -> DataFrame:
         .groupBy(F.least("before", "node").alias("start"), F.greatest("before", "node").alias("end"))
         .agg(F.sum("legs").alias("passages"))
         .withColumn("length_m", metres_apart("start", "end"))
-        .where(F.col("length_m") <= _LONGEST_SEGMENT_M)
     )
-    return _without_shortcuts(materialize(links)).select(
+    return _in_short_parts(_without_shortcuts(materialize(links))).select(
         F.concat_ws(":", "start.id", "end.id").alias("segment_id"),
         F.col("start.id").alias("from_node"),
         F.col("end.id").alias("to_node"),
@@ -107,7 +106,7 @@ def _nodes(hops: DataFrame) -> DataFrame:
 def _without_shortcuts(links: DataFrame) -> DataFrame:
     """Drop a link if a neighbour of one of its ends lies between them, as where a leg cuts a corner.
 
-    Nodes keep their distance and links are short, which bounds the number of a node's neighbours.
+    Nodes keep their distance and no link is longer than a leg, which bounds the number of a node's neighbours.
     """
     views = (F.struct(F.col(a).alias("here"), F.col(b).alias("there")) for a, b in (("start", "end"), ("end", "start")))
     directed = links.select("*", F.inline(F.array(*views)))
@@ -117,6 +116,21 @@ def _without_shortcuts(links: DataFrame) -> DataFrame:
     return links.join(shortcuts, ["start", "end"], "left_anti")
 
 
+def _in_short_parts(links: DataFrame) -> DataFrame:
+    """Divide long links evenly, so that the Earth is flat over each part. The nodes between have negative ids."""
+    parts = links.withColumn("parts", F.floor(F.col("length_m") / _LONGEST_SEGMENT_M) + 1)
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+
+    def node(number: Column) -> Column:
+        name = F.xxhash64("start.id", "end.id", number).bitwiseOR(F.lit(-(2**63)))
+        inner = _between("start", "end", number / F.col("parts"))
+        inner = F.struct(name.alias("id"), *(inner[axis].alias(axis) for axis in POSITION))
+        return F.when(number == 0, F.col("start")).when(number == F.col("parts"), F.col("end")).otherwise(inner)
+
+    ends = {"start": node(F.col("part") - 1), "end": node(F.col("part"))}
+    return parts.withColumns(ends).withColumn("length_m", metres_apart("start", "end"))
+
+
 def match_positions(track: DataFrame, segments: DataFrame) -> DataFrame:
     """Every fix with a segment, the closest point on it and its ``offset_m`` from there.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.values import VOCABULARIES, WEATHER_MEASURES, believable, clean_label
-from kerbflow.models.common import feature_vector, training_set
+from kerbflow.models.common import feature_vector, fit_logistic, training_set
 
 CONDITIONS = [name.lower() for name in VOCABULARIES["weather_condition"]]
 
@@ -37,8 +37,7 @@ def train(training: DataFrame, model: str) -> None:
     """Learn from those ``examples`` that report a condition, and save the model."""
     label = F.array_position(F.lit(CONDITIONS), F.col("reported")) - 1
     rows = training_set(training.dropna(subset=["reported"]), _features(), label, len(CONDITIONS))
-    regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    regression.fit(rows).write().session(training.sparkSession).save(model)
+    fit_logistic(rows, "multinomial", model)
 
 
 def score(rows: DataFrame, model: str) -> DataFrame:

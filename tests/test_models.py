@@ -191,3 +191,17 @@ def test_a_road_map_follows_the_roads_and_matches_unseen_tracks(spark):
     assert len(matched) == 321 and matched.segment_id.notna().all()
     assert matched.on_road.mean() > 0.95 and matched.offset_m.median() < 10
     assert not matched.on_road[matched.latitude == 28.3].item()
+
+
+def test_a_lone_fast_vehicle_is_matched_all_the_way(spark):
+    rows = [("a", at(tick * 60), 28 + tick * 0.0162, 77.0) for tick in range(30)]
+    track = frame(spark, "device_id string, event_time timestamp, latitude double, longitude double", rows)
+    segments = road_map.learn_segments(track)
+    assert [round(segment["length_m"]) for segment in records(segments)] == [901] * 58
+    assert road_map.match_positions(track, segments).where("on_road").count() == 30
+
+
+def test_a_fit_that_does_not_converge_fails(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("kerbflow.models.common.HOPELESS_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        learning.classify_weather_condition(spark, awkward_dir)
