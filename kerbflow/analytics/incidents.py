@@ -120,7 +120,8 @@ def speed_changes(emergencies: DataFrame, vehicles: DataFrame, span_s: int = 900
 
     # A mark sorts before the readings of its own instant, which makes the spans half-open.
     order = ["event_time", "readings"]
-    totals = running_totals(stack([marks, readings]), CELL, "slot", order, {"readings": F.sum, "speed": F.sum})
+    sliced = stack([marks, readings]).withColumn("slice", time_slice(readings))
+    totals = running_totals(sliced, CELL, "slice", order, {"readings": F.sum, "speed": F.sum})
 
     def between(name: str, first_mark: int) -> Column:
         signed = F.when(F.col("mark") == first_mark, -F.col(name)).when(F.col("mark") == first_mark + 1, F.col(name))

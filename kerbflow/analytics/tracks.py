@@ -127,8 +127,8 @@ def simplified_trips(vehicles: DataFrame, tolerance: float = 0.0005, max_gap_s:
 
 def convoys(vehicles: DataFrame, radius_m: float = 100, within_s: int = 30, min_encounters: int = 10) -> DataFrame:
     """Groups of devices that chains of repeated close encounters connect, named by their least device."""
-    track = fixes(vehicles)
-    encounters = near_pairs(track, track, radius_m, within_s, only=F.expr("probe.device_id < target.device_id"))
+    track = materialize(fixes(vehicles))
+    encounters = near_pairs(track, track, radius_m, within_s, ascending="device_id")
     counted = encounters.groupBy(F.col("probe.device_id").alias("src"), F.col("target.device_id").alias("dst")).count()
     links = materialize(counted.where(F.col("count") >= min_encounters))
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from kerbflow.functions.boxes import SLACK_M
 from kerbflow.functions.clock import MICROS, micros_between
 from kerbflow.functions.geo import AXES, EARTH_RADIUS_M, metres_apart, with_cartesian
-from kerbflow.operators.skew import SALT, salt_hot_groups
+from kerbflow.operators.skew import SALT, lookup_table, salt_hot_groups
+
+_CROWD = 32
 
 
 def near_pairs(
@@ -20,6 +22,7 @@ def near_pairs(
     within_s: int | None = None,
     targets_per_task: int | None = 2_000,
     only: Column | None = None,
+    ascending: str | None = None,
 ) -> DataFrame:
     """The pairs at most ``radius_m`` apart and, if given, ``within_s`` seconds in ``event_time``.
 
@@ -27,6 +30,8 @@ def near_pairs(
     space and time, and a probe is sent to the few cells that it can reach, so put the smaller input
     first. Cells with more than ``targets_per_task`` targets are split; None says that none can be.
     ``only`` is a further condition on the two structs, which is tested before any distance.
+    ``ascending`` names a column that must be less in the probe than in the target. Rows that share a
+    value of it cost linear work however they crowd.
     """
     reaches = {axis: (F.col(axis), radius_m + SLACK_M) for axis in AXES}
     if within_s is not None:
@@ -45,6 +50,11 @@ def near_pairs(
     visited = F.xxhash64(*(f"_{name}" for name in reaches))
     sent = sent.select(visited.alias("_cell"), F.struct(*probes.columns).alias("probe"))
 
+    if ascending:
+        placed, sent = _set_crowds_apart(placed, sent, ascending)
+        in_order = F.col(f"probe.{ascending}") < F.col(f"target.{ascending}")
+        only = in_order if only is None else in_order & only
+
     keys = ["_cell"]
     if targets_per_task:
         placed, sent = salt_hot_groups(placed, sent, keys, targets_per_task)
@@ -59,3 +69,13 @@ def near_pairs(
     near &= metres_apart("probe", "target") <= radius_m
     # Size estimates ignore the copies made above, so they must not be trusted with a broadcast.
     return sent.join(placed.hint("merge"), keys).where(near).select("probe", "target")
+
+
+def _set_crowds_apart(placed: DataFrame, sent: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
+    """Give an owner's many targets in one cell a cell of their own, which only lesser owners' probes visit."""
+    owned, own_cell = placed.withColumn("_owner", F.col(f"target.{owner}")), F.xxhash64("_cell", "_owner")
+    crowds = lookup_table(owned.groupBy("_cell", "_owner").count().where(F.col("count") > _CROWD), row_bytes=256)
+    moved = owned.join(crowds, ["_cell", "_owner"], "left")
+    moved = moved.select(F.when(F.isnull("count"), F.col("_cell")).otherwise(own_cell).alias("_cell"), "target")
+    visiting = sent.join(crowds, "_cell").where(F.col(f"probe.{owner}") < F.col("_owner"))
+    return moved, sent.union(visiting.select(own_cell, "probe"))

@@ -153,11 +153,11 @@ def join_runs(pieces: DataFrame, rule: RunRule, within: Sequence[str] = ()) -> D
 def label_sessions(rows: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:
     """Add ``session_start`` and ``position``, from 0, for runs of rows at most ``max_gap_s`` apart.
 
-    Rows in one slot of that width always share a session, so sessions are worked out on slots and joined
-    back. That reads ``rows`` twice.
+    Rows in a slice no wider than that always share a session, so sessions are worked out on slices and
+    joined back. That reads ``rows`` twice.
     """
     slot_keys = [*keys, "_slot"]
-    slotted = rows.withColumn("_slot", time_slot("event_time", max_gap_s))
+    slotted = rows.withColumn("_slot", time_slot("event_time", min(max_gap_s, slice_seconds(rows))))
     slots = slotted.groupBy(*slot_keys).agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("rows")
     )

@@ -5,6 +5,7 @@ import pytest
 
 from kerbflow.operators.grouping import exact_percentiles, greatest_per, groups_smaller_than, least_per
 from kerbflow.operators.skew import SALT, salt_hot_groups
+from kerbflow.operators.skew import salt_hot_groups
 from tests.rows import bag, frame
 
 
@@ -45,3 +46,9 @@ def test_salting_for_linear_work_repeats_no_more_rows_than_it_spreads(spark):
     facts, labels = (spark.range(size).selectExpr("'hot' AS key", "id") for size in (1000, 250))
     _, copied = salt_hot_groups(facts, labels, ["key"], rows_per_salt=10, pairwise=False)
     assert copied.count() == 1000
+
+
+def test_every_hot_group_is_salted_however_many_and_however_large(spark):
+    rows = spark.range(230_000).selectExpr("if(id < 220000, id div 2, -1) AS key")
+    _, copies = salt_hot_groups(rows, rows.distinct(), ["key"], rows_per_salt=1)
+    assert copies.count() == 230_000

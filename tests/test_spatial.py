@@ -92,3 +92,12 @@ def test_crowded_roads_join_only_where_a_single_pair_is_in_reach(spark):
 def test_a_vertex_beyond_the_end_of_its_segment_is_kept():
     there_and_back = np.array([0, 5, 1, 7j, 3 + 7j, 7j], dtype=complex)
     assert kept_vertices(there_and_back, np.array([0, 0, 0, 1, 1, 1]), 0.5).tolist() == [0, 1, 2, 3, 4, 5]
+
+
+def test_a_crowd_of_one_owner_is_not_paired_with_itself(spark):
+    """Pairing the crowd with itself would take 90 billion comparisons."""
+    owner = "CASE id WHEN 0 THEN 'a' WHEN 1 THEN 'z' ELSE 'parked' END AS owner"
+    rows = spark.range(300_002).selectExpr(owner, "28.5D AS latitude", "77D AS longitude")
+    pairs = near_pairs(rows, rows, 100, ascending="owner")
+    counts = pairs.selectExpr("probe.owner AS one", "target.owner AS other").groupBy("one", "other").count()
+    assert set(bag(counts)) == {("a", "parked", 300_000), ("parked", "z", 300_000), ("a", "z", 1)}
