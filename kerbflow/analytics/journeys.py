@@ -15,6 +15,7 @@ from kerbflow.analytics.ticks import distinct_ticks, with_tick
 from kerbflow.functions.clock import plus_seconds
 from kerbflow.functions.geo import DESTINATION, MICRODEGREES, ORIGIN, Point, distance_m
 from kerbflow.operators.sequences import before_first, number_block, running_totals, time_slice
+from kerbflow.workspace import materialize
 
 DEPARTURE = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
@@ -30,7 +31,7 @@ def at_destination(destination: Point = DESTINATION) -> Column:
 
 def ticks_before_arrival(tick_log: DataFrame, destination: Point = DESTINATION) -> DataFrame:
     """Each device's distinct ticks from before the instant it first reached the destination."""
-    ticks = distinct_ticks(with_tick(tick_log)).withColumn("slice", time_slice(tick_log))
+    ticks = materialize(distinct_ticks(with_tick(tick_log))).withColumn("slice", time_slice(tick_log))
     return before_first(ticks, ["device_id"], "slice", "event_time", at_destination(destination)).drop("slice")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from threading import Lock
 
@@ -30,13 +31,18 @@ _KAFKA_COLUMNS = {
     "msg_key": "key",
     "msg_value": "value",
 }
+# Every topic but those in which a Kafka broker keeps its own state.
+_ALL_USER_TOPICS = "(?!(__consumer_offsets|__transaction_state|__share_group_state|__cluster_metadata)$).*"
 
 
 class Topics(ABC):
-    """A transport of messages in ``MESSAGE_SCHEMA``, with ``partitions`` partitions per topic."""
+    """A transport of messages in ``MESSAGE_SCHEMA``."""
 
     spark: SparkSession
-    partitions: int | None
+
+    @abstractmethod
+    def partition_count(self, topic: str) -> int:
+        """How many partitions of a topic may be sent to."""
 
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:
@@ -68,7 +74,7 @@ class Topics(ABC):
 class KafkaTopics(Topics):
     """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
-    Without ``partitions``, Kafka's own partitioner places what is sent. ``options`` go to the connector as
+    Without ``partitions``, the brokers are asked how many a topic has. ``options`` go to the connector as
     they are, for instance its ``kafka.sasl.*`` settings.
     """
 
@@ -78,6 +84,12 @@ class KafkaTopics(Topics):
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def partition_count(self, topic: str) -> int:
+        if self.partitions:
+            return self.partitions
+        with closing(self._producer()) as producer:
+            return len(producer.partitionsFor(topic))
+
     def read(self, *topics: str) -> DataFrame:
         return self._load(self.spark.read, topics)
 
@@ -95,15 +107,20 @@ class KafkaTopics(Topics):
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
+    def _producer(self):
+        jvm, options = self.spark._jvm, self._connection().items()
+        settings = {name.removeprefix("kafka."): value for name, value in options if name.startswith("kafka.")}
+        as_bytes = getattr(jvm, "org.apache.kafka.common.serialization.ByteArraySerializer")()
+        return getattr(jvm, "org.apache.kafka.clients.producer.KafkaProducer")(settings, as_bytes, as_bytes)
+
     def _load(self, reader, topics: Sequence[str]) -> DataFrame:
-        # Names that start with an underscore belong to the broker's own topics.
-        subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
+        subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": _ALL_USER_TOPICS}
         options = {"startingOffsets": "earliest", **subscription, **self._connection()}
         records = reader.format("kafka").options(**options).load()
         return records.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
 
 
-@dataclass(frozen=True)
+@dataclass
 class TopicLog(Topics):
     """Messages of any number of topics in a Parquet file or folder: an export, or a raw archive."""
 
@@ -112,6 +129,10 @@ class TopicLog(Topics):
     partitions: int = 4
     files_per_batch: int | None = None
     _sending: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+    _known_offset: int = field(default=-1, init=False, repr=False, compare=False)
+
+    def partition_count(self, topic: str) -> int:
+        return self.partitions
 
     def read(self, *topics: str) -> DataFrame:
         return self._subscribe(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
@@ -123,8 +144,10 @@ class TopicLog(Topics):
     def send(self, messages: DataFrame) -> None:
         """Append with offsets above all earlier ones, though not consecutive. One application at a time."""
         with self._sending:
-            last_offset = self.create().read().agg(F.coalesce(F.max("offset_no"), F.lit(-1))).first()[0]
-            offset = F.monotonically_increasing_id() + (last_offset + 1)
+            # Parquet's statistics let the scan skip all that an earlier send has seen.
+            recent = self.create().read().where(F.col("offset_no") > self._known_offset)
+            self._known_offset = recent.agg(F.coalesce(F.max("offset_no"), F.lit(self._known_offset))).first()[0]
+            offset = F.monotonically_increasing_id() + (self._known_offset + 1)
             stamped = messages.withColumns({"offset_no": offset, "broker_time": F.current_timestamp()})
             stamped.select(*_KAFKA_COLUMNS).write.mode("append").parquet(self.path)
 

@@ -14,33 +14,35 @@ from kerbflow.analytics.journeys import ticks_before_arrival
 from kerbflow.analytics.ticks import record_columns
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.functions.geo import DESTINATION, Point, position_array
+from kerbflow.functions.values import look_up
 from kerbflow.functions.wire import encode, payload
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.topics import Topics
 from kerbflow.sources.versioned import BatchId
 from kerbflow.streaming.runner import batch_sink, run_streams
+from kerbflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
 
 class Delivery(NamedTuple):
-    """How many messages a partition of a topic has accepted. The partition is None if the broker chose it."""
+    """How many messages a partition of a topic has accepted."""
 
     topic: str
-    partition_no: int | None
+    partition_no: int
     messages: int
 
 
-def deliver(messages: DataFrame, transport: Topics) -> list[Delivery]:
-    """Send each message to the partition that its key hashes to, and report what was delivered.
+def deliver(messages: DataFrame, topics: Sequence[str], transport: Topics) -> list[Delivery]:
+    """Send each message to the partition of its topic that its key hashes to, and report what was delivered.
 
     A failed delivery raises, so a report is only made for messages that the transport has accepted.
-    Counting them reads the keys again, but encodes nothing.
+    The messages are computed once, for both.
     """
-    partition = F.pmod(F.xxhash64("msg_key"), F.lit(transport.partitions).cast("int")).cast("int")
-    routed = messages.withColumn("partition_no", partition)
-    transport.send(routed)
-    report = sorted(Delivery(*row) for row in routed.groupBy("topic", "partition_no").count().collect())
+    partitions = look_up({topic: transport.partition_count(topic) for topic in topics}, F.col("topic"))
+    with cached(messages.withColumn("partition_no", F.pmod(F.xxhash64("msg_key"), partitions).cast("int"))) as routed:
+        transport.send(routed)
+        report = sorted(Delivery(*row) for row in routed.groupBy("topic", "partition_no").count().collect())
     for delivery in report:
         log.info("topic %s, partition %s: %d messages delivered", *delivery)
     return report
@@ -48,7 +50,7 @@ def deliver(messages: DataFrame, transport: Topics) -> list[Delivery]:
 
 def publish_records(records: DataFrame, feed: Feed, transport: Topics) -> list[Delivery]:
     """Publish a feed's records under their ids. Records without an id have no key and are left out."""
-    return deliver(encode(records.dropna(subset=["id"]), feed), transport)
+    return deliver(encode(records.dropna(subset=["id"]), feed), [feed.topic], transport)
 
 
 def publish_ticks(
@@ -63,7 +65,7 @@ def publish_ticks(
         values.append(F.when(on_topic, payload(feed, record)))
     copies = ticks.withColumn("topic", F.explode(F.lit([feed.topic for feed in feeds])))
     messages = copies.select("topic", F.coalesce(*keys).alias("msg_key"), F.coalesce(*values).alias("msg_value"))
-    return deliver(messages, transport)
+    return deliver(messages, [feed.topic for feed in feeds], transport)
 
 
 def replay_feeds(

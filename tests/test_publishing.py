@@ -1,5 +1,6 @@
 import json
 import math
+import re
 from datetime import datetime, timezone
 from unittest.mock import patch
 
@@ -78,11 +79,33 @@ def test_kafka_is_read_from_the_earliest_offsets(spark):
     assert bag(found.select("partition_no", "offset_no", "id")) == {(2, 7, "a"): 1}
 
 
-@pytest.mark.parametrize(("partitions", "chosen"), [(1, 0), (None, None)])
-def test_kafka_is_sent_binary_keys_and_values(spark, partitions, chosen):
+def test_all_topics_are_all_but_the_brokers_own(spark):
+    with patch.object(DataStreamReader, "format") as connector:
+        KafkaTopics(spark, "broker.invalid:9092").stream()
+    pattern = connector.return_value.options.call_args.kwargs["subscribePattern"]
+    names = ["gps_data", "_gps_data", "__consumer_offsets_copy", "__consumer_offsets", "__transaction_state"]
+    assert [name for name in names if re.fullmatch(pattern, name)] == names[:3]
+
+
+@pytest.mark.parametrize("partitions", [1, None])
+def test_kafka_is_sent_binary_keys_and_values_for_partitions_that_it_has(spark, partitions):
     transport = KafkaTopics(spark, "broker.invalid:9092", partitions)
-    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+    with patch.object(DataFrameWriter, "save", autospec=True) as save, patch.object(KafkaTopics, "_producer") as asked:
+        asked.return_value.partitionsFor.return_value = ["the only partition"]
         report = publish_records(frame(spark, GPS.name, [{"id": "a"}]), GPS, transport)
     sent = records(save.call_args.args[0]._df)
-    assert sent == [{"topic": "gps_data", "partition": chosen, "key": b"a", "value": b'{"id":"a"}'}]
-    assert report == [("gps_data", chosen, 1)]
+    assert sent == [{"topic": "gps_data", "partition": 0, "key": b"a", "value": b'{"id":"a"}'}]
+    assert (report, asked.called) == ([("gps_data", 0, 1)], partitions is None)
+
+
+def test_the_tick_log_is_read_once(spark, tmp_path):
+    ticks = frame(spark, "device_ticks", [{"tick_id": n, "device_id": "a", "event_time": at(n)} for n in range(9)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    publish_ticks(ticks.mapInArrow(counting, ticks.schema), TopicLog(spark, str(tmp_path)))
+    assert rows_read.value == 9
