@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # JDBC passes times through the executor's own zone, which must have no hour that clocks skip.
+    # JDBC passes times through each JVM's own zone.
+    "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC",
     "spark.executorEnv.TZ": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

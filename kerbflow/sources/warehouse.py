@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from kerbflow.feeds import DOUBLE, TIME
+from kerbflow.feeds import DOUBLE, TEXT, TIME
 from kerbflow.functions.clock import from_utc_wall_clock, to_utc_wall_clock
 from kerbflow.functions.values import finite_or_null
 from kerbflow.sources.files import Folder
@@ -22,6 +23,12 @@ from kerbflow.workspace import is_single_process, scratch_folder
 
 SETTING_PREFIX = "spark.kerbflow.warehouse."
 
+# JDBC spells out an instant in the JVM's own time zone, so that must be one of the names of UTC.
+_UTC_NAMES = "^(Etc/)?(UTC|UCT|GMT([+-]?0)?|Greenwich|Universal|Zulu|Z)$"
+_NOT_IN_UTC = "warehouse times would shift: start every JVM with TZ=UTC or -Duser.timezone=UTC"
+# Generated row ids count a task's rows in this many low bits.
+_ROW_NUMBER_BITS = 33
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -86,8 +93,14 @@ class Transaction:
 
     def number(self, query: str) -> int | None:
         """The integer that a query returns, or None if it returns no row."""
-        result = self._statement.executeQuery(query)
-        return result.getLong(1) if result.next() else None
+        return next((number for (number,) in self.numbers(query, 1)), None)
+
+    def numbers(self, query: str, columns: int) -> list[tuple[int, ...]]:
+        """The rows of integers that a query returns."""
+        result, rows = self._statement.executeQuery(query), []
+        while result.next():
+            rows.append(tuple(result.getLong(column + 1) for column in range(columns)))
+        return rows
 
 
 @dataclass(frozen=True)
@@ -95,7 +108,8 @@ class Warehouse:
     """A database whose JDBC library is on Spark's class path.
 
     Rows travel between the executors and the database, over at most ``connections`` connections per
-    table. Times are stored as UTC. The address and the credentials are left out of ``repr``.
+    table. Times are stored as UTC, and JVMs in another zone are refused. The address and the credentials
+    are left out of ``repr``.
     """
 
     spark: SparkSession
@@ -104,6 +118,7 @@ class Warehouse:
     password: str | None = field(default=None, repr=False)
     connections: int = 16
     rows_per_insert: int = 10_000
+    rows_per_read: int = 500_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Warehouse:
@@ -129,6 +144,8 @@ class Warehouse:
             Folder(spark, folder.geturl()).create()
             properties = spark._jvm.java.lang.System.getProperties()
             properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+            # A large shard locks its whole table, and the others wait their turn however long that takes.
+            properties.putIfAbsent("derby.locks.waitTimeout", "-1")
         warehouse = cls(spark, f"jdbc:derby:{location};create=true", connections=2)
         with warehouse.transaction():
             return warehouse
@@ -203,37 +220,50 @@ class Warehouse:
             elif column.dataType.simpleString() not in self.dialect.types:
                 stored[column.name] = F.col(column.name).cast("string")
         limits = {"numPartitions": str(self.connections), "batchsize": str(self.rows_per_insert)}
-        writer = rows.withColumns(stored).write
+        zone = F.java_method(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+        opens_task = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0
+        checked = rows.where(F.when(opens_task, F.assert_true(zone.rlike(_UTC_NAMES), _NOT_IN_UTC)).isNull())
+        writer = checked.withColumns(stored).write
         writer.jdbc(self.url, self.dialect.quote(table), "append", self._spark_options() | limits)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """The columns ``schema`` of a table, read in parallel if one of them is a time."""
+        """The columns ``schema`` of a table, read in parallel ranges of the first time among them."""
+        if not re.match(_UTC_NAMES, self.spark._jvm.java.time.ZoneId.systemDefault().toString()):
+            raise RuntimeError(_NOT_IN_UTC)
         times = [column.name for column in schema if column.dataType == TIME]
         stored = StructType([StructField(c.name, TimestampNTZType()) if c.name in times else c for c in schema])
-        options = {
-            "customSchema": ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in stored),
-            # Databases compare text by their own collation, often ignoring case and trailing spaces.
-            "pushDownPredicate": "false",
-        }
+        options = {"customSchema": ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in stored)}
         rows = self.spark.read.jdbc(
             self.url,
             self.dialect.quote(table),
-            predicates=self._shares(times[0]) if times else None,
+            predicates=self._time_ranges(table, times[0]) if times else None,
             properties=self._spark_options() | options,
         )
-        return rows.withColumns({name: from_utc_wall_clock(name) for name in times}).select(*schema.names)
+        # Databases compare text by their own collation. Spark pushes down no filter on a computed column.
+        texts = {column.name: F.concat(column.name, F.lit("")) for column in schema if column.dataType == TEXT}
+        return rows.withColumns(texts | {name: from_utc_wall_clock(name) for name in times}).select(*schema.names)
 
     def count(self, table: str) -> int:
         with self.transaction() as transaction:
             return transaction.number(f"SELECT COUNT(*) FROM {self.dialect.quote(table)}")
 
-    def _shares(self, time_column: str) -> list[str]:
-        """Conditions that divide a table by second of the minute, which wrong clocks do not skew."""
-        column = self.dialect.quote(time_column)
-        count = min(self.connections, 60)
-        bounds = [60 * share // count for share in range(count + 1)]
-        shares = [f"SECOND({column}) >= {low} AND SECOND({column}) < {high}" for low, high in pairwise(bounds)]
-        return [f"({shares[0]} OR {column} IS NULL)", *shares[1:]]
+    def _time_ranges(self, table: str, time_column: str) -> list[str] | None:
+        """Conditions that an index can serve, with about equal rows however clocks err; None for a small table."""
+        total = self.count(table)
+        shares = min(self.connections, -(-total // self.rows_per_read))
+        if shares < 2:
+            return None
+        time, source = self.dialect.quote(time_column), self.dialect.quote(table)
+        hours = f"SELECT YEAR({time}) y, MONTH({time}) m, DAY({time}) d, HOUR({time}) h FROM {source}"
+        census = f"SELECT y, m, d, h, COUNT(*) FROM ({hours} WHERE {time} IS NOT NULL) hours GROUP BY y, m, d, h"
+        with self.transaction() as transaction:
+            counts = sorted(transaction.numbers(census, 5))
+        starts = {}
+        for (*hour, _), before in zip(counts, accumulate((row[-1] for row in counts), initial=0)):
+            starts.setdefault(before * shares // total, "'{:04d}-{:02d}-{:02d} {:02d}:00:00'".format(*hour))
+        cuts = list(starts.values())[1:]
+        between = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
+        return [f"({time} < {cuts[0]} OR {time} IS NULL)", *between, f"{time} >= {cuts[-1]}"] if cuts else None
 
     def _connection_options(self) -> dict[str, str]:
         credentials = {"user": self.user, "password": self.password}

@@ -73,12 +73,15 @@ def test_a_crash_after_every_write_repeats_nothing(lake, warehouse, replicate):
     assert ids(warehouse) == {"a": 3, None: 1}
 
 
-def test_half_written_and_twice_written_batches_leave_their_rows_once(lake, warehouse, replicate, monkeypatch):
-    land(lake, "a", "b", "c")
-    append, mishaps = Warehouse.append, ["a task ran twice", "connection lost"]
+def test_half_written_and_twice_written_shards_leave_their_rows_once(lake, warehouse, replicate, monkeypatch):
+    names = [str(number) for number in range(20)]
+    land(lake, *names)
+    append, mishaps, staged = Warehouse.append, ["a task ran twice", "connection lost"], Counter()
 
     def unreliable(self, name, rows):
-        if mishaps:
+        is_unlucky = not rows.where("id = '0'").isEmpty()
+        staged[is_unlucky] += 1
+        if is_unlucky and mishaps:
             append(self, name, rows.limit(1))
             if mishaps.pop() == "connection lost":
                 raise OSError("connection lost")
@@ -87,9 +90,38 @@ def test_half_written_and_twice_written_batches_leave_their_rows_once(lake, ware
     monkeypatch.setattr(Warehouse, "append", unreliable)
     with pytest.raises(StreamingQueryException, match="connection lost"):
         replicate()
-    assert ids(warehouse) == {}
-    replicate()
-    assert (ids(warehouse), mishaps, staging_tables(warehouse)) == ({"a": 1, "b": 1, "c": 1}, [], 0)
+    assert ids(warehouse) and "0" not in ids(warehouse)
+    replicate_feeds(lake, replace(warehouse, connections=3), lake.checkpoint("out"), [GPS])
+    assert (ids(warehouse), staged, staging_tables(warehouse)) == (Counter(names), {True: 3, False: 1}, 0)
+
+
+def test_times_are_stored_as_utc_or_not_at_all(spark, warehouse):
+    rows, zones = frame(spark, GPS.name, [{"event_time": at(12 * 3600)}]), spark._jvm.java.util.TimeZone
+    warehouse.create_table(GPS.name, GPS.schema)
+    warehouse.append(GPS.name, rows)
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        for transfer in (lambda: warehouse.append(GPS.name, rows), lambda: warehouse.read(GPS.name, GPS.schema)):
+            with pytest.raises(Exception, match="would shift"):
+                transfer()
+    finally:
+        zones.setDefault(usual)
+    with warehouse.transaction() as transaction:
+        assert transaction.numbers('SELECT HOUR("event_time") FROM "gps_data"', 1) == [(12,)]
+
+
+def test_a_large_table_is_read_in_even_time_ranges_and_only_text_filters_stay_in_spark(spark, warehouse):
+    times = [None, *[at(-10**9)] * 19, *(at(hour * 3600) for hour in range(60))]
+    rows = frame(spark, GPS.name, [{"id": "a ", "event_time": time, "speed": 5} for time in times])
+    warehouse.create_table(GPS.name, GPS.schema)
+    warehouse.append(GPS.name, rows)
+    stored = replace(warehouse, connections=4, rows_per_read=10).read(GPS.name, GPS.schema)
+    assert bag(stored) == bag(rows)
+    assert sorted(bag(stored.selectExpr("spark_partition_id()")).values()) == [19, 20, 20, 21]
+    filtered = stored.where("speed > 1 AND id = 'a'")
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert filtered.count() == 0 and "*GreaterThan(speed,1.0)" in plan and "EqualTo" not in plan
 
 
 def test_a_second_stream_into_the_same_table_is_not_taken_for_a_replay(lake, warehouse, replicate):
