@@ -6,16 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from kerbflow.analytics.quality import VARCHAR_LENGTH
 from kerbflow.feeds import FEEDS, TEXT
 from kerbflow.operators.grouping import stack
+from kerbflow.sources.files import Folder
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.versioned import VersionedTable
 from kerbflow.sources.warehouse import MYSQL
 
 _VARCHAR = f"VARCHAR({VARCHAR_LENGTH})"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def crawl(lake: Lake, catalog: VersionedTable, names: Sequence[str] = tuple(f.name for f in FEEDS)) -> None:
@@ -33,6 +35,41 @@ def crawl(lake: Lake, catalog: VersionedTable, names: Sequence[str] = tuple(f.na
     catalog.replace(stack(entries))
 
 
+def register_tables(lake: Lake, database: str, names: Sequence[str] = tuple(f.name for f in FEEDS)) -> None:
+    """Enter each dataset as an external table in the session's metastore, where later sessions find it.
+
+    Registering again takes up new dates, columns and versions. No file is touched, and a table of the same
+    name that is not external is refused.
+    """
+    spark = lake.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {MYSQL.quote(database)}")
+    for name in names:
+        table, schema = f"{MYSQL.quote(database)}.{MYSQL.quote(name)}", lake.open(name).schema
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is no external table")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        location = Folder(spark, lake.dataset(name)).qualified()
+        if VersionedTable.exists_at(spark, location):
+            _register_dated(VersionedTable.open(spark, location), table, schema, location)
+        else:
+            spark.catalog.createTable(table, location, "parquet")
+            if any(column.isPartition for column in spark.catalog.listColumns(table)):
+                spark.catalog.recoverPartitions(table)
+
+
+def _register_dated(dated: VersionedTable, table: str, schema: StructType, location: str) -> None:
+    """Point each date's partition at the folder that now holds it."""
+    division, run = dated.partition_by, dated.spark.sql
+    run(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY ({division}) LOCATION {location!r}")
+    partitions = [
+        f"PARTITION ({division} = {'NULL' if day == _NULL_PARTITION else repr(day)}) LOCATION {folder!r}"
+        for day in dated.partitions
+        for folder in dated.folders([day])
+    ]
+    if partitions:
+        run(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+
+
 def _describe(column: StructField, ordinal: int) -> Column:
     data_type = column.dataType.simpleString().removesuffix("_ntz")
     max_length, warehouse_type = "int(NULL)", repr(MYSQL.types.get(data_type, _VARCHAR))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import ENVELOPE, FEEDS, GPS, TEXT, TRAFFIC, Feed
 from kerbflow.functions.geo import POSITION, with_coordinates
-from kerbflow.functions.values import RANGES, VOCABULARIES
 from kerbflow.maintenance import catalog, dated
 from kerbflow.maintenance.bulk_load import load_tick_log
 from kerbflow.maintenance.frames import extract_frames, frame_usage
@@ -123,10 +122,11 @@ SPLIT_TICKS_SQL = f"SELECT * FROM {sql.for_each(FEEDS, _split_sql)}"
 
 def backfill_day(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 10)) -> DataFrame:
     """Store the GPS dataset by date, rebuild one day of it from the topic, and read it all back."""
-    table = new_lake(spark).dated_table(GPS.name)
+    lake = new_lake(spark)
+    table = lake.dated_table(GPS.name)
     dated.store_by_date(read_feed(spark, data_dir, GPS), table)
     dated.rebuild_day(table, topic_log(spark, data_dir).read_records(GPS), day)
-    return dated.with_event_date(table.read())
+    return lake.open(GPS.name)
 
 
 BACKFILL_DAY_SQL = f"""
@@ -177,8 +177,8 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _findings_sql(feed: Feed) -> str:
     rules = {name: ("missing", "IS NULL") for name in ENVELOPE.columns}
-    rules |= {name: ("out_of_range", f"NOT BETWEEN {low} AND {high}") for name, (low, high) in RANGES.items()}
-    rules |= {name: ("unknown_label", f"NOT IN {labels}") for name, labels in VOCABULARIES.items()}
+    rules |= {name: ("out_of_range", f"NOT BETWEEN {low} AND {high}") for name, (low, high) in sql.RANGES.items()}
+    rules |= {name: ("unknown_label", f"NOT IN {labels}") for name, labels in sql.LABELS.items()}
     return " UNION ALL ".join(
         f"""SELECT '{feed.name}' AS feed, id, '{name}' AS column_name, '{problem}' AS problem
             FROM {feed.name} WHERE {name} {test}"""

@@ -12,6 +12,15 @@ from kerbflow.feeds import DOUBLE, ENVELOPE, FEEDS, INT, TIME, Feed, Field
 
 FEED_TOPICS = "(" + ", ".join(f"'{feed.topic}'" for feed in FEEDS) + ")"
 
+# The sensors' ranges and the labels, stated here again so that a wrong constant in the jobs is noticed.
+RANGES = {"speed": (0, 40), "temperature": (-5, 34), "precipitation": (0, 25), "wind_speed": (0, 100)}
+RANGES |= {"humidity": (0, 100), "air_quality_index": (0, 500)}
+LABELS = {
+    "weather_condition": "('Sunny', 'Cloudy', 'Rainy', 'Storm')",
+    "incident_type": "('Fire', 'Accident', 'Earthquake', 'Flood', 'Medical', 'Police', 'None')",
+    "status": "('Active', 'Resolved')",
+}
+
 # The topics' messages, with the payload as ``payload`` and, if it is a JSON object, as ``doc``.
 MESSAGES = """(
     SELECT *, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload::JSON END AS doc

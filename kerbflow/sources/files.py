@@ -71,7 +71,7 @@ class Folder:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None, **options: object
 ) -> DataFrame:
     """Stream a Parquet file, or a folder's existing files and then its new ones.
 
@@ -81,7 +81,7 @@ def stream_parquet(
         # The file source takes folders and patterns, so a lone file is named by a pattern of one.
         parent, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

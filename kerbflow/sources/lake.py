@@ -18,12 +18,14 @@ class Lake:
     """Datasets at ``root/layout``, with the progress of their streams in ``root/checkpoints``.
 
     ``files_per_batch`` limits how much of a backlog a stream over a dataset takes at a time.
+    A ``trusted`` lake is known to have the feeds' own columns, so its files are not inspected first.
     """
 
     spark: SparkSession
     root: str
     layout: str = "data/{name}"
     files_per_batch: int | None = None
+    trusted: bool = False
 
     def dataset(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.layout.format(name=name)}"
@@ -41,26 +43,49 @@ class Lake:
         Files that their writer has not committed are ignored.
         """
         if VersionedTable.exists_at(self.spark, self.dataset(name)):
-            return self.dated_table(name).read()
+            return self.dated_table(name).read_with_partition("date")
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.dataset(name))
 
     def read(self, feed: Feed) -> DataFrame:
-        """The feed's records."""
-        return self.open(feed.name, feed.schema).selectExpr(*feed.columns)
+        """The feed's records, also from a dataset in the legacy layout. Raises if the files lack a column."""
+        stored = self._as_stored(feed)
+        return _converted(self.open(feed.name, stored.schema), stored, feed)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's records as a stream: those already landed, then new ones."""
         if VersionedTable.exists_at(self.spark, self.dataset(feed.name)):
             raise ValueError(f"{feed.name} is a dated table, whose folders get replaced; stream the landed dataset")
-        records = stream_parquet(self.spark, self.dataset(feed.name), feed.schema, self.files_per_batch)
-        return records.selectExpr(*feed.columns)
+        stored, path = self._as_stored(feed), self.dataset(feed.name)
+        # Folder names must not become columns: the first date of an empty dataset would change the schema.
+        records = stream_parquet(self.spark, path, stored.schema, self.files_per_batch, recursiveFileLookup=True)
+        return _converted(records, stored, feed)
 
     def register(self, feeds: Iterable[Feed] = FEEDS) -> None:
         """Make each dataset a view under its feed's name."""
         for feed in feeds:
-            self.open(feed.name, feed.schema).createOrReplaceTempView(feed.name)
+            stored = self._as_stored(feed)
+            dataset = self.open(feed.name, stored.schema)
+            divisions = [name for name in dataset.columns if name not in stored.columns]
+            _converted(dataset, stored, feed, *divisions).createOrReplaceTempView(feed.name)
 
     def sql(self, statement: str, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         """Run a Spark SQL statement that names the feeds as tables."""
         self.register(feeds)
         return self.spark.sql(statement)
+
+    def _as_stored(self, feed: Feed) -> Feed:
+        """The layout of the feed that its dataset's files have; the feed itself if it has no rows yet."""
+        if self.trusted or self.open(feed.name, feed.schema).isEmpty():
+            return feed
+        found = set(self.open(feed.name).columns)
+        for layout in (feed, feed.in_legacy_layout()):
+            if found.issuperset(layout.columns):
+                return layout
+        missing = ", ".join(name for name in feed.columns if name not in found)
+        raise ValueError(f"the dataset {feed.name} lacks the columns {missing}")
+
+
+def _converted(records: DataFrame, stored: Feed, wanted: Feed, *more: str) -> DataFrame:
+    pairs = zip(stored.columns, wanted.fields)
+    columns = (f"CAST({name} AS {field.data_type.simpleString()}) AS {field.name}" for name, field in pairs)
+    return records.selectExpr(*columns, *more)

@@ -20,7 +20,7 @@ TRACK_STEP_SCHEMA = "device_id string, seq bigint, dlat bigint, dlon bigint, ela
 
 
 def landed_lake(spark: SparkSession, data_dir: str) -> Lake:
-    return Lake(spark, data_dir, layout="{name}.parquet")
+    return Lake(spark, data_dir, layout="{name}.parquet", trusted=True)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.clock import DAY_S, time_slot
+from kerbflow.operators.grouping import stack
 from kerbflow.sources.files import Folder
 
-# A running writer clears a folder of its own this many versions after the folder was superseded.
-KEPT_VERSIONS = 20
+# For how many seconds readers may use a version after it was superseded. The default is a day.
+RETENTION_SETTING = "spark.kerbflow.retentionSeconds"
 
 _VERSIONS = "_versions"
 _WHOLE_TABLE = ""
@@ -43,6 +46,12 @@ class BatchId(NamedTuple):
 INITIAL_LOAD = BatchId("initial load", 0)
 
 
+def _heads(table: Folder) -> Iterator[dict]:
+    """A table's versions, the newest first."""
+    names = (name for name in reversed(table.names(_VERSIONS)) if name.endswith(".json"))
+    return (json.loads(table.read_text(f"{_VERSIONS}/{name}")) for name in names)
+
+
 class VersionedTable:
     """A table at ``path``, in one folder per value of the column ``partition_by`` if that is given.
 
@@ -54,8 +63,9 @@ class VersionedTable:
         self.spark = spark
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
+        self._retention_s = float(spark.conf.get(RETENTION_SETTING, None) or DAY_S)
         self._written: set[str] = set()
-        self._superseded: deque[set[str]] = deque()
+        self._superseded: deque[tuple[float, set[str]]] = deque()
         self._head = {"version": 0, "partition_by": partition_by, "partitions": {}, "batches": {}}
         self._head = self._newest_head()
         if self._head["partition_by"] != partition_by:
@@ -68,6 +78,13 @@ class VersionedTable:
         folder = Folder(spark, path)
         return not folder.is_file() and folder.exists(_VERSIONS)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, however it is divided."""
+        for head in _heads(Folder(spark, path)):
+            return cls(spark, path, head["partition_by"])
+        raise FileNotFoundError(f"no table has been written to {path}")
+
     @property
     def exists(self) -> bool:
         return self._head["version"] > 0
@@ -84,9 +101,13 @@ class VersionedTable:
         return sum(self._folder.size(name) for name in self._live(partitions))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not list. Their owner may clear them when no job runs."""
-        found = {name for write in self._writes() for name in self._partition_folders(write).values()}
-        return [f"{self._folder.path}/{name}" for name in sorted(found - set(self._live(None)))]
+        """Folders that no version within the retention lists. Their owner may clear them when no writer runs."""
+        unused = {name for write in self._writes() for name in self._partition_folders(write).values()}
+        for head in _heads(self._folder):
+            unused.difference_update(*head["partitions"].values())
+            if self._has_expired(head.get("published", 0)):
+                break
+        return [f"{self._folder.path}/{name}" for name in sorted(unused)]
 
     def read(self, partitions: Collection[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of the given partitions, or all. ``schema`` stands in before the first write."""
@@ -94,6 +115,16 @@ class VersionedTable:
             self._head = self._newest_head()
         return self._read_folders(self._live(partitions), schema)
 
+    def read_with_partition(self, data_type: str) -> DataFrame:
+        """All rows, and last the partition column in the given type. A filter on that column skips folders."""
+        schema = StructType([*self.read().schema, *StructType.fromDDL(f"{self.partition_by} {data_type}")])
+        reader, root = self.spark.read.schema(schema), self._folder.path
+        scans = [
+            reader.option("basePath", f"{root}/{write}").parquet(*(f"{root}/{name}" for name in names))
+            for write, names in groupby(sorted(self._live(None)), lambda name: name.partition("/")[0])
+        ]
+        return stack(scans) if scans else reader.parquet()
+
     def split_last_append(self, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
         """For the partitions that ``append`` just returned: the rows they held before, and those it added."""
         held = [self._head["partitions"][key] for key in partitions]
@@ -135,6 +166,7 @@ class VersionedTable:
             batches[batch.stream] = {"number": batch.number, "partitions": sorted(added)}
         head = {
             "version": self._head["version"] + 1,
+            "published": time.time(),
             "partition_by": self.partition_by,
             "partitions": live,
             "batches": batches,
@@ -149,20 +181,22 @@ class VersionedTable:
         self._clear_own()
         return sorted(added)
 
-    def coalesce(self, most_folders: int = 64, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def coalesce(
+        self, most_folders: int = 64, merge: Callable[[DataFrame], DataFrame] | None = None, order: Sequence[str] = ()
+    ) -> None:
         """Rewrite the partitions that appends have split over more than ``most_folders`` folders.
 
-        ``merge`` may reduce a partition's rows on the way.
+        ``merge`` may reduce a partition's rows on the way. Scans can skip pages by the first column of ``order``.
         """
         for key, names in list(self._head["partitions"].items()):
             if len(names) > most_folders:
                 rows = self.read([key])
                 rows = (merge(rows) if merge else rows).hint("rebalance")
+                rows = rows.sortWithinPartitions(*order) if order else rows
                 self.replace(rows.withColumn(self.partition_by, F.lit(key)) if self.partition_by else rows, [key])
 
     def _newest_head(self) -> dict:
-        versions = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        return json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else self._head
+        return next(_heads(self._folder), self._head)
 
     def _writes(self) -> list[str]:
         return [name for name in self._folder.names() if re.fullmatch("[0-9a-f]{32}", name)]
@@ -192,12 +226,15 @@ class VersionedTable:
         """Remove what this object wrote and readers have long left. Nothing else is ever removed."""
         live = self._live(None)
         in_use = {self._version_file(self._head), *live, *(name.partition("/")[0] for name in live)}
-        self._superseded.append(self._written - in_use)
+        self._superseded.append((time.time(), self._written - in_use))
         self._written &= in_use
-        if len(self._superseded) > KEPT_VERSIONS:
-            for name in self._superseded.popleft():
+        while self._superseded and self._has_expired(self._superseded[0][0]):
+            for name in self._superseded.popleft()[1]:
                 self._folder.remove(name)
 
+    def _has_expired(self, superseded: float) -> bool:
+        return time.time() - superseded >= self._retention_s
+
     @staticmethod
     def _version_file(head: dict) -> str:
         return f"{_VERSIONS}/{head['version']:010d}.json"
@@ -210,11 +247,11 @@ class PeriodTable(VersionedTable):
         super().__init__(spark, path, partition_by=f"period_{period_s}s")
         self._period_s = period_s
 
-    def period(self, time: str = "event_time") -> Column:
-        return time_slot(time, self._period_s).cast("string").alias(self.partition_by)
+    def period(self, column: str = "event_time") -> Column:
+        return time_slot(column, self._period_s).cast("string").alias(self.partition_by)
 
-    def periods_of(self, rows: DataFrame, time: str = "event_time") -> list[str]:
-        return [row[0] for row in rows.select(self.period(time)).distinct().collect()]
+    def periods_of(self, rows: DataFrame, column: str = "event_time") -> list[str]:
+        return [row[0] for row in rows.select(self.period(column)).distinct().collect()]
 
     def divide(self, rows: DataFrame, period: Column | None = None) -> DataFrame:
         """Label rows with their partition and gather each partition into few files of even size."""
@@ -228,7 +265,8 @@ class UpsertTable:
     ``merge`` reduces rows to one per key. It must keep the schema and give the same result in any order
     and grouping. The table is a stack of layers, each larger than all above it together. Changes are
     merged with the small layers on top, and with any layer that those above it have outgrown, so a row
-    is rewritten a logarithmic number of times. Reading merges the layers that remain.
+    is rewritten a logarithmic number of times. Reading merges the layers that remain. Layers are
+    sorted by their first column, so a scan for a few of its values skips most pages.
     """
 
     def __init__(
@@ -246,8 +284,9 @@ class UpsertTable:
     def layer_count(self) -> int:
         return len(self._layers.partitions)
 
-    def read(self) -> DataFrame:
-        rows = self._layers.read()
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The merged rows; of some keys only, if ``narrow`` picks their rows from the layers."""
+        rows = narrow(self._layers.read()) if narrow else self._layers.read()
         return self._merge(rows) if self.layer_count > 1 else rows
 
     def upsert(self, changes: DataFrame, batch: BatchId | None = None) -> None:
@@ -258,4 +297,5 @@ class UpsertTable:
             kept += 1
         if layers[kept:]:
             changes = changes.unionByName(self._layers.read(layers[kept:]))
-        self._layers.replace(self._merge(changes).withColumn("layer", F.lit(kept)), layers[kept:], batch)
+        merged = self._merge(changes).withColumn("layer", F.lit(kept))
+        self._layers.replace(merged.sortWithinPartitions("layer", merged.columns[0]), layers[kept:], batch)

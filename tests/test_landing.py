@@ -125,3 +125,16 @@ def test_store_keys_reach_hadoop_and_show_nowhere_else(spark, source, lake):
     assert "made-up" not in f"{store!r} {spark.conf.getAll}"
     with pytest.raises(ValueError, match="both"):
         ObjectStore(access_key="made-up-access")
+
+
+def test_a_stream_on_an_empty_dated_dataset_takes_the_files_that_get_committed(spark, tmp_path, source, lake):
+    landing.ingest_feeds(source, lake, [GPS], by_date=True)
+    copying = parquet_sink(lake.stream(GPS), str(tmp_path / "copy"), str(tmp_path / "progress")).start()
+    try:
+        add_file(f"{lake.dataset(GPS.name)}/event_date=2025-03-10", table(GPS.name, [{"id": "left by a lost task"}]))
+        send(source, message("gps_data", 0, record("first")))
+        landing.ingest_feeds(source, lake, [GPS], by_date=True)
+        copying.processAllAvailable()
+    finally:
+        copying.stop()
+    assert ids(spark.read.parquet(str(tmp_path / "copy"))) == {"first": 1}

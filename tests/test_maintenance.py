@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from kerbflow.feeds import GPS, TRAFFIC, VEHICLE
+from kerbflow.feeds import GPS, TRAFFIC, VEHICLE, WEATHER
 from kerbflow.maintenance import catalog, dated
 from kerbflow.maintenance.bulk_load import load_tick_log
 from kerbflow.maintenance.frames import extract_frames
 from kerbflow.maintenance.validation import separate_invalid
+from kerbflow.plans.common import drain
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.tables import landed_lake
 from kerbflow.sources.versioned import VersionedTable
@@ -62,6 +63,32 @@ def test_compacting_twice_removes_nothing_more_and_never_happens_in_place(spark,
         dated.compact_feeds(lake, lake, [GPS])
 
 
+def test_a_dated_lake_is_pruned_by_date_as_a_view_and_as_a_lasting_table(spark, lake):
+    days = frame(spark, GPS.name, [{"id": "untimed"}, *({"id": str(n), "event_time": at(n * 86400)} for n in range(3))])
+    dated.store_by_date(days, lake.dated_table(GPS.name))
+    dated.with_event_date(days).write.partitionBy("event_date").parquet(lake.dataset("plain"))
+    for _ in range(2):
+        dated.rebuild_day(lake.dated_table(GPS.name), days, date(2025, 3, 10))
+        catalog.register_tables(lake, "city", [GPS.name, "plain"])
+    lake.register([GPS])
+    for rows in (spark.table(GPS.name), *map(spark.newSession().table, ("city.gps_data", "city.plain"))):
+        one_day = rows.where("event_date = '2025-03-11'")
+        assert (ids(rows), ids(one_day)) == (["0", "1", "2", "untimed"], ["1"])
+        assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_legacy_lake_keeps_device_time_and_position_and_an_unknown_layout_is_refused(spark, lake, tmp_path):
+    weather = frame(spark, WEATHER.name, [{"device_id": "a", "event_time": at(5), "lat_lon": "[1,2]", "humidity": 55}])
+    legacy = WEATHER.in_legacy_layout()
+    weather.toDF(*legacy.columns).to(legacy.schema).write.parquet(lake.dataset(WEATHER.name))
+    tidy = Lake(spark, str(tmp_path / "tidy"))
+    dated.compact_feeds(lake, tidy, [WEATHER])
+    assert bag(tidy.read(WEATHER)) == bag(drain(lake.stream(WEATHER))) == bag(weather)
+    weather.write.parquet(lake.dataset(GPS.name))
+    with pytest.raises(ValueError, match="lacks the columns speed, direction, vehicle_type"):
+        lake.read(GPS)
+
+
 def test_a_crawl_discovers_undeclared_datasets_and_can_be_repeated(spark, lake, tmp_path):
     schema = "year int, short string, long string, unused string, seen timestamp"
     add_file(lake.dataset("permits"), table(schema, [(2024, "😀" * 255, "x" * 256, None, at(0))]))

@@ -1,5 +1,7 @@
 import random
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.sources import versioned
 from kerbflow.sources.versioned import BatchId, UpsertTable, VersionedTable
-from tests.rows import bag, frame
+from tests.rows import bag, frame, setting
 
 
 @pytest.fixture
@@ -72,16 +74,20 @@ def test_a_table_cannot_be_reopened_with_another_division(spark, tmp_path, rows,
         VersionedTable(spark, str(tmp_path), "other")
 
 
-def test_a_writer_clears_only_what_it_wrote_itself(rows, open_table, monkeypatch):
-    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+def test_a_writer_clears_only_what_it_wrote_itself_once_the_retention_is_over(spark, rows, open_table, monkeypatch):
+    clock = SimpleNamespace(time=lambda: 0)
+    monkeypatch.setattr(versioned, "time", clock)
     open_table().append(rows(("a", 0)))
-    table = open_table()
+    with setting(spark, versioned.RETENTION_SETTING, 100):
+        table = open_table()
     folders = table.folders()
-    for value in (1, 2, 3):
-        table.replace(rows(("a", value)))
+    for now in (1, 2, 3, 4, 102):
+        assert all(Path(folder).exists() for folder in folders) and not table.unused_folders()
+        clock.time = partial(float, now)
+        table.replace(rows(("a", now)))
         folders += table.folders()
-    assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
-    assert set(table.unused_folders()) == {folders[0], folders[2]}
+    assert [Path(folder).exists() for folder in folders] == [True, False, True, True, True, True]
+    assert table.unused_folders() == [folders[0]]
 
 
 def test_many_appends_are_coalesced(rows, open_table):
