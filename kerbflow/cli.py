@@ -93,13 +93,17 @@ def replay(spark: SparkSession, arguments: Arguments) -> None:
 def follow(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a live table up to date from the topics."""
     kind, followed = _LIVE_TABLES[arguments.table]
-    table, source = kind(spark, arguments.output), _topics(spark, arguments)
+    options = {name: value for name in ("period_s", "most_ahead_s") if (value := getattr(arguments, name)) is not None}
+    if not options.keys() <= inspect.signature(kind).parameters.keys():
+        raise SystemExit(f"{arguments.table} does not take that option")
+    table, source = kind(spark, arguments.output, **options), _topics(spark, arguments)
     feeds = _on_topics(followed or FEEDS, arguments)
     if arguments.fill_from:
         if not hasattr(table, "fill"):
             raise SystemExit(f"{arguments.table} cannot be filled from a lake")
         table.fill(Lake(spark, arguments.fill_from).read(feeds[0]))
-    streams = [source.stream_records(feed) for feed in feeds] if followed else [source.stream_envelopes(feeds)]
+    keep = ["broker_time"] if "most_ahead_s" in options else []
+    streams = [source.stream_records(feed, keep) for feed in feeds] if followed else [source.stream_envelopes(feeds)]
     table.follow(*streams, interval=arguments.interval)
 
 
@@ -125,9 +129,17 @@ def crawl(spark: SparkSession, arguments: Arguments) -> None:
     """Write the lake's catalog, and print a warehouse DDL statement for each dataset."""
     table = VersionedTable(spark, arguments.catalog)
     catalog.crawl(_lake(spark, arguments), table)
+    if arguments.database:
+        catalog.register_tables(_lake(spark, arguments), arguments.database)
     print(*catalog.create_statements(table.read()).values(), sep="\n")
 
 
+def unused(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders that earlier runs left in a changing table, and that no reader can need any more."""
+    for folder in VersionedTable.open(spark, arguments.table).unused_folders():
+        print(folder)
+
+
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a SQL statement over the lake's datasets."""
     _deliver(_lake(spark, arguments).sql(arguments.statement, _feeds(arguments)), arguments)
@@ -217,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbflow", description="Ingest, replicate and analyse city telemetry.")
     parser.add_argument("--store-endpoint", metavar="URL", help="an S3-compatible store for s3a:// paths")
     parser.set_defaults(files_per_batch=None, messages_per_batch=None, topic=None, legacy_layout=False, job=None)
+    parser.set_defaults(database=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable[[SparkSession, Arguments], None], *option_sets) -> argparse.ArgumentParser:
@@ -250,6 +263,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("table", choices=_LIVE_TABLES)
     options.add_argument("--output", required=True, metavar="ROOT", help="the table's folder")
     options.add_argument("--fill-from", metavar="LAKE", help="start a table of devices from the landed records")
+    options.add_argument("--period", dest="period_s", type=int, metavar="SECONDS", help="of history; default: a day")
+    options.add_argument(
+        "--most-ahead", dest="most_ahead_s", type=int, metavar="SECONDS", help="clocks further ahead close no window"
+    )
 
     options = command(load, _lake_options)
     options.add_argument("--ticks", required=True, metavar="PATH", help="the wide tick log")
@@ -263,6 +280,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(crawl, _lake_options)
     options.add_argument("--catalog", required=True, metavar="PATH", help="the catalog table")
+    options.add_argument("--database", metavar="NAME", help="also enter the datasets in the metastore, as tables")
+
+    options = command(unused)
+    options.add_argument("table", metavar="PATH", help="a folder that holds _versions")
 
     options = command(sql, _lake_options, _layout_options, _result_options)
     options.add_argument("statement")
@@ -283,7 +304,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbflow").setLevel(logging.INFO)
-    spark = build_session(f"kerbflow {arguments.job.__name__}")
+    settings = {"spark.sql.catalogImplementation": "hive"} if arguments.database else {}
+    spark = build_session(f"kerbflow {arguments.job.__name__}", settings=settings)
     keys = os.environ.get(ACCESS_KEY_VARIABLE), os.environ.get(SECRET_KEY_VARIABLE)
     ObjectStore(arguments.store_endpoint, *keys).attach(spark)
     arguments.job(spark, arguments)

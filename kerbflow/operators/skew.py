@@ -42,18 +42,26 @@ def lookup_table(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
 
 
 def salt_hot_groups(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], rows_per_salt: int, pairwise: bool = True
+    spread: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    rows_per_salt: int,
+    pairwise: bool = True,
+    staged: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to two frames so that they can meet on ``keys`` and salt in even parts.
 
     A group with more than ``rows_per_salt`` rows in ``spread`` is divided among several salts, and its
     rows in ``copied`` are repeated for each of them. All other rows get salt 0. Repeats are cheap beside
     ``pairwise`` work; otherwise a salt gets no fewer rows of ``spread`` than are repeated for it.
+
+    The list of hot groups is ``staged`` for the rest of the application. An endless job turns that off.
     """
     sides = [spread] if pairwise else [spread, copied]
     members = stack(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides))
     needed = F.expr(f"ceil(count_if(_side = 0) / greatest(count_if(_side = 1), {rows_per_salt}))")
-    hot = lookup_table(members.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1"), row_bytes=128)
+    hot = members.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1")
+    hot = lookup_table(hot, row_bytes=128) if staged else hot
     salts = F.coalesce("_salts", F.lit(1))
 
     # Content and input partition are the same when a task is retried, and the latter parts equal rows.

@@ -23,10 +23,11 @@ from kerbflow.operators.grouping import greatest_per, least_per
 from kerbflow.operators.sequences import RunRule, find_runs, join_runs, touches_edge
 from kerbflow.operators.skew import join_summary
 from kerbflow.sources.versioned import INITIAL_LOAD, BatchId, PeriodTable
+from kerbflow.streaming.narrowing import with_keys_of
 from kerbflow.streaming.runner import batch_sink, run_streams
+from kerbflow.workspace import cached
 
 _EDGES = "-edges"
-_ACROSS_PERIODS = "across"
 
 
 class RunTable(ABC):
@@ -49,7 +50,7 @@ class RunTable(ABC):
 
     @abstractmethod
     def _report(self) -> tuple[Column, list[Column]]:
-        """Which runs the table lists, and with which columns."""
+        """Which runs the table lists, and with which columns: the device, the run's start, and any others."""
 
     def fill(self, records: DataFrame) -> None:
         """Start from landed records, once."""
@@ -88,15 +89,29 @@ class RunTable(ABC):
         stored = self._runs.read(folders, found.drop(period).schema).select("*", self._runs.period("start_time"))
         runs = found.where(touches_edge() | listed).unionByName(join_summary(stored, changed, scope, "left_anti"))
         folder = F.concat(period, F.when(touches_edge(), _EDGES).otherwise(""))
-        self._runs.replace(self._runs.divide(runs, folder), folders, batch)
+        self._runs.replace(self._runs.divide(runs, folder).sortWithinPartitions(period, "device_id"), folders, batch)
 
     def _update_table(self, touched: list[str], batch: BatchId | None) -> None:
-        period, (listed, columns) = self._table.partition_by, self._report()
-        inner = self._runs.read(touched).select("*", self._table.period("start_time"))
-        edges = self._runs.read([name for name in self._runs.partitions if name.endswith(_EDGES)])
-        across = join_runs(edges, self._rule).where(listed).withColumn(period, F.lit(_ACROSS_PERIODS))
-        rows = inner.unionByName(across).select(*columns, period)
-        self._table.replace(self._table.divide(rows, F.col(period)), [*touched, _ACROSS_PERIODS], batch)
+        """Rejoin the edges of the batch's devices, and rewrite the periods in which that changes a row."""
+        table, (listed, columns) = self._table, self._report()
+        _, added = self._readings.split_last_append(touched)
+        of_changed = with_keys_of(added, "device_id")
+        edges = of_changed(self._runs.read(_edge_folders(self._runs)))
+        with cached(join_runs(edges, self._rule).where(listed).select(*columns)) as joined:
+            start, differing = joined.columns[1], touched
+            if table.exists:
+                before = of_changed(table.read(_edge_folders(table)))
+                differing = table.periods_of(joined.subtract(before).union(before.subtract(joined)), start)
+            folders, period = [name + _EDGES for name in differing], table.period(start)
+            of_others = table.read(folders, joined.schema).join(added, "device_id", "left_anti")
+            across = of_others.union(joined.where(period.isin(differing)))
+            inner = self._runs.read(touched).select(*columns)
+            rows = inner.select("*", period).union(across.select("*", F.concat(period, F.lit(_EDGES))))
+            table.replace(table.divide(rows, F.col(table.partition_by)), [*touched, *folders], batch)
+
+
+def _edge_folders(table: PeriodTable) -> list[str]:
+    return [name for name in table.partitions if name.endswith(_EDGES)]
 
 
 class SpeedingEpisodes(RunTable):

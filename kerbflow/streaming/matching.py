@@ -2,7 +2,7 @@
 
 Spark's stateful operators either forget at the watermark or keep everything on the executors. Matching
 records share their event time, so these jobs keep the past in tables divided by it, and each batch
-consults only the periods that it falls in.
+consults only the minutes that it falls in.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from kerbflow.analytics.ticks import with_tick
 from kerbflow.feeds import TICK
 from kerbflow.functions.clock import DAY_S
 from kerbflow.operators.grouping import stack
+from kerbflow.operators.skew import SALT, salt_hot_groups, spread_by
 from kerbflow.sources.versioned import BatchId, PeriodTable
+from kerbflow.streaming.narrowing import around_times_of
 from kerbflow.streaming.runner import batch_sink, run_streams
 from kerbflow.workspace import cached
 
@@ -37,9 +39,9 @@ class DistinctRecords:
     def _add(self, records: DataFrame, batch: BatchId) -> None:
         with cached(records):
             known = self._table.read(self._table.periods_of(records), records.schema)
-            suspects = known.join(records, "id", "left_semi").select(*records.columns)
+            suspects = known.where(around_times_of(records)).join(records, "id", "left_semi").select(*records.columns)
             self._table.append(self._table.divide(records.distinct().subtract(suspects)), batch)
-        self._table.coalesce()
+        self._table.coalesce(order=["event_time"])
 
 
 class VehicleGpsJoin:
@@ -52,6 +54,7 @@ class VehicleGpsJoin:
     _VEHICLE_SIDE = {"id": "vehicle_id", "lat_lon": "lat_lon", "speed": "speed"}
     _GPS_SIDE = {"id": "gps_id", "speed": "gps_speed", "vehicle_type": "vehicle_type"}
     _WAITING = "-waiting"
+    _RESENDS_PER_TASK = 1000
 
     def __init__(self, spark: SparkSession, root: str, period_s: int = DAY_S) -> None:
         self._checkpoint = f"{root}/checkpoint"
@@ -71,18 +74,21 @@ class VehicleGpsJoin:
     def _add(self, records: DataFrame, batch: BatchId) -> None:
         touched = self._records.append(self._records.divide(records), batch)
         earlier, added = self._records.split_last_append(touched)
-        known = stack([earlier.join(added, list(TICK), "left_semi"), added.withColumn("added", F.lit(True))])
+        earlier = earlier.where(around_times_of(added)).join(added, list(TICK), "left_semi")
+        known = stack([earlier, added.withColumn("added", F.lit(True))])
         is_new = F.col("added").isNotNull()
         vehicles = known.where("NOT is_gps").select(*TICK, *self._VEHICLE_SIDE.values(), is_new.alias("new_vehicle"))
         gps = known.where("is_gps").select(*TICK, *self._GPS_SIDE.values(), is_new.alias("new_gps"))
 
         waiting = F.col("new_gps").isNull()
-        changes = vehicles.join(gps, list(TICK), "left").where(waiting | F.col("new_vehicle") | F.col("new_gps"))
+        vehicles, gps = salt_hot_groups(vehicles, gps, TICK, self._RESENDS_PER_TASK, staged=False)
+        pairs = spread_by(vehicles, *TICK, SALT).join(gps, [*TICK, SALT], "left").drop(SALT)
+        changes = pairs.where(waiting | F.col("new_vehicle") | F.col("new_gps"))
         waiting_folders = [period + self._WAITING for period in touched]
         left_waiting = self._table.read(waiting_folders, changes.schema).join(added, list(TICK), "left_anti")
 
         folder = F.concat(self._table.period(), F.when(waiting, self._WAITING).otherwise(""))
         rows = self._table.divide(stack([changes, left_waiting]), folder).drop("new_vehicle", "new_gps")
         self._table.replace(rows, waiting_folders, batch)
-        self._records.coalesce()
+        self._records.coalesce(order=["event_time"])
         self._table.coalesce()

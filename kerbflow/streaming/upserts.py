@@ -21,7 +21,9 @@ from kerbflow.functions.values import believable, look_up
 from kerbflow.operators.grouping import greatest_per
 from kerbflow.sources.topics import Topics
 from kerbflow.sources.versioned import INITIAL_LOAD, BatchId, UpsertTable, VersionedTable
+from kerbflow.streaming.narrowing import with_keys_of
 from kerbflow.streaming.runner import batch_sink, run_streams
+from kerbflow.workspace import cached
 
 
 class LiveTable(ABC):
@@ -97,14 +99,16 @@ class IncidentBoard(LiveTable):
     """The incidents whose latest report is active, stored in ``root/board``.
 
     The table behind the board remembers resolved incidents too. That is what keeps an older active report
-    that arrives late from reviving one.
+    that arrives late from reviving one. The board is divided by a hash of the id, and a batch rewrites only
+    the buckets of its own incidents.
     """
 
     _REPORT = ("last_time", "resolved", "incident_type", "lat_lon")
+    _BUCKETS = 16
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._board = VersionedTable(spark, f"{root}/board")
+        self._board = VersionedTable(spark, f"{root}/board", partition_by="bucket")
 
     def follow(self, emergencies: DataFrame, *, interval: str | None = None) -> None:
         times = dict.fromkeys(("first_time", "last_time"), F.col("event_time"))
@@ -116,12 +120,15 @@ class IncidentBoard(LiveTable):
 
     def _add(self, changes: DataFrame, batch: BatchId) -> None:
         """Take the batch's incidents off the board, and put back those that are open after it."""
-        super()._add(changes, batch)
-        touched = changes.select("incident_id")
-        reported = self._table.read().join(touched, "incident_id", "left_semi").where("NOT resolved")
-        entries = reported.select("incident_id", "incident_type", "lat_lon", "first_time", "last_time")
-        untouched = self._board.read(schema=entries.schema).join(touched, "incident_id", "left_anti")
-        self._board.replace(untouched.unionByName(entries).hint("rebalance"), batch=batch)
+        bucket = F.pmod(F.xxhash64("incident_id"), F.lit(self._BUCKETS)).cast("string").alias("bucket")
+        with cached(changes):
+            super()._add(changes, batch)
+            buckets = [row.bucket for row in changes.select(bucket).distinct().collect()]
+            reported = self._table.read(with_keys_of(changes, "incident_id")).where("NOT resolved")
+            entries = reported.select("incident_id", "incident_type", "lat_lon", "first_time", "last_time")
+            untouched = self._board.read(buckets, entries.schema).join(changes, "incident_id", "left_anti")
+            rows = untouched.unionByName(entries).select("*", bucket)
+            self._board.replace(rows.hint("rebalance", "bucket"), buckets, batch)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         merged = rows.groupBy("incident_id").agg(

@@ -4,54 +4,107 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbflow.functions.clock import DAY_S
+from kerbflow.feeds import EVENT_TIME_DELAY_S, GPS
+from kerbflow.functions.clock import DAY_S, follows_within, plus_seconds, time_slot
 from kerbflow.functions.geo import AREA, area_columns, located
 from kerbflow.functions.values import STOPPED_BELOW, clean_label, in_range
-from kerbflow.sources.versioned import BatchId, PeriodTable
-from kerbflow.streaming.landing import with_event_time
-from kerbflow.streaming.runner import batch_sink, parquet_sink, run_streams, state_partitions
+from kerbflow.sources.versioned import BatchId, PeriodTable, VersionedTable
+from kerbflow.streaming.narrowing import around_times_of
+from kerbflow.streaming.runner import batch_sink, run_streams
 
 
 class SpeedWindows:
-    """Speed statistics per vehicle type and tumbling window, appended once the watermark closes it.
+    """Speed statistics per vehicle type and tumbling window, each appended once, when it closes.
 
-    Open windows are kept in Spark's state store, under ``root/checkpoint``. A reading that arrives after
-    its window has closed is not counted.
+    A window closes when the greatest event time is two minutes past its end, but never while a backlog is
+    being read, so the way that a backlog is cut into batches changes nothing. A reading for a closed window
+    is kept in ``late_readings``. Spark's own watermark would drop it, along with all times before 1970.
+
+    With ``most_ahead_s``, a reading that is dated more than that after its ``broker_time`` still counts but
+    closes nothing, so that one wrong clock cannot make all others late. The stream must have that column.
     """
 
-    _SCHEMA = (
-        "window_start timestamp, vehicle_type string, readings bigint, "
-        "mean_speed double, max_speed double, stopped bigint"
+    # ``window`` numbers the windows from 1970, and all those before ``first_open`` are closed.
+    _TALLIES = (
+        "window long, vehicle_type string, readings long, speed_sum double, stopped long, max_speed double, "
+        "clock timestamp, first_open long"
     )
 
-    def __init__(self, spark: SparkSession, root: str, length: str = "5 minutes") -> None:
-        self._spark, self._root, self._length = spark, root, length
+    def __init__(self, spark: SparkSession, root: str, length_s: int = 300, most_ahead_s: int | None = None) -> None:
+        self._length_s, self._most_ahead_s = length_s, most_ahead_s
+        self._checkpoint = f"{root}/checkpoint"
+        self._table = VersionedTable(spark, f"{root}/table", partition_by="state")
+        self._late = VersionedTable(spark, f"{root}/late")
 
     def follow(self, gps: DataFrame, *, interval: str | None = None) -> None:
-        # Faulty readings are dropped first, so that they do not move the watermark.
-        readings = with_event_time(gps.where(in_range("speed") & F.col("event_time").isNotNull()))
-        vehicle_type = clean_label("vehicle_type").alias("vehicle_type")
-        statistics = readings.groupBy(F.window("event_time", self._length), vehicle_type).agg(
-            F.count("*").alias("readings"),
-            F.avg("speed").alias("mean_speed"),
-            F.max("speed").alias("max_speed"),
-            F.count_if(F.col("speed") < STOPPED_BELOW).alias("stopped"),
-        )
-        rows = statistics.select(F.col("window.start").alias("window_start"), "*").drop("window")
-        sink = parquet_sink(rows, f"{self._root}/table", f"{self._root}/checkpoint")
-        # Readings are combined before the shuffle, so state is one row per type and open window at any volume.
-        run_streams([sink], interval, starting=state_partitions(self._spark, most=4))
+        def add_and_close(readings: DataFrame, batch: BatchId) -> None:
+            self._add(readings, batch)
+            self._close()
+
+        readings = gps.where(in_range("speed") & F.col("event_time").isNotNull())
+        run_streams([batch_sink(readings, self._checkpoint, self._add)])
+        self._close()
+        if interval:
+            run_streams([batch_sink(readings, self._checkpoint, add_and_close)], interval)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._SCHEMA).parquet(f"{self._root}/table")
+        window_start = f"timestamp_seconds(window * {self._length_s}) AS window_start"
+        return self._tallies("closed").selectExpr(
+            window_start, "vehicle_type", "readings", "speed_sum / readings AS mean_speed", "max_speed", "stopped"
+        )
+
+    def late_readings(self) -> DataFrame:
+        return self._late.read(schema=GPS.schema)
+
+    def _tallies(self, state: str) -> DataFrame:
+        return self._table.read([state], StructType.fromDDL(self._TALLIES))
+
+    def _add(self, readings: DataFrame, batch: BatchId) -> None:
+        if self._table.has(batch):
+            return
+        held, window = self._tallies("open"), time_slot("event_time", self._length_s)
+        first_open = held.agg(F.max("first_open")).first()[0] if self._table.exists else None
+        if first_open is not None:
+            late, readings = readings.where(window < first_open), readings.where(window >= first_open)
+            if not late.isEmpty():
+                self._late.append(late, batch)
+
+        trusted = F.lit(True)
+        if self._most_ahead_s is not None:
+            trusted = follows_within("broker_time", "event_time", self._most_ahead_s)
+        tallies = readings.select(
+            window.alias("window"),
+            clean_label("vehicle_type").alias("vehicle_type"),
+            F.lit(1).alias("readings"),
+            F.col("speed").alias("speed_sum"),
+            (F.col("speed") < STOPPED_BELOW).cast("long").alias("stopped"),
+            F.col("speed").alias("max_speed"),
+            F.when(trusted, F.col("event_time")).alias("clock"),
+            F.lit(first_open).alias("first_open"),
+        )
+        sums = (F.sum(name).alias(name) for name in ("readings", "speed_sum", "stopped"))
+        maxima = (F.max(name).alias(name) for name in ("max_speed", "clock", "first_open"))
+        merged = held.unionByName(tallies).groupBy("window", "vehicle_type").agg(*sums, *maxima)
+        self._table.replace(merged.withColumn("state", F.lit("open")), ["open"], batch)
+
+    def _close(self) -> None:
+        """Move the windows that are due to the closed ones, in one step. The clock's own window stays open."""
+        held, due = self._tallies("open"), time_slot(plus_seconds("clock", -EVENT_TIME_DELAY_S), self._length_s)
+        before, first_open = held.agg(F.max("first_open"), F.max(due)).first()
+        if first_open != before:
+            state = F.when(F.col("window") < first_open, "closed").otherwise("open")
+            moved = held.withColumns({"first_open": F.lit(first_open).cast("long"), "state": state})
+            self._table.replace(moved, ["open"])
+            self._table.coalesce()
 
 
 class AirQualityAlerts:
     """The areas and sliding half hours with at least ``min_readings`` readings above ``threshold``.
 
     Tallies of all windows are stored by period, so a reading of any age still counts, and a batch reads
-    and rewrites only the periods that it falls in.
+    only the tallies of the times that it falls in.
     """
 
     _WINDOW = (*AREA, "window_start")
@@ -87,8 +140,11 @@ class AirQualityAlerts:
     def _add(self, tallies: DataFrame, batch: BatchId) -> None:
         period = self._tallies.period("window_start")
         touched = self._tallies.append(self._tallies.divide(self._sum(tallies), period), batch)
-        hazardous = self._sum(self._tallies.read(touched)).where(F.col("high_readings") >= self._min_readings)
+        is_touched = around_times_of(self._tallies.split_last_append(touched)[1], "window_start")
+        totals = self._sum(self._tallies.read(touched).where(is_touched))
+        hazardous = totals.where(F.col("high_readings") >= self._min_readings)
         mean_aqi = (F.col("aqi_sum") / F.col("readings")).alias("mean_aqi")
         alerts = hazardous.select(*self._WINDOW, "high_readings", "readings", mean_aqi, "max_aqi")
+        alerts = alerts.union(self._table.read(touched, alerts.schema).where(~is_touched))
         self._table.replace(self._table.divide(alerts, period), touched, batch)
-        self._tallies.coalesce(merge=self._sum)
+        self._tallies.coalesce(merge=self._sum, order=["window_start"])

@@ -8,14 +8,15 @@ from kerbflow.cli import main
 from kerbflow.feeds import GPS
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.topics import TopicLog
+from kerbflow.sources.versioned import RETENTION_SETTING
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.upserts import DeviceSessions, LatestPositions
-from tests.rows import at, bag, write_tables
+from tests.rows import at, bag, setting, write_tables
 
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr("kerbflow.cli.build_session", lambda name: spark)
+    monkeypatch.setattr("kerbflow.cli.build_session", lambda name, settings: spark)
     return lambda words, *more: main([*words.split(), *more])
 
 
@@ -46,8 +47,12 @@ def test_loading_replaying_compacting_and_backfilling(spark, tmp_path, run, tick
     run(f"archive {log} {lake}")
     run(f"compact {lake} --target {tidy}")
     run(f"backfill {log} --lake {tidy} --feeds gps_data --day 2025-03-10")
-    run(f"crawl --lake {tidy} --catalog {tmp_path}/catalog")
+    run(f"crawl --lake {tidy} --catalog {tmp_path}/catalog --database tidy")
     assert "CREATE TABLE IF NOT EXISTS `gps_data`" in capsys.readouterr().out
+    assert spark.newSession().table("tidy.gps_data").count() == 9
+    with setting(spark, RETENTION_SETTING, 0):
+        run(f"unused {tidy}/data/gps_data")
+    assert capsys.readouterr().out.count("event_date=2025-03-10\n") == 1
     assert bag(Lake(spark, tidy).read(GPS)) == bag(TopicLog(spark, f"{tmp_path}/lake/data/archive").read_records(GPS))
 
 
@@ -59,6 +64,15 @@ def test_a_live_table_is_filled_from_the_lake_before_it_follows_the_topic(spark,
     assert bag(LatestPositions(spark, f"{tmp_path}/positions").read()) == {("a", at(8), 8, 9, None): 1}
 
 
+def test_live_tables_take_their_own_options_only(spark, tmp_path, run, ticks):
+    log = f"--message-log {tmp_path}/log"
+    run(f"publish --ticks {ticks} --feeds gps_data {log}")
+    run(f"follow distinct-gps {log} --period 3 --output {tmp_path}/distinct")
+    assert len(list(tmp_path.glob("distinct/table/*/period_3s=*"))) == 3
+    with pytest.raises(SystemExit, match="does not take"):
+        run(f"follow latest-positions {log} --most-ahead 60 --output {tmp_path}/positions")
+
+
 def test_plans_are_listed_and_run(tmp_path, sample_dir, run, capsys):
     run("plans")
     assert "\nbuild_trips: Write the table" in capsys.readouterr().out

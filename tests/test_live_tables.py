@@ -5,14 +5,16 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbflow.feeds import GPS, VEHICLE
+from kerbflow.feeds import GPS, VEHICLE, WEATHER
 from kerbflow.plans import live
 from kerbflow.plans.index import statement_of
+from kerbflow.sources.lake import Lake
 from kerbflow.sources.tables import stream_feed, topic_log
 from kerbflow.sources.versioned import VersionedTable
 from kerbflow.streaming.episodes import SpeedingEpisodes, VehicleHistory
 from kerbflow.streaming.heavy_hitters import ChattyDevices
-from kerbflow.streaming.windows import SpeedWindows
+from kerbflow.streaming.matching import DistinctRecords, VehicleGpsJoin
+from kerbflow.streaming.windows import AirQualityAlerts, SpeedWindows
 from tests import awkward
 from tests.compare import assert_matches_sql
 from tests.rows import at, bag, frame, message, records, write_tables
@@ -87,6 +89,72 @@ def test_an_open_window_survives_a_restart_and_is_emitted_once(spark, tmp_path):
     assert emitted == [{}, *[{(at(0), None, 2, 5.25, 10, 1): 1}] * 2]
 
 
+def test_a_backlog_gives_the_same_windows_in_any_batches_and_late_readings_are_kept(spark, tmp_path):
+    long_ago = -60 * 365 * 86400
+    for batch in ([reading(9000, 1)], [reading(0, 2), reading(long_ago, 3)], [reading(1, 4)]):
+        write_tables(tmp_path, gps_data=batch)
+    expected = {(at(0), None, 2, 3, 4, 0): 1, (at(long_ago), None, 1, 3, 3, 0): 1}
+    for files_per_batch in (None, 1):
+        lake = Lake(spark, str(tmp_path), "{name}.parquet", files_per_batch)
+        windows = SpeedWindows(spark, str(tmp_path / f"job-{files_per_batch}"))
+        windows.follow(lake.stream(GPS))
+        assert (bag(windows.read()), windows.late_readings().count()) == (expected, 0)
+    write_tables(tmp_path, gps_data=[reading(8699, 5), reading(8700, 6)])
+    windows.follow(lake.stream(GPS))
+    assert (bag(windows.read()), bag(windows.late_readings().select("speed"))) == (expected, {(5,): 1})
+
+
+def test_a_clock_that_runs_ahead_of_the_broker_closes_no_window(spark, tmp_path):
+    windows = SpeedWindows(spark, str(tmp_path / "job"), most_ahead_s=60)
+    for arrivals in ({0: 0, 1: 10_800}, {2: 2, 500: 500}):
+        sent = [message("gps_data", n, {"timestamp": at(t).isoformat(), "speed": 9}) for n, t in arrivals.items()]
+        log = topic_log(spark, write_tables(tmp_path, topic_messages=sent))
+        windows.follow(log.stream_records(GPS, keep=["broker_time"]))
+    assert (bag(windows.read()), windows.late_readings().count()) == ({(at(0), None, 2, 9, 9, 0): 1}, 0)
+
+
+def rows_scanned(spark):
+    """The rows that each stage so far has read from files or caches, by the stage's number."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList([], False, False, no_quantiles, []).take(200).toIndexedSeq()
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+@pytest.mark.parametrize("kind", [DistinctRecords, AirQualityAlerts])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, kind):
+    def weather(seconds):
+        return {"id": str(seconds), "event_time": at(seconds), "lat_lon": f"[{seconds % 80},5]", "air_quality_index": 9}
+
+    scanned = []
+    for history in (3000, 30_000):
+        folder = tmp_path / str(history)
+        table = kind(spark, str(folder / "job"))
+        table.follow(stream_feed(spark, write_tables(folder, weather_data=map(weather, range(history))), WEATHER))
+        before = max(rows_scanned(spark))
+        table.follow(stream_feed(spark, write_tables(folder, weather_data=[weather(80_000)]), WEATHER))
+        scanned.append(sum(rows for stage, rows in rows_scanned(spark).items() if stage > before))
+    assert 0 < scanned[1] <= 2 * scanned[0] < 500
+
+
+def test_a_batch_rewrites_only_the_periods_in_which_its_devices_change(spark, tmp_path):
+    episodes = SpeedingEpisodes(spark, str(tmp_path), period_s=100)
+    episodes.add(frame(spark, GPS.name, [reading(start + n, 30) for start in (0, 1000, 2000) for n in range(3)]))
+    episodes.add(frame(spark, GPS.name, [reading(1100, 31)]))
+    assert ("a", at(1000), at(1100), 4, 31) in bag(episodes.read()) and episodes.read().count() == 3
+    assert sorted(Counter(path.name for path in tmp_path.glob("table/*/period*")).values()) == [1, 1, 2]
+
+
+def test_a_tick_that_is_resent_on_both_topics_is_salted_and_keeps_all_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(VehicleGpsJoin, "_RESENDS_PER_TASK", 4)
+    resends = [reading(0, 1) | {"id": str(n)} for n in range(30)]
+    data_dir = write_tables(tmp_path, vehicle_data=resends, gps_data=resends)
+    joined = VehicleGpsJoin(spark, str(tmp_path / "job"))
+    joined.follow(stream_feed(spark, data_dir, VEHICLE), stream_feed(spark, data_dir, GPS))
+    assert Counter(bag(joined.read().select("vehicle_id", "gps_id")).values()) == {1: 900}
+
+
 def test_chatty_devices_keep_their_bounds_with_few_counters(spark, tmp_path):
     summary, sent = ChattyDevices(spark, str(tmp_path / "job"), counters=19), Counter()
     for batch in range(3):
