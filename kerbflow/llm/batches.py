@@ -13,9 +13,23 @@ from pyspark.sql.types import StructType
 
 MEGABYTE = 1 << 20
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _VARIABLE_WIDTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows. A session that sets no size for Arrow batches is given 6 MB.
+
+    A batch is held several times over outside the executor's heap, and Spark's default is 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 6 * MEGABYTE)
+    return rows.mapInArrow(function, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], most_bytes: int = MEGABYTE) -> Iterator[pa.RecordBatch]:
     """All rows, in slices of at most ``most_bytes`` of text and bytes, or of one row if that is larger.
 
@@ -63,7 +77,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
         given = (row for part in slices(batches) for row in zip(*(column.to_pylist() for column in part.columns)))
         return as_batches(function(given))
 
-    return rows.mapInArrow(stream, schema)
+    return map_batches(rows, stream, schema)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import slices
+from kerbflow.llm.batches import map_batches, slices
 from kerbflow.llm.frames import KEY, document_key, keyed_rows, readable
 from kerbflow.llm.hashing import window_hashes
 from kerbflow.llm.templates import NAME, PRONOUN, UNIT, WORD, Canonicaliser, Tokens
@@ -84,7 +84,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     windows_of = partial(_windows, canonicaliser=Canonicaliser(), rule=rule)
     items = benchmark.groupBy(readable("text")).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("item")).alias("key"), "text")
-    sought = items.mapInArrow(
+    sought = map_batches(
+        items,
         partial(windows_of, widths=range(rule.least_words, rule.window + 1)),
         f"key struct<item_id: long, item: long>, {_WINDOWS}",
     )
@@ -93,7 +94,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
 
     widths, count = sought.agg(F.collect_set(F.size("item_fillers")), F.count("*")).first()
     screened = partial(windows_of, widths=sorted(widths), screen=_bit_filter(sought, count))
-    offered = documents.select(document_key(), readable("text")).mapInArrow(screened, f"{KEY}, {_WINDOWS}")
+    offered = map_batches(documents.select(document_key(), readable("text")), screened, f"{KEY}, {_WINDOWS}")
     occurrences = _occurrences(offered.drop("length").distinct().join(sought, "window"), rule)
 
     enough = F.least(F.lit(rule.least_tokens), F.col("length") * rule.least_share)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import offsets_of, slices, to_batches
+from kerbflow.llm.batches import map_batches, offsets_of, slices, to_batches
 from kerbflow.llm.divide_skip import InvertedIndex
 from kerbflow.llm.frames import document_key, keyed_rows, readable
 from kerbflow.llm.shingles import fingerprint, shingle_census, shingle_sets
@@ -81,7 +81,7 @@ def _link(documents: DataFrame, width: int, percent: int, shard_shingles: int) -
 
     chosen = texts.join(lookup_table(classes.select("first.key", "copies")), "key").dropDuplicates(["key"])
     sets = materialize(
-        chosen.mapInArrow(partial(_to_sets, width=width), "fingerprint binary, copies long, shingles array<long>")
+        map_batches(chosen, partial(_to_sets, width=width), "fingerprint binary, copies long, shingles array<long>")
     )
     forest = materialize(_search(sets, _routes(_prefixes(sets, percent), shard_shingles), percent))
 
@@ -176,7 +176,7 @@ def _search(sets: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
         tasks = groupby(_placed_sets(batches), itemgetter(0, 1))
         return as_batches(edge for (_, salt), rows in tasks for edge in _search_shard(rows, percent, salt == 0))
 
-    return ordered.select("shard", SALT, "resident", "fingerprint", "copies", "shingles").mapInArrow(search, _FOREST)
+    return map_batches(ordered.select("shard", SALT, "resident", "fingerprint", "copies", "shingles"), search, _FOREST)
 
 
 def _placed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

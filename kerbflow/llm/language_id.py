@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import MEGABYTE, slices
+from kerbflow.llm.batches import MEGABYTE, map_batches, slices
 from kerbflow.llm.context_trees import ContextTree, gram_windows, is_coded, letter_stream
 from kerbflow.llm.frames import KEY, document_key, keyed_rows, readable
 from kerbflow.operators.skew import lookup_table
@@ -69,7 +69,7 @@ def train_language_model(labelled: DataFrame, order: int = 4, most_nodes: int =
     if len(documents) > _MOST_LANGUAGES:
         raise ValueError(f"lang has more than {_MOST_LANGUAGES} values")
 
-    counted = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, uses long")
+    counted = map_batches(labelled, partial(_count_grams, order=order), "lang string, gram long, uses long")
     longest = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     suffixes = longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
     suffixes = suffixes.groupBy("lang", "depth", F.expr(f"shiftright(gram, 8 * ({order} - depth)) AS gram"))
@@ -148,4 +148,4 @@ def _predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 {"key": part["key"], "lang_pred": names.take(best), "score": score, "bits_per_byte": rates}
             )
 
-    return documents.select(document_key(), readable("text")).mapInArrow(predict, _PREDICTION)
+    return map_batches(documents.select(document_key(), readable("text")), predict, _PREDICTION)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import slices, to_batches
+from kerbflow.llm.batches import map_batches, slices, to_batches
 from kerbflow.llm.boosting import BoostedTrees, threshold_for
 from kerbflow.llm.frames import readable
 from kerbflow.llm.personal_spans import KINDS, TRIGGER, Span, base_spans, candidate_spans
@@ -94,9 +94,11 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """
     schema = f"doc_id long, {_SPANS}"
     as_batches = to_batches(schema)
-    return _texts(documents).mapInArrow(
-        lambda batches: as_batches((doc_id, spans) for doc_id, _, spans in _search(batches, model)), schema
-    )
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_batches((doc_id, spans) for doc_id, _, spans in _search(batches, model))
+
+    return map_batches(_texts(documents), find, schema)
 
 
 def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -108,7 +110,7 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
         found = _search(batches, model)
         return as_batches((doc_id, _masked(text.as_py(), spans), spans) for doc_id, text, spans in found)
 
-    return _texts(documents).mapInArrow(replace, schema)
+    return map_batches(_texts(documents), replace, schema)
 
 
 def _texts(documents: DataFrame) -> DataFrame:

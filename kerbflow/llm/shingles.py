@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import MEGABYTE, flat_bytes, locate, map_rows, opens_run, slices
+from kerbflow.llm.batches import MEGABYTE, flat_bytes, locate, map_batches, map_rows, opens_run, slices
 from kerbflow.llm.frames import KEY, shuffle_partitions
 from kerbflow.llm.hashing import span_hashes, window_hashes
 from kerbflow.operators.skew import spread_by
@@ -66,7 +66,7 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(texts), text_bytes // _TEXT_BYTES_PER_BUCKET)
-    sent = texts.mapInArrow(partial(_send_tallies, width=width, buckets=buckets), _MESSAGE)
+    sent = map_batches(texts, partial(_send_tallies, width=width, buckets=buckets), _MESSAGE)
     answers = map_rows(spread_by(sent, "bucket").sortWithinPartitions("bucket"), _answer_tallies, _MESSAGE)
     by_run = spread_by(answers, "origin").sortWithinPartitions("origin", "run", F.desc("is_roster"))
     return map_rows(by_run.drop("bucket"), _count_private, _CENSUS)

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import MEGABYTE, binary_array, slices, to_batches
+from kerbflow.llm.batches import MEGABYTE, binary_array, map_batches, slices, to_batches
 from kerbflow.llm.frames import readable, shuffle_partitions
 from kerbflow.llm.storage import commit_manifest, create_file, fresh_name, open_file, read_manifest
 from kerbflow.llm.token_files import TokenFile, write_token_file
@@ -64,7 +64,7 @@ def write_tokens(
     ranged = rows.withColumn("origin", F.spark_partition_id())
     ranged = ranged.repartitionByRange(shuffle_partitions(rows), "doc_id", "tie", "origin")
     ordered = ranged.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
-    commit_manifest(ordered.mapInArrow(lambda batches: as_batches(written(encoded(batches))), _FILES), folder)
+    commit_manifest(map_batches(ordered, lambda batches: as_batches(written(encoded(batches))), _FILES), folder)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import map_rows, offsets_of, opens_run, slices
+from kerbflow.llm.batches import map_batches, map_rows, offsets_of, opens_run, slices
 from kerbflow.operators.grouping import top_per
 from kerbflow.operators.skew import lookup_table, spread_by
 from kerbflow.workspace import materialize
@@ -119,7 +119,7 @@ class _Tiles:
         def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (score(row.to_pylist()[0]) for row in slices(batches, most_bytes=0))
 
-        return (tiles if with_vectors else tiles.drop("slices", "query_slices")).mapInArrow(derive, _SCORES)
+        return map_batches(tiles if with_vectors else tiles.drop("slices", "query_slices"), derive, _SCORES)
 
     def floors(self, known: DataFrame, k: int, group_rows: int) -> DataFrame:
         """Each group's ``floors``: the k-th best known score of every query that has one."""
