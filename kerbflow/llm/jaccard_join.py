@@ -2,7 +2,7 @@
 
 1. A census of all shingles rules out documents that share too few with anyone, and equal sets become one.
 2. The remaining sets are divided among index shards of bounded size, similar ones mostly together.
-3. Two similar sets share one of their rarest shingles, so a set visits only the shards that list one.
+3. Two similar sets share some of their rarest shingles, so a set visits only the shards that list enough.
 4. Each shard answers its residents and visitors by T-occurrence search (``divide_skip``). It reports link
    counts and a spanning forest, never pairs, and the forests are joined into components.
 
@@ -32,6 +32,8 @@ from kerbflow.workspace import materialize
 # Shingles in at most this many sets count as equally rare. Any order of shingles gives the same links.
 _RARE = 16
 _SET_OVERHEAD = 64
+# A prefix is one shingle longer, and must be met once more, for every so many shingles of the least overlap.
+_OVERLAP_PER_EXTRA = 32
 _VISITORS_PER_TASK = 2000
 _FOREST = "src binary, dst binary, links long"
 
@@ -115,10 +117,12 @@ def _to_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``prefix``, its rarest shingles, one more than it can lack in a similar set; and an ``anchor``.
+    """Each set's ``prefix``, its rarest shingles; how many of them a similar set's prefix ``meets``; and an ``anchor``.
 
-    Shingles are ordered by the magnitude of their frequency, then by hash. The anchor is the first
-    shingle of the highest magnitude in the prefix, on which near copies tend to agree.
+    Shingles are ordered by the magnitude of their frequency, then by hash. If two prefixes are each at least
+    n longer than their sets can differ, they share n shingles. A longer set takes a greater n, so that a
+    chance phrase sends it nowhere. The anchor is the first shingle of the highest magnitude in the prefix,
+    on which near copies tend to agree.
     """
     postings = sets.select("fingerprint", F.explode("shingles").alias("shingle"))
     counts = postings.groupBy("shingle").count().where(F.col("count") > _RARE)
@@ -130,13 +134,15 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         "shingles",
         "nvl(common, array()) AS frequent",
         "bigint(size(shingles)) AS size",
-        f"int(size * {100 - percent} div 100 + 1) AS length",
+        f"(size * {percent} + 99) div 100 AS overlap",
+        f"int(size - overlap + 1 + overlap div {_OVERLAP_PER_EXTRA}) AS length",
         "slice(frequent, 1, int(greatest(0, length - size + size(frequent)))) AS needed",
     )
     return materialize(
         sized.selectExpr(
             "fingerprint",
             "size",
+            f"1 + overlap * {percent} div {100 * _OVERLAP_PER_EXTRA} AS meets",
             "concat(slice(array_except(shingles, frequent.shingle), 1, length), needed.shingle) AS prefix",
             "nvl(get(filter(needed, n -> n.magnitude = element_at(needed, -1).magnitude), 0).shingle, prefix[0])"
             " AS anchor",
@@ -149,17 +155,19 @@ def _routes(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
     parts = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / shard_shingles).alias("parts")
     crowded = lookup_table(prefixes.groupBy("anchor").agg(parts).where("parts > 1"))
     housed = prefixes.join(crowded, "anchor", "left").selectExpr(
-        "fingerprint", "prefix", "xxhash64(anchor, pmod(xxhash64(fingerprint), nvl(parts, 1))) AS shard"
+        "fingerprint", "prefix", "meets", "xxhash64(anchor, pmod(xxhash64(fingerprint), nvl(parts, 1))) AS shard"
     )
-    listed = housed.select("fingerprint", "shard", F.explode("prefix").alias("shingle"))
+    listed = housed.select("fingerprint", "meets", "shard", F.explode("prefix").alias("shingle"))
     spread = listed.groupBy("shingle").agg(F.min("shard").alias("first"), F.max("shard").alias("last"))
     listed = listed.join(lookup_table(spread.where("first < last").select("shingle"), row_bytes=16), "shingle")
     directory = listed.groupBy("shingle").agg(F.collect_set("shard").alias("shards"))
     later = join_summary(listed, directory, ["shingle"]).selectExpr(
-        "fingerprint", "filter(shards, other -> other > shard) AS shards"
+        "fingerprint", "meets", "filter(shards, other -> other > shard) AS shards"
     )
-    visits = later.where("size(shards) > 0").groupBy("fingerprint").agg(F.collect_set("shards").alias("shards"))
-    visits = visits.selectExpr("fingerprint", "explode(array_distinct(flatten(shards))) AS shard", "false AS resident")
+    later = later.where("size(shards) > 0").groupBy("fingerprint", "meets", "shards").count()
+    met = later.withColumn("shard", F.explode("shards")).groupBy("fingerprint", "meets", "shard")
+    visits = met.agg(F.sum("count").alias("met")).where("met >= meets")
+    visits = visits.selectExpr("fingerprint", "shard", "false AS resident")
     return materialize(housed.selectExpr("fingerprint", "shard", "true AS resident").unionByName(visits))
 
 
