@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import xxhash
 
@@ -12,7 +12,10 @@ from kerbflow.llm.page_boxes import COMMENTS, CONTAINERS, HEADER, HEADINGS, Bloc
 
 _SHORT_BLOCK = 25
 _CHILD_SHARE = 0.5
-_ARTICLE_BONUS, _HINT_BONUS, _HEADLINE_BONUS = 4.0, 1.5, 1.8
+_ARTICLE_BONUS, _HINT_BONUS = 4.0, 1.5
+# For containers that hold the first prose after the headline: if the title confirms that, and if not.
+_HEADLINE_BONUS, _UNCONFIRMED_BONUS = 4.0, 1.8
+_BLOCKS_TO_LEAD = 3
 _LINK_LISTS = frozenset("div section ul ol".split())
 _MOST_LINKED = 0.75
 
@@ -66,6 +69,7 @@ class ScoredPage:
                 self._content[box.parent].add_child(content, share)
         self._live = self._boxes_below(page.boxes[:1])
         self._containers = [box for box in self._live if box.tag in CONTAINERS]
+        self._headline, self._lead, self._is_confirmed = self._find_headline()
 
     def ballot(self) -> Iterator[tuple[int, bool, int | None, int]]:
         """For each path: whether the best container is on it, a hash of its text, and one of the page's.
@@ -99,15 +103,18 @@ class ScoredPage:
         prose = sum(len(block.text) for block in blocks if block.box.tag not in HEADINGS)
         if prose <= chosen.traits.is_article * self._content[chosen].prose / 2:
             blocks = self._blocks_in(self._boxes_below(parts))
-        if blocks and not any(block.box.tag == "h1" for block in blocks):
-            blocks = self._headline_before(parts[0]) + blocks
+        if blocks and 0 <= self._headline < parts[0].first <= self._lead:
+            headline = self._page.blocks[self._headline]
+            if self._is_confirmed or headline.box.parent is chosen.parent:
+                blocks.insert(0, headline)
         steps = [box.traits.step for box in _lineage(chosen)]
         return "\n".join(block.text for block in blocks), " > ".join(reversed(steps))
 
     def _score(self, box: Box) -> float:
         content = self._content[box]
         bonus = _ARTICLE_BONUS if box.traits.is_article else _HINT_BONUS if box.traits.hints_content else 1
-        bonus *= _HEADLINE_BONUS if content.has_headline else 1
+        if box.first <= self._lead < box.end:
+            bonus *= _HEADLINE_BONUS if self._is_confirmed else _UNCONFIRMED_BONUS
         return 0 if box.path in self._furniture else content.weight * bonus
 
     def _boxes_below(self, tops: Sequence[Box], shunned: Collection[int] = ()) -> dict[Box, None]:
@@ -130,15 +137,29 @@ class ScoredPage:
             if block.box in boxes or (block.box.tag in HEADINGS and block.box in own_headers)
         ]
 
-    def _headline_before(self, container: Box) -> list[Block]:
-        """The last h1 before a container, if it is its sibling or the page's title begins with it."""
-        last = [block for block in self._page.blocks[: container.first] if block.box.tag == "h1"][-1:]
-        return [
-            block
-            for block in last
-            if block.box in self._live
-            and (block.box.parent is container.parent or self._page.title.startswith(block.text))
-        ]
+    def _find_headline(self) -> tuple[int, int, bool]:
+        """The places of the headline and of the first prose after it, or -1; and whether the title confirms it.
+
+        A headline is followed closely by prose, unlike a site's name above its menu. It is the longest such
+        heading that makes up much of the title, or else the first such h1.
+        """
+        blocks, title, options = self._page.blocks, self._page.title, []
+        for place, (text, box, _) in enumerate(blocks):
+            if box.tag not in HEADINGS:
+                continue
+            is_confirmed = 3 * len(text) > len(title) and text in title
+            following = enumerate(blocks[place + 1 : place + 1 + _BLOCKS_TO_LEAD], start=place + 1)
+            following = takewhile(lambda entry: entry[1].box.tag != "h1", following)
+            lead = next((at for at, block in following if block.box in self._live and _is_prose(block)), None)
+            if lead and (is_confirmed or box.tag == "h1"):
+                options.append((-len(text) * is_confirmed, place, lead, is_confirmed))
+        return min(options)[1:] if options else (-1, -1, False)
+
+
+def _is_prose(block: Block) -> bool:
+    """Whether a block reads like a paragraph, and not like a heading, a link or a byline."""
+    plain = len(block.text) - block.linked
+    return block.box.tag not in HEADINGS and plain >= (1 if block.box.traits.step == "p" else 3 * _SHORT_BLOCK)
 
 
 def _lineage(box: Box | None) -> Iterator[Box]:
@@ -156,6 +177,8 @@ def _is_boilerplate(box: Box, content: _Content, all_prose: int) -> bool:
         return not (content.has_headline and content.has_article)
     if content.has_headline and (content.has_article or content.prose > all_prose / 5):
         return False
+    if box.traits.is_article and box.traits.hints_content and content.prose > all_prose / 2:
+        return False
     names_content = content.has_article or box.tag == "form" or box.traits.hints_content
     holds_nearly_all = content.prose > 0.9 * all_prose and box.end - box.first > 1
     return box.traits.mark == COMMENTS or not (names_content and holds_nearly_all)

@@ -15,12 +15,17 @@ from tests.llm.corpus import PAGES, frame, in_order, prose, sample, tuples_of
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><p>{fixed}</p></header><nav>{links}</nav><main><article><header><h1>{title}</h1>
         </header>{first}<div class="ad-slot">{noise}</div>{rest}<footer>{noise}</footer><section id="comments">{thread}
-        </section></article><aside>{thread}</aside></main><form><label>{noise}</label></form><footer>{fixed}</footer>""",
+        </section></article><aside>{thread}</aside></main><form><label>{noise}</label></form>
+        <footer>{fixed}</footer>""",
     "named": """<div id="cookieNotice">{fixed}</div><div class="page has-sidebar"><div class="menu">{links}</div>
         <div class="post post-{n} tag-social"><h1>{title}</h1><div class="entry-content">{first}{rest}</div></div>
         <div class="comments">{thread}</div><div class="sidebar">{noise}</div></div>""",
     "opaque": """<div class="k3a"><div class="q7b">{links}</div><div class="z1c">{fixed}</div><div class="m5d">
-        <h1>{title}</h1>{first}<div class="w9e">{fixed}</div>{rest}<ul>{links}</ul></div><div class="r2f">{rant}</div></div>""",
+        <h1>{title}</h1>{first}<div class="w9e">{fixed}</div>{rest}<ul>{links}</ul></div>
+        <div class="r2f">{rant}</div></div>""",
+    "talkative": """<div class="b1x"><h1>Site</h1><ul>{links}</ul></div>
+        <div class="b2x"><h2>{title}</h2><div class="b3x">
+        By Someone</div><div class="b4x">{first}{rest}</div><div class="b5x">{rant}<p>{noise}<p>{noise}</div></div>""",
     "table": """<form action="/"><table><tr><td class=left>{links}<td class=middle><h1>{title}</h1>{first}{rest}
         <td class=right>{noise}</table></form><div class=footer>{fixed}</div>""",
     "split": """<div><h1>{title}</h1><div class="story-text">{first}</div><div class="promo">{noise}</div>
@@ -59,7 +64,8 @@ def test_hosts_agree_on_their_articles_in_every_layout(spark):
         for host in (layout, "mixed"):
             for number in range(15):
                 markup, article = made_up_page(random, layout, number)
-                pages.append((len(pages), f"https://user@{host.upper() if number % 2 else host}.invalid:80/{number}", markup))
+                url = f"https://user@{host.upper() if number % 2 else host}.invalid:80/{number}"
+                pages.append((len(pages), url, markup))
                 expected.append((len(expected), article))
     assert tuples_of(extract_main_text(frame(spark, PAGES, pages)), "page_id", "text") == expected
     assert sum(alone(page[2]) != article for page, (_, article) in zip(pages, expected)) >= 6
@@ -71,8 +77,8 @@ def test_hosts_agree_on_their_articles_in_every_layout(spark):
         ("<p>a &amp;amp; b&nbsp;&#x41;&#66; &lt;p&gt;\n\t c</p>", "a &amp; b AB <p> c"),
         ("<P>un<B>closed<p>next</b> one<BR>line", "unclosed\nnext one\nline"),
         ('<script>x = "</p><p>no";</script><style>p{}</style><!-- <p>no</p> --><p title="a>b">yes</p>', "yes"),
-        ("<article><p>1 < 2 and <a href=/x>a link</a>.</p><ul><li>one<li>two</ul></article>", "1 < 2 and a link.\none\ntwo"),
-        ("<article><h2 id=comments>Comments</h2><p>kept<button>no</button></p><p hidden>no</p></article>", "Comments\nkept"),
+        ("<article><p>1 < 2, <a href=/x>a link</a>.<ul><li>one<li>two</ul></article>", "1 < 2, a link.\none\ntwo"),
+        ("<article><h2 id=comments>Comments</h2><p>kept<button>no</button><p hidden>no</article>", "Comments\nkept"),
         ("<nav><p>only a menu of some length here</p></nav><div class=cookie-notice>and a notice</div>", ""),
         ("</div></p>plain text</span>", "plain text"),
         ('<p>cut off<a href="', "cut off"),
