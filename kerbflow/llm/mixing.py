@@ -63,7 +63,8 @@ def mixing_schedule(documents: DataFrame, rule: MixRule = MixRule()) -> DataFram
     never drawn. Rows equal in id, source and text are drawn together, as one document. Other columns are
     ignored, and no rows give no rows. The result does not depend on the partitioning.
     """
-    drawn = _schedule(documents, rule).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = materialize(documents.select(*_drawn_by(rule)))
+    drawn = rows.where("n_tokens > 0").join(_schedule(rows, rule), ["pool", "draw"])
     return drawn.select("doc_id", "source", "epoch", "n_tokens", "position", "weight", "exponent")
 
 
@@ -73,7 +74,8 @@ def mix_sources(documents: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     A row can tell that from where its source's last epoch stops, so the texts are not shuffled.
     """
     last = F.max(F.struct("epoch", "turn", "draw")).alias("last")
-    stops = lookup_table(_schedule(documents, rule).groupBy("pool", "blocks").agg(last))
+    schedule = _schedule(materialize(documents.select(*_drawn_by(rule))), rule)
+    stops = lookup_table(schedule.groupBy("pool", "blocks").agg(last))
     rows = documents.select(F.struct("*").alias("row"), *_drawn_by(rule)).where("n_tokens > 0").join(stops, "pool")
     in_last_epoch = F.struct(F.col("last.epoch"), _turn(F.col("last.epoch"), rule), "draw") <= F.col("last")
     times = F.col("last.epoch") + in_last_epoch.cast("int")
@@ -134,12 +136,12 @@ def _find_exponent(sources: DataFrame, rule: MixRule) -> float:
     return high if low in repeats_too_often else low
 
 
-def _schedule(documents: DataFrame, rule: MixRule) -> DataFrame:
-    rows = materialize(documents.select(*_drawn_by(rule)))
+def _schedule(rows: DataFrame, rule: MixRule) -> DataFrame:
+    """One row for each epoch in which the rows of a ``pool`` and ``draw`` are drawn."""
     plan = _weights(rows, rule).withColumn("blocks", F.ceil(F.col("tokens") / rule.block_tokens))
-    units = rows.where("n_tokens > 0").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    units = rows.where("n_tokens > 0").groupBy("pool", "draw").agg(F.sum("n_tokens").alias("size"))
     units = units.join(lookup_table(plan.where("quota > 0").drop("source")), "pool").selectExpr(
-        "*", "n_tokens * copies AS size", "explode(sequence(0, int((quota - 1) div tokens))) AS epoch"
+        "*", "explode(sequence(0, int((quota - 1) div tokens))) AS epoch"
     )
     units = units.select("*", _turn(F.col("epoch"), rule))
 
