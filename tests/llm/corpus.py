@@ -54,3 +54,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, table: str, statement:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
         assert_same_table(result.toArrow(), pa.table(connection.sql(statement)))
+
+
+def assert_native(result: DataFrame) -> None:
+    plan = result._jdf.queryExecution().toString()
+    assert not any(word in plan for word in ("Python", "Arrow", "RDD", "SinglePartition"))

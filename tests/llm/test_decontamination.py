@@ -9,10 +9,12 @@ from kerbflow.llm.plans import find_benchmark_leaks
 from kerbflow.llm.templates import NAME, NUMBER, PRONOUN, UNIT, WORD, Canonicaliser
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, frame, in_order, prose, rows_of, sample, tuples_of
 
-QUESTION = "{} walks {} {} to the market and {} walks {} {} back from it. So how much farther does {} walk than {} on {} way?"
+QUESTION = """{} walks {} {} to the market and {} walks {} {} back from it.
+    So how much farther does {} walk than {} on {} way?"""
 ASKED = QUESTION.format("Alice", 12, "km", "Bob", 5, "km", "Alice", "Bob", "her")
 PASSAGE = prose(Random(0), 40)
-ITEMS = [(7, ASKED), (9, ASKED), (8, " ".join(PASSAGE)), (3, "which gas do plants absorb"), (4, "Is 2 > 1?"), (5, None), (6, "")]
+ITEMS = [(7, ASKED), (9, ASKED), (8, " ".join(PASSAGE)), (3, "which gas do plants absorb")]
+ITEMS += [(4, "Is 2 > 1?"), (5, None), (6, "")]
 
 
 def embedded(text, seed=0):
@@ -21,7 +23,8 @@ def embedded(text, seed=0):
 
 def test_tokens_are_typed():
     tokens = Canonicaliser().tokens(pa.array(["Émile paid $1,250.50 for twelve LOUD 5kg bags—his", "", "水果"]))
-    assert tokens.kinds.tolist() == [NAME, WORD, UNIT, NUMBER, WORD, NUMBER, WORD, NUMBER, UNIT, WORD, PRONOUN, WORD, WORD]
+    sentence = [NAME, WORD, UNIT, NUMBER, WORD, NUMBER, WORD, NUMBER, UNIT, WORD, PRONOUN]
+    assert tokens.kinds.tolist() == [*sentence, WORD, WORD]
     assert tokens.offsets.tolist() == [0, 11, 11, 13]
 
 
@@ -50,12 +53,14 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark):
 
 def test_odd_rows(spark):
     long = "filler words " * 300_000 + f"{' '.join(PASSAGE)} {ASKED}"
-    clean = [(1, None), (2, ""), (3, "clean"), (None, "clean"), (5, " ".join(PASSAGE[:7])), (6, " ".join(PASSAGE[7:14]))]
+    clean = [(1, None), (2, ""), (3, "clean"), (None, "clean")]
+    clean += [(5, " ".join(PASSAGE[:7])), (6, " ".join(PASSAGE[7:14]))]
     documents = frame(spark, DOCUMENTS, [*clean, (3, ASKED), (3, ASKED), (None, ASKED), (4, long)], partitions=1)
     benchmark = frame(spark, BENCHMARK, [*ITEMS, *ITEMS, (None, "an item that has no id at all")])
     found = flag_contamination(documents, benchmark)
     assert found.count() == 10
-    assert tuples_of(found.where("contaminated"), "doc_id", "n_items", "item_id") == [(None, 1, 7), *[(3, 1, 7)] * 2, (4, 2, 7)]
+    flagged = tuples_of(found.where("contaminated"), "doc_id", "n_items", "item_id")
+    assert flagged == [(None, 1, 7), (3, 1, 7), (3, 1, 7), (4, 2, 7)]
     kept = drop_contaminated(documents, benchmark)
     assert (kept.columns, tuples_of(kept, "doc_id", "text")) == (documents.columns, in_order(clean))
     assert drop_contaminated(documents, frame(spark, BENCHMARK, [])).count() == 10

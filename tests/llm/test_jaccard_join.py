@@ -26,11 +26,12 @@ def shingles(text, width):
 
 
 def brute_force(rows, width=5, percent=75):
+    def alike(one, other):
+        both = len(one & other)
+        return both and 100 * both >= percent * (len(one) + len(other) - both)
+
     sets = [shingles(text, width) for _, text in rows]
-    links = [
-        [j for j, b in enumerate(sets) if i != j and (both := len(a & b)) and 100 * both >= percent * (len(a) + len(b) - both)]
-        for i, a in enumerate(sets)
-    ]
+    links = [[j for j, other in enumerate(sets) if i != j and alike(one, other)] for i, one in enumerate(sets)]
     components = {}
     for first in range(len(rows)):
         if first not in components:
@@ -76,14 +77,16 @@ def test_the_index_finds_every_set_with_enough_overlap():
     for query in sets[::5]:
         for needed in (1, 2, 7, 15):
             found = zip(*index.overlapping(np.array(sorted(query | {-1})), needed))
-            assert list(found) == [(n, len(query & other)) for n, other in enumerate(sets) if len(query & other) >= needed]
+            overlaps = enumerate(len(query & other) for other in sets)
+            assert list(found) == [(n, overlap) for n, overlap in overlaps if overlap >= needed]
 
 
 def test_the_census_counts_private_shingles(spark):
     rows = families(Random(0))
     uses = Counter(shingle for _, text in rows for shingle in shingles(text, 5))
     census = shingle_census(frame(spark, DOCUMENTS, rows).select(document_key(), readable("text")), 5)
-    assert tuples_of(census, "key.doc_id", "n_private") == [(n, sum(uses[s] == 1 for s in shingles(t, 5))) for n, t in rows]
+    expected = [(n, sum(uses[shingle] == 1 for shingle in shingles(text, 5))) for n, text in rows]
+    assert tuples_of(census, "key.doc_id", "n_private") == expected
 
 
 @pytest.mark.parametrize(("width", "percent", "shard_shingles"), [(5, 75, 200_000), (5, 75, 2000), (2, 50, 9000)])
@@ -98,7 +101,7 @@ def test_odd_documents(spark):
     long = prose(Random(5), 200_000)
     rows = [
         *[(1, None), (2, ""), (3, " \t\r\n"), (3, " \t\r\n")],
-        *[(4, "Two\x0bWords"), (5, " two words "), (6, "two words"), (7, "É"), (8, "é"), (9, "two words\0")],
+        *[(4, "Two\x0bWords"), (5, " two words "), (6, "two\u00a0words"), (7, "É"), (8, "é"), (9, "two words\0")],
         *[(10, "a b c d e f g"), (11, "a b c d e f g h"), (12, "a b c d e f x")],
         *[(13, "same row"), (13, "same row"), (13, "same id"), (None, "same id"), (None, "nameless")],
         *[(15, " ".join(long)), (14, " ".join(long[20_000:])), (16, " ".join(long[:100_000]))],

@@ -53,7 +53,8 @@ def textbook_bits(training, text):
 def test_code_lengths_are_those_of_a_textbook_coder_whatever_the_window(model, monkeypatch):
     monkeypatch.setattr(context_trees, "_WINDOW", 37)
     texts = ["a", "", "ÉÉC, 12 dab!", "zebra 語", TRAINING[0][1], " ".join(prose(Random(99), 40, "abcdefgé"))]
-    expected = [[textbook_bits([row[1] for row in TRAINING if row[2] == lang], text) for lang in ALPHABETS] for text in texts]
+    learned = [[row[1] for row in TRAINING if row[2] == lang] for lang in ALPHABETS]
+    expected = [[textbook_bits(training, text) for training in learned] for text in texts]
     assert model.languages == tuple(ALPHABETS)
     np.testing.assert_allclose(model.code_lengths(pa.array(texts))[0], expected)
 
@@ -68,7 +69,8 @@ def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
 
 def test_odd_documents(spark, model):
     long = " ".join(prose(Random(1), 20, ALPHABETS["north"])) + " fég cdé" * 500_000
-    rows = [(None, "abba abad"), (1, None), (2, ""), (3, "12 + ½ 😀"), (4, "géf féé"), (4, "géf féé"), (5, long), (6, "日本語")]
+    rows = [(None, "abba abad"), (1, None), (2, ""), (3, "12 + ½ 😀")]
+    rows += [(4, "géf féé"), (4, "géf féé"), (5, long), (6, "日本語")]
     documents = frame(spark, DOCUMENTS, rows)
     found = tuples_of(identify_languages(documents, model), "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in found[:-1]] == ["north", "und", "und", "und", "south", "south", "south"]

@@ -8,7 +8,7 @@ import pytest
 
 from kerbflow.llm.mixing import MixRule, mix_sources, mixing_schedule, source_weights
 from kerbflow.llm.plans import schedule_mixture
-from tests.llm.corpus import DOCUMENTS, frame, rows_of, sample, tuples_of
+from tests.llm.corpus import DOCUMENTS, assert_native, frame, rows_of, sample, tuples_of
 
 SOURCES = ["web"] * 900 + ["books"] * 150 + [None] * 40 + ["rare"] * 10
 CORPUS = [(n, "word " * Random(n).randint(1, 20), None, source) for n, source in enumerate(SOURCES)]
@@ -47,7 +47,8 @@ def test_draws_meet_the_quotas_evenly_whatever_the_partitioning(spark):
         assert {times[n] for n, *_, own in CORPUS if own == source} <= {epochs, epochs + 1}
 
     def order(epoch):
-        return [d["doc_id"] for d in sorted(draws, key=lambda d: d["position"]) if (d["source"], d["epoch"]) == ("books", epoch)]
+        books = [draw for draw in draws if (draw["source"], draw["epoch"]) == ("books", epoch)]
+        return [draw["doc_id"] for draw in sorted(books, key=lambda draw: draw["position"])]
 
     assert order(0)[:100] != order(1)[:100]
     documents = frame(spark, DOCUMENTS, CORPUS[::-1], partitions=7)
@@ -58,10 +59,11 @@ def test_draws_meet_the_quotas_evenly_whatever_the_partitioning(spark):
 
 
 def test_odd_documents(spark):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, "two copies"), (4, "two copies"), (5, "long " * 500_000)]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), *[(4, "two copies")] * 2, (5, "long " * 500_000)]
     documents = frame(spark, DOCUMENTS, rows)
     assert tuples_of(mixing_schedule(documents), "doc_id", "n_tokens") == [(None, 2), (4, 2), (4, 2), (5, 500_000)]
-    assert tuples_of(mix_sources(documents, MixRule(tokens="doc_id", budget=2)), "doc_id") == sorted([row[:1] for row in rows[1:]] * 2)
+    doubled = mix_sources(documents, MixRule(tokens="doc_id", budget=2))
+    assert tuples_of(doubled, "doc_id") == sorted([row[:1] for row in rows[1:]] * 2)
     assert mix_sources(frame(spark, DOCUMENTS, [])).count() == 0
     with pytest.raises(ValueError):
         MixRule(budget=5, most_epochs=4)
@@ -70,4 +72,4 @@ def test_odd_documents(spark):
 def test_an_even_sample_is_drawn_once_without_python(spark, sample_dir):
     schedule = schedule_mixture(spark, sample_dir)
     assert tuples_of(schedule, "doc_id") == sorted((row["doc_id"],) for row in sample(sample_dir, "documents"))
-    assert not any(word in schedule._jdf.queryExecution().toString() for word in ("Python", "Arrow", "RDD", "SinglePartition"))
+    assert_native(schedule)

@@ -17,7 +17,8 @@ from kerbflow.llm.plans import locate_personal_data, read_table
 from kerbflow.llm.span_examples import labelled_examples
 from tests.llm.corpus import DOCUMENTS, frame, prose, rows_of, sample, tuples_of
 
-PIECES = [*"@.-+_ (%é\n:a0", "255", "256", "1.2.", "4111 1111 ", "1111 1111", "x@y.z", " at ", " dot ", "[at]", "(dot)", "555"]
+PIECES = [*"@.-+_ (%é\n:a0", "255", "256", "555", "1.2.", "4111 1111 ", "1111 1111"]
+PIECES += ["x@y.z", " at ", " dot ", "[at]", "(dot)"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def plainly(text):
         return [int(character) for character in found if character in "0123456789"]
 
     def is_card(found):
-        total = sum(d if place % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for place, d in enumerate(digits(found)[::-1]))
+        total = sum(digit + place % 2 * (digit - 9 * (digit > 4)) for place, digit in enumerate(digits(found)[::-1]))
         return 13 <= len(digits(found)) <= 19 and total % 10 == 0
 
     rules = [
@@ -41,7 +42,8 @@ def plainly(text):
         (r"[0-9]([\x20-]?[0-9])+", is_card),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, (rule, passes) in enumerate(rules) for m in re.finditer(rule, text) if passes(m[0])]
+    matches = ((kind, match) for kind, (pattern, _) in enumerate(rules) for match in re.finditer(pattern, text))
+    return [(kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])]
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -68,7 +70,8 @@ def test_base_spans_are_those_of_the_plain_patterns_and_the_trigger_misses_nothi
 )
 def test_disguised_and_local_forms_are_added(model, kind, before, value):
     text = f"é😀 some words {before}{value}, and more"
-    assert [(found, text[start:end], is_base) for found, start, end, _, is_base in model.find(text)] == [(kind, value, False)]
+    ((found, start, end, _, is_base),) = model.find(text)
+    assert (found, text[start:end], is_base) == (kind, value, False)
 
 
 def test_look_alikes_are_left_alone(model):
@@ -95,7 +98,8 @@ def test_boosting_learns_an_interaction_and_its_noise():
     rows = random.integers(0, 32, (9000, 4))
     chances = np.where((rows[:, 0] > 9) ^ (rows[:, 2] > 20), 0.9, 0.2)
     labels = random.random(9000) < chances
-    trees = BoostedTrees.fit(rows[:4000], labels[:4000], trees=15, depth=2).calibrated(rows[4000:7000], labels[4000:7000])
+    trees = BoostedTrees.fit(rows[:4000], labels[:4000], trees=15, depth=2)
+    trees = trees.calibrated(rows[4000:7000], labels[4000:7000])
     assert np.abs(trees.probabilities(rows[7000:]) - chances[7000:]).mean() < 0.04
 
 
@@ -104,7 +108,8 @@ def test_odd_documents_are_redacted(spark, model):
     texts = [None, "", "😀 a@b.example", "😀 a@b.example", "+4222222222222 or (415) 555-0132", filler + "192.0.2.1"]
     masked = ["", "", "😀 <EMAIL>", "😀 <EMAIL>", "<PHONE> or <PHONE>", filler + "<IP>"]
     ids = [None, 1, 2, 2, 3, 4]
-    assert tuples_of(redact(frame(spark, DOCUMENTS, zip(ids, texts)), model), "doc_id", "text") == list(zip(ids, masked))
+    redacted = redact(frame(spark, DOCUMENTS, zip(ids, texts)), model)
+    assert tuples_of(redacted, "doc_id", "text") == list(zip(ids, masked))
     nothing = frame(spark, DOCUMENTS, [])
     assert find_personal_data(nothing, train_span_model(nothing, examples=600)).count() == 0
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.plans import shard_documents
 from kerbflow.llm.sharding import assign_shards, ring_nodes
-from tests.llm.corpus import DOCUMENTS, frame, rows_of, sample, tuples_of
+from tests.llm.corpus import DOCUMENTS, assert_native, frame, rows_of, sample, tuples_of
 
 DISTINCT = [(n, f"text {n}") for n in range(3001)]
 
@@ -17,7 +17,8 @@ def placed(spark, rows, shards, partitions=3, **ring):
     assigned = assign_shards(frame(spark, DOCUMENTS, rows, partitions), "text", "doc_id", shards, **ring)
     found = tuples_of(assigned, "doc_id", "shard", "slot")
     loads = Counter(shard for _, shard, _ in found)
-    assert sorted(row[1:] for row in found) == [(shard, slot) for shard in sorted(loads) for slot in range(loads[shard])]
+    gapless = [(shard, slot) for shard in sorted(loads) for slot in range(loads[shard])]
+    assert sorted(row[1:] for row in found) == gapless
     return found, [loads[shard] for shard in range(shards)]
 
 
@@ -63,6 +64,7 @@ def test_odd_rows(spark):
 def test_the_sample_is_balanced_without_python(spark, sample_dir):
     sharded = shard_documents(spark, sample_dir)
     encoded = sorted((row["doc_id"], row["text"].encode()) for row in sample(sample_dir, "documents"))
-    assert tuples_of(sharded, "doc_id", "size", "text_crc32") == [(n, len(text) + 1, zlib.crc32(text)) for n, text in encoded]
+    measured = [(n, len(text) + 1, zlib.crc32(text)) for n, text in encoded]
+    assert tuples_of(sharded, "doc_id", "size", "text_crc32") == measured
     assert Counter(row["shard"] for row in rows_of(sharded)) == dict.fromkeys(range(8), len(encoded) // 8)
-    assert not any(word in sharded._jdf.queryExecution().toString() for word in ("Python", "Arrow", "RDD", "SinglePartition"))
+    assert_native(sharded)

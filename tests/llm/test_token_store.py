@@ -49,7 +49,8 @@ def per_text(encoder, texts):
 def test_blocks_of_every_width_come_back(percentile, count):
     random = np.random.default_rng(count)
     shifts = np.where(random.random(count) < 0.05, 0, np.arange(count) // 256)
-    for values in ((random.integers(0, 2**32, count) >> shifts).astype(np.uint32), np.full(count, 2**32 - 1, np.uint32)):
+    varied = (random.integers(0, 2**32, count) >> shifts).astype(np.uint32)
+    for values in (varied, np.full(count, 2**32 - 1, np.uint32)):
         data, sizes = encode_blocks(values, percentile)
         np.testing.assert_array_equal(decode_blocks(data, offsets_of(sizes)[:-1])[:count], values)
 
@@ -87,13 +88,15 @@ def test_forgetting_pieces_changes_no_id(encoder, library_ids, sample_dir, monke
 
 def test_other_kinds_of_tokenizer_get_whole_texts(tokenizer_file):
     definition, text = tokenizer_file.with_name("word_bpe_49k.json").read_text(), "Two  Words, it's\n1.5"
-    assert per_text(TextEncoder(definition), [text]) == [Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids]
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert per_text(TextEncoder(definition), [text]) == [expected]
 
 
 def test_odd_documents(spark, tmp_path, tokenizer_file, library_ids):
     line, lines = "A long text goes on.\n", 220_000
     rows = [(None, "no id"), (-3, None), (1, ""), (2, "twice"), (2, "twice"), *((n, f"text {n}") for n in range(4, 40))]
-    write_tokens(frame(spark, DOCUMENTS, [(3, line * lines), *rows[::-1]]), str(tmp_path), str(tokenizer_file), 2, tokens_per_file=9)
+    documents = frame(spark, DOCUMENTS, [(3, line * lines), *rows[::-1]])
+    write_tokens(documents, str(tmp_path), str(tokenizer_file), 2, tokens_per_file=9)
     (tmp_path / "part-000000-0000-lost.pfor").write_bytes(b"left by a lost task")
 
     expected = [(doc_id, [*library_ids(text), 2]) for doc_id, text in rows]

@@ -1,6 +1,7 @@
 """Top-k search against brute force."""
 
 import math
+from operator import mul
 from random import Random
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ VECTORS = pa.schema({"vec_id": pa.int64(), "vector": pa.list_(pa.int64())})
 def brute_force(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1)]
     return sorted(found)
 
@@ -30,7 +31,8 @@ def test_ties_copies_and_negative_scores(spark, largest, lists):
     random = Random(largest)
     vectors = [[random.randint(-largest, largest) for _ in range(7)] for _ in range(200)]
     rows = list(enumerate(vectors + [vectors[0]] * 100 + [[0] * 7] * 10, start=-20))
-    assert search(spark, rows[::7], rows, 5, lists=lists, block_rows=50, group_rows=16) == brute_force(rows[::7], rows, 5)
+    found = search(spark, rows[::7], rows, 5, lists=lists, block_rows=50, group_rows=16)
+    assert found == brute_force(rows[::7], rows, 5)
 
 
 def test_a_winner_that_leads_no_list_is_found(spark):
@@ -51,7 +53,8 @@ def test_odd_vectors_and_fewer_candidates_than_k(spark):
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     embeddings = [[0.5, -0.001, 1 / 64], [1.0, math.nan], [-math.inf], [None, 1.0], None, []]
     rows = frame(spark, pa.schema({"n": pa.int64(), "embedding": pa.list_(pa.float32())}), enumerate(embeddings))
-    assert [vector for _, vector in tuples_of(rows.select("n", quantise("embedding", 64)))] == [[32, -1, 1], *[None] * 4, []]
+    vectors = [vector for _, vector in tuples_of(rows.select("n", quantise("embedding", 64)))]
+    assert vectors == [[32, -1, 1], None, None, None, None, []]
 
 
 def test_the_sample_matches_sql(spark, sample_dir):

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from kerbflow.llm.plans import ARCHIVE_PAGES_SQL, archive_pages
 from kerbflow.llm.web_archives import list_packages, read_index, read_records, write_packages
-from kerbflow.llm.zip_directory import read_directory, stream_member
+from kerbflow.llm.zip_directory import DEFLATED, STORED, read_directory, stream_member
 from tests.llm.corpus import PAGES, assert_matches_sql, frame, in_order, tuples_of
 
 
@@ -33,7 +33,7 @@ def contents(data):
 def test_members_are_found_through_either_directory(monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
-    members = [("é/a", b"stored" * 9, zipfile.ZIP_STORED), ("empty", b"", 0), ("b", b"deflated" * 999, zipfile.ZIP_DEFLATED)]
+    members = [("é/a", b"stored" * 9, STORED), ("empty", b"", STORED), ("b", b"deflated" * 999, DEFLATED)]
     data = zipped(members, comment=b"PK\x05\x06 looks like an end record but is a comment")
     assert (b"PK\x06\x06" in data) == zip64
     assert contents(data) == members
@@ -47,7 +47,8 @@ def test_more_members_than_the_short_directory_can_count():
 def test_damage_is_reported():
     # The damage is made up for the test.
     data = zipped([("a", b"content", zipfile.ZIP_STORED)])
-    for damaged in (b"", data[:-5], data[10:], data.replace(b"content", b"CONTENT"), data.replace(b"PK\x01\x02", b"????")):
+    overwritten = [data.replace(b"content", b"CONTENT"), data.replace(b"PK\x01\x02", b"????")]
+    for damaged in (b"", data[:-5], data[10:], *overwritten):
         with pytest.raises(ValueError):
             contents(damaged)
 
