@@ -16,6 +16,8 @@ _ARTICLE_BONUS, _HINT_BONUS = 4.0, 1.5
 # For containers that hold the first prose after the headline: if the title confirms that, and if not.
 _HEADLINE_BONUS, _UNCONFIRMED_BONUS = 4.0, 1.8
 _BLOCKS_TO_LEAD = 3
+# The share of a page's prose that makes a marked box a wrapper; and the share if next to nothing else is left.
+_WRAPPER_SHARE, _LENIENT_WRAPPER_SHARE, _LEAST_PROSE = 0.9, 0.3, 150
 _LINK_LISTS = frozenset("div section ul ol".split())
 _MOST_LINKED = 0.75
 
@@ -30,15 +32,21 @@ class _Content:
     weight: float = 0.0
     has_headline: bool = False
     has_article: bool = False
+    has_hint: bool = False
     is_boilerplate: bool = False
 
-    def add_block(self, block: Block) -> None:
+    @classmethod
+    def named_by(cls, box: Box) -> _Content:
+        has_hint = box.traits.hints_content and not box.traits.mark
+        return cls(has_article=box.traits.is_article or box.tag == "main", has_hint=has_hint)
+
+    def add_block(self, block: Block, title: str) -> None:
         plain = len(block.text) - block.linked
         self.chars += len(block.text)
         self.linked += block.linked
         self.prose += plain * (block.box.tag not in HEADINGS)
         self.weight += plain * plain / max(len(block.text), _SHORT_BLOCK)
-        self.has_headline |= block.box.tag == "h1"
+        self.has_headline |= block.box.tag == "h1" or _is_titled(block, title)
 
     def add_child(self, child: _Content, share: float) -> None:
         self.chars += child.chars
@@ -47,6 +55,7 @@ class _Content:
         self.weight += child.weight * share
         self.has_headline |= child.has_headline
         self.has_article |= child.has_article
+        self.has_hint |= child.has_hint
 
 
 class ScoredPage:
@@ -57,16 +66,9 @@ class ScoredPage:
 
     def __init__(self, page: Page, furniture: Collection[int] = ()) -> None:
         self._page, self._furniture = page, furniture
-        self._content = {box: _Content(has_article=box.traits.is_article or box.tag == "main") for box in page.boxes}
-        for block in page.blocks:
-            self._content[block.box].add_block(block)
-        all_prose = sum(content.prose for content in self._content.values())
-        for box in reversed(page.boxes[1:]):
-            content = self._content[box]
-            content.is_boilerplate = _is_boilerplate(box, content, all_prose)
-            if not content.is_boilerplate:
-                share = 0 if box.path in furniture else _CHILD_SHARE if box.tag in CONTAINERS else 1
-                self._content[box.parent].add_child(content, share)
+        self._content = self._measure(_WRAPPER_SHARE)
+        if self._content[page.boxes[0]].prose < _LEAST_PROSE and not self._content[page.boxes[0]].has_headline:
+            self._content = self._measure(_LENIENT_WRAPPER_SHARE)
         self._live = self._boxes_below(page.boxes[:1])
         self._containers = [box for box in self._live if box.tag in CONTAINERS]
         self._headline, self._lead, self._is_confirmed = self._find_headline()
@@ -82,7 +84,8 @@ class ScoredPage:
         texts: dict[int, int | None] = {}
         for box in self._live:
             content = self._content[box]
-            if content.has_headline or content.has_article or not box.parent:
+            is_the_article = box is best and box.first <= self._lead < box.end
+            if content.has_headline or content.has_article or is_the_article or not box.parent:
                 texts.setdefault(box.path, None)
             elif box.tag in ("div", "section") or (box.traits.step != box.tag and box.tag not in HEADINGS):
                 texts[box.path] = (texts.get(box.path) or 0) + totals[box.end] - totals[box.first] or None
@@ -110,6 +113,19 @@ class ScoredPage:
         steps = [box.traits.step for box in _lineage(chosen)]
         return "\n".join(block.text for block in blocks), " > ".join(reversed(steps))
 
+    def _measure(self, wrapper_share: float) -> dict[Box, _Content]:
+        contents = {box: _Content.named_by(box) for box in self._page.boxes}
+        for block in self._page.blocks:
+            contents[block.box].add_block(block, self._page.title)
+        all_prose = max(1, sum(content.prose for content in contents.values()))
+        for box in reversed(self._page.boxes[1:]):
+            content = contents[box]
+            content.is_boilerplate = _is_boilerplate(box, content, content.prose / all_prose, wrapper_share)
+            if not content.is_boilerplate:
+                share = 0 if box.path in self._furniture else _CHILD_SHARE if box.tag in CONTAINERS else 1
+                contents[box.parent].add_child(content, share)
+        return contents
+
     def _score(self, box: Box) -> float:
         content = self._content[box]
         bonus = _ARTICLE_BONUS if box.traits.is_article else _HINT_BONUS if box.traits.hints_content else 1
@@ -147,7 +163,7 @@ class ScoredPage:
         for place, (text, box, _) in enumerate(blocks):
             if box.tag not in HEADINGS:
                 continue
-            is_confirmed = 3 * len(text) > len(title) and text in title
+            is_confirmed = _is_titled(blocks[place], title)
             following = enumerate(blocks[place + 1 : place + 1 + _BLOCKS_TO_LEAD], start=place + 1)
             following = takewhile(lambda entry: entry[1].box.tag != "h1", following)
             lead = next((at for at, block in following if block.box in self._live and _is_prose(block)), None)
@@ -156,6 +172,11 @@ class ScoredPage:
         return min(options)[1:] if options else (-1, -1, False)
 
 
+def _is_titled(block: Block, title: str) -> bool:
+    """Whether a block is a heading that makes up much of the page's title."""
+    return block.box.tag in HEADINGS and 3 * len(block.text) > len(title) and block.text in title
+
+
 def _is_prose(block: Block) -> bool:
     """Whether a block reads like a paragraph, and not like a heading, a link or a byline."""
     plain = len(block.text) - block.linked
@@ -168,17 +189,19 @@ def _lineage(box: Box | None) -> Iterator[Box]:
         box = box.parent
 
 
-def _is_boilerplate(box: Box, content: _Content, all_prose: int) -> bool:
-    """A marked box is boilerplate unless it wraps the article, as a form around a whole page does."""
+def _is_boilerplate(box: Box, content: _Content, prose_share: float, wrapper_share: float) -> bool:
+    """A list of links is boilerplate. So is a marked box, unless it wraps the article, like a form around a page."""
     if not box.traits.mark:
         is_link_list = box.tag in _LINK_LISTS and content.linked > _MOST_LINKED * content.chars
         return is_link_list and not (content.has_headline or content.has_article)
-    if box.traits.mark == HEADER:
-        return not (content.has_headline and content.has_article)
-    if content.has_headline and (content.has_article or content.prose > all_prose / 5):
+    if content.has_headline and content.has_article:
         return False
-    if box.traits.is_article and box.traits.hints_content and content.prose > all_prose / 2:
+    if box.traits.mark == HEADER:
+        return True
+    if (content.has_headline and prose_share > 0.2) or (box.traits.is_article and prose_share > wrapper_share):
         return False
-    names_content = content.has_article or box.tag == "form" or box.traits.hints_content
-    holds_nearly_all = content.prose > 0.9 * all_prose and box.end - box.first > 1
-    return box.traits.mark == COMMENTS or not (names_content and holds_nearly_all)
+    if box.traits.mark == COMMENTS or box.end - box.first < 2:
+        return True
+    if content.has_article or content.has_hint:
+        return prose_share <= wrapper_share
+    return prose_share <= _WRAPPER_SHARE or not (box.tag == "form" or box.traits.hints_content)

@@ -80,12 +80,14 @@ def test_hosts_agree_on_their_articles_in_every_layout(spark):
         ("<article><p>1 < 2, <a href=/x>a link</a>.<ul><li>one<li>two</ul></article>", "1 < 2, a link.\none\ntwo"),
         ("<article><h2 id=comments>Comments</h2><p>kept<button>no</button><p hidden>no</article>", "Comments\nkept"),
         ("<nav><p>only a menu of some length here</p></nav><div class=cookie-notice>and a notice</div>", ""),
+        ("<div class=sidebar-left><div class=content><p>first<p>second</div><p class=promo>and more", "first\nsecond"),
+        ("<title>Big news</title><form><div><h2>Big news</h2><p>body text</div></form>", "Big news\nbody text"),
         ("</div></p>plain text</span>", "plain text"),
         ('<p>cut off<a href="', "cut off"),
         ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_would(markup, text):
     assert alone(markup) == text
