@@ -29,6 +29,8 @@ from kerbflow.workspace import materialize, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+# Where token files go. Without this setting, they go to a fresh folder under ``spark.checkpoint.dir``.
+TOKEN_FOLDER_SETTING = "spark.kerbflow.tokenFolder"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,7 +50,7 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
 def store_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a new token store, read it back, and give each document's place, length and checksum in it."""
     spark = documents.sparkSession
-    folder = scratch_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or scratch_folder(spark, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(documents, folder, tokenizer_file, END_OF_DOCUMENT)
     stored = read_tokens(spark, folder, as_bytes=True)

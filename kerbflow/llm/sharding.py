@@ -65,6 +65,12 @@ def assign_shards(
     return placed.where("rank >= first AND rank < end").select(completed.alias("row")).select("row.*")
 
 
+def write_shards(assigned: DataFrame, folder: str) -> None:
+    """Write the result of ``assign_shards`` as a new Parquet dataset: a folder per shard, its files in slot order."""
+    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def ring_nodes(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     """The point and shard of every node, clockwise. A shard's points do not depend on the other shards."""
 

@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from kerbflow.llm.plans import TOKEN_FOLDER_SETTING
+from kerbflow.llm.token_store import read_tokens
 from kerbflow.workspace import materialize
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, prose, tuples_of
+from tests.rows import setting
 
 ITEM = " ".join(prose(Random(-1_000), 30))
 CLEAN = [(n, " ".join(prose(Random(n), 80)), "xx", "small" if n % 10 == 0 else "large") for n in range(100)]
@@ -43,7 +46,9 @@ def kept(monkeypatch):
 
 
 def test_each_stage_takes_effect(spark, tmp_path, kept):
-    encoded = corpus_pipeline.run(spark, tables(tmp_path, CLEAN + UNREADABLE + COPIES + LEAKED))
+    with setting(spark, TOKEN_FOLDER_SETTING, tmp_path / "tokens"):
+        encoded = corpus_pipeline.run(spark, tables(tmp_path, CLEAN + UNREADABLE + COPIES + LEAKED))
+    assert read_tokens(spark, str(tmp_path / "tokens")).count() == 100
     columns, (readable, distinct, clean, mixed, written) = zip(*kept)
     assert columns[:4] == ([*DOCUMENTS.names, "key"],) * 4
     assert (readable, distinct, clean) == ([0, *range(100), 103, 104, 105], [*range(100), 105], [*range(100)])

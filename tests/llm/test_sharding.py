@@ -4,10 +4,11 @@ import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from kerbflow.llm.plans import shard_documents
-from kerbflow.llm.sharding import assign_shards, ring_nodes
+from kerbflow.llm.sharding import assign_shards, ring_nodes, write_shards
 from tests.llm.corpus import DOCUMENTS, assert_native, frame, rows_of, sample, tuples_of
 
 DISTINCT = [(n, f"text {n}") for n in range(3001)]
@@ -61,6 +62,13 @@ def test_odd_rows(spark):
     assert (again.columns, tuples_of(again, "shard", "slot")) == (stale.columns, [(0, slot) for slot in range(6)])
 
 
+def test_shards_are_written_in_slot_order(spark, tmp_path):
+    write_shards(assign_shards(frame(spark, DOCUMENTS, DISTINCT[:90]), "text", "doc_id", 3), str(tmp_path / "shards"))
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(30))
+
+
 def test_the_sample_is_balanced_without_python(spark, sample_dir):
     sharded = shard_documents(spark, sample_dir)
     encoded = sorted((row["doc_id"], row["text"].encode()) for row in sample(sample_dir, "documents"))
