@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import time_slot
 
 _SLOT_S = 600
-_MOST_RANGES = 32
+_MOST_SLOTS, _MOST_RANGES = 10_000, 32
 _MOST_NAMED_KEYS = 200
 
 
 def around_times_of(batch: DataFrame, time: str = "event_time") -> Column:
-    """A condition on ``time`` that all rows of the batch meet: a few ranges, parted at the widest gaps."""
-    slots = sorted(slot for (slot,) in batch.select(time_slot(time, _SLOT_S)).distinct().collect())
+    """A condition on ``time`` that all rows of the batch meet: a few ranges, parted at the widest gaps.
+
+    A batch that is scattered over months gains nothing by ranges, and gets a condition that is always true.
+    """
+    distinct = batch.select(time_slot(time, _SLOT_S)).distinct()
+    slots = sorted(slot for (slot,) in distinct.limit(_MOST_SLOTS + 1).collect())
+    if len(slots) > _MOST_SLOTS:
+        return F.lit(True)
     within = (
         (F.col(time) >= F.timestamp_seconds(F.lit(first * _SLOT_S)))
         & (F.col(time) < F.timestamp_seconds(F.lit((last + 1) * _SLOT_S)))

@@ -122,6 +122,20 @@ def test_validation_puts_each_whole_record_in_one_output(spark, lake, tmp_path):
     assert bag(quarantine.read(GPS)) == bag(frame(spark, GPS.name, [faulty]))
 
 
+def test_validation_accepts_each_limit_and_refuses_what_lies_just_beyond(spark, lake, tmp_path):
+    limits = {"temperature": (-5, 34), "precipitation": (0, 25), "wind_speed": (0, 100)}
+    limits |= {"humidity": (0, 100), "air_quality_index": (0, 500)}
+    rows = [{"id": "at", "weather_condition": "Storm"}, {"id": "beyond", "weather_condition": "storm"}]
+    for name, (low, high) in limits.items():
+        rows += [{"id": "at", name: low}, {"id": "at", name: high}]
+        rows += [{"id": "beyond", name: low - 0.01}, {"id": "beyond", name: high + 0.01}]
+    data_dir = write_tables(tmp_path, weather_data=[row | {"device_id": "a", "event_time": at(0)} for row in rows])
+    findings = separate_invalid(landed_lake(spark, data_dir), lake, Lake(spark, str(tmp_path / "aside")), [WEATHER])
+    expected = {("beyond", name, "out_of_range"): 2 for name in limits}
+    expected["beyond", "weather_condition", "unknown_label"] = 1
+    assert bag(findings.select("id", "column_name", "problem")) == expected
+
+
 def test_a_bulk_load_writes_the_landed_schema_and_overwrites_nothing(spark, lake):
     ticks = frame(spark, "device_ticks", [{"tick_id": 7, "latitude": 26.5, "longitude": 73.1}] * 2)
     load_tick_log(ticks, lake, [VEHICLE])
