@@ -21,7 +21,7 @@ from kerbflow.operators.sequences import number_block, running_totals
 from kerbflow.sources.files import Folder
 
 _FILES = "name string, part int, number int, n_documents long, n_tokens long"
-_TOKENS_PER_READ = 1 << 20
+_TOKENS_PER_READ = 1 << 19
 
 
 def write_tokens(
@@ -46,7 +46,7 @@ def write_tokens(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = None
-        for part in slices(batches, 4 * MEGABYTE):
+        for part in slices(batches, 2 * MEGABYTE):
             encoder = encoder or TextEncoder(definition)
             ids, offsets = encoder.encode(part["text"])
             yield part["doc_id"], np.insert(ids, offsets[1:], end_id), offsets[1:] + np.arange(1, len(offsets))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable
 from itertools import chain
 
@@ -28,6 +29,8 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
 
 
 _ASCII_LETTER = _byte_set(byte for byte in range(128) if chr(byte).isalpha())
+# The last bytes of the letters that begin with 0xC3 in UTF-8.
+_ACCENTED_LETTER = _byte_set(byte for byte in range(0x80, 0xC0) if chr(byte + 0x40).isalpha())
 # The next-to-last bytes of the white space characters beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = _byte_set([0x80, 0x81, 0x9A, 0xC2])
 
@@ -44,6 +47,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _cuts_at_words(self._tokenizer)
+        in_markers = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._stops = _byte_set(ord(sign) for sign in string.punctuation if sign not in in_markers).tobytes()
         self._pieces = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -52,7 +57,7 @@ class TextEncoder:
         if not self._cuts_at_words:
             return _in_calls(self._encode_texts, texts)
         data, offsets = flat_bytes(texts)
-        cuts = _word_ends(data, offsets)
+        cuts = _word_ends(data, offsets, self._stops)
         numbers = self._learn(binary_array(data, cuts))
         starts = self._offsets[numbers]
         lengths = self._offsets[numbers + 1] - starts
@@ -68,15 +73,21 @@ class TextEncoder:
             kept = min(_REMEMBERED_PIECES // 2, np.searchsorted(self._offsets, 8 * _REMEMBERED_PIECES) - 1)
             self._pieces, self._offsets = self._pieces[:kept], self._offsets[: kept + 1]
             self._ids = self._ids[: self._offsets[-1]]
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids, offsets = _in_calls(self._encode_pieces, numbered.dictionary[known:].cast(pa.string()))
+        numbered = pieces.dictionary_encode()
+        met_again = pc.index_in(self._pieces, numbered.dictionary)
+        numbers = np.full(len(numbered.dictionary), -1)
+        numbers[met_again.drop_null()] = np.flatnonzero(met_again.is_valid())
+        new = numbered.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._pieces) + np.arange(len(new))
+
+        ids, offsets = _in_calls(self._encode_pieces, new.cast(pa.string()))
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._pieces, self._ids = numbered.dictionary, np.concatenate([self._ids, ids])
-        return numbered.indices[known:].to_numpy()
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, ids])
+        return numbers[numbered.indices]
 
     def _encode_texts(self, texts: pa.Array) -> list[list[int]]:
-        return [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        # The batch call would start a thread for every core of the machine, in every task.
+        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
 
     def _encode_pieces(self, pieces: pa.Array) -> list[list[int]]:
         """Plain words go straight to the tokenizer's model, at a fifth of the cost of its whole pipeline."""
@@ -103,20 +114,21 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
         return False
     added = tokenizer.get_added_tokens_decoder().values()
     looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
-    stay_whole = all(re.fullmatch(r"<[^\s.,]+>", token.content) for token in added)
+    stay_whole = all(re.fullmatch(r"<\S+>", token.content) for token in added)
     return splitter.use_regex and stay_whole and not looks_around
 
 
-def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_ends(data: np.ndarray, offsets: np.ndarray, is_stop: bytes) -> np.ndarray:
     """Ascending places where no token can continue, the ``offsets`` of the texts among them.
 
-    They lie before a space or line feed that follows no white space, and between a letter and a stop or comma.
+    They lie before a space or line feed that follows no white space, and between a Latin letter and a stop.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[spaces - 1]
     is_cut[spaces] = (before > ord(" ")) & ((before < 0x80) | ~_IN_WIDE_SPACE[data[spaces - 2]])
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    is_cut[stops] = _ASCII_LETTER[data[stops - 1]]
+    stops = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(is_stop), bool)) + 2
+    before = data[stops - 1]
+    is_cut[stops] = _ASCII_LETTER[before] | ((data[stops - 2] == 0xC3) & _ACCENTED_LETTER[before])
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

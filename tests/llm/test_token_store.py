@@ -20,7 +20,7 @@ from kerbflow.llm.token_store import read_tokens, token_files, write_tokens
 from kerbflow.llm.tokenizing import TextEncoder
 from tests.llm.corpus import DOCUMENTS, frame, sample, tuples_of
 
-PIECES = [*" \n\t\r.,'!1éЖ語😀\0\x1c\x85\xa0 \u3000", "  ", "the", "'s", "'ll", "Word", "<|endoftext|>", "…"]
+PIECES = [*" \n\t\r.,'!#|1é×Ж語😀\0\x1c\x85\xa0 \u3000", "  ", "the", "'s", "'ll", "Word", "<|endoftext|>", "…"]
 
 
 @pytest.fixture(scope="module")
