@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -75,12 +75,11 @@ def top_inner_products(
 
     floors = tiles.floors(known, k, group_rows)
     entries = materialize(tiles.from_lists(partial(_entries_above, lists=lists), floors))
-    complete = tiles.scores(entries, partial(_sum_complete, k=k, lists=lists), with_vectors=False)
+    complete = tiles.scores(entries, partial(_sum_complete, k=k, lists=lists), [floors], with_vectors=False)
     known = materialize(_best(known.drop("rank").union(complete).distinct(), k))
 
     raised = tiles.floors(known, k, group_rows).withColumnRenamed("floors", "raised_floors")
-    bounded = entries.join(floors, "group").join(raised, "group")
-    resolved = tiles.scores(bounded, partial(_resolve_rest, k=k, lists=lists))
+    resolved = tiles.scores(entries, partial(_resolve_rest, k=k, lists=lists), [floors, raised])
     return _best(known.drop("rank").union(resolved).distinct(), k)
 
 
@@ -93,7 +92,7 @@ class _Tiles:
     n_groups: int
 
     def from_lists(self, choose: Callable[..., np.ndarray], floors: DataFrame | None = None) -> DataFrame:
-        """For each tile, the ``reports`` of its lists: the cells that ``choose`` picks, with their partial scores."""
+        """For each list of each tile a ``report``: the cells that ``choose`` picks, with their partial scores."""
         lists = spread_by(self.blocks.select("block", F.posexplode("slices").alias("list", "slice")), "block", "list")
         every_group = F.explode(F.sequence(F.lit(0), F.lit(self.n_groups - 1)))
         lists = lists.withColumn("group", every_group).join(self.groups, "group")
@@ -107,14 +106,20 @@ class _Tiles:
                 cells = choose(partials, *bounds)
                 yield block, group, _dump(np.stack([cells, partials.ravel()[cells].astype(np.int64)]))
 
-        reports = map_rows(lists.selectExpr(*columns), report, "block int, group int, report binary")
-        return reports.groupBy("block", "group").agg(F.collect_list("report").alias("reports"))
+        return map_rows(lists.selectExpr(*columns), report, "block int, group int, report binary")
 
     def scores(
-        self, reports: DataFrame, score: Callable[[dict], pa.RecordBatch], with_vectors: bool = True
+        self,
+        reports: DataFrame,
+        score: Callable[[dict], pa.RecordBatch],
+        floors: Sequence[DataFrame] = (),
+        with_vectors: bool = True,
     ) -> DataFrame:
-        """The full scores that ``score`` derives from each tile's reports."""
-        tiles = spread_by(reports, "block").join(self.blocks, "block").join(self.groups, "group")
+        """The full scores that ``score`` derives from each tile's reports and its group's ``floors``."""
+        tiles = spread_by(reports, "block").groupBy("block", "group").agg(F.collect_list("report").alias("reports"))
+        tiles = tiles.join(self.blocks, "block")
+        for per_group in (self.groups, *floors):
+            tiles = tiles.join(per_group, "group")
 
         def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (score(row.to_pylist()[0]) for row in slices(batches, most_bytes=0))
@@ -211,7 +216,7 @@ def _resolve_heads(tile: dict, k: int) -> pa.RecordBatch:
 
 def _sum_complete(tile: dict, k: int, lists: int) -> pa.RecordBatch:
     cells, sums, reported = _merge(tile)
-    return _best_of_tile(tile, cells[reported == lists], sums[reported == lists], k)
+    return _best_of_tile(tile, cells[reported == lists], sums[reported == lists], k, tile["floors"])
 
 
 def _resolve_rest(tile: dict, k: int, lists: int) -> pa.RecordBatch:
@@ -219,7 +224,7 @@ def _resolve_rest(tile: dict, k: int, lists: int) -> pa.RecordBatch:
     rows = cells // len(_load(tile["ids"]))
     at_most = sums + (lists - reported) * (_per_query(tile["query_ids"], tile["floors"], lists)[rows] - 1)
     cells = cells[(reported < lists) & (at_most >= _per_query(tile["query_ids"], tile["raised_floors"])[rows])]
-    return _best_of_tile(tile, cells, _look_up(tile, cells), k)
+    return _best_of_tile(tile, cells, _look_up(tile, cells), k, tile["raised_floors"])
 
 
 def _look_up(tile: dict, cells: np.ndarray) -> np.ndarray:
@@ -232,9 +237,14 @@ def _look_up(tile: dict, cells: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _best_of_tile(tile: dict, cells: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
-    """Each query's ``k`` best of some ascending cells, itself left out."""
+def _best_of_tile(
+    tile: dict, cells: np.ndarray, scores: np.ndarray, k: int, floors: list[list[int]] | None = None
+) -> pa.RecordBatch:
+    """Each query's ``k`` best of some ascending cells, without itself and without those below its floor."""
     ids = _load(tile["ids"])
+    if floors:
+        reaching = scores >= _per_query(tile["query_ids"], floors)[cells // len(ids)]
+        cells, scores = cells[reaching], scores[reaching]
     rows, columns = np.divmod(cells, len(ids))
     query_ids, vec_ids = _load(tile["query_ids"])[rows], ids[columns]
     order = np.lexsort((-scores, rows))
