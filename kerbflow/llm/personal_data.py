@@ -64,7 +64,8 @@ def train_span_model(
     of the examples is held out, to calibrate the probabilities and find the thresholds that reach ``precision``.
     """
     middle = F.substring("text", (F.length("text") / 2).cast("int"), _SURROUNDING_CHARS)
-    snippets = documents.select(readable("text")).where("text != ''").select(middle.alias("snippet"))
+    is_drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 + documents.count() // (4 * surroundings))) == 0
+    snippets = documents.where(is_drawn).select(readable("text")).select(middle.alias("snippet")).distinct()
     chosen = snippets.orderBy(F.xxhash64("snippet", F.lit(seed))).limit(surroundings)
     sample = [row.snippet for row in chosen.collect()]
 
