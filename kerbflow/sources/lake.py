@@ -86,6 +86,8 @@ class Lake:
 
 
 def _converted(records: DataFrame, stored: Feed, wanted: Feed, *more: str) -> DataFrame:
-    pairs = zip(stored.columns, wanted.fields)
-    columns = (f"CAST({name} AS {field.data_type.simpleString()}) AS {field.name}" for name, field in pairs)
+    columns = (
+        new.name if old == new else f"CAST({old.name} AS {new.data_type.simpleString()}) AS {new.name}"
+        for old, new in zip(stored.fields, wanted.fields)
+    )
     return records.selectExpr(*columns, *more)
