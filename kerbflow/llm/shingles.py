@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +14,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import MEGABYTE, flat_bytes, locate, map_batches, map_rows, opens_run, slices
+from kerbflow.llm.batches import MEGABYTE, binary_array, flat_bytes, locate, map_batches, opens_run, slices
 from kerbflow.llm.frames import KEY, shuffle_partitions
 from kerbflow.llm.hashing import span_hashes, window_hashes
-from kerbflow.operators.skew import spread_by
 
 # A tally is 48 bits of a shingle's hash, then the number of the one document of its run that has it.
 _OWNER_BITS = np.uint64(16)
 _SEVERAL_OWNERS = np.uint64(0xFFFF)
 # A slice of this size has fewer rows than there are owner numbers.
 _RUN_BYTES = 12 * MEGABYTE
-_TEXT_BYTES_PER_BUCKET = 16 * MEGABYTE
-_MESSAGE = "bucket int, origin int, run string, is_roster boolean, body binary"
+_TEXT_BYTES_PER_BUCKET = 12 * MEGABYTE
+_MESSAGE = "bucket int, origin int, run long, is_roster boolean, body binary"
+_KEY_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 _CENSUS = f"{KEY}, fingerprint binary, n_shingles long, n_private long"
 
 
@@ -67,37 +66,35 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(texts), text_bytes // _TEXT_BYTES_PER_BUCKET)
     sent = map_batches(texts, partial(_send_tallies, width=width, buckets=buckets), _MESSAGE)
-    answers = map_rows(spread_by(sent, "bucket").sortWithinPartitions("bucket"), _answer_tallies, _MESSAGE)
-    by_run = spread_by(answers, "origin").sortWithinPartitions("origin", "run", F.desc("is_roster"))
-    return map_rows(by_run.drop("bucket"), _count_private, _CENSUS)
+    answers = sent.groupBy("bucket").applyInArrow(_answer_tallies, _MESSAGE)
+    # All rosters of one task take the same way, so that a reader gets them from one attempt of that task.
+    return answers.repartition("origin").groupBy("origin", "run").applyInArrow(_count_private, _CENSUS)
 
 
 def _send_tallies(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    origin = TaskContext.get().partitionId()
-    bucket_starts = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 48) // buckets) << _OWNER_BITS
+    """For each run a roster of its rows, and a message to every bucket that it has tallies for."""
+    origin, bucket_width = TaskContext.get().partitionId(), np.uint64((1 << 48) // buckets + 1)
     for number, run in enumerate(slices(batches, _RUN_BYTES)):
         sets = [shingles for part in slices([run]) for shingles in shingle_sets(part["text"], width)]
         sizes = np.array([len(shingles) for shingles in sets])
         tallies = _tally(sets, sizes)
-        roster = pa.record_batch(
-            {
-                "key": run["key"],
-                "fingerprint": [fingerprint(shingles) for shingles in sets],
-                "n_shingles": sizes,
-                "n_private": _per_owner(tallies.astype(np.uint16), len(run)),
-            }
-        )
-        parts = enumerate(np.split(tallies, np.searchsorted(tallies, bucket_starts)))
-        bodies = {bucket: _to_planes(part) for bucket, part in parts if len(part)}
-        roster_body = _serialize(roster.replace_schema_metadata({"answers": str(len(bodies))}))
-        count = len(bodies) + 1
+        addresses = ((tallies >> _OWNER_BITS) // bucket_width).astype(np.int32)
+        firsts = np.flatnonzero(opens_run(addresses))
+        roster = {
+            "key": run["key"].cast(_KEY_TYPE),
+            "fingerprint": [fingerprint(shingles) for shingles in sets],
+            "n_shingles": sizes,
+            "n_private": _per_owner(tallies.astype(np.uint16), len(run)),
+        }
+        roster = _serialize(pa.record_batch(roster, metadata={"messages": str(len(firsts))}))
+        bodies = pa.concat_arrays([pa.array([roster]), binary_array(tallies, 8 * np.append(firsts, len(tallies)))])
         yield pa.record_batch(
             {
-                "bucket": pa.array([origin % buckets, *bodies], pa.int32()),
-                "origin": pa.array([origin] * count, pa.int32()),
-                "run": [f"{number}-{xxhash.xxh3_64_hexdigest(tallies)}"] * count,
-                "is_roster": np.arange(count) == 0,
-                "body": [roster_body, *bodies.values()],
+                "bucket": np.insert(addresses[firsts], 0, origin % buckets),
+                "origin": np.full(len(bodies), origin, np.int32),
+                "run": np.full(len(bodies), xxhash.xxh3_64_intdigest(roster, number) >> 1),
+                "is_roster": np.arange(len(bodies)) == 0,
+                "body": bodies,
             }
         )
 
@@ -111,47 +108,39 @@ def _tally(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return tallies[opens]
 
 
-def _answer_tallies(messages: Iterator[tuple]) -> Iterator[tuple]:
-    for bucket, received in groupby(messages, itemgetter(0)):
-        asked = {}
-        for _, origin, run, is_roster, body in received:
-            if is_roster:
-                yield bucket, origin, run, True, body
-            else:
-                asked[origin, run] = _from_planes(body)
-        if asked:
-            hashes = np.sort(np.concatenate(list(asked.values())) >> _OWNER_BITS)
-            repeated = hashes[~opens_run(hashes)]
-            for (origin, run), tallies in asked.items():
-                shared, _ = locate(repeated, tallies >> _OWNER_BITS)
-                yield bucket, origin, run, False, tallies[shared].astype(np.uint16).tobytes()
-
-
-def _count_private(messages: Iterator[tuple]) -> Iterator[tuple]:
-    for _, received in groupby(messages, itemgetter(0, 1)):
-        (*_, is_roster, body), *answers = received
-        # A task that is run again on reordered rows forms other runs. Answers to its former runs are
-        # ignored, and a run that lacks answers claims no private shingle, which is always safe.
-        if not is_roster:
-            continue
-        roster = pa.ipc.open_stream(body).read_all()
-        owners = np.frombuffer(b"".join(answer[-1] for answer in answers), np.uint16)
-        private = roster["n_private"].to_numpy() - _per_owner(owners, len(roster))
-        private *= len(answers) == int(roster.schema.metadata[b"answers"])
-        yield from zip(*(column.to_pylist() for column in roster.columns[:3]), private.tolist())
+def _answer_tallies(messages: pa.Table) -> pa.Table:
+    """Answer each message with the owners of those tallies that another run has too, and pass rosters on."""
+    rosters, asked = _part(messages)
+    data, offsets = flat_bytes(asked["body"].combine_chunks())
+    tallies = data.view(np.uint64)
+    hashes = np.sort(tallies >> _OWNER_BITS)
+    shared = np.flatnonzero(locate(hashes[~opens_run(hashes)], tallies >> _OWNER_BITS)[0])
+    owners = binary_array(tallies[shared].astype(np.uint16), 2 * np.searchsorted(shared, offsets // 8))
+    return pa.concat_tables([rosters, asked.drop_columns("body").append_column("body", owners)])
 
 
-def _per_owner(owners: np.ndarray, documents: int) -> np.ndarray:
-    return np.bincount(owners, minlength=documents)[:documents]
+def _count_private(messages: pa.Table) -> pa.Table:
+    """A run's roster, less the shingles that the answers show to be shared.
+
+    A task that is run again on reordered rows forms other runs. Answers to its former runs are ignored, and
+    a run that lacks answers claims no private shingle, which is always safe.
+    """
+    rosters, answers = _part(messages)
+    if not len(rosters):
+        return pa.table({})
+    roster = pa.ipc.open_stream(rosters["body"][0].as_buffer()).read_all()
+    owners = flat_bytes(answers["body"].combine_chunks())[0].view(np.uint16)
+    private = roster["n_private"].to_numpy() - _per_owner(owners, len(roster))
+    private *= len(answers) == int(roster.schema.metadata[b"messages"])
+    return roster.drop_columns("n_private").append_column("n_private", pa.array(private))
 
 
-def _to_planes(tallies: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: the shuffle compresses the sorted high ones."""
-    return tallies.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _part(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return messages.filter(messages["is_roster"]), messages.filter(pc.invert(messages["is_roster"]))
 
 
-def _from_planes(body: bytes) -> np.ndarray:
-    return np.frombuffer(body, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+def _per_owner(owners: np.ndarray, documents: int) -> np.ndarray:
+    return np.bincount(owners, minlength=documents)[:documents]
 
 
 def _serialize(batch: pa.RecordBatch) -> bytes:

@@ -4,11 +4,14 @@ import re
 from collections import Counter
 from itertools import pairwise
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from kerbflow.llm import jaccard_join
 from kerbflow.llm.batches import offsets_of
@@ -16,7 +19,7 @@ from kerbflow.llm.divide_skip import InvertedIndex, merge_skip
 from kerbflow.llm.frames import document_key, readable
 from kerbflow.llm.jaccard_join import drop_near_duplicates, link_documents
 from kerbflow.llm.plans import GROUP_NEAR_DUPLICATES_SQL, group_near_duplicates
-from kerbflow.llm.shingles import shingle_census
+from kerbflow.llm.shingles import _answer_tallies, _count_private, _send_tallies, shingle_census
 from tests.llm.corpus import DOCUMENTS, assert_matches_sql, frame, in_order, prose, tuples_of
 
 
@@ -89,6 +92,21 @@ def test_the_census_counts_private_shingles(spark):
     assert tuples_of(census, "key.doc_id", "n_private") == expected
 
 
+def test_answers_from_two_attempts_of_a_task_never_overstate_private_shingles(monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = [" ".join(prose(Random(seed), 50)) for seed in (1, 2, 2)]
+
+    def attempt(order):
+        rows = pa.RecordBatch.from_pylist([{"key": {"doc_id": n, "text_hash": 0}, "text": texts[n]} for n in order])
+        return _answer_tallies(pa.Table.from_batches(_send_tallies([rows], width=5, buckets=4)))
+
+    first, second = attempt([0, 1, 2]), attempt([2, 1, 0])
+    assert first["run"][0] != second["run"][0]
+    assert _count_private(first)["n_private"].to_pylist() == [46, 0, 0]
+    assert _count_private(first[:3])["n_private"].to_pylist() == [0, 0, 0]
+    assert len(_count_private(second[3:])) == 0
+
+
 @pytest.mark.parametrize(("width", "percent", "shard_shingles"), [(5, 75, 200_000), (5, 75, 2000), (2, 50, 9000)])
 def test_components_and_link_counts_whatever_the_shards(spark, monkeypatch, width, percent, shard_shingles):
     monkeypatch.setattr(jaccard_join, "_VISITORS_PER_TASK", 40)
