@@ -4,6 +4,9 @@ Both sides become ``templates`` and meet in a join on the hashes of their window
 form an occurrence of an item. It counts if enough of it is verbatim, or if enough of its template matches
 and its slots are filled consistently: what the item repeats, the document repeats too, and different
 names stay different.
+
+Only windows that pass a bitmap of the benchmark leave their task. One that n items share gives n matches, so
+leave an instruction that all items begin with out of their texts.
 """
 
 from __future__ import annotations
