@@ -45,8 +45,13 @@ def kept(monkeypatch):
     return seen
 
 
-def test_each_stage_takes_effect(spark, tmp_path, kept):
-    with setting(spark, TOKEN_FOLDER_SETTING, tmp_path / "tokens"):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1], ids=["broadcast", "shuffled"])
+def test_each_stage_takes_effect(spark, tmp_path, monkeypatch, kept, broadcast_bytes):
+    monkeypatch.setattr("kerbflow.operators.skew._BROADCAST_BYTES", broadcast_bytes)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes),
+        setting(spark, TOKEN_FOLDER_SETTING, tmp_path / "tokens"),
+    ):
         encoded = corpus_pipeline.run(spark, tables(tmp_path, CLEAN + UNREADABLE + COPIES + LEAKED))
     assert read_tokens(spark, str(tmp_path / "tokens")).count() == 100
     columns, (readable, distinct, clean, mixed, written) = zip(*kept)
