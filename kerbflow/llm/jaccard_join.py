@@ -1,9 +1,10 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. A census of all shingles rules out documents that share too few with anyone, and equal sets become one.
-2. The remaining sets are divided among index shards of bounded size, similar ones mostly together.
-3. Two similar sets share some of their rarest shingles, so a set visits only the shards that list enough.
-4. Each shard answers its residents and visitors by T-occurrence search (``divide_skip``). It reports link
+2. In a family too large for one task, the sets near its core form a clique, with known links (``cliques``).
+3. All sets are divided among index shards of bounded size, similar ones mostly together.
+4. Two similar sets share some of their rarest shingles, so a set visits only the shards that list enough.
+5. Each shard answers its residents and visitors by T-occurrence search (``divide_skip``). It reports link
    counts and a spanning forest, never pairs, and the forests are joined into components.
 
 Nothing is capped or sampled. Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import map_batches, offsets_of, slices, to_batches
+from kerbflow.llm.cliques import clique_edges, find_cliques
 from kerbflow.llm.divide_skip import InvertedIndex
 from kerbflow.llm.frames import document_key, keyed_rows, readable
 from kerbflow.llm.shingles import fingerprint, shingle_census, shingle_sets
@@ -35,6 +37,8 @@ _SET_OVERHEAD = 64
 # A prefix is one shingle longer, and must be met once more, for every so many shingles of the least overlap.
 _OVERLAP_PER_EXTRA = 32
 _VISITORS_PER_TASK = 2000
+# Shards of cliques have numbers from 0, and all others have this bit set, so they sort first.
+_SIGN_BIT = -(1 << 63)
 _FOREST = "src binary, dst binary, links long"
 
 
@@ -85,7 +89,7 @@ def _link(documents: DataFrame, width: int, percent: int, shard_shingles: int) -
     sets = materialize(
         map_batches(chosen, partial(_to_sets, width=width), "fingerprint binary, copies long, shingles array<long>")
     )
-    forest = materialize(_search(sets, _routes(_prefixes(sets, percent), shard_shingles), percent))
+    forest = materialize(_span_links(sets, percent, shard_shingles))
 
     components = connected_components(forest.where("src != dst")).withColumnRenamed("node", "fingerprint")
     links = forest.groupBy(F.col("src").alias("fingerprint")).agg(F.sum("links").alias("links"))
@@ -103,6 +107,18 @@ def _link(documents: DataFrame, width: int, percent: int, shard_shingles: int) -
     )
 
 
+def _span_links(sets: DataFrame, percent: int, shard_shingles: int) -> DataFrame:
+    """Edges that span all links. ``links`` sums, over the edges of a ``src``, to the rows that it links to."""
+    prefixes = _prefixes(sets, percent)
+    crowds = _overfull(prefixes, "anchor", shard_shingles)
+    if crowds.isEmpty():
+        cliques = sets.selectExpr("fingerprint", "copies", "bigint(NULL) AS clique").limit(0)
+    else:
+        cliques = find_cliques(sets, prefixes, crowds, percent)
+    routes = _routes(prefixes.join(cliques, "fingerprint", "left"), shard_shingles)
+    return _search(sets, routes, percent).unionByName(clique_edges(cliques))
+
+
 def _to_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         sets = shingle_sets(part["text"], width)
@@ -150,39 +166,56 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _routes(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
-    """``fingerprint``, ``shard`` and ``resident``: each set's own shard, and the later ones it must visit."""
+def _overfull(prefixes: DataFrame, key: str, shard_shingles: int) -> DataFrame:
+    """The values of ``key`` whose sets do not fit one shard, with their ``members`` and the ``parts`` they need."""
     parts = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / shard_shingles).alias("parts")
-    crowded = lookup_table(prefixes.groupBy("anchor").agg(parts).where("parts > 1"))
-    housed = prefixes.join(crowded, "anchor", "left").selectExpr(
-        "fingerprint", "prefix", "meets", "xxhash64(anchor, pmod(xxhash64(fingerprint), nvl(parts, 1))) AS shard"
-    )
-    listed = housed.select("fingerprint", "meets", "shard", F.explode("prefix").alias("shingle"))
-    spread = listed.groupBy("shingle").agg(F.min("shard").alias("first"), F.max("shard").alias("last"))
+    sizes = prefixes.groupBy(key).agg(F.count("*").alias("members"), parts)
+    return lookup_table(sizes.where("parts > 1 AND members > 1"))
+
+
+def _house(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
+    """Add each set's ``shard``, and the ``home`` under which visitors find it: that shard, or its whole clique."""
+    kin = prefixes.withColumn("kin", F.xxhash64(F.coalesce("clique", "anchor"), F.isnull("clique")))
+    kin = kin.join(_overfull(kin, "kin", shard_shingles), "kin", "left")
+    number = F.expr("xxhash64(kin, pmod(xxhash64(fingerprint), nvl(parts, 1)))")
+    ordinary = F.when(F.isnull("clique"), number.bitwiseOR(_SIGN_BIT))
+    shard, home = (F.coalesce(ordinary, F.shiftrightunsigned(bits, 1)) for bits in (number, F.col("kin")))
+    return kin.withColumns({"shard": shard, "home": home})
+
+
+def _routes(prefixes: DataFrame, shard_shingles: int) -> DataFrame:
+    """``fingerprint``, ``shard`` and ``resident``: each set's own shard, and those of later homes it must visit."""
+    housed = _house(prefixes, shard_shingles)
+    listed = housed.select("fingerprint", "meets", "home", F.explode("prefix").alias("shingle"))
+    spread = listed.groupBy("shingle").agg(F.min("home").alias("first"), F.max("home").alias("last"))
     listed = listed.join(lookup_table(spread.where("first < last").select("shingle"), row_bytes=16), "shingle")
-    directory = listed.groupBy("shingle").agg(F.collect_set("shard").alias("shards"))
+    directory = listed.groupBy("shingle").agg(F.collect_set("home").alias("homes"))
     later = join_summary(listed, directory, ["shingle"]).selectExpr(
-        "fingerprint", "meets", "filter(shards, other -> other > shard) AS shards"
+        "fingerprint", "meets", "filter(homes, other -> other > home) AS homes"
     )
-    later = later.where("size(shards) > 0").groupBy("fingerprint", "meets", "shards").count()
-    met = later.withColumn("shard", F.explode("shards")).groupBy("fingerprint", "meets", "shard")
+    later = later.where("size(homes) > 0").groupBy("fingerprint", "meets", "homes").count()
+    met = later.withColumn("home", F.explode("homes")).groupBy("fingerprint", "meets", "home")
     visits = met.agg(F.sum("count").alias("met")).where("met >= meets")
-    visits = visits.selectExpr("fingerprint", "shard", "false AS resident")
+    clique_shards = housed.where("clique IS NOT NULL").select("home", "shard").distinct()
+    visits = join_summary(visits, clique_shards, ["home"], "left")
+    visits = visits.selectExpr("fingerprint", "nvl(shard, home) AS shard", "false AS resident")
     return materialize(housed.selectExpr("fingerprint", "shard", "true AS resident").unionByName(visits))
 
 
 def _search(sets: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
-    """Edges that span all links. ``links`` sums, over the edges of a ``src``, to the rows that it links to."""
-    visits, homes = salt_hot_groups(
-        routes.where("NOT resident"), routes.where("resident"), ["shard"], _VISITORS_PER_TASK
-    )
+    """Edges that span the links outside cliques. A clique's shard is indexed only if it has visitors."""
+    searched = routes.where("shard < 0 OR NOT resident").select("shard").distinct()
+    residents = routes.where("resident").join(searched, "shard", "left_semi")
+    visits, homes = salt_hot_groups(routes.where("NOT resident"), residents, ["shard"], _VISITORS_PER_TASK)
     placed = visits.unionByName(homes).join(sets, "fingerprint")
     ordered = spread_by(placed, "shard", SALT).sortWithinPartitions("shard", SALT, F.desc("resident"))
     as_batches = to_batches(_FOREST)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tasks = groupby(_placed_sets(batches), itemgetter(0, 1))
-        return as_batches(edge for (_, salt), rows in tasks for edge in _search_shard(rows, percent, salt == 0))
+        return as_batches(
+            edge for (shard, salt), rows in tasks for edge in _search_shard(rows, percent, shard < 0 and salt == 0)
+        )
 
     return map_batches(ordered.select("shard", SALT, "resident", "fingerprint", "copies", "shingles"), search, _FOREST)
 

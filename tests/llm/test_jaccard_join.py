@@ -15,6 +15,7 @@ from pyspark import TaskContext
 
 from kerbflow.llm import jaccard_join
 from kerbflow.llm.batches import offsets_of
+from kerbflow.llm.cliques import find_cliques
 from kerbflow.llm.divide_skip import InvertedIndex, merge_skip
 from kerbflow.llm.frames import document_key, readable
 from kerbflow.llm.jaccard_join import drop_near_duplicates, link_documents
@@ -115,6 +116,38 @@ def test_components_and_link_counts_whatever_the_shards(spark, monkeypatch, widt
     assert tuples_of(found) == brute_force(rows, width, percent)
 
 
+def test_a_clique_admits_sets_up_to_the_bound_and_none_beyond(spark):
+    core = list(range(56))
+    close = {bytes([n]): core + [100 + n] for n in range(9)}
+    close |= {b"swaps 4": core[4:] + [60, 61, 62, 63], b"lacks 7": core[7:], b"adds 9": list(range(65))}
+    far = {b"swaps 4, adds 1": list(range(4, 61)), b"lacks 8": core[8:], b"adds 10": list(range(66))}
+    table = pa.table({"fingerprint": [*close, *far], "shingles": [*close.values(), *far.values()]})
+    sets = spark.createDataFrame(table).selectExpr("*", "1 AS copies")
+    anchors = sets.selectExpr("fingerprint", "shingles[0] AS anchor")
+    crowds = anchors.where("anchor = 0").groupBy("anchor").count().withColumnRenamed("count", "members")
+    assert tuples_of(find_cliques(sets, anchors, crowds, 75)) == sorted((name, 1, 0) for name in close)
+
+
+def test_only_outsiders_visit_the_shards_of_a_tight_family(spark, monkeypatch):
+    random, routed, search = Random(8), [], jaccard_join._search
+    parent = prose(random, 120)
+
+    def variant(edits):
+        changed = set(random.sample(range(5, 115, 5), edits))
+        return " ".join(prose(random, 1)[0] if at in changed else word for at, word in enumerate(parent))
+
+    def watched(sets, routes, percent):
+        routed.extend(tuples_of(routes, "fingerprint", "shard", "resident"))
+        return search(sets, routes, percent)
+
+    monkeypatch.setattr(jaccard_join, "_search", watched)
+    family, outsiders = [variant(1) for _ in range(500)], [variant(edits) for edits in (2, 2, 2, 3, 3, 4)]
+    rows = list(enumerate([*outsiders, *family, *family[:9], *outsiders[:2]]))
+    assert tuples_of(link_documents(frame(spark, DOCUMENTS, rows), shard_shingles=4000)) == brute_force(rows)
+    assert len({shard for _, shard, _ in routed}) > 20
+    assert 0 < len({name for name, _, resident in routed if not resident}) <= len(outsiders)
+
+
 def test_odd_documents(spark):
     long = prose(Random(5), 200_000)
     rows = [
