@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import FEEDS, Feed
 from kerbflow.functions.clock import utc_date
-from kerbflow.functions.values import look_up
 from kerbflow.operators.grouping import stack
+from kerbflow.operators.skew import lookup_table
 from kerbflow.sources.files import Folder
 from kerbflow.sources.lake import Lake
 from kerbflow.sources.versioned import VersionedTable
@@ -60,14 +59,14 @@ def compact_feeds(source: Lake, target: Lake, feeds: Sequence[Feed] = FEEDS, fil
         return by_date.agg(F.count("*").alias(total), F.count_if("empty").alias("empty_rows"))
 
     before = materialize(census(source, "rows_before"))
-    dates = before.collect()
+    totals = dict(before.groupBy("feed").sum("rows_before").collect())
 
     def compact(feed: Feed) -> None:
-        counts = {row.event_date: row.rows_before for row in dates if row.feed == feed.name}
         stored_bytes = max(Folder(source.spark, source.dataset(feed.name)).size(), 1)
-        rows_per_file = max(file_bytes * sum(counts.values()) // stored_bytes, 1)
+        rows_per_file = max(file_bytes * totals.get(feed.name, 0) // stored_bytes, 1)
+        busy = before.where((F.col("feed") == feed.name) & (F.col("rows_before") > rows_per_file))
         records = with_event_date(source.read(feed).where(~_is_empty(feed)).distinct())
-        target.dated_table(feed.name).replace(_in_files(records, counts, rows_per_file), rows_per_file=rows_per_file)
+        target.dated_table(feed.name).replace(_in_files(records, busy, rows_per_file), rows_per_file=rows_per_file)
 
     concurrently(source.spark, compact, feeds)
     counts = stack([before, census(target, "rows_after").drop("empty_rows")]).fillna(0)
@@ -80,12 +79,12 @@ def compact_feeds(source: Lake, target: Lake, feeds: Sequence[Feed] = FEEDS, fil
     )
 
 
-def _in_files(records: DataFrame, counts: Mapping[date | None, int], rows_per_file: int) -> DataFrame:
-    """Gather each date's rows into as many parts as it needs files, so that a busy date has many writers.
+def _in_files(records: DataFrame, busy: DataFrame, rows_per_file: int) -> DataFrame:
+    """Gather each date's rows into as many parts as it needs files, so that a ``busy`` date has many writers.
 
     Parts are sorted by time, which lets readers skip row groups by it.
     """
-    busy = {str(day): math.ceil(rows / rows_per_file) for day, rows in counts.items() if rows > rows_per_file}
-    day = F.coalesce(F.col("event_date").cast("string"), F.lit(str(None)))
-    part = F.pmod(F.xxhash64(*records.columns), look_up(busy, day)) if busy else F.lit(0)
-    return records.repartition("event_date", part).sortWithinPartitions("event_date", "event_time")
+    files = lookup_table(busy.selectExpr("event_date AS busy_date", f"ceil(rows_before / {rows_per_file}) AS files"))
+    part = F.pmod(F.xxhash64(*records.columns), "files")
+    parted = records.join(files, F.expr("event_date <=> busy_date"), "left").repartition("event_date", part)
+    return parted.select(*records.columns).sortWithinPartitions("event_date", "event_time")

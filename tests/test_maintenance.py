@@ -63,6 +63,18 @@ def test_compacting_twice_removes_nothing_more_and_never_happens_in_place(spark,
         dated.compact_feeds(lake, lake, [GPS])
 
 
+def test_compaction_fetches_no_row_per_date_and_divides_busy_undated_rows(spark, lake, tmp_path, monkeypatch):
+    scattered = [{"id": str(n), "event_time": at(n * 86400)} for n in range(30)]
+    rows = frame(spark, GPS.name, [*scattered, *({"id": f"undated {n}"} for n in range(300))])
+    rows.coalesce(1).write.parquet(lake.dataset(GPS.name))
+    fetched, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: fetched.append(collect(self)) or fetched[-1])
+    tidy = Lake(spark, str(tmp_path / "tidy"))
+    dated.compact_feeds(lake, tidy, [GPS], file_bytes=500)
+    assert max(map(len, fetched)) == 1 and tidy.read(GPS).count() == 330
+    assert len(files(tidy.dated_table(GPS.name), ["__HIVE_DEFAULT_PARTITION__"])) >= 4
+
+
 def test_a_dated_lake_is_pruned_by_date_as_a_view_and_as_a_lasting_table(spark, lake):
     days = frame(spark, GPS.name, [{"id": "untimed"}, *({"id": str(n), "event_time": at(n * 86400)} for n in range(3))])
     dated.store_by_date(days, lake.dated_table(GPS.name))
