@@ -33,6 +33,8 @@ RETENTION_SETTING = "spark.kerbflow.retentionSeconds"
 
 _VERSIONS = "_versions"
 _WHOLE_TABLE = ""
+# The epoch seconds at which the years 2000 and 2100 begin.
+_CENTURY_S = (946_684_800, 4_102_444_800)
 
 
 class BatchId(NamedTuple):
@@ -241,14 +243,21 @@ class VersionedTable:
 
 
 class PeriodTable(VersionedTable):
-    """A table divided into periods of event time, so that a batch touches only the periods it falls in."""
+    """A table divided into periods of event time, so that a batch touches only the periods it falls in.
+
+    All periods before the year 2000 are one, and so are those from 2100 on. Broken clocks therefore cannot
+    scatter a batch over the millions of days that a timestamp can name.
+    """
 
     def __init__(self, spark: SparkSession, path: str, period_s: int = DAY_S) -> None:
         super().__init__(spark, path, partition_by=f"period_{period_s}s")
         self._period_s = period_s
 
     def period(self, column: str = "event_time") -> Column:
-        return time_slot(column, self._period_s).cast("string").alias(self.partition_by)
+        slot = time_slot(column, self._period_s)
+        first, last = (_CENTURY_S[0] - 1) // self._period_s, _CENTURY_S[1] // self._period_s
+        bounded = F.when(slot < first, first).when(slot > last, last).otherwise(slot)
+        return bounded.cast("string").alias(self.partition_by)
 
     def periods_of(self, rows: DataFrame, column: str = "event_time") -> list[str]:
         return [row[0] for row in rows.select(self.period(column)).distinct().collect()]

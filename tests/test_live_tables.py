@@ -146,6 +146,16 @@ def test_a_batch_rewrites_only_the_periods_in_which_its_devices_change(spark, tm
     assert sorted(Counter(path.name for path in tmp_path.glob("table/*/period*")).values()) == [1, 1, 2]
 
 
+def test_readings_of_broken_clocks_share_two_periods_and_all_count(spark, tmp_path):
+    year = 365 * 86400
+    starts = [years * year for years in (-70, -60, -30, 0, 80, 90, 200)]
+    episodes = SpeedingEpisodes(spark, str(tmp_path))
+    for steps in ((0, 2), (1,)):
+        episodes.add(frame(spark, GPS.name, [reading(start + step, 30) for start in starts for step in steps]))
+    assert sorted(bag(episodes.read())) == [("a", at(start), at(start + 2), 3, 30) for start in starts]
+    assert len({path.name for path in tmp_path.glob("readings/*/period*")}) == 3
+
+
 def test_a_tick_that_is_resent_on_both_topics_is_salted_and_keeps_all_pairs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(VehicleGpsJoin, "_RESENDS_PER_TASK", 4)
     resends = [reading(0, 1) | {"id": str(n)} for n in range(30)]
