@@ -22,6 +22,7 @@ from kerbflow.llm.jaccard_join import drop_near_duplicates, link_documents
 from kerbflow.llm.plans import GROUP_NEAR_DUPLICATES_SQL, group_near_duplicates
 from kerbflow.llm.shingles import _answer_tallies, _count_private, _send_tallies, shingle_census
 from tests.llm.corpus import DOCUMENTS, assert_matches_sql, frame, in_order, prose, tuples_of
+from tests.rows import setting
 
 
 def shingles(text, width):
@@ -148,6 +149,23 @@ def test_only_outsiders_visit_the_shards_of_a_tight_family(spark, monkeypatch):
     assert 0 < len({name for name, _, resident in routed if not resident}) <= len(outsiders)
 
 
+def test_links_between_cliques_are_found_without_any_broadcast(spark, monkeypatch):
+    formed = set()
+
+    def in_thirds(*arguments):
+        cliques = find_cliques(*arguments)
+        divided = cliques.selectExpr("fingerprint", "copies", "xxhash64(clique, crc32(fingerprint) % 3) AS clique")
+        formed.update(tuples_of(divided, "clique"))
+        return divided
+
+    monkeypatch.setattr(jaccard_join, "find_cliques", in_thirds)
+    monkeypatch.setattr("kerbflow.operators.skew._BROADCAST_BYTES", -1)
+    rows = families(Random(9))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert tuples_of(link_documents(frame(spark, DOCUMENTS, rows), shard_shingles=1000)) == brute_force(rows)
+    assert len(formed) >= 3
+
+
 def test_odd_documents(spark):
     long = prose(Random(5), 200_000)
     rows = [
