@@ -17,60 +17,65 @@ from kerbflow.llm.batches import map_rows
 from kerbflow.llm.frames import readable
 from kerbflow.llm.page_boxes import Page
 from kerbflow.llm.page_scores import ScoredPage
-from kerbflow.operators.grouping import top_per
 from kerbflow.operators.skew import lookup_table
+from kerbflow.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _REMEMBERED_TAGS = 20_000
 # A path must win on this share of the pages that have it.
 _LEAST_SUPPORT = 1 / 3
 # Furniture has few texts, each on several different pages.
-_PAGES_PER_TEXT, _MOST_FURNITURE_TEXTS = 4, 64
+_PAGES_PER_TEXT = 4
+_BALLOTS = "host long, page long, path long, is_best boolean, text long, page_text long"
 
 
-def host_paths(pages: DataFrame, paths_per_host: int = 64) -> DataFrame:
-    """For the hash of each ``host``: its ``winners`` by falling votes, and its ``furniture``, as hashes of paths.
-
-    All pages vote. Either list holds the ``paths_per_host`` most frequent paths; a page that has no
-    winning path is read at its own best container.
-    """
-    hosted = _with_host(pages).where("host IS NOT NULL").select("host", "html")
-    ballots = map_rows(hosted, _vote, "host long, path long, is_best boolean, text long, page_text long")
-    paths = ballots.groupBy("host", "path").agg(
-        F.count("*").alias("pages"),
-        F.count_if("is_best").alias("votes"),
-        F.approx_count_distinct("text", 0.1).alias("texts"),
-        F.approx_count_distinct(F.when(F.isnotnull("text"), F.col("page_text")), 0.1).alias("page_texts"),
-    )
-    repeats = F.col("texts").between(1, F.least(F.col("page_texts") / _PAGES_PER_TEXT, F.lit(_MOST_FURNITURE_TEXTS)))
-    wins = F.col("votes") >= _LEAST_SUPPORT * F.col("pages")
-    notable = paths.withColumn("repeats", repeats).where(repeats | wins)
-    order = [F.expr("if(repeats, pages, votes)").desc(), F.desc("pages"), "path"]
-    ranked = top_per(notable, ["host", "repeats"], order, paths_per_host, "rank")
-    return ranked.groupBy("host").agg(
-        F.expr("sort_array(collect_list(if(repeats, NULL, struct(rank, path)))).path AS winners"),
-        F.expr("collect_list(if(repeats, path, NULL)) AS furniture"),
-    )
-
-
-def extract_main_text(pages: DataFrame, paths_per_host: int = 64) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and the container's ``path`` for every row of ``page_id``, ``url`` and ``html``.
 
     ``text`` is the article's blocks in page order, one to a line, without menus, headers, footers,
-    sidebars, notices, adverts, forms, scripts, styles and reader comments.
+    sidebars, notices, adverts, forms, scripts, styles and reader comments. All pages vote, and a host may have
+    any number of templates. A page that has no winning path is read at its own best container.
 
     Null, empty and textless pages give an empty text. Pages of any length or depth are read whole, and
     broken markup as far as it goes. A page whose url is null or has no host is judged on its own. Repeated
     rows each vote and are each returned, and tied paths go by their hashes. Other columns are ignored,
     and no rows give no rows.
     """
-    hosts = lookup_table(host_paths(pages, paths_per_host), row_bytes=64 + 16 * paths_per_host)
-    guided = _with_host(pages).join(hosts, "host", "left").select("page_id", "url", "winners", "furniture", "html")
+    hosted = _with_host(pages).withColumn("page", F.xxhash64("html"))
+    ballots = materialize(map_rows(hosted.where("host IS NOT NULL").select("host", "page", "html"), _vote, _BALLOTS))
+    guided = hosted.join(_guides(ballots), ["host", "page"], "left")
+    guided = guided.select("page_id", "url", "winners", "furniture", "html")
     return map_rows(guided, _extract, "page_id long, url binary, text string, path string").withColumn(
         "url", F.col("url").cast("string")
     )
 
 
+def _host_paths(ballots: DataFrame) -> DataFrame:
+    """A row for each ``host`` and ``path`` that ``repeats`` as furniture or wins, with its ``votes`` and ``pages``."""
+    paths = ballots.where("is_best IS NOT NULL").groupBy("host", "path").agg(
+        F.count("*").alias("pages"),
+        F.count_if("is_best").alias("votes"),
+        F.count_distinct("text").alias("texts"),
+        F.count_distinct(F.when(F.isnotnull("text"), F.col("page_text"))).alias("page_texts"),
+    )
+    repeats = F.col("texts").between(1, F.col("page_texts") / _PAGES_PER_TEXT)
+    wins = F.col("votes") >= _LEAST_SUPPORT * F.col("pages")
+    return paths.where(repeats | wins).select("host", "path", "votes", "pages", repeats.alias("repeats"))
+
+
+def _guides(ballots: DataFrame) -> DataFrame:
+    """For each ``host`` and ``page``, those of its own paths that are ``winners``, by falling votes, or ``furniture``.
+
+    A row grows with its page, and not with the number of templates on the host.
+    """
+    notable = ballots.select("host", "page", "path").join(lookup_table(_host_paths(ballots)), ["host", "path"])
+    ranked = "sort_array(collect_set(if(repeats, NULL, struct(-votes AS votes, -pages AS pages, path))))"
+    lists = F.expr(f"{ranked}.path AS winners"), F.expr("collect_set(if(repeats, path, NULL)) AS furniture")
+    guides = materialize(notable.groupBy("host", "page").agg(*lists))
+    (mean_paths,) = guides.selectExpr("nvl(ceil(avg(size(winners) + size(furniture))), 0)").first()
+    return lookup_table(guides, row_bytes=96 + 8 * mean_paths)
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     name = F.lower(F.regexp_extract("url", _HOST, 1))
     host = F.when(name != "", F.xxhash64(name)).alias("host")
@@ -87,9 +92,13 @@ def _parsed(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _vote(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for host, page in _parsed(rows):
-        for entry in ScoredPage(page).ballot():
-            yield host, *entry
+    """Each page's ballot, and with a null vote its other containers, at which it may yet be read."""
+    for host, key, page in _parsed(rows):
+        scored = ScoredPage(page)
+        entries = {path: (None, None, None) for path in scored.container_paths()}
+        entries.update((path, vote) for path, *vote in scored.ballot())
+        for path, vote in entries.items():
+            yield host, key, path, *vote
 
 
 def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -92,9 +92,12 @@ class ScoredPage:
         texts.setdefault(best.path, None)
         return ((path, path == best.path and self._score(best) > 0, text, totals[-1]) for path, text in texts.items())
 
+    def container_paths(self) -> set[int]:
+        return {box.path for box in self._containers}
+
     def article(self, winners: Sequence[int] = ()) -> tuple[str, str]:
         """The main text, and the path of its container: the first of ``winners`` that the page has, or its own best."""
-        present = {box.path for box in self._containers}
+        present = self.container_paths()
         winner = next((path for path in winners if path in present), None)
         chosen = max((box for box in self._containers if winner in (None, box.path)), key=self._score)
         chosen = next((box for box in _lineage(chosen) if box.tag == "article"), chosen)

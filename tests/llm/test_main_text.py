@@ -71,6 +71,33 @@ def test_hosts_agree_on_their_articles_in_every_layout(spark):
     assert sum(alone(page[2]) != article for page, (_, article) in zip(pages, expected)) >= 6
 
 
+def misread(spark, site):
+    """How many of one host's pages, each given as markup and article, are not read as their article."""
+    pages = [(number, "https://large.invalid/", markup) for number, (markup, _) in enumerate(site)]
+    found = tuples_of(extract_main_text(frame(spark, PAGES, pages)), "page_id", "text")
+    return sum(text != article for (_, text), (_, article) in zip(found, site, strict=True))
+
+
+def test_every_template_of_a_large_host_keeps_its_winner_and_furniture(spark):
+    random, site = Random(2), []
+    for template in range(80):
+        for layout in ("opaque", "talkative"):
+            for number in range(10):
+                markup, article = made_up_page(random, layout, number)
+                site.append((re.sub('class="(k3a|b2x)"', rf'class="\1 v{template}"', markup), article))
+    assert misread(spark, site) == 0
+
+
+@pytest.mark.parametrize(("variants", "is_furniture"), [(100, True), (101, False)])
+def test_one_text_to_four_pages_is_furniture_on_a_large_host(spark, variants, is_furniture):
+    random, site = Random(3), []
+    for number in range(400):
+        story, notice = " ".join(prose(random, 80)), " ".join(prose(Random(-1000 - number % variants), 10))
+        markup = f'<article><h1>Title</h1><p>{story}</p><div class="w9e">{notice}</div></article>'
+        site.append((markup, f"Title\n{story}" if is_furniture else f"Title\n{story}\n{notice}"))
+    assert misread(spark, site) == 0
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
