@@ -3,7 +3,7 @@
 Both sides become ``templates`` and meet in a join on the hashes of their windows. Matches that line up
 form an occurrence of an item. It counts if enough of it is verbatim, or if enough of its template matches
 and its slots are filled consistently: what the item repeats, the document repeats too, and different
-names stay different.
+names stay different. A window that is mostly numbers or units is hashed as it stands, and matches only its copies.
 
 Only windows that pass a bitmap of the benchmark leave their task. One that n items share gives n matches, so
 leave an instruction that all items begin with out of their texts.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import map_batches, slices
+from kerbflow.llm.batches import map_batches, offsets_of, slices
 from kerbflow.llm.frames import KEY, document_key, keyed_rows, readable
 from kerbflow.llm.hashing import window_hashes
 from kerbflow.llm.templates import NAME, PRONOUN, UNIT, WORD, Canonicaliser, Tokens
@@ -41,7 +41,8 @@ class LeakRule:
     """What makes a document hold an item.
 
     window: tokens that must agree in a row. A shorter item is one window.
-    least_words: ordinary words that a window needs, since placeholders alone match anything.
+    least_words: ordinary words that a window needs to match as a template, since placeholders alone match
+        anything. With fewer it must match literally. An item needs that many tokens of any kind.
     least_tokens, least_share: matching windows must cover that many tokens, or that share of the item.
     least_consistency: the share of matched slots that must not contradict another.
     """
@@ -60,7 +61,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: LeakRul
     the least id, ``item_id``, ``coverage`` and ``match``, which is ``verbatim`` or ``template``.
 
     Texts of any length are searched whole. Null and empty texts are clean, and such items match nothing,
-    nor do those with too few ordinary words. Items with equal texts count once, under the least id. Repeated
+    nor do those of under ``least_words`` tokens. Items with equal texts count once, under the least id. Repeated
     documents are each reported, and ids may be null. Other columns are ignored, and either table may be empty.
     """
     best = F.max(F.struct("coverage", (-F.col("item_id")).alias("order"), "match", "item_id")).alias("best")
@@ -102,6 +103,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
 
     enough = F.least(F.lit(rule.least_tokens), F.col("length") * rule.least_share)
     as_template = (F.col("covered") >= enough) & (_consistency() >= rule.least_consistency)
+    # One window of a document can cover a longer stretch of an item that repeats itself, like a row of zeros.
+    occurrences = occurrences.where(F.col("extent") >= enough)
     return occurrences.where((F.col("verbatim") >= enough) | as_template).selectExpr(
         "key",
         "item_id",
@@ -119,7 +122,7 @@ def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
     numbered = shifted.withColumn("occurrence", F.count_if("opens").over(by_shift))
 
     def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(arrays)))
+        return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     span = F.expr("sequence(item_place, item_place + size(fillers) - 1)")
     slots = F.expr(
@@ -130,6 +133,7 @@ def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
         F.size(union_of(span)).alias("covered"),
         F.size(union_of(F.when(F.expr("fillers = item_fillers"), span))).alias("verbatim"),
         union_of(slots).alias("slots"),
+        F.expr("max(place + size(fillers)) - min(place) AS extent"),
     )
 
 
@@ -173,15 +177,18 @@ def _windows(
     for part in slices(batches):
         named = canonicaliser.tokens(part["text"])
         for tokens in (named.without_names(), named):
-            template = tokens.template()
+            template, words_before = tokens.template(), offsets_of(tokens.kinds == WORD)
             for width in widths:
                 hashes = window_hashes(template, width)
+                is_literal = words_before[width:] - words_before[:-width] < rule.least_words
+                if tokens is not named and is_literal.any():
+                    np.copyto(hashes, window_hashes(tokens.values, width), where=is_literal)
                 firsts = screen(hashes) if screen else np.arange(len(hashes))
                 rows = np.searchsorted(tokens.offsets, firsts, "right") - 1
-                kinds = tokens.kinds[firsts[:, None] + np.arange(width)]
-                kept = (firsts + width <= tokens.offsets[rows + 1]) & ((kinds == WORD).sum(axis=1) >= rule.least_words)
+                kept = firsts + width <= tokens.offsets[rows + 1]
                 if tokens is named:
-                    kept &= (kinds == NAME).any(axis=1)
+                    kinds = tokens.kinds[firsts[:, None] + np.arange(width)]
+                    kept &= ~is_literal[firsts] & (kinds == NAME).any(axis=1)
                 if not screen:
                     kept &= np.minimum(np.diff(tokens.offsets)[rows], rule.window) == width
                 yield _window_batch(part["key"], tokens, rows[kept], firsts[kept], hashes, width)

@@ -51,6 +51,24 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark):
     ]
 
 
+def test_items_that_are_mostly_numbers_are_caught_when_copied(spark):
+    items = [
+        "Find the mean of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39",
+        "What is 347 * 29 + 1180 / 4 - 63 * 17?",
+        "Add 5 km, 300 m, 20 cm",
+        "17 + 4 * 9 - 2",
+        "Sum " + "0 " * 20,
+    ]
+    others = ["What is 346 * 28 + 1181 / 5 - 64 * 18?", "Add 6 kg, 200 g, 10 mg", "1 2 3 4 5 6 7 8 9 8 7 6", "0 " * 8]
+    texts = [*items, *(item.upper() for item in items), *others]
+    documents = frame(spark, DOCUMENTS, [(n, embedded(text, n)) for n, text in enumerate(texts)])
+    benchmark = frame(spark, BENCHMARK, enumerate(items))
+    flagged = flag_contamination(documents, benchmark).where("contaminated")
+    expected = [(n, 1, n % 5, 1.0, "verbatim") for n in range(10)]
+    assert tuples_of(flagged, "doc_id", "n_items", "item_id", "coverage", "match") == expected
+    assert tuples_of(drop_contaminated(documents, benchmark), "doc_id") == [(n,) for n in range(10, 14)]
+
+
 def test_odd_rows(spark):
     long = "filler words " * 300_000 + f"{' '.join(PASSAGE)} {ASKED}"
     clean = [(1, None), (2, ""), (3, "clean"), (None, "clean")]
