@@ -2,12 +2,14 @@
 
 Strict patterns give the base spans, which always count. Lenient generators propose many more, and
 boosted trees judge each by its format and context. A proposal is added if its calibrated probability
-passes its kind's threshold and it overlaps no base span and no likelier proposal.
+passes its kind's threshold and it overlaps no base span. Where proposals overlap each other, those stay
+that together are expected to cover most, so one that straddles two cards in a list displaces neither.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from kerbflow.llm.batches import map_batches, slices, to_batches
 from kerbflow.llm.boosting import BoostedTrees, threshold_for
 from kerbflow.llm.frames import readable
-from kerbflow.llm.personal_spans import KINDS, TRIGGER, Span, base_spans, candidate_spans
-from kerbflow.llm.span_examples import labelled_examples
+from kerbflow.llm.personal_spans import KINDS, TRIGGER, Span, base_spans, candidate_spans, number_runs
+from kerbflow.llm.span_examples import labelled_examples, labelled_runs
 from kerbflow.llm.span_features import describe
 
 _SURROUNDING_CHARS = 120
@@ -43,15 +45,14 @@ class SpanModel:
         for span, *_ in found:
             taken[span.start : span.end] = True
         free = (span for span in candidate_spans(text) if not taken[span.start : span.end].any())
-        for probability, span in sorted(self._passing(text, free), reverse=True):
-            if not taken[span.start : span.end].any():
-                taken[span.start : span.end] = True
-                found.append((span, probability, False))
+        found += [(span, probability, False) for probability, span in _best_cover(self._passing(text, free))]
         return [(KINDS[span.kind], span.start, span.end, *verdict) for span, *verdict in sorted(found)]
 
     def _passing(self, text: str, candidates: Iterator[Span]) -> Iterator[tuple[float, Span]]:
+        runs = None
         while some := list(islice(candidates, _CANDIDATES_AT_ONCE)):
-            probabilities = self.trees.probabilities(np.array([describe(text, span) for span in some])).tolist()
+            runs = number_runs(text) if runs is None else runs
+            probabilities = self.trees.probabilities(_matrix([describe(text, span, runs) for span in some])).tolist()
             yield from (pair for pair in zip(probabilities, some) if pair[0] >= self.thresholds[pair[1].kind])
 
 
@@ -62,6 +63,7 @@ def train_span_model(
 
     The words are 120 characters from the middle of each of ``surroundings`` documents, chosen by hash. A third
     of the examples is held out, to calibrate the probabilities and find the thresholds that reach ``precision``.
+    For every four examples there is also one run of several numbers.
     """
     middle = F.substring("text", (F.length("text") / 2).cast("int"), _SURROUNDING_CHARS)
     is_drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 + documents.count() // (4 * surroundings))) == 0
@@ -69,19 +71,27 @@ def train_span_model(
     chosen = snippets.orderBy(F.xxhash64("snippet", F.lit(seed))).limit(surroundings)
     sample = [row.snippet for row in chosen.collect()]
 
-    def table(count: int, table_seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = [
-            (describe(text, span), span == truth, span.kind)
-            for text, truth in labelled_examples(sample, count, table_seed)
-            for span in candidate_spans(text)
-        ]
-        return tuple(map(np.array, zip(*rows)))
+    def table(count: int, table_seed: int) -> tuple[np.ndarray, np.ndarray, list[Span]]:
+        """Features, labels and spans of all candidates, placed as if their texts were laid end to end."""
+        singles = [(text, [truth]) for text, truth in labelled_examples(sample, count, table_seed)]
+        described, labels, spans, offset = [], [], [], 0
+        for text, truths in [*singles, *labelled_runs(sample, count // 4, table_seed)]:
+            runs = number_runs(text)
+            for span in candidate_spans(text):
+                described.append(describe(text, span, runs))
+                labels.append(span in truths)
+                spans.append(Span(span.kind, offset + span.start, offset + span.end))
+            offset += len(text)
+        return _matrix(described), np.array(labels), spans
 
     features, labels, _ = table(examples - examples // 3, 2 * seed)
     trees = BoostedTrees.fit(features, labels)
-    features, labels, kinds = table(examples // 3, 2 * seed + 1)
+    features, labels, spans = table(examples // 3, 2 * seed + 1)
     trees = trees.calibrated(features, labels)
     chances = trees.probabilities(features)
+    # A proposal that loses to an overlapping one is never reported, so it does not count against precision.
+    reported = {span for _, span in _best_cover(pair for pair in zip(chances, spans) if pair[0] >= 0.5)}
+    kinds = np.array([span.kind if span in reported else -1 for span in spans])
     thresholds = (threshold_for(chances[kinds == kind], labels[kinds == kind], precision) for kind in range(len(KINDS)))
     return SpanModel(trees, tuple(thresholds))
 
@@ -90,8 +100,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: ``kind``, ``start``, ``end``, ``probability`` and ``is_base`` of each.
 
     Places are code points, the end exclusive. Base spans of different kinds may overlap. Null and empty texts
-    have no spans, and texts of any length are searched whole. Of equally likely proposals that overlap, the
-    last by kind and place stays. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
+    have no spans, and texts of any length are searched whole. Of equally good proposals that overlap, the
+    first to end stays. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
     schema = f"doc_id long, {_SPANS}"
     as_batches = to_batches(schema)
@@ -114,6 +124,25 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     return map_batches(_texts(documents), replace, schema)
 
 
+def _matrix(described: Sequence[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(described), np.uint8).reshape(len(described), -1)
+
+
+def _best_cover(proposals: Iterable[tuple[float, Span]]) -> Iterator[tuple[float, Span]]:
+    """The proposals that do not overlap and have the greatest sum of probability times length."""
+    ordered = sorted(proposals, key=lambda proposal: (proposal[1].end, proposal[1]))
+    ends, best = [span.end for _, span in ordered], [0.0]
+    for probability, span in ordered:
+        best.append(max(best[-1], best[bisect_right(ends, span.start)] + probability * (span.end - span.start)))
+    left = len(ordered)
+    while left:
+        if best[left] > best[left - 1]:
+            yield ordered[left - 1]
+            left = bisect_right(ends, ordered[left - 1][1].start)
+        else:
+            left -= 1
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), readable("text"))
 

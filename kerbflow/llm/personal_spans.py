@@ -30,6 +30,7 @@ _NUMBER_RUN = re.compile(r"[0-9]+(?:[ ./()\u00a0–-]{1,3}[0-9]+)*")
 _DIGITS = re.compile(r"[0-9]+")
 _LONGEST_MAILBOX = 64
 _DIGIT_COUNTS = {CARD: range(13, 20), PHONE: range(7, 16)}
+_MOST_DIGITS = _DIGIT_COUNTS[CARD][-1]
 
 
 class Span(NamedTuple):
@@ -44,6 +45,11 @@ def digit_groups(text: str) -> list[str]:
     return _DIGITS.findall(text)
 
 
+def number_runs(text: str) -> list[tuple[int, int]]:
+    """Start and end of each run of digit groups that is long enough to hold a card or phone."""
+    return [run.span() for run in _NUMBER_RUN.finditer(text) if len(run[0]) >= _DIGIT_COUNTS[PHONE].start]
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
@@ -81,9 +87,8 @@ def candidate_spans(text: str) -> Iterator[Span]:
         yield Span(IP, *match.span())
     for match in _HEX_GROUPS.finditer(text):
         yield Span(IP, _FIRST_HEX_GROUP.search(text, max(0, match.start() - 4), match.start()).start(), match.end())
-    for run in _NUMBER_RUN.finditer(text):
-        if len(run[0]) >= _DIGIT_COUNTS[PHONE].start:
-            yield from _numbers_in(text, [group.span() for group in _DIGITS.finditer(text, *run.span())])
+    for run in number_runs(text):
+        yield from _numbers_in(text, [group.span() for group in _DIGITS.finditer(text, *run)])
 
 
 def _emails(text: str) -> Iterator[re.Match]:
@@ -97,14 +102,13 @@ def _emails(text: str) -> Iterator[re.Match]:
         at = match.end()
 
 
-def _numbers_in(text: str, groups: list[tuple[int, int]]) -> list[Span]:
-    """The leading and the trailing groups of a run of digits, wherever they have as many as a card or phone."""
-    spans = set()
-    for ordered in (groups, groups[::-1]):
-        ordered = ordered[: _DIGIT_COUNTS[CARD].stop]
-        for reached, digits in zip(ordered, accumulate(end - start for start, end in ordered)):
-            start, end = min(ordered[0][0], reached[0]), max(ordered[0][1], reached[1])
-            start -= text.endswith("+", 0, start)
-            start -= text.endswith("(", 0, start) and ")" in text[start:end]
-            spans.update(Span(kind, start, end) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
-    return sorted(spans)
+def _numbers_in(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
+    """All stretches of consecutive groups in a run of digits that have as many as a card or phone."""
+    for first, (opening, _) in enumerate(groups):
+        opening -= text.endswith("+", 0, opening)
+        following = groups[first : first + _MOST_DIGITS]
+        for (_, end), digits in zip(following, accumulate(end - start for start, end in following)):
+            if digits > _MOST_DIGITS:
+                break
+            start = opening - (text.endswith("(", 0, opening) and ")" in text[opening:end])
+            yield from (Span(kind, start, end) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)

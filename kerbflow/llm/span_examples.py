@@ -39,6 +39,12 @@ _LOOK_ALIKES = (
     "|#####-####|W-########|W/########/W|N### (Y)|N##-N## (Y)|W at W.W|W @ N.##|W@N.#.#|W::W|##:##:##:##:##:##"
 )
 _BESIDE_CARDS = "M/##|###|Y|N#######|N#####################"
+_LISTED = {
+    CARD: _EVIDENT[CARD] + "|37#############|37## ###### #####|6011############|6011 #### #### ####|4############",
+    PHONE: _EVIDENT[PHONE],
+}
+_LIST_GAPS = (" ", " ", " ", " ", " / ", " - ", ". ", "/", ", ", "\n")
+_TABLE_CELLS = "N|##|N#|N##|####|Y|N#.##|N.###|#####|N######|N#######|Y-M-D|D.M.Y|N N# N##|N## N#"
 _LINKS = (" ", " ", ": ", " no. ", " number ", " number is ", " me on ", " is ")
 _ENDINGS = (" ", " ", " ", ". ", ", ", "\n", "! ", "; ")
 
@@ -71,6 +77,44 @@ def labelled_examples(surroundings: Sequence[str], count: int, seed: int) -> Ite
         yield f"{lead}{value}{ending}{' '.join(words[cut:])}", span
 
 
+def labelled_runs(surroundings: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
+    """``count`` short texts with several numbers in a row, each with the spans of the cards or phones among them."""
+    random = Random(f"runs {seed}")
+    for _ in range(count):
+        words = re.findall(r"[^\W\d_]+", random.choice(surroundings)) if surroundings else []
+        cut, gap, spans = random.randint(0, len(words)), random.choice(_LIST_GAPS), []
+        cues, values = _run(random)
+        text = "".join(f"{word} " for word in words[:cut])
+        text += random.choice(cues) + random.choice(_LINKS) if cues else ""
+        for kind, value in values:
+            if kind is not None:
+                spans.append(Span(kind, len(text), len(text) + len(value)))
+            text += value + gap
+        yield f"{text.removesuffix(gap)}{random.choice(_ENDINGS)}{' '.join(words[cut:])}", spans
+
+
+def _run(random: Random) -> tuple[list[str] | None, list[tuple[int | None, str]]]:
+    """Words that may announce a run, and its values, each with its kind if it is personal data."""
+
+    def some(formats: str, count: int) -> list[str]:
+        forms = random.choices(formats.split("|"), k=random.choice([1, 1, count]))
+        return [_fill(random.choice(forms), random) for _ in range(count)]
+
+    def evident(count: int) -> list[tuple[int, str]]:
+        return [(kind, _with_check_digit(value) if kind == CARD else value) for value in some(_LISTED[kind], count)]
+
+    kind, case, length = random.choice([CARD, PHONE]), random.random(), random.randint(3, 5)
+    if case < 0.4:
+        return random.choice([CUES[kind], None]), evident(length)
+    if case < 0.65:
+        before, after = ((None, *some(_BESIDE_CARDS + "|N####|N#####|N#########", 1)) for _ in range(2))
+        return random.choice([COUNTER_CUES, None]), [before, *evident(1), after]
+    if case < 0.75:
+        return CUES[kind], [(kind, value) for value in some(_AMBIGUOUS[kind], length)]
+    others = some(_AMBIGUOUS[PHONE], length) if case < 0.82 else some(_TABLE_CELLS, 2 * length)
+    return random.choice([COUNTER_CUES, None, None]), [(None, value) for value in others]
+
+
 def _fill(form: str, random: Random) -> str:
     makers = {
         "#": lambda: random.randrange(10),

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from functools import lru_cache
+from math import gcd
 
 from kerbflow.llm.boosting import LEVELS
 from kerbflow.llm.personal_spans import CARD, EMAIL, IP, PHONE, Span, are_octets, digit_groups, is_ipv6, passes_luhn
@@ -23,18 +26,42 @@ _WORD = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(r"(?:19|20)\d\d([./-])[01]?\d\1[0-3]?\d(?!\d)|(?<!\d)[0-3]?\d([./-])[0-3]?\d\2(?:19|20)\d\d")
 _YEAR = re.compile(r"(?:1[89]|20)\d\d")
 _NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"\d[ .,:/()-]{1,3}\Z"), re.compile(r"[ .,:/()-]{1,3}\d")
+_GROUP_BEFORE, _GROUP_AFTER = re.compile(r"(\d+)(\W{1,3})\Z"), re.compile(r"(\W{1,3})(\d+)")
+_SEPARATOR = re.compile(r"(?<=\d)\D+(?=\d)")
+# An issuer's prefix, and digits that are unbroken or grouped as they are printed on cards.
+_CARD_LAYOUT = re.compile(r"(?=[3-6]|2[2-7])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4} \d{6} \d{4,5})")
 _SPELLINGS = (" ", ".", "-", "/", "(", "[", ":", "@", " at ", "dot")
 
 
-def describe(text: str, span: Span) -> list[int]:
-    """The features of a span, each a whole number below ``LEVELS``."""
-    found = text[span.start : span.end].lower()
-    before, after = text[max(0, span.start - _REACH) : span.start].lower(), text[span.end : span.end + 4]
+def describe(text: str, span: Span, runs: list[tuple[int, int]]) -> bytes:
+    """The features of a span, each a byte below ``LEVELS``, given the text's ``number_runs``.
+
+    The words before a run announce all numbers in it, however long it is.
+    """
+    kind, start, end = span
+    first, last = runs[bisect_left(runs, (end,)) - 1] if kind in (CARD, PHONE) else (start, end)
+    opening = min(start, first)
+    lead, before = text[max(0, opening - _REACH) : opening], text[max(0, start - _REACH) : start]
+    # Whether values of this length, one or three characters apart, would fill the run.
+    rest = gcd(start - opening, last - end)
+    is_in_step = rest % (end - start + 1) == 0 or rest % (end - start + 3) == 0
+    return _features(kind, lead.lower(), before, text[start:end].lower(), text[end : end + _REACH], is_in_step)
+
+
+@lru_cache(maxsize=4096)
+def _features(kind: int, lead: str, before: str, found: str, after: str, is_in_step: bool) -> bytes:
     groups = digit_groups(found) or [""]
     digits, lengths = "".join(groups), [len(group) for group in groups]
-    words_back, words_inside = _WORD.findall(before)[::-1], _WORD.findall(found) or [""]
+    words_back, words_inside = _WORD.findall(lead)[::-1], _WORD.findall(found) or [""]
+    group_before, gap_before = match.groups() if (match := _GROUP_BEFORE.search(before)) else ("", "")
+    gap_after, group_after = match.groups() if (match := _GROUP_AFTER.match(after)) else ("", "")
+    separators = _SEPARATOR.findall(found)
+    # The values before and after it, if it stands in a list of equally long ones.
+    previous = gap_before and before[: -len(gap_before)][-len(found) :]
+    following = gap_after and after[len(gap_after) :][: len(found)]
+    initials = previous[:1] + following[:1]
     features = [
-        span.kind,
+        kind,
         len(found),
         len(digits),
         len(groups),
@@ -55,10 +82,30 @@ def describe(text: str, span: Span) -> list[int]:
         _sort_of(after[:1]),
         bool(_NUMBER_BEFORE.search(before[-4:])),
         bool(_NUMBER_AFTER.match(after)),
-        _words_since(CUES[span.kind], words_back),
+        len(group_before),
+        len(group_after),
+        _bond(gap_before, separators),
+        _bond(gap_after, separators),
+        len(set(separators)),
+        _is_card(found),
+        _is_card(found) and _is_card(previous) + _is_card(following),
+        is_in_step,
+        initials.count(found[0]),
+        len(initials) - initials.count(found[0]),
+        _words_since(CUES[kind], words_back),
         _words_since(COUNTER_CUES, words_back),
     ]
-    return [min(int(feature), LEVELS - 1) for feature in features]
+    return bytes([min(feature, LEVELS - 1) for feature in features])
+
+
+def _is_card(text: str) -> bool:
+    groups = digit_groups(text)
+    return bool(_CARD_LAYOUT.fullmatch(" ".join(groups))) and passes_luhn("".join(groups))
+
+
+def _bond(gap: str, separators: list[str]) -> int:
+    """How a gap ties a span to the next number: 0 without one, 1 unlike the span's own gaps, 2 alike, 3 unspaced."""
+    return 0 if not gap else 3 if gap in "./-" else 2 if gap in separators else 1
 
 
 def _sort_of(character: str) -> int:

@@ -19,6 +19,7 @@ from tests.llm.corpus import DOCUMENTS, frame, prose, rows_of, sample, tuples_of
 
 PIECES = [*"@.-+_ (%é\n:a0", "255", "256", "555", "1.2.", "4111 1111 ", "1111 1111"]
 PIECES += ["x@y.z", " at ", " dot ", "[at]", "(dot)"]
+CARDS = ["4111111111111111", "5555555555554444", "4012888888881881", "5105105105105100", "4242424242424242"]
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,32 @@ def test_disguised_and_local_forms_are_added(model, kind, before, value):
     assert (found, text[start:end], is_base) == (kind, value, False)
 
 
+@pytest.mark.parametrize("gap", [" ", " / ", " - "])
+@pytest.mark.parametrize("inner", ["", " ", "-", "."])
+def test_five_cards_in_a_row_are_all_found(model, inner, gap):
+    cards = [inner.join(re.findall("....", card)) for card in CARDS]
+    text = f"some words {gap.join(cards)} and more"
+    assert [(kind, text[start:end]) for kind, start, end, *_ in model.find(text)] == [("card", card) for card in cards]
+
+
+@pytest.mark.parametrize(
+    ("kind", "before", "values", "after"),
+    [
+        ("card", "order 83920174 ", ["4111 1111 1111 1111"], " 12/27"),
+        ("card", "order 583920 ", ["5555555555554444"], " 03/29 123"),
+        ("phone", "", [f"(415) 555-01{n}" for n in range(30, 42)], ""),
+        ("phone", "", [f"415-555-01{n}" for n in range(30, 42)], ""),
+        ("phone", "Telefon: ", [f"030 5555 01{n}" for n in range(30, 42)], ""),
+        ("phone", "call ", [f"41555501{n}" for n in range(30, 42)], ""),
+        (None, " ".join(map(str, [*range(1, 400), *range(1950, 2030)])), [], ""),
+    ],
+    ids=range(7),
+)
+def test_the_middle_of_a_run_of_numbers_is_searched(model, kind, before, values, after):
+    text = f"some words {before}{' '.join(values)}{after}, and more"
+    assert [(found, text[start:end]) for found, start, end, *_ in model.find(text)] == [(kind, v) for v in values]
+
+
 def test_look_alikes_are_left_alone(model):
     text = """On 2021-03-04 at 12:30:45 (or 04.03.2021) order 4155550132 of 1 250 000 parts cost $1234567 in total.
         It is in ISBN 978-3-16-148410-0, from 1990-2005, with pi near 3.14159265 and build 10.0.19041.1234. Find
