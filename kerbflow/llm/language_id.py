@@ -6,7 +6,7 @@ language (``context_trees``), and every task then codes its texts, whole, under
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,8 +57,9 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, order: int = 4, most_nodes: int = 1_000_000) -> LanguageModel:
     """Learn from every whole ``text`` that has a ``lang``, with contexts of up to ``order`` bytes.
 
-    ``most_nodes`` bounds the model, which every task receives, at 32 bytes a node. The languages share it
-    equally; one that exceeds its share loses its rarest grams, which shorter contexts then predict.
+    ``most_nodes`` bounds the model, which every task receives, at 32 bytes a node. Nothing is pruned unless
+    all trees together exceed it. Then the small ones stay whole, and the others share the rest equally and
+    lose their rarest grams, which shorter contexts then predict.
     Repeated rows count each time. Null and empty texts teach nothing, and without any other the model
     knows no language.
     """
@@ -74,7 +75,10 @@ def train_language_model(labelled: DataFrame, order: int = 4, most_nodes: int =
     suffixes = longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
     suffixes = suffixes.groupBy("lang", "depth", F.expr(f"shiftright(gram, 8 * ({order} - depth)) AS gram"))
     nodes = materialize(suffixes.agg(F.sum("uses").alias("uses")))
-    nodes = _most_used(nodes, most_nodes // max(1, len(documents))).toArrow().sort_by("gram")
+    sizes = [size for _, size in nodes.groupBy("lang").count().collect()]
+    if sum(sizes) > most_nodes:
+        nodes = _most_used(nodes, _largest_share(sizes, most_nodes))
+    nodes = nodes.toArrow().sort_by("gram")
 
     def level(language: str, depth: int) -> tuple[np.ndarray, np.ndarray]:
         found = nodes.filter((pc.field("lang") == language) & (pc.field("depth") == depth))
@@ -122,6 +126,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(language, len(uses)), "gram": distinct, "uses": uses})
 
 
+def _largest_share(sizes: Sequence[int], total: int) -> int:
+    """The most nodes that any tree may keep for trees of these ``sizes`` to fit the ``total``."""
+    waiting = sorted(sizes, reverse=True)
+    while len(waiting) > 1 and waiting[-1] <= total // len(waiting):
+        total -= waiting.pop()
+    return total // len(waiting)
+
+
 def _most_used(nodes: DataFrame, per_language: int) -> DataFrame:
     """Prune by a threshold on use. A gram is used no more often than its suffix, so trees stay whole."""
     band = F.floor(F.log2("uses") * 8)

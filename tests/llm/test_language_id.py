@@ -67,6 +67,19 @@ def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
         assert np.exp2(-pruned.trees[0].code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_trees_are_pruned_only_when_together_they_exceed_the_bound(spark):
+    labelled = frame(spark, DOCUMENTS, [*TRAINING, *((100 + n, "xy", f"rare{n}") for n in range(20))])
+
+    def sizes(**bound):
+        trees = train_language_model(labelled, ORDER, **bound).trees
+        return sorted(sum(len(level.grams) for level in tree._levels) for tree in trees)
+
+    whole = sizes()
+    assert sizes(most_nodes=sum(whole)) == whole
+    pruned = sizes(most_nodes=sum(whole) - 1)
+    assert sum(pruned) < sum(whole) and Counter(whole) - Counter(pruned) == {whole[-1]: 1}
+
+
 def test_odd_documents(spark, model):
     long = " ".join(prose(Random(1), 20, ALPHABETS["north"])) + " fég cdé" * 500_000
     rows = [(None, "abba abad"), (1, None), (2, ""), (3, "12 + ½ 😀")]
