@@ -18,13 +18,15 @@ def fit_offsets(readings: DataFrame, penalty: float, tolerance: float) -> DataFr
     plus ``penalty`` times the squared offsets. With the levels eliminated, this is a sparse system in
     the offsets, solved by conjugate gradients with a diagonal preconditioner. Each of its rows sums to
     ``penalty``, so no offset is further from the solution than the greatest residual over ``penalty``.
+
+    Every join is a shuffle. The tables grow with the readings, and a broadcast would collect them anew in each step.
     """
     visits = readings.groupBy("sensor", "slot").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
     visits = materialize(visits)
     n = F.col("n")
     slots = visits.groupBy("slot").agg(F.sum(n).alias("slot_n"), (F.sum("total") / F.sum(n)).alias("level"))
     sensors = (
-        join_summary(visits, slots, ["slot"])
+        join_summary(visits, slots.hint("merge"), ["slot"])
         .groupBy("sensor")
         .agg(
             F.sum(n).alias("readings"),
@@ -39,12 +41,13 @@ def fit_offsets(readings: DataFrame, penalty: float, tolerance: float) -> DataFr
     energy_before = step = None
     for _ in range(_MOST_STEPS):
         # The system applied to the guess: each sensor's own weight, less what its slots' levels absorb.
-        guessed = visits.join(sensors.select("sensor", guess.alias("guess")), "sensor")
+        guessed = visits.join(sensors.select("sensor", guess.alias("guess")).hint("merge"), "sensor")
         levels = guessed.groupBy("slot").agg((F.sum(n * F.col("guess")) / F.sum(n)).alias("level"))
-        levelled = join_summary(visits, levels, ["slot"])
+        levelled = join_summary(visits, levels.hint("merge"), ["slot"])
         absorbed = levelled.groupBy("sensor").agg(F.sum(n * F.col("level")).alias("absorbed"))
         applied = (F.col("readings") + penalty) * guess - F.col("absorbed")
-        sensors = state.save(sensors.join(absorbed, "sensor").withColumn("response", applied).drop("absorbed"))
+        sensors = sensors.join(absorbed.hint("merge"), "sensor")
+        sensors = state.save(sensors.withColumn("response", applied).drop("absorbed"))
 
         residual, response = F.col("residual"), F.col("response")
         worst_after_guess, energy, curvature = sensors.agg(

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.feeds import GPS, VEHICLE
 from kerbflow.functions.geo import located
+from kerbflow.operators.offsets import fit_offsets
 from kerbflow.operators.skew import join_summary
 from kerbflow.plans import cameras, health, journeys, ticks, tracks, weather
 from kerbflow.sources.tables import landed_lake, read_feed, topic_log
-from tests.rows import setting
+from kerbflow.workspace import IterationState
+from tests.rows import frame, setting
 
 
 def final_plan(rows):
@@ -79,3 +81,17 @@ def test_a_hot_key_is_split_when_it_is_joined_to_its_own_summary(spark):
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
     ):
         assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_no_step_of_fitting_offsets_broadcasts_a_table(spark, monkeypatch):
+    plans, save = [], IterationState.save
+
+    def watched(state, rows):
+        plans.append(final_plan(rows))
+        return save(state, rows)
+
+    monkeypatch.setattr(IterationState, "save", watched)
+    readings = frame(spark, "sensor string, slot int, value double", [("warm", 1, 16.0), ("cold", 1, 10.0)])
+    offsets = fit_offsets(readings, penalty=2.0, tolerance=1e-6).select("sensor", "offset")
+    assert dict(offsets.collect()) == pytest.approx({"warm": 1.0, "cold": -1.0})
+    assert sum("Join" in plan for plan in plans) > 1 and not any("Broadcast" in plan for plan in plans)
