@@ -14,7 +14,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import MEGABYTE, binary_array, flat_bytes, locate, map_batches, opens_run, slices
+from kerbflow.llm.batches import (
+    MEGABYTE,
+    binary_array,
+    borrowed_memory,
+    flat_bytes,
+    locate,
+    map_batches,
+    opens_run,
+    slices,
+)
 from kerbflow.llm.frames import KEY, shuffle_partitions
 from kerbflow.llm.hashing import span_hashes, window_hashes
 
@@ -72,31 +81,36 @@ def shingle_census(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _send_tallies(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each run a roster of its rows, and a message to every bucket that it has tallies for."""
-    origin, bucket_width = TaskContext.get().partitionId(), np.uint64((1 << 48) // buckets + 1)
     for number, run in enumerate(slices(batches, _RUN_BYTES)):
-        sets = [shingles for part in slices([run]) for shingles in shingle_sets(part["text"], width)]
-        sizes = np.array([len(shingles) for shingles in sets])
-        tallies = _tally(sets, sizes)
-        addresses = ((tallies >> _OWNER_BITS) // bucket_width).astype(np.int32)
-        firsts = np.flatnonzero(opens_run(addresses))
-        roster = {
-            "key": run["key"].cast(_KEY_TYPE),
-            "fingerprint": [fingerprint(shingles) for shingles in sets],
-            "n_shingles": sizes,
-            "n_private": _per_owner(tallies.astype(np.uint16), len(run)),
+        yield _run_messages(run, number, width, buckets)
+
+
+def _run_messages(run: pa.RecordBatch, number: int, width: int, buckets: int) -> pa.RecordBatch:
+    """A roster of a run's rows, and a message to every bucket that it has tallies for."""
+    origin, bucket_width = TaskContext.get().partitionId(), np.uint64((1 << 48) // buckets + 1)
+    sets = [shingles for part in slices([run]) for shingles in shingle_sets(part["text"], width)]
+    sizes, fingerprints = np.array([len(shingles) for shingles in sets]), [fingerprint(shingles) for shingles in sets]
+    tallies = _tally(sets, sizes)
+    del sets
+    addresses = ((tallies >> _OWNER_BITS) // bucket_width).astype(np.int32)
+    firsts = np.flatnonzero(opens_run(addresses))
+    roster = {
+        "key": run["key"].cast(_KEY_TYPE),
+        "fingerprint": fingerprints,
+        "n_shingles": sizes,
+        "n_private": _per_owner(tallies.astype(np.uint16), len(run)),
+    }
+    roster = _serialize(pa.record_batch(roster, metadata={"messages": str(len(firsts))}))
+    bodies = pa.concat_arrays([pa.array([roster]), binary_array(tallies, 8 * np.append(firsts, len(tallies)))])
+    return pa.record_batch(
+        {
+            "bucket": np.insert(addresses[firsts], 0, origin % buckets),
+            "origin": np.full(len(bodies), origin, np.int32),
+            "run": np.full(len(bodies), xxhash.xxh3_64_intdigest(roster, number) >> 1),
+            "is_roster": np.arange(len(bodies)) == 0,
+            "body": bodies,
         }
-        roster = _serialize(pa.record_batch(roster, metadata={"messages": str(len(firsts))}))
-        bodies = pa.concat_arrays([pa.array([roster]), binary_array(tallies, 8 * np.append(firsts, len(tallies)))])
-        yield pa.record_batch(
-            {
-                "bucket": np.insert(addresses[firsts], 0, origin % buckets),
-                "origin": np.full(len(bodies), origin, np.int32),
-                "run": np.full(len(bodies), xxhash.xxh3_64_intdigest(roster, number) >> 1),
-                "is_roster": np.arange(len(bodies)) == 0,
-                "body": bodies,
-            }
-        )
+    )
 
 
 def _tally(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
@@ -110,13 +124,14 @@ def _tally(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
 
 def _answer_tallies(messages: pa.Table) -> pa.Table:
     """Answer each message with the owners of those tallies that another run has too, and pass rosters on."""
-    rosters, asked = _part(messages)
-    data, offsets = flat_bytes(asked["body"].combine_chunks())
-    tallies = data.view(np.uint64)
-    hashes = np.sort(tallies >> _OWNER_BITS)
-    shared = np.flatnonzero(locate(hashes[~opens_run(hashes)], tallies >> _OWNER_BITS)[0])
-    owners = binary_array(tallies[shared].astype(np.uint16), 2 * np.searchsorted(shared, offsets // 8))
-    return pa.concat_tables([rosters, asked.drop_columns("body").append_column("body", owners)])
+    with borrowed_memory():
+        rosters, asked = _part(messages)
+        data, offsets = flat_bytes(asked["body"].combine_chunks())
+        tallies = data.view(np.uint64)
+        hashes = np.sort(tallies >> _OWNER_BITS)
+        shared = np.flatnonzero(locate(hashes[~opens_run(hashes)], tallies >> _OWNER_BITS)[0])
+        owners = binary_array(tallies[shared].astype(np.uint16), 2 * np.searchsorted(shared, offsets // 8))
+        return pa.concat_tables([rosters, asked.drop_columns("body").append_column("body", owners)])
 
 
 def _count_private(messages: pa.Table) -> pa.Table:

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import MEGABYTE, binary_array, map_batches, slices, to_batches
+from kerbflow.llm.batches import binary_array, map_batches, slices, to_batches
 from kerbflow.llm.frames import readable, shuffle_partitions
 from kerbflow.llm.storage import commit_manifest, create_file, fresh_name, open_file, read_manifest
 from kerbflow.llm.token_files import TokenFile, write_token_file
@@ -46,7 +46,7 @@ def write_tokens(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = None
-        for part in slices(batches, 2 * MEGABYTE):
+        for part in slices(batches):
             encoder = encoder or TextEncoder(definition)
             ids, offsets = encoder.encode(part["text"])
             yield part["doc_id"], np.insert(ids, offsets[1:], end_id), offsets[1:] + np.arange(1, len(offsets))
