@@ -10,6 +10,7 @@ from kerbflow.functions.clock import hour_of_day, utc_date
 from kerbflow.functions.geo import AREA, CELL, area_columns, cell_columns, located
 from kerbflow.functions.values import believable, clean_label, in_range
 from kerbflow.operators.grouping import exact_percentiles, stack
+from kerbflow.operators.skew import hot_keys, join_summary
 from kerbflow.workspace import materialize
 
 _VEHICLE_LEVELS = ("fuel_type", "make", "model")
@@ -61,9 +62,13 @@ def congestion(vehicles: DataFrame, free_flow_percent: int = 85) -> DataFrame:
         F.sum("count").alias("readings"),
         (F.sum(F.col("speed") * F.col("count")) / F.sum("count")).alias("mean_speed"),
     )
+    hourly = materialize(hourly)
+    crowded = hot_keys(hourly, CELL, weight="readings")
     percents = {"free_flow_speed": free_flow_percent}
-    free_flow = exact_percentiles(tallies, CELL, "speed", percents, band_width=0.05, weight="count")
-    return hourly.join(free_flow, list(CELL)).withColumn("speed_index", F.try_divide("mean_speed", "free_flow_speed"))
+    free_flow = exact_percentiles(tallies, CELL, "speed", percents, band_width=0.05, weight="count", hot=crowded)
+    # Both sides grow with the number of cells, so neither is broadcast.
+    speeds = join_summary(hourly, free_flow.hint("merge"), CELL)
+    return speeds.withColumn("speed_index", F.try_divide("mean_speed", "free_flow_speed"))
 
 
 def speed_percentiles(gps: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def exact_percentiles(
     percents: Mapping[str, int],
     band_width: float | None = None,
     weight: str | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Per key, the least ``value`` that at least each of ``percents`` per cent of the rows do not exceed.
 
@@ -48,6 +49,9 @@ def exact_percentiles(
     ones. Where even those are unbounded, give a ``band_width``: bands are counted first, and only the
     values in a band that holds a percentile are ordered. A row counts ``weight`` times, if that is
     given. Keys and values must not be null.
+
+    Counting takes several shuffles and hardly shrinks a small group. If ``hot`` lists the keys of the large
+    groups, only those are counted, and all other rows are ordered as they are, after a single shuffle.
     """
 
     def reaches(rank: Column, percent: int) -> Column:
@@ -58,17 +62,22 @@ def exact_percentiles(
         everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return counts.withColumns({"_rank": F.sum("_rows").over(ascending), "_total": F.sum("_rows").over(everything)})
 
-    values = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    rows = rows.select(*keys, value, (F.col(weight) if weight else F.lit(1)).alias("_rows"))
+    counted = rows if hot is None else rows.join(hot, list(keys), "left_semi")
+    values = counted.groupBy(*keys, value).agg(F.sum("_rows").alias("_rows"))
     if band_width is None:
         values = ranked(values, value)
     else:
-        values = values.withColumn("_band", F.floor(F.col(value) / band_width))
-        bands = ranked(values.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_rows")), "_band")
+        band = F.floor(F.col(value) / band_width).alias("_band")
+        values = values.select("*", band)
+        bands = ranked(counted.groupBy(*keys, band).agg(F.sum("_rows").alias("_rows")), "_band")
         below = F.col("_rank") - F.col("_rows")
         wanted = reduce(or_, (reaches(F.col("_rank"), p) & ~reaches(below, p) for p in percents.values()))
         bands = bands.where(wanted).select(*keys, "_band", "_total", below.alias("_below"))
         in_band = F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(value))
         values = values.join(bands, [*keys, "_band"]).withColumn("_rank", F.col("_below") + in_band)
+    if hot is not None:
+        values = stack([values, ranked(rows.join(hot, list(keys), "left_anti"), value)])
     return values.groupBy(*keys).agg(
         *(F.min(F.when(reaches(F.col("_rank"), p), F.col(value))).alias(name) for name, p in percents.items())
     )

@@ -41,6 +41,17 @@ def lookup_table(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= _BROADCAST_BYTES else table
 
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The keys with more than a tenth of an average shuffle partition's rows. A row counts ``weight`` times.
+
+    However large the input, that is fewer than ten keys per partition, so they are marked for broadcast.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition_rows = counts.agg(F.sum(weight) / partitions).scalar()
+    sizes = counts.groupBy(*keys).agg(F.sum(weight).alias("_rows"))
+    return F.broadcast(materialize(sizes.where(F.col("_rows") > partition_rows / 10).select(*keys)))
+
+
 def salt_hot_groups(
     spread: DataFrame,
     copied: DataFrame,

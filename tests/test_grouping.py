@@ -4,9 +4,8 @@ from collections import Counter
 import pytest
 
 from kerbflow.operators.grouping import exact_percentiles, greatest_per, groups_smaller_than, least_per
-from kerbflow.operators.skew import SALT, salt_hot_groups
-from kerbflow.operators.skew import salt_hot_groups
-from tests.rows import bag, frame
+from kerbflow.operators.skew import SALT, hot_keys, salt_hot_groups
+from tests.rows import bag, frame, setting
 
 
 @pytest.mark.parametrize("band_width", [None, 0.01, 3, 1000])
@@ -19,6 +18,27 @@ def test_exact_percentiles(spark, band_width):
     assert set(bag(exact_percentiles(rows, ["key"], "value", percents, band_width))) == expected
 
 
+@pytest.mark.parametrize("band_width", [None, 3])
+@pytest.mark.parametrize("listed", [(), (2, 333, 999), (1, 2, 20, 333)])
+def test_weighted_percentiles_do_not_depend_on_which_keys_are_hot(spark, band_width, listed):
+    draw, sizes = random.Random(1), (1, 2, 20, 333)
+    tallies = [(size, float(draw.randrange(-9, 9)), draw.randrange(1, 5)) for size in sizes for _ in range(size)]
+    groups = {size: sorted(v for key, v, times in tallies if key == size for _ in range(times)) for size in sizes}
+    percents = {"low": 1, "median": 50, "high": 85, "top": 100}
+    expected = {(key, *(vs[-(-len(vs) * p // 100) - 1] for p in percents.values())) for key, vs in groups.items()}
+    rows, hot = frame(spark, "key int, value double, times bigint", tallies), frame(spark, "key int", zip(listed))
+    assert bag(exact_percentiles(rows, ["key"], "value", percents, band_width, "times", hot)) == Counter(expected)
+
+
+@pytest.mark.parametrize("scale", [1, 10**9])
+@pytest.mark.parametrize(("partitions", "expected"), [(1, {0}), (4, {0, 1})])
+def test_a_key_is_hot_by_its_share_of_the_rows_whatever_their_number(spark, scale, partitions, expected):
+    counts = [(0, 100), (0, 100), (1, 30), *((key, 10) for key in range(2, 79))]
+    rows = frame(spark, "key int, times bigint", [(key, times * scale) for key, times in counts])
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        assert {key for (key,) in bag(hot_keys(rows, ["key"], "times"))} == expected
+
+
 def test_whole_rows_win_with_nulls_lowest_and_text_by_code_point(spark):
     rows = frame(spark, "key int, a string, b int", [(1, None, 9), (1, "￮", 5), (1, "😀", None), (1, "😀", 0)])
     assert set(bag(least_per(rows, ["key"], ["a", "b"]))) == {(1, None, 9)}

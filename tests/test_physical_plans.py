@@ -1,10 +1,13 @@
 """Properties of the physical plans that keep the jobs cheap on large inputs."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.analytics.fleet import congestion
 from kerbflow.feeds import GPS, VEHICLE
 from kerbflow.functions.geo import located
 from kerbflow.operators.offsets import fit_offsets
@@ -12,7 +15,7 @@ from kerbflow.operators.skew import join_summary
 from kerbflow.plans import cameras, health, journeys, ticks, tracks, weather
 from kerbflow.sources.tables import landed_lake, read_feed, topic_log
 from kerbflow.workspace import IterationState
-from tests.rows import frame, setting
+from tests.rows import at, frame, setting
 
 
 def final_plan(rows):
@@ -22,6 +25,14 @@ def final_plan(rows):
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows):
+    """How many rows each shuffle of the plan wrote, to three digits."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())]
+
+
 def test_decoding_pushes_the_topic_down_parses_once_and_does_not_shuffle(spark, sample_dir):
     plan = final_plan(topic_log(spark, sample_dir).read_records(GPS).where("speed > 1 AND id IS NOT NULL"))
     assert "EqualTo(topic,gps_data)" in plan and "ReadSchema: struct<topic:string,msg_value:binary>" in plan
@@ -95,3 +106,19 @@ def test_no_step_of_fitting_offsets_broadcasts_a_table(spark, monkeypatch):
     offsets = fit_offsets(readings, penalty=2.0, tolerance=1e-6).select("sensor", "offset")
     assert dict(offsets.collect()) == pytest.approx({"warm": 1.0, "cold": -1.0})
     assert sum("Join" in plan for plan in plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("cells", [400, 1])
+def test_congestion_shuffles_readings_few_times_in_quiet_and_in_crowded_cells(spark, monkeypatch, cells):
+    shuffles, save = [], IterationState.save
+
+    def watched(state, rows):
+        shuffles.extend(shuffled_rows(rows))
+        return save(state, rows)
+
+    monkeypatch.setattr(IterationState, "save", watched)
+    readings = [dict(event_time=at(0), lat_lon=f"[{n % cells / 10},7]", speed=n / 200) for n in range(8000)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        shuffles.extend(shuffled_rows(congestion(frame(spark, VEHICLE.name, readings))))
+    # Copies are dropped, speeds are tallied, and tallies are ordered. A crowded cell counts its speeds first.
+    assert shuffles.count(len(readings)) == (4 if cells == 1 else 3)
