feed_outages: drop what cannot be an outage before shuffling it

Symptom: feed_outages wrote and read 49.5 MB of shuffle, though it reads only two columns of 75 MB of feeds.
Evidence: Every single missed tick cut a stretch in three, and every stretch was then copied for all four feeds, heard or not. Merging them shuffled 121,826, 421,804 and 217,143 rows, 19 MB in all.
Fix: Filter before the merge. Lone misses are overlooked when the ticks are first sorted, on narrower rows than before, and a heard stretch is kept only if a missed one follows it. Resends still collapse before the first shuffle, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 291 -> 261 s, shuffle 0.54 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 164 -> 148 MB; at 6 GB of input CPU 706 -> 632 s, shuffle 3.29 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 738 -> 243 MB; with hot keys, at 1 GB of input CPU 277 -> 291 s, shuffle 0.72 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 302 -> 153 MB.

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.feeds import EMERGENCY, GPS, TICK, TRAFFIC, VEHICLE, WEATHER, Feed
 from kerbflow.functions.geo import position_array
 from kerbflow.functions.values import clean_label, in_range
 from kerbflow.operators.grouping import stack
-from kerbflow.operators.sequences import RunRule, find_runs, merge_spans
+from kerbflow.operators.sequences import RunRule, find_runs, merge_spans, time_slice
+from kerbflow.operators.skew import spread_by
 
 # What the wide table takes from each feed: the feed's column and its name there.
 _WIDE_COLUMNS = {
@@ -75,6 +76,16 @@ def wide_ticks(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _overlook_lone_misses(ticks: DataFrame) -> DataFrame:
+    """Add to a tick's ``heard`` bits the feeds that heard both of its neighbours in its time slice."""
+    group = ("device_id", time_slice(ticks))
+    # Runs are found in the same slices and order, so that step shares this shuffle and sort.
+    ordered = spread_by(ticks, *group).sortWithinPartitions(*group, "event_time")
+    in_slice = Window.partitionBy(*group).orderBy("event_time")
+    before, after = F.lag("heard", default=0).over(in_slice), F.lead("heard", default=0).over(in_slice)
+    return ordered.withColumn("heard", F.col("heard").bitwiseOR(before.bitwiseAND(after)))
+
+
 def outages(
     vehicles: DataFrame, others: Mapping[str, DataFrame], max_gap_s: int = 600, min_ticks: int = 3
 ) -> DataFrame:
@@ -86,12 +97,17 @@ def outages(
     sent = stack(rows.select(*TICK, F.lit(bits[name]).alias("heard")) for name, rows in others.items())
     each_feed = F.inline(F.array(*(F.struct(F.lit(n).alias("feed"), F.lit(b).alias("bit")) for n, b in bits.items())))
     silent = F.col("heard").bitwiseAND(F.col("bit")) == 0
+    silent_next = F.col("next_heard").bitwiseAND(F.col("bit")) == 0
 
     ticks = with_tick(sent.unionByName(vehicles.select(*TICK, F.lit(1).alias("heard"))))
     ticks = ticks.groupBy(*TICK).agg(F.bit_or("heard").alias("heard")).where(F.col("heard") % 2 == 1)
+    if min_ticks > 1:
+        # A single missed tick is no outage, but would cut a stretch in three.
+        ticks = _overlook_lone_misses(ticks)
     # Ticks that were heard on the same feeds are folded together before they are copied for each feed.
-    stretches = find_runs(ticks, RunRule(keys=["device_id"], state=["heard"], max_gap_s=max_gap_s))
-    checks = stretches.select("*", each_feed).withColumn("missed", silent)
+    stretches = find_runs(ticks, RunRule(keys=["device_id"], state=["heard"], max_gap_s=max_gap_s, ahead=["heard"]))
+    # Of the stretches that a feed heard, the last before a missed one is enough to keep two outages apart.
+    checks = stretches.select("*", each_feed).where(silent | silent_next).withColumn("missed", silent)
     runs = merge_spans(checks, RunRule(keys=["device_id", "feed"], state=["missed"], max_gap_s=max_gap_s))
 
     sensors = sent.groupBy("device_id").agg(F.bit_or("heard").alias("heard")).select("*", each_feed).where(~silent)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.grouping import stack
@@ -14,7 +14,7 @@ SALT = "_salt"
 _BROADCAST_BYTES = 32 << 20
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows over all the session's shuffle partitions, ahead of work that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give a small input with a large output to one.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.fleet import congestion
+from kerbflow.analytics.ticks import outages
 from kerbflow.feeds import GPS, VEHICLE
 from kerbflow.functions.geo import located
 from kerbflow.operators.offsets import fit_offsets
@@ -122,3 +123,23 @@ def test_congestion_shuffles_readings_few_times_in_quiet_and_in_crowded_cells(sp
         shuffles.extend(shuffled_rows(congestion(frame(spark, VEHICLE.name, readings))))
     # Copies are dropped, speeds are tallied, and tallies are ordered. A crowded cell counts its speeds first.
     assert shuffles.count(len(readings)) == (4 if cells == 1 else 3)
+
+
+@pytest.mark.parametrize(
+    ("step_s", "lost", "large_shuffles"),
+    [(1, range(1, 900, 3), 2), (700, (), 3)],
+    ids=["lone misses do not cut stretches", "heard stretches are not passed on"],
+)
+def test_outages_stop_shuffling_ticks_that_cannot_be_part_of_one(spark, step_s, lost, large_shuffles):
+    sent = [dict(device_id="van", event_time=at(n * step_s)) for n in range(900)]
+    gps = frame(spark, GPS.name, [tick for n, tick in enumerate(sent[:-3]) if n not in lost])
+    shuffles = shuffled_rows(outages(frame(spark, VEHICLE.name, sent), {GPS.name: gps}))
+    assert sum(rows > 100 for rows in shuffles) == large_shuffles
+
+
+def test_outages_combine_resends_before_the_first_shuffle_and_sort_ticks_once(spark):
+    sent = [dict(device_id="van", event_time=at(n)) for n in range(4)]
+    result = outages(frame(spark, VEHICLE.name, sent * 500).coalesce(1), {GPS.name: frame(spark, GPS.name, sent[:1])})
+    assert max(shuffled_rows(result)) == 5
+    # Before stretches are copied for each feed, one sort orders the ticks and one the edges of their slices.
+    assert len(re.findall(r"Sort \[device_id#\d+ ASC NULLS FIRST, (?!feed)", final_plan(result))) == 2
